@@ -70,6 +70,8 @@ class Points:
                 tol=step * self._spread,
                 maxIter=_MAX_ITERATIONS,
                 weightCol="weight",
+                # The block solver fails when there are fewer than k distinct points.
+                solver="row",
             ).fit(vectors)
             clusters = self._describe(sorted(center.tolist() for center in model.clusterCenters()))
             if self._is_settled(clusters, k, tolerance):

@@ -63,11 +63,19 @@ def _score_and_delivery(study: Study) -> Effect:
 
 
 def _basket_size(study: Study) -> Effect:
-    sums = [FACT_ROWS, "review_score_sum"]
-    orders = study.orders.groupBy("order_id").sum(*sums).toDF("order_id", *sums)
+    orders = _coarsen(study.orders, ["order_id"], [FACT_ROWS, "review_score_sum"])
     return correlation(reports.basket_size_vs_score(orders))
 
 
+def _listings(study: Study) -> DataFrame:
+    keys = ["order_id", *reports.LISTING_COLUMNS]
+    return reports.listing_vs_orders(_coarsen(study.items, keys, [FACT_ROWS]))
+
+
+def _coarsen(groups: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    return groups.groupBy(*keys).sum(*sums).toDF(*keys, *sums)
+
+
 HYPOTHESES = (
     Hypothesis(
         "Customers in the large cities buy more often than others.",
@@ -81,7 +89,7 @@ HYPOTHESES = (
     ),
     Hypothesis(
         "Products with more photos are ordered more often.",
-        lambda study: correlation(reports.listing_vs_orders(study.items), "photos_correlation"),
+        lambda study: correlation(_listings(study), "photos_correlation"),
         0.1,
     ),
     Hypothesis(
@@ -101,9 +109,7 @@ HYPOTHESES = (
     ),
     Hypothesis(
         "Products with longer descriptions sell more.",
-        lambda study: correlation(
-            reports.listing_vs_orders(study.items), "description_correlation"
-        ),
+        lambda study: correlation(_listings(study), "description_correlation"),
         0.1,
     ),
     Hypothesis("Purchases peak in some months, beyond the trend.", _seasonal_peaks, 0.1),
@@ -180,7 +186,7 @@ def prepare_study(spark: SparkSession, tables: Tables) -> Study:
 
     def grouped(totals: list[str], by: list[str], keep: list[str]) -> DataFrame:
         measures = [total(column) for column in totals]
-        columns = ["customer_id", *keep, *by, FACT_ROWS, *(measure.name for measure in measures)]
+        columns = ["order_id", "customer_id", *keep, *by, FACT_ROWS, *(m.name for m in measures)]
         return materialize(facts.per_order(*measures, by=by).select(*columns))
 
     orders, items = run_together(
@@ -188,7 +194,7 @@ def prepare_study(spark: SparkSession, tables: Tables) -> Study:
         lambda: grouped(
             ["payment_value", "price", "review_score"],
             by=["payment_type", "review_score"],
-            keep=["order_id", "order_status", "customer_city", PURCHASED, DELIVERED],
+            keep=["order_status", "customer_city", PURCHASED, DELIVERED],
         ),
         lambda: grouped(
             ["review_score"], by=[*reports.LISTING_COLUMNS, "price", "seller_state"], keep=[]

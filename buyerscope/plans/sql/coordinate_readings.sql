@@ -1,5 +1,6 @@
 -- The geolocation rows, with NaN read as null.
+-- The test is on text because DuckDB drops isnan() when Parquet statistics show no NaN.
 SELECT * REPLACE (
-    if(isnan(geolocation_lat), NULL, geolocation_lat) AS geolocation_lat,
-    if(isnan(geolocation_lng), NULL, geolocation_lng) AS geolocation_lng)
+    if(geolocation_lat::VARCHAR LIKE '%nan', NULL, geolocation_lat) AS geolocation_lat,
+    if(geolocation_lng::VARCHAR LIKE '%nan', NULL, geolocation_lng) AS geolocation_lng)
 FROM geolocation
