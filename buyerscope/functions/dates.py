@@ -40,9 +40,9 @@ def delivery_days() -> Column:
     return elapsed_days(PURCHASED, DELIVERED)
 
 
-def purchase_month() -> Column:
+def order_month(name: str = "order_month") -> Column:
     """Return the first day of the month in which an order was bought."""
-    return F.trunc(PURCHASED, "month")
+    return F.trunc(PURCHASED, "month").alias(name)
 
 
 def months_apart(first: str, last: str) -> Column:

@@ -14,7 +14,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerscope.runtime import run_for_each, small_table
+from buyerscope.frames import expressions, small_table
+from buyerscope.runtime import run_for_each
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +50,9 @@ class Points:
     features: Sequence[str]
     weight: str = "1"
 
-    def cluster(self, k: int = CLUSTERS, seed: int = SEED, tolerance: float = 0.01) -> list[Cluster]:
+    def cluster(
+        self, k: int = CLUSTERS, seed: int = SEED, tolerance: float = 0.01
+    ) -> list[Cluster]:
         """Fit ``k`` clusters, or one per distinct point if those are fewer, sorted by centre.
 
         Centres end within ``tolerance`` times the points' typical distance from their means.
@@ -105,8 +108,10 @@ class Points:
         score = "coalesce(try_divide(b - a, greatest(a, b)), 0)"
         [(mean,)] = (
             self._locate([cluster.center for cluster in clusters])
-            .withColumns({name: F.expr(value) for name, value in apart.items()})
-            .selectExpr(f"{self.weight} AS w", f"CASE nearest {own} END AS a", f"least({others}) AS b")
+            .withColumns(expressions(apart))
+            .selectExpr(
+                f"{self.weight} AS w", f"CASE nearest {own} END AS a", f"least({others}) AS b"
+            )
             .selectExpr(f"sum(w * {score}) / sum(w)")
             .collect()
         )
@@ -153,7 +158,10 @@ class Points:
         figures = (size, mean, f"sum({self.weight} * array_min(distances))")
         rows = self._locate(centers).groupBy("nearest").agg(*map(F.expr, figures)).collect()
         found = {number: rest for number, *rest in rows}
-        return [Cluster(center, *found.get(n, (0, center, 0.0))) for n, center in enumerate(centers)]
+        return [
+            Cluster(center, *found.get(number, (0, center, 0.0)))
+            for number, center in enumerate(centers)
+        ]
 
     def _is_settled(self, clusters: Sequence[Cluster], k: int, tolerance: float) -> bool:
         allowed = sum(

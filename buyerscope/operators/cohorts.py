@@ -9,18 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerscope.functions.dates import months_apart, purchase_month
-from buyerscope.runtime import stack
+from buyerscope.frames import union_all
+from buyerscope.functions.dates import months_apart, order_month
 from buyerscope.sources.schemas import PERSON
 
 CELL = ("cohort_month", "cohort_index")
 
 
-def order_month() -> Column:
-    """Return the month of an order under the name that the cohort operators expect."""
-    return purchase_month().alias("order_month")
-
-
 def active_months(orders: DataFrame, *by: str) -> DataFrame:
     """Return the months in which each person bought, separately for the columns in ``by``."""
     return orders.select(PERSON, *by, order_month()).distinct()
@@ -40,9 +35,9 @@ def cohort_counts(months: DataFrame, *by: str) -> DataFrame:
 
 
 def count_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Tell how the cells change when persons with ``earlier`` active months get ``arrived`` ones."""
+    """Tell how the cells change when persons add ``arrived`` months to their ``earlier`` ones."""
     months = (
-        stack([earlier.withColumn("known_month", F.col("order_month")), arrived])
+        union_all([earlier.withColumn("known_month", F.col("order_month")), arrived])
         .groupBy(PERSON, "order_month")
         .agg(F.max("known_month").alias("known_month"))
     )

@@ -8,10 +8,11 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
+from buyerscope.frames import small_table
 from buyerscope.functions.aggregates import FACT_ROWS, quotient
 from buyerscope.functions.dates import delivery_days
 from buyerscope.operators.facts import ITEMS, LINE_OF, Facts, covariance, total
-from buyerscope.runtime import materialize, small_table
+from buyerscope.runtime import materialize
 
 DELIVERY_TIME = "delivery_time"
 

@@ -10,10 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerscope.frames import small_table
 from buyerscope.functions.aggregates import share
 from buyerscope.functions.bins import equal_width_bin, exact_equal_width_bin
 from buyerscope.operators.quantiles import QUARTILES, exact_quantiles
-from buyerscope.runtime import small_table
 
 # Beyond this many bandwidths a value adds less than 1e-21 of its peak to a density.
 _KERNEL_REACH = 10
@@ -70,7 +70,7 @@ def measure_axes(frame: DataFrame, values: Sequence[Ratio | str], bins: int) ->
 
 
 def histogram(frame: DataFrame, value: Ratio | str, weight: str, bins: int) -> DataFrame:
-    """Add up ``weight`` in equal bins of a non-null value of a stored table, empty bins included."""
+    """Add up ``weight`` in equal bins of a non-null value of a stored table, empty bins too."""
     [axis] = measure_axes(frame, [value], bins)
     if axis is None:
         schema = f"bin_no int, bin_from double, bin_to double, {weight} bigint"
@@ -81,7 +81,9 @@ def histogram(frame: DataFrame, value: Ratio | str, weight: str, bins: int) -> D
     )
 
 
-def joint_histogram(frame: DataFrame, values: dict[str, Ratio], weight: str, bins: int) -> DataFrame:
+def joint_histogram(
+    frame: DataFrame, values: dict[str, Ratio], weight: str, bins: int
+) -> DataFrame:
     """Add up ``weight`` in the occupied cells of a grid over several named values."""
     nowhere = Axis(0.0, 0.0, bins, F.lit(0))
     axes = dict(zip(values, (a or nowhere for a in measure_axes(frame, [*values.values()], bins))))

@@ -22,18 +22,19 @@ def correlation(report: DataFrame, column: str = "correlation") -> Effect:
 
 
 def lift(report: DataFrame, value: str, favoured: str, weight: str = FACT_ROWS) -> Effect:
-    """Tell by what fraction the mean ``value`` is higher where ``favoured`` holds than elsewhere."""
+    """Tell by what fraction the mean ``value`` of the ``favoured`` rows exceeds the others'."""
     inside = _mean(value, f"IF({favoured}, {weight}, 0)")
     outside = _mean(value, f"IF({favoured}, 0, {weight})")
-    return _measure(report, f"lift of {value} where {favoured}", f"try_divide({inside}, {outside}) - 1")
+    excess = f"try_divide({inside}, {outside}) - 1"
+    return _measure(report, f"lift of {value} where {favoured}", excess)
 
 
 def variation(report: DataFrame, value: str, weight: str = FACT_ROWS) -> Effect:
     """Relate the deviation of ``value`` among the rows to its mean, tiny groups counting little."""
     mean = _mean(value, weight)
     variance = f"{_mean(f'pow({value}, 2)', weight)} - pow({mean}, 2)"
-    ratio = f"try_divide(sqrt(greatest({variance}, 0)), abs({mean}))"
-    return _measure(report, f"coefficient of variation of {value}", f"IF(count(*) > 1, {ratio}, NULL)")
+    ratio = f"IF(count(*) > 1, try_divide(sqrt(greatest({variance}, 0)), abs({mean})), NULL)"
+    return _measure(report, f"coefficient of variation of {value}", ratio)
 
 
 def _mean(value: str, weight: str) -> str:

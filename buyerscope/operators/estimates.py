@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from buyerscope.functions.aggregates import FACT_ROWS, fact_rows
 from buyerscope.functions.bins import edges_below, pick
-from buyerscope.functions.dates import elapsed_days, purchase_month
+from buyerscope.functions.dates import elapsed_days, order_month
 from buyerscope.operators.quantiles import ValueHistogram
 from buyerscope.operators.rfm import MEASURES
 from buyerscope.operators.segments import ABC_CLASSES, SegmentRules
@@ -72,7 +72,7 @@ def active_persons(orders: DataFrame, precision_bits: int = 14) -> DataFrame:
     """
     sketch = F.hll_sketch_agg(F.xxhash64(PERSON), precision_bits).alias("sketch")
     return (
-        orders.groupBy(purchase_month().alias("month"), "customer_state")
+        orders.groupBy(order_month("month"), "customer_state")
         .agg(fact_rows(), sketch)
         .cube("month", "customer_state")
         .agg(

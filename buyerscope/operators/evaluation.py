@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerscope.runtime import small_table
+from buyerscope.frames import small_table
 
 
 def outcome_counts(labelled: DataFrame, true: str, predicted: str, *by: str) -> DataFrame:
@@ -61,7 +61,8 @@ def classification_report(counts: DataFrame) -> DataFrame:
     """Give precision, recall and F1 per class and as macro and weighted means, with accuracy."""
     classes = (
         counts.selectExpr(
-            "stack(2, true_code, persons, 0L, predicted_code, 0L, persons) AS (code, real, claimed)",
+            "stack(2, true_code, persons, 0L, predicted_code, 0L, persons) "
+            "AS (code, real, claimed)",
             "true_code = predicted_code AS is_hit",
         )
         .groupBy("code")

@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buyerscope.frames import expressions, union_all
 from buyerscope.functions.aggregates import FACT_ROWS
 from buyerscope.sources.schemas import COLUMNS, FACT_COLUMNS, FACT_TABLES, MONEY, REVIEW_COMMENTS
 from buyerscope.sources.tables import Tables
@@ -33,6 +34,16 @@ LINE_OF = {
     if column in FACT_COLUMNS and column != "order_id"
 }
 
+UNCLEANED_ROWS = "uncleaned_rows"
+
+
+class Tally(NamedTuple):
+    """A number of facts: the product of ``aggregate`` over an order's kinds of line."""
+
+    name: str
+    aggregate: str = "count(*)"
+    clean_only: bool = False
+
 
 class Measure(NamedTuple):
     """An aggregate of one kind of line. An additive one grows with the order's other lines."""
@@ -80,17 +91,19 @@ class Facts:
     """The relations whose join is the wide table.
 
     With ``keep_unmatched``, customers without orders and orders without lines stay in the facts.
+    Measures cover the facts that the first of the ``tallies`` counts.
     """
 
     customers: DataFrame
     orders: DataFrame
     lines: Mapping[str, DataFrame]
     keep_unmatched: bool = False
+    tallies: Sequence[Tally] = (Tally(FACT_ROWS),)
 
     def per_order(self, *measures: Measure, by: Sequence[str] = ()) -> DataFrame:
         """Group the facts by order and by the item, payment or review columns in ``by``.
 
-        The result has all order and customer columns, ``by``, ``fact_rows`` and the measures.
+        The result has all order and customer columns, ``by``, the tallies and the measures.
         """
         whole, split = self._reduced_lines(measures, by)
         if split:
@@ -103,8 +116,7 @@ class Facts:
         groups = self._multiply(joined, measures)
         if not self.keep_unmatched:
             return groups
-        idle = self.idle_customers().withColumn(FACT_ROWS, F.lit(1))
-        return groups.unionByName(idle, allowMissingColumns=True)
+        return union_all([groups, self._idle_customers()])
 
     def per_order_id(self, *measures: Measure, by: Sequence[str] = ()) -> DataFrame:
         """Like ``per_order`` on clean facts, but from the lines alone, for orders yet to arrive."""
@@ -112,14 +124,10 @@ class Facts:
         first, *others = whole + split
         return self._multiply(self._join(first, others), measures)
 
-    def idle_customers(self) -> DataFrame:
-        """Return the customers without any order."""
-        ordering = self.orders.select("customer_id").distinct()
-        return self.customers.join(ordering, "customer_id", "left_anti")
-
     def without(self, line: str) -> Facts:
         """Leave one kind of line out, to count the facts that each of its rows would form."""
-        return replace(self, lines={name: rows for name, rows in self.lines.items() if name != line})
+        others = {name: rows for name, rows in self.lines.items() if name != line}
+        return replace(self, lines=others)
 
     def distinct_payments(self) -> Facts:
         """Reduce the facts to one row per different payment, whatever its items and reviews."""
@@ -129,15 +137,27 @@ class Facts:
         }
         return replace(self, lines=once)
 
+    def _idle_customers(self) -> DataFrame:
+        ordering = self.orders.select("customer_id").distinct()
+        counts = {tally.name: F.lit(0 if tally.clean_only else 1) for tally in self.tallies}
+        return self.customers.join(ordering, "customer_id", "left_anti").withColumns(counts)
+
     def _reduced_lines(
         self, measures: Sequence[Measure], by: Sequence[str]
     ) -> tuple[list[DataFrame], list[DataFrame]]:
-        """Aggregate each kind of line; those with one row per order come first."""
+        """Aggregate each kind of line; return those with one row per order, and the others."""
         whole, split = [], []
-        for name, rows in self.lines.items():
-            keys = [column for column in by if LINE_OF[column] == name]
-            aggregates = [f"count(*) AS {name}_rows"]
-            aggregates += [f"{m.aggregate} AS {m.name}" for m in measures if m.line == name]
+        for line, rows in self.lines.items():
+            keys = [column for column in by if LINE_OF[column] == line]
+            aggregates = [
+                f"{tally.aggregate} {_line_filter(line, tally)} AS {line}_{tally.name}"
+                for tally in self.tallies
+            ]
+            aggregates += [
+                f"{measure.aggregate} {_line_filter(line, self.tallies[0])} AS {measure.name}"
+                for measure in measures
+                if measure.line == line
+            ]
             reduced = rows.groupBy("order_id", *keys).agg(*map(F.expr, aggregates))
             (split if keys else whole).append(reduced)
         return whole, split
@@ -147,14 +167,20 @@ class Facts:
         return reduce(lambda joined, rows: joined.join(rows, "order_id", how), lines, orders)
 
     def _multiply(self, joined: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-        def combinations(apart_from: str | None = None) -> str:
-            counts = [f"coalesce({name}_rows, 1)" for name in self.lines if name != apart_from]
-            return " * ".join(counts)
-
-        scaled = {m.name: f"{m.name} * ({combinations(m.line)})" for m in measures if m.additive}
-        scaled[FACT_ROWS] = combinations()
-        columns = {name: F.expr(value) for name, value in scaled.items()}
-        return joined.withColumns(columns).drop(*(f"{name}_rows" for name in self.lines))
+        def product(tally: Tally, apart_from: str | None = None) -> str:
+            absent = 0 if tally.clean_only else 1
+            lines = (line for line in self.lines if line != apart_from)
+            factors = [f"coalesce({line}_{tally.name}, {absent})" for line in lines]
+            if tally.clean_only:
+                factors.append(f"int({_marked_complete('shop_orders', 'shop_customers')})")
+            return " * ".join(factors)
+
+        columns = {tally.name: product(tally) for tally in self.tallies}
+        for name, line, _, additive in measures:
+            if additive:
+                columns[name] = f"{name} * ({product(self.tallies[0], apart_from=line)})"
+        counts = (f"{line}_{tally.name}" for line in self.lines for tally in self.tallies)
+        return joined.withColumns(expressions(columns)).drop(*counts)
 
 
 def translated_products(tables: Tables, how: str) -> DataFrame:
@@ -185,10 +211,7 @@ def complete_rows(rows: DataFrame, table: str) -> DataFrame:
 
     Unlike ``dropna``, plain conditions reach the Parquet scan.
     """
-    columns = [column for column in COLUMNS[table] if column in FACT_COLUMNS]
-    tests = [f"{column} IS NOT NULL" for column in columns]
-    tests += [f"NOT isnan({column})" for column in columns if FACT_COLUMNS[column] == "double"]
-    return rows.where(" AND ".join(tests))
+    return rows.where(_completeness(table))
 
 
 def clean_facts(tables: Tables) -> Facts:
@@ -206,3 +229,35 @@ def uncleaned_facts(tables: Tables, *, catalogue: bool = False) -> Facts:
     items = described_items(tables, "left") if catalogue else tables[ITEMS]
     persons = tables["shop_customers"].where("customer_unique_id IS NOT NULL")
     return Facts(persons, tables["shop_orders"], order_lines(tables, items), keep_unmatched=True)
+
+
+def marked_facts(
+    tables: Tables,
+    tallies: Sequence[Tally] = (Tally(FACT_ROWS, clean_only=True), Tally(UNCLEANED_ROWS)),
+) -> Facts:
+    """Describe clean and uncleaned facts at once, by marking incomplete rows instead of filtering.
+
+    By default ``fact_rows`` and the measures cover an order's clean facts, of which there may be
+    none, and ``uncleaned_rows`` counts all its facts.
+    """
+    marked = {
+        table: tables[table].withColumn(_marked_complete(table), F.expr(_completeness(table)))
+        for table in FACT_TABLES
+    }
+    return replace(uncleaned_facts(marked, catalogue=True), tallies=tallies)
+
+
+def _completeness(table: str) -> str:
+    columns = [column for column in COLUMNS[table] if column in FACT_COLUMNS]
+    tests = [f"{column} IS NOT NULL" for column in columns]
+    tests += [f"NOT isnan({column})" for column in columns if FACT_COLUMNS[column] == "double"]
+    return " AND ".join(tests)
+
+
+def _marked_complete(*tables: str) -> str:
+    return " AND ".join(f"{table}_complete" for table in tables)
+
+
+def _line_filter(line: str, tally: Tally) -> str:
+    sources = (line, *CATALOGUE_TABLES) if line == ITEMS else (line,)
+    return f"FILTER (WHERE {_marked_complete(*sources)})" if tally.clean_only else ""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerscope.frames import named
 from buyerscope.functions.aggregates import FACT_ROWS
 from buyerscope.runtime import materialize
 from buyerscope.sources.schemas import PERSON
@@ -15,34 +16,44 @@ COORDINATES = ("geolocation_lat", "geolocation_lng")
 def centroids(geolocation: DataFrame) -> DataFrame:
     """Average the readings of each city and zip prefix."""
     return (
-        geolocation.where("geolocation_city IS NOT NULL AND geolocation_zip_code_prefix IS NOT NULL")
+        geolocation.where("geolocation_city IS NOT NULL")
+        .where("geolocation_zip_code_prefix IS NOT NULL")
         .groupBy("geolocation_city", "geolocation_zip_code_prefix")
         .agg(F.count("*").alias("readings"), *(F.avg(axis).alias(axis) for axis in COORDINATES))
     )
 
 
-def person_locations(orders: DataFrame, city_centroids: DataFrame) -> DataFrame:
-    """Place each person at the mean over all pairs of a fact row and a centroid of its zip.
+def with_zip_centroids(orders: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Add the sums and the numbers of the centroids of each order's zip prefix.
 
-    The pairs are never formed: a zip carries the sum and the number of its centroids. Storing
-    these lets Spark broadcast them if they are few, or else divide a hot zip's orders.
+    Storing these first lets Spark broadcast them if they are few, or else divide a hot zip's rows.
     """
-    zips = city_centroids.groupBy(
-        F.col("geolocation_zip_code_prefix").alias("customer_zip_code_prefix")
-    ).agg(
-        *(F.sum(axis).alias(f"{axis}_sum") for axis in COORDINATES),
-        *(F.count(axis).alias(f"{axis}_count") for axis in COORDINATES),
-    )
-    mean = f"try_divide(sum({FACT_ROWS} * {{0}}_sum), sum({FACT_ROWS} * {{0}}_count)) AS {{0}}"
-    return (
-        orders.join(materialize(zips), "customer_zip_code_prefix", "left")
-        .groupBy(PERSON)
-        .agg(*(F.expr(mean.format(axis)) for axis in COORDINATES))
+    zip_prefix = F.col("geolocation_zip_code_prefix").alias("customer_zip_code_prefix")
+    figures = {f"{axis}_{f}": f"{f}({axis})" for axis in COORDINATES for f in ("sum", "count")}
+    zips = materialize(centroids(geolocation).groupBy(zip_prefix).agg(*named(figures)))
+    return orders.join(zips, "customer_zip_code_prefix", "left")
+
+
+def mean_location(rows: str) -> list[Column]:
+    """Average over all pairs of a fact row and a centroid of its zip, without forming the pairs.
+
+    These aggregates apply to ``with_zip_centroids``; ``rows`` names an order's count of fact rows.
+    """
+    return named(
+        {
+            axis: f"try_divide(sum({rows} * {axis}_sum), sum({rows} * {axis}_count))"
+            for axis in COORDINATES
+        }
     )
 
 
+def person_locations(orders: DataFrame, geolocation: DataFrame, rows: str = FACT_ROWS) -> DataFrame:
+    """Place each person at the mean of the places that they ordered to."""
+    return with_zip_centroids(orders, geolocation).groupBy(PERSON).agg(*mean_location(rows))
+
+
 def grid_counts(points: DataFrame, *labels: str, cell_degrees: float = 1) -> DataFrame:
-    """Count located points per label and square map cell, numbered from latitude and longitude 0."""
+    """Count located points per label and map cell; cell 0 starts at 0 degrees."""
     latitude, longitude = (F.floor(F.col(axis) / cell_degrees) for axis in COORDINATES)
     return (
         points.dropna(subset=COORDINATES)

@@ -13,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buyerscope.frames import small_table, union_all
 from buyerscope.operators.facts import ITEMS, LINE_TABLES
-from buyerscope.runtime import materialize, small_table, stack
+from buyerscope.runtime import materialize
 from buyerscope.sources.tables import Tables
 
 ROWS_PER_SLICE = 250_000
@@ -37,7 +38,7 @@ class Sliced(NamedTuple):
 def find_hot_orders(tables: Tables, rows_per_slice: int) -> list[tuple[str, str, int]]:
     """List the orders that outgrow a slice, with the table to deal out and the slices needed."""
     names = ("shop_orders", *LINE_TABLES)
-    mentions = stack(
+    mentions = union_all(
         tables[name].selectExpr("order_id", f"{n} AS source") for n, name in enumerate(names)
     )
     counts = (
@@ -79,7 +80,7 @@ def slice_hot_orders(
         kept[name] = frames[name].join(plan, "order_id", "left_anti")
 
     # A copy in a slice that was dealt nothing would come out of an outer join as an extra row.
-    used = stack(rows.select("order_id", _SLICE) for rows in dealt.values())
+    used = union_all(rows.select("order_id", _SLICE) for rows in dealt.values())
     used = F.broadcast(materialize(used.distinct()))
     sliced = {
         name: rows.join(used, "order_id", "left").fillna({_SLICE: 0}) for name, rows in kept.items()

@@ -1,4 +1,4 @@
-"""Churn-risk bands as they stood at every month end, and the moves between them.
+"""Churn-risk bands as they stood at earlier times, and what became of their persons.
 
 A person's metrics change only in months with a purchase, so just those months are stored. Each
 stored row is unrolled over the quiet months after it inside the task that reads it and aggregated
@@ -7,14 +7,16 @@ at once. The persons-by-months table is never shuffled, and no month needs a job
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerscope.functions.bins import pick
-from buyerscope.functions.dates import elapsed_days, purchase_month
+from buyerscope.functions.dates import elapsed_days, moment, order_month
 from buyerscope.operators import rfm
 from buyerscope.runtime import materialize
-from buyerscope.sources.schemas import PERSON
+from buyerscope.sources.schemas import PERSON, PURCHASED
 
 NEWCOMER = "new"
 
@@ -53,6 +55,19 @@ def risk_migration(orders: DataFrame) -> DataFrame:
     )
 
 
+def return_rates(orders: DataFrame, labelled_at: datetime) -> DataFrame:
+    """Band persons by their orders before a time, and count those of each band who bought later."""
+    periods = rfm.activity_metrics(orders, (F.col(PURCHASED) >= moment(labelled_at)).alias("later"))
+    returned = F.bool_or("later").over(Window.partitionBy(PERSON))
+    known = materialize(periods.withColumn("returned", returned).where("NOT later"))
+    return (
+        rfm.rank_activity(known)
+        .groupBy("churn_risk")
+        .agg(F.count("*").alias("persons"), F.count_if("returned").alias("returned"))
+        .withColumn("return_rate", F.col("returned") / F.col("persons"))
+    )
+
+
 def _purchase_history(orders: DataFrame) -> DataFrame:
     """Per person and buying month: the metrics so far, the earlier ones and the next such month."""
     in_order = Window.partitionBy(PERSON).orderBy("since")
@@ -62,7 +77,7 @@ def _purchase_history(orders: DataFrame) -> DataFrame:
         F.sum("monetary").over(in_order).alias("monetary"),
     )
     return (
-        rfm.activity_metrics(orders, purchase_month().alias("since"))
+        rfm.activity_metrics(orders, order_month("since"))
         .withColumn("state", state)
         .select(
             "since",
@@ -93,6 +108,7 @@ def _unroll(history: DataFrame, months: DataFrame) -> DataFrame:
     return (
         history.withColumn("month", covered)
         .withColumn("state_before", F.expr("IF(month = since, earlier_state, state)"))
+        # There is one row per calendar month, whatever the number of persons.
         .join(F.broadcast(months), "month")
     )
 

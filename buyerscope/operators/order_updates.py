@@ -30,11 +30,13 @@ def in_batches(updates: DataFrame, batches: int) -> list[DataFrame]:
 
 def as_stored_orders(orders: DataFrame) -> DataFrame:
     """Mark orders as not yet updated. Their null export time loses to every update."""
-    return orders.selectExpr("*", "NULL AS update_id", "NULL AS exported_at", "'kept' AS change_kind")
+    return orders.selectExpr(
+        "*", "NULL AS update_id", "NULL AS exported_at", "'kept' AS change_kind"
+    )
 
 
 def as_stored_updates(updates: DataFrame) -> DataFrame:
-    """Reduce updates to one per order, each taken for a new order until the store says otherwise."""
+    """Reduce updates to one per order, each counting as new until it meets a stored row."""
     return settle(updates.withColumn("change_kind", F.lit("inserted")))
 
 

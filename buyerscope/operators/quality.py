@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerscope.functions.aggregates import FACT_ROWS
-from buyerscope.operators.facts import LINE_OF, LINE_TABLES, Facts, filled, uncleaned_facts
-from buyerscope.runtime import small_table, stack
-from buyerscope.sources.schemas import FACT_COLUMNS, FACT_TABLES, REVIEW_COMMENTS
+from buyerscope.frames import named, small_table, union_all
+from buyerscope.functions.aggregates import FACT_ROWS, total_or_zero
+from buyerscope.operators.facts import LINE_OF, LINE_TABLES, Tally, filled, marked_facts
+from buyerscope.sources.schemas import COLUMNS, FACT_COLUMNS, FACT_TABLES, REVIEW_COMMENTS
 from buyerscope.sources.tables import Tables
 
 NULL_PROFILE_INPUT = tuple(map(filled, LINE_OF))
 
+_JOIN_KEYS = ("order_id", "customer_id", "product_id", "seller_id", "product_category_name")
+_ZIP = "geolocation_zip_code_prefix"
+
 
 class Link(NamedTuple):
     """A column whose values should all occur in a column of another table."""
@@ -32,8 +36,8 @@ LINKS = (
     Link("order_items", "product_id", "products", "product_id"),
     Link("order_items", "seller_id", "sellers", "seller_id"),
     Link("products", "product_category_name", "category_translations", "product_category_name"),
-    Link("shop_customers", "customer_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
-    Link("sellers", "seller_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
+    Link("shop_customers", "customer_zip_code_prefix", "geolocation", _ZIP),
+    Link("sellers", "seller_zip_code_prefix", "geolocation", _ZIP),
 )
 
 
@@ -61,56 +65,42 @@ def fact_nulls(groups: DataFrame) -> DataFrame:
     )
 
 
+def presence_only(tables: Tables, keep: Sequence[str] = ()) -> Tables:
+    """Shrink all values but the join keys and ``keep`` to true, which is enough to count nulls."""
+    whole = {*_JOIN_KEYS, *keep}
+    return {
+        table: tables[table].selectExpr(
+            *(c if c in whole else f"IF({c} IS NULL, NULL, true) AS {c}" for c in COLUMNS[table])
+        )
+        for table in FACT_TABLES
+    }
+
+
 def fact_duplicates(tables: Tables) -> DataFrame:
     """Count all and different fact rows, before and after cleaning.
 
     Two facts are equal just when their item, payment and review are, so the different facts of an
     order number the product of its different lines.
     """
-    counted = {table: tables[table] for table in FACT_TABLES}
-    for table in LINE_TABLES:
-        counted[table] = count_copies(counted[table].drop(*REVIEW_COMMENTS))
-    orders = _orders_with_line_counts(uncleaned_facts(counted, catalogue=True))
-
-    def combinations(count: str, missing: int) -> str:
-        return " * ".join(f"coalesce({table}_{count}, {missing})" for table in LINE_TABLES)
-
+    tallies = (
+        Tally("every", "sum(copies)"),
+        Tally("different"),
+        Tally("every_clean", "sum(copies)", clean_only=True),
+        Tally("different_clean", clean_only=True),
+    )
+    lines = {line: count_copies(tables[line].drop(*REVIEW_COMMENTS)) for line in LINE_TABLES}
     return (
-        orders.selectExpr(
-            f"sum({combinations('rows', 1)}) AS rows",
-            f"sum({combinations('different', 1)}) AS different",
-            f"sum(complete * {combinations('clean_rows', 0)}) AS clean_rows",
-            f"sum(complete * {combinations('clean_different', 0)}) AS clean_different",
-        )
-        .fillna(0)
+        marked_facts(ChainMap(lines, tables), tallies)
+        .per_order()
+        .agg(*(total_or_zero(tally.name).alias(tally.name) for tally in tallies))
         .selectExpr(
-            "stack(2, 'uncleaned', rows, different, 'clean', clean_rows, clean_different) "
+            "stack(2, 'uncleaned', every, different, 'clean', every_clean, different_clean) "
             "AS (stage, row_count, distinct_rows)"
         )
         .withColumn("duplicate_rows", F.expr("row_count - distinct_rows"))
     )
 
 
-def _orders_with_line_counts(facts: Facts) -> DataFrame:
-    """One row per order or idle customer, with the counts of all and of complete lines."""
-    orders = _flag_complete(facts.orders.join(facts.customers, "customer_id"))
-    for table, rows in facts.lines.items():
-        counts = (
-            f"sum(copies) AS {table}_rows",
-            f"count(*) AS {table}_different",
-            f"sum(complete * copies) AS {table}_clean_rows",
-            f"sum(complete) AS {table}_clean_different",
-        )
-        per_order = _flag_complete(rows).groupBy("order_id").agg(*map(F.expr, counts))
-        orders = orders.join(per_order, "order_id", "left")
-    return orders.unionByName(facts.idle_customers(), allowMissingColumns=True)
-
-
-def _flag_complete(rows: DataFrame) -> DataFrame:
-    complete = " AND ".join(f"{column} IS NOT NULL" for column in rows.columns)
-    return rows.withColumn("complete", F.expr(f"int({complete})"))
-
-
 def link_coverage(tables: Tables, links: Sequence[Link] = LINKS) -> DataFrame:
     """Count each link's null, matched and unmatched rows, and the target keys that it never uses.
 
@@ -125,7 +115,7 @@ def link_coverage(tables: Tables, links: Sequence[Link] = LINKS) -> DataFrame:
     every_link = ends[0].sparkSession.range(len(links), numPartitions=1)
     ends.append(every_link.selectExpr("int(id) AS link", "0 AS uses"))
     keys = (
-        stack(ends)
+        union_all(ends)
         .groupBy("link", "key")
         .agg(F.sum("uses").alias("uses"), F.expr("min(uses) = 0 AS known"))
     )
@@ -137,7 +127,7 @@ def link_coverage(tables: Tables, links: Sequence[Link] = LINKS) -> DataFrame:
     }
     return (
         keys.groupBy("link")
-        .agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
+        .agg(*named(counts))
         .select(
             F.get(F.lit([link.table for link in links]), "link").alias("table_name"),
             F.get(F.lit([link.column for link in links]), "link").alias("column_name"),
@@ -179,9 +169,9 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         "text_chars": "sum(copies * length(value))",
     }
     counted = (
-        count_copies(stack(cells))
+        count_copies(union_all(cells))
         .groupBy("column_no")
-        .agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
+        .agg(*named(figures))
     )
     schema = "column_no int, table_name string, column_name string, kind string"
     return (

@@ -20,8 +20,8 @@ QUARTILES = (Decimal("0.25"), Decimal("0.5"), Decimal("0.75"))
 Number = int | Decimal
 
 # Buckets are one unit wide up to this size and grow by 1/64 each beyond it, so that all 38-digit
-# numbers fit into fewer than 20,000. A bucket that is split gets this many parts.
-_RESOLUTION = 4096
+# numbers fit into fewer than 13,000. A bucket that is split gets this many parts.
+_RESOLUTION = 1024
 _FIRST_BUCKET = (
     f"floor(IF(abs(double(value)) <= {_RESOLUTION}, double(value), "
     f"sign(value) * ({_RESOLUTION} + 64 * ln(abs(double(value)) / {_RESOLUTION}))))"

@@ -22,7 +22,7 @@ from buyerscope.functions.aggregates import (
     total_or_zero,
 )
 from buyerscope.functions.bins import pick
-from buyerscope.functions.dates import SEASONS, delivery_days, purchase_month, season_order
+from buyerscope.functions.dates import SEASONS, delivery_days, order_month, season_order
 from buyerscope.operators.quantiles import QUARTILES, exact_quantiles
 from buyerscope.operators.ranking import ranked, top
 from buyerscope.sources.schemas import CATEGORY, PERSON, PURCHASED
@@ -106,7 +106,9 @@ def slowest_cities(groups: DataFrame, count: int) -> DataFrame:
     return top(cities, count, F.desc("mean_delivery_days"), "customer_city")
 
 
-def city_group_frequency(groups: DataFrame, large_cities: Sequence[str] = LARGE_CITIES) -> DataFrame:
+def city_group_frequency(
+    groups: DataFrame, large_cities: Sequence[str] = LARGE_CITIES
+) -> DataFrame:
     """Compare the fact rows per customer inside and outside the large cities."""
     customers = groups.groupBy(city_group(large_cities), "customer_id").agg(fact_rows())
     return _rows_per_customer(customers, "city_group")
@@ -129,7 +131,8 @@ def top_categories(groups: DataFrame, count: int, volume: Column) -> DataFrame:
 def category_delivery_score(groups: DataFrame, busiest: int) -> DataFrame:
     """Rank the busiest categories by slowness. By ``product_category_name``, with the score."""
     name = "product_category_name"
-    categories = _with_delivery(groups).groupBy(name).agg(fact_rows(), _mean_delivery(), _mean_score())
+    figures = (fact_rows(), _mean_delivery(), _mean_score())
+    categories = _with_delivery(groups).groupBy(name).agg(*figures)
     slowest = Window.partitionBy("is_busy").orderBy(F.desc("mean_delivery_days"), name)
     return (
         ranked(categories, F.desc(FACT_ROWS), name)
@@ -151,7 +154,7 @@ def listing_vs_orders(groups: DataFrame) -> DataFrame:
 
 def monthly_volume(groups: DataFrame) -> DataFrame:
     """Count the fact rows of each calendar month that has any."""
-    months = groups.groupBy(purchase_month().alias("month_start")).agg(fact_rows())
+    months = groups.groupBy(order_month("month_start")).agg(fact_rows())
     return months.selectExpr(
         "month_start",
         "year(month_start) AS order_year",

@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerscope.frames import named
 from buyerscope.functions.aggregates import FACT_ROWS, total_or_zero
 from buyerscope.functions.bins import Edge, edges_below, pick
 from buyerscope.functions.dates import elapsed_days, moment
@@ -37,6 +38,15 @@ RISK_CODES = (1, 2, 3)
 ACTIVITY_INPUT = (filled("product_id"),)
 VALUE_INPUT = (total("payment_value"), squares("payment_value"))
 
+_VALUE_METRICS = {
+    "last_purchase": f"max(IF({FACT_ROWS} > 0, {PURCHASED}, NULL))",
+    "frequency": f"sum({FACT_ROWS})",
+    "order_count": f"count_if({FACT_ROWS} > 0)",
+    "monetary": f"CAST(sum(payment_value_sum) AS {MONEY_TOTAL})",
+    "payment_count": f"sum({FACT_ROWS})",
+    "payment_squares": "sum(payment_value_squares)",
+}
+
 
 def activity_metrics(orders: DataFrame, *keys: Column | str) -> DataFrame:
     """Per person and ``keys``: the last purchase, the orders and the products bought."""
@@ -47,27 +57,24 @@ def activity_metrics(orders: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
-def value_metrics(orders: DataFrame, *keys: Column | str) -> DataFrame:
-    """Per person and ``keys``: the last purchase, fact rows, orders and the payments' moments."""
-    return orders.groupBy(PERSON, *keys).agg(
-        F.max(PURCHASED).alias("last_purchase"),
-        F.sum(FACT_ROWS).alias("frequency"),
-        F.count("order_id").alias("order_count"),
-        F.sum("payment_value_sum").cast(MONEY_TOTAL).alias("monetary"),
-        F.sum(FACT_ROWS).alias("payment_count"),
-        F.sum("payment_value_squares").alias("payment_squares"),
-    )
+def value_metrics(
+    orders: DataFrame, *keys: Column | str, further: Sequence[Column] = ()
+) -> DataFrame:
+    """Per person and ``keys``: the last purchase, fact rows, orders and the payments' moments.
 
+    Orders without fact rows, as in ``marked_facts``, only take part in the ``further`` aggregates.
+    """
+    return orders.groupBy(PERSON, *keys).agg(*named(_VALUE_METRICS), *further)
 
-def merge_value_metrics(parts: DataFrame, *further: Column) -> DataFrame:
-    """Combine several rows of ``value_metrics`` per person, with any ``further`` aggregates."""
-    sums = ("frequency", "order_count", "monetary", "payment_count", "payment_squares")
-    types = dict(parts.dtypes)
-    return parts.groupBy(PERSON).agg(
-        F.max("last_purchase").alias("last_purchase"),
-        *(F.sum(name).cast(types[name]).alias(name) for name in sums if name in types),
-        *further,
-    )
+
+def merge_value_metrics(parts: DataFrame, further: Sequence[Column] = ()) -> DataFrame:
+    """Combine a person's rows of ``value_metrics``, as far as ``parts`` has their columns."""
+    merged = {
+        name: f"max({name})" if name == "last_purchase" else f"CAST(sum({name}) AS {kind})"
+        for name, kind in parts.dtypes
+        if name in _VALUE_METRICS
+    }
+    return parts.groupBy(PERSON).agg(*named(merged), *further)
 
 
 def with_recency(persons: DataFrame, first_day: int) -> DataFrame:
@@ -83,7 +90,7 @@ def with_recency(persons: DataFrame, first_day: int) -> DataFrame:
 def quartile_ranks(
     values: Sequence[Column], quartiles: Mapping[str, Sequence[Edge]]
 ) -> list[Column]:
-    """Rank recency, frequency and monetary from 1 to 4; someone who never bought is least recent."""
+    """Rank recency, frequency and monetary from 1 to 4; never having bought is least recent."""
     stale, often, much = (
         edges_below(value, quartiles[measure]) for measure, value in zip(MEASURES, values)
     )
@@ -140,9 +147,14 @@ def bin_value(
     return _with_risk(persons.withColumn("rfm_score", F.expr(" + ".join(BINS))), BINS, weights)
 
 
+def rank_orders(orders: DataFrame) -> DataFrame:
+    """Score the persons behind orders with ``ACTIVITY_INPUT`` by the activity method."""
+    return rank_activity(materialize(activity_metrics(orders)))
+
+
 def activity_risk(facts: Facts) -> DataFrame:
     """Score every person of ``facts`` by the activity method."""
-    return rank_activity(materialize(activity_metrics(facts.per_order(*ACTIVITY_INPUT))))
+    return rank_orders(facts.per_order(*ACTIVITY_INPUT))
 
 
 def value_risk(facts: Facts) -> DataFrame:

@@ -7,24 +7,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyerscope.frames import named
 from buyerscope.functions.aggregates import FACT_ROWS, fact_rows
-from buyerscope.functions.dates import purchase_month
-from buyerscope.sources.schemas import PERSON, PURCHASED
+from buyerscope.sources.schemas import PERSON
 
 
-def label_timeline(orders: DataFrame, labels: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+def label_timeline(monthly: DataFrame, labels: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
     """Count the fact rows of labelled persons per label and month, with 0 for a quiet month.
 
-    ``labels`` has one row per person; ``kinds`` maps each ``label_kind`` to its column there.
+    ``monthly`` has the ``fact_rows`` per person and ``order_month``. ``labels`` has one row per
+    person, and ``kinds`` maps each ``label_kind`` to its column there.
     """
-    monthly = (
-        orders.where(F.col(PURCHASED).isNotNull())
-        .groupBy(PERSON, purchase_month().alias("month"))
-        .agg(fact_rows())
-    )
-    named = labels.selectExpr(PERSON, *(f"{column} AS {kind}" for kind, column in kinds.items()))
     counts = (
-        monthly.join(named, PERSON)
+        monthly.selectExpr(PERSON, "order_month AS month", FACT_ROWS)
+        .where("month IS NOT NULL")
+        .join(labels.select(PERSON, *named(kinds)), PERSON)
         .unpivot(["month", FACT_ROWS], list(kinds), "label_kind", "label")
         .groupBy("label_kind", "label", "month")
         .agg(fact_rows())
@@ -35,17 +32,14 @@ def label_timeline(orders: DataFrame, labels: DataFrame, kinds: Mapping[str, str
 def _fill_months(counts: DataFrame, *series: str) -> DataFrame:
     """Let each row of a series also stand for the missing months next to it."""
     in_order = Window.partitionBy(*series).orderBy("month")
-    everything = Window.partitionBy()
-    start = F.when(F.lag("month").over(in_order).isNull(), F.col("first_month"))
-    until = F.add_months(F.lead("month").over(in_order), -1)
+    is_first = F.lag("month").over(in_order).isNull()
+    stretch = {
+        "start": F.when(is_first, F.col("first_month")).otherwise(F.col("month")),
+        "until": F.coalesce(F.add_months(F.lead("month").over(in_order), -1), "last_month"),
+    }
     return (
-        counts.withColumns(
-            {
-                "first_month": F.min("month").over(everything),
-                "last_month": F.max("month").over(everything),
-            }
-        )
-        .withColumns({"start": F.coalesce(start, "month"), "until": F.coalesce(until, "last_month")})
+        counts.selectExpr("*", "min(month) OVER () first_month", "max(month) OVER () last_month")
+        .withColumns(stretch)
         .withColumn("covered", F.expr("explode(sequence(start, until, INTERVAL 1 MONTH))"))
         .selectExpr(
             *series,

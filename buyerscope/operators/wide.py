@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buyerscope.frames import union_all
 from buyerscope.operators.facts import (
     ITEMS,
     PAYMENTS,
@@ -17,7 +18,6 @@ from buyerscope.operators.facts import (
     translated_products,
 )
 from buyerscope.operators.hot_orders import ROWS_PER_SLICE, find_hot_orders, slice_hot_orders
-from buyerscope.runtime import stack
 from buyerscope.sources.schemas import FACT_COLUMNS
 from buyerscope.sources.tables import Tables
 
@@ -66,7 +66,7 @@ def all_fact_rows(tables: Tables, rows_per_slice: int = ROWS_PER_SLICE) -> DataF
         _unmentioned(tables["shop_customers"], orders, "customer_id"),
         _unmentioned(tables["sellers"], sold, "seller_id"),
     ]
-    return stack(parts).selectExpr(*FACT_COLUMNS)
+    return union_all(parts).selectExpr(*FACT_COLUMNS)
 
 
 def located_fact_rows(tables: Tables, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:

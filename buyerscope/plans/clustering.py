@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,9 @@ from buyerscope.operators.profiles import (
     INDEPENDENT_FEATURES,
     build_profiles,
 )
+from buyerscope.operators.rfm import RANKS
 from buyerscope.plans.inputs import read_clean
-from buyerscope.plans.risk import STORED_LABEL_COLUMNS, rfm_labels_uncleaned
+from buyerscope.plans.risk import rfm_labels_uncleaned
 from buyerscope.runtime import materialize, run_together
 from buyerscope.sources.csv_files import read_csv
 from buyerscope.sources.outputs import JobOutput, output_root
@@ -36,7 +37,9 @@ def cluster_clients(facts: Facts, k: int = CLUSTERS, scale: bool = False) -> Dat
     return _with_cluster(materialize(persons), features, k, scale).select(PERSON, "cluster_id")
 
 
-def client_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def client_profiles(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Profile each person's orders, payments, reviews, life span, favourite category and city.
 
     Writes the value-to-code mappings of category and city, to decode clusters or encode newcomers.
@@ -103,25 +106,16 @@ def kmeans_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
     return Points(_study_features(read_clean(spark, input_dir)), INDEPENDENT_FEATURES).sweep()
 
 
-def combined_segments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def combined_segments(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Group persons by RFM risk and k-means label into one-time, potentially loyal and loyal.
 
     Runs the two labelling jobs and reads their saved files. Writes the groups as CSV, with the
     persons per label pair and per group, and the inertia and silhouette for 2 to 7 groups.
     """
     root = output_root(spark, output_dir)
-
-    def saved_risks() -> DataFrame:
-        rfm_labels_uncleaned(spark, input_dir, root)
-        return read_csv(spark, f"{root}/rfm_labels_uncleaned/labels", STORED_LABEL_COLUMNS)
-
-    def saved_clusters() -> DataFrame:
-        kmeans_study_labels(spark, input_dir, root)
-        columns = {PERSON: "string", "cluster_id": "int"}
-        return read_csv(spark, f"{root}/kmeans_study_labels/labels", columns)
-
-    risks, clusters = run_together(spark, saved_risks, saved_clusters)
-    labels = materialize(risks.join(clusters, PERSON))
+    labels = _saved_labels(spark, input_dir, root, {"risk_code": "int"}, {"cluster_id": "int"})
     pairs = loyalty.label_pairs(labels)
     output = JobOutput(spark, root, "combined_segments")
 
@@ -140,6 +134,43 @@ def combined_segments(spark: SparkSession, input_dir: str, output_dir: str | Non
     return grouped
 
 
+def combined_feature_correlations(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Correlate the RFM study's ranks with the clustering study's features, to see their overlap.
+
+    Runs the two labelling jobs, reads their saved files and writes the matrix.
+    """
+    root = output_root(spark, output_dir)
+    ranks = dict.fromkeys([*RANKS, "rfm_weighted", "risk_code"], "double")
+    features = dict.fromkeys([*INDEPENDENT_FEATURES, "cluster_id"], "double")
+    persons = _saved_labels(spark, input_dir, root, ranks, features)
+    matrix = correlation_matrix(persons, [*ranks, *features])
+    return JobOutput(spark, root, "combined_feature_correlations").write_table("matrix", matrix)
+
+
+def _saved_labels(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    risk_columns: Mapping[str, str],
+    cluster_columns: Mapping[str, str],
+) -> DataFrame:
+    """Run the RFM study and the clustering study, and join columns of the files that they save."""
+
+    def saved_by(job: Callable, columns: Mapping[str, str]) -> DataFrame:
+        job(spark, input_dir, output_dir)
+        labels = f"{output_dir}/{job.__name__}/labels"
+        return read_csv(spark, labels, {PERSON: "string", **columns})
+
+    risks, clusters = run_together(
+        spark,
+        lambda: saved_by(rfm_labels_uncleaned, risk_columns),
+        lambda: saved_by(kmeans_study_labels, cluster_columns),
+    )
+    return materialize(risks.join(clusters, PERSON))
+
+
 def _study_features(facts: Facts) -> DataFrame:
     kept = {name: rule for name, rule in EXTENDED_FEATURES.items() if name in INDEPENDENT_FEATURES}
     return materialize(build_profiles(facts, kept).persons.select(PERSON, *INDEPENDENT_FEATURES))
@@ -149,5 +180,6 @@ def _with_cluster(persons: DataFrame, features: Sequence[str], k: int, scale: bo
     points = Points(persons, features)
     if scale:
         names = {feature: f"{feature}_z" for feature in features}
-        points = Points(standardise(persons, fit_scaling(persons, features), names), [*names.values()])
+        scaled = standardise(persons, fit_scaling(persons, features), names)
+        points = Points(scaled, list(names.values()))
     return points.assign(points.cluster(k), "cluster_id").select(*persons.columns, "cluster_id")

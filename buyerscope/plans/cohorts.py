@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerscope.functions.dates import order_month
 from buyerscope.operators import cohorts, estimates, rfm
 from buyerscope.operators.facts import clean_facts
-from buyerscope.operators.segments import segment_metrics
+from buyerscope.operators.segments import segment_months
 from buyerscope.plans.inputs import read_clean
 from buyerscope.runtime import materialize
 from buyerscope.sources.outputs import JobOutput
@@ -15,7 +16,9 @@ from buyerscope.sources.schemas import FACT_TABLES, PERSON
 from buyerscope.sources.tables import Marketplace
 
 
-def cohort_retention(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Group persons by their first purchase month, and follow how many buy in each later month."""
     orders = clean_facts(Marketplace(spark, input_dir).require(*FACT_TABLES)).per_order()
     output = JobOutput(spark, output_dir, "cohort_retention")
@@ -48,8 +51,8 @@ def cohort_assignment(spark: SparkSession, input_dir: str) -> DataFrame:
 def cohort_retention_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Follow the cohorts separately for each ABC and XYZ segment."""
     orders = read_clean(spark, input_dir).per_order(*rfm.VALUE_INPUT)
-    months = materialize(rfm.value_metrics(orders, cohorts.order_month()))
-    segments = segment_metrics(rfm.merge_value_metrics(months)).select(PERSON, "segment")
+    months = materialize(rfm.value_metrics(orders, order_month()))
+    segments = segment_months(months).select(PERSON, "segment")
     counts = cohorts.cohort_counts(months.join(segments, PERSON), "segment")
     return cohorts.with_retention(counts, "segment").drop("cohort_size")
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buyerscope.frames import union_all
 from buyerscope.functions.aggregates import FACT_ROWS, share
 from buyerscope.operators import prices, quality, reports
 from buyerscope.operators.distributions import value_counts
 from buyerscope.operators.facts import uncleaned_facts
 from buyerscope.plans.inputs import read_uncleaned
-from buyerscope.runtime import materialize, run_together, stack
+from buyerscope.runtime import materialize, run_together
 from buyerscope.sources.outputs import JobOutput
-from buyerscope.sources.schemas import CATEGORY, FACT_TABLES
+from buyerscope.sources.schemas import CATEGORY, FACT_TABLES, PERSON, PURCHASED
 from buyerscope.sources.tables import Marketplace
 
 _LINE_LABELS = ("payment_type", "seller_state", CATEGORY)
@@ -31,7 +32,8 @@ def price_density(spark: SparkSession, input_dir: str, points: int = 200) -> Dat
 
 def category_distributions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count purchases by payment type, customer state, seller state and product category."""
-    return _label_counts(read_uncleaned(spark, input_dir, catalogue=True).per_order(by=_LINE_LABELS))
+    facts = read_uncleaned(spark, input_dir, catalogue=True)
+    return _label_counts(facts.per_order(by=_LINE_LABELS))
 
 
 def purchase_dynamics(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -50,8 +52,10 @@ def eda_report(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     Each row is one ``item`` of a chart, which ``section`` and ``subject`` name. ``position`` is
     its place on a numeric axis. ``value`` is a share, a density or the fact rows per person.
     """
-    facts = uncleaned_facts(Marketplace(spark, input_dir).require(*FACT_TABLES), catalogue=True)
+    tables = Marketplace(spark, input_dir).require(*FACT_TABLES)
     details = ["price", "review_score", *_LINE_LABELS]
+    charted = [*details, PERSON, PURCHASED, "customer_state"]
+    facts = uncleaned_facts(quality.presence_only(tables, keep=charted), catalogue=True)
     groups = materialize(facts.per_order(*quality.NULL_PROFILE_INPUT, by=details))
     counts = prices.price_counts(groups)
     bins, curves = run_together(
@@ -83,16 +87,18 @@ def eda_report(spark: SparkSession, input_dir: str, output_dir: str | None = Non
             value="density",
         ),
         _section("distribution", _label_counts(groups), subject="column_name", item="column_value"),
-        _section("distribution", _score_counts(groups), subject="'review_score'", item="review_score"),
         _section(
-            "monthly_activity",
+            "distribution", _score_counts(groups), subject="'review_score'", item="review_score"
+        ),
+        _section(
+            "activity",
             reports.volume_per_person(groups),
             subject="'rows_per_person'",
             item="month_end",
             value="rows_per_person",
         ),
     ]
-    return JobOutput(spark, output_dir, "eda_report").write_table("report", stack(sections))
+    return JobOutput(spark, output_dir, "eda_report").write_table("report", union_all(sections))
 
 
 def _label_counts(groups: DataFrame) -> DataFrame:

@@ -11,13 +11,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buyerscope.frames import small_table
 from buyerscope.functions.aggregates import FACT_ROWS
 from buyerscope.functions.dates import delivery_days
 from buyerscope.operators import reports
 from buyerscope.operators.correlation import correlation_matrix
 from buyerscope.operators.effects import Effect, correlation, lift, variation
 from buyerscope.operators.facts import clean_facts, total
-from buyerscope.runtime import materialize, run_for_each, run_together, small_table
+from buyerscope.runtime import materialize, run_for_each, run_together
 from buyerscope.sources.outputs import JobOutput
 from buyerscope.sources.schemas import DELIVERED, FACT_TABLES, PURCHASED
 from buyerscope.sources.tables import Marketplace, Tables
@@ -203,15 +204,17 @@ def prepare_study(spark: SparkSession, tables: Tables) -> Study:
     return Study(tables, orders, items)
 
 
-def hypothesis_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Measure and judge 18 hypotheses on cities, listings, payments, timing, delivery and reviews."""
+def hypothesis_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Judge 18 hypotheses on cities, listings, payments, timing, delivery and reviews."""
     study = prepare_study(spark, Marketplace(spark, input_dir).require(*FACT_TABLES))
     effects = run_for_each(spark, HYPOTHESES, lambda hypothesis: hypothesis.effect(study))
     verdicts = small_table(
         spark,
         (
-            (number, hypothesis.claim, *effect, hypothesis.threshold, hypothesis.verdict(effect.size))
-            for number, (hypothesis, effect) in enumerate(effects.items(), start=1)
+            (number, tested.claim, *effect, tested.threshold, tested.verdict(effect.size))
+            for number, (tested, effect) in enumerate(effects.items(), start=1)
         ),
         "hypothesis_no int, claim string, measure string, effect double, threshold double, "
         "verdict string",

@@ -15,7 +15,9 @@ from buyerscope.sources.schemas import COLUMNS, SOURCE_TABLES
 from buyerscope.sources.tables import Marketplace, table_file
 
 
-def load_csv_exports(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_csv_exports(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the nine ``<table>.csv`` exports into typed tables, and profile what arrived.
 
     All headers are checked before anything is written. The job's output folder can then serve as

@@ -4,26 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerscope.operators import geography
-from buyerscope.operators.facts import clean_facts, uncleaned_facts
-from buyerscope.operators.segments import segment_persons
-from buyerscope.runtime import materialize, run_together
+from buyerscope.operators import geography, rfm
+from buyerscope.operators.facts import UNCLEANED_ROWS, marked_facts, uncleaned_facts
+from buyerscope.operators.segments import segment_metrics
+from buyerscope.runtime import materialize
 from buyerscope.sources.outputs import JobOutput
-from buyerscope.sources.schemas import PERSON, SOURCE_TABLES
+from buyerscope.sources.schemas import SOURCE_TABLES
 from buyerscope.sources.tables import Marketplace, Tables
 
 _LABELS = ("churn_risk", "segment")
-
-
-def locate_persons(tables: Tables) -> DataFrame:
-    """Return the coordinates of every known person, from all their fact rows."""
-    centroids = geography.centroids(tables["geolocation"])
-    return geography.person_locations(uncleaned_facts(tables).per_order(), centroids)
-
-
-def anonymous_points(segments: DataFrame, locations: DataFrame) -> DataFrame:
-    """Return one labelled point per segmented person, without saying who it is."""
-    return segments.join(locations, PERSON, "left").select(*_LABELS, *geography.COORDINATES)
+POINT_COLUMNS = (*_LABELS, *geography.COORDINATES)
 
 
 def geo_centroids(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -33,7 +23,8 @@ def geo_centroids(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def customer_locations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Place every known person at the mean coordinates of the zip prefixes they ordered to."""
-    return locate_persons(Marketplace(spark, input_dir))
+    tables = Marketplace(spark, input_dir)
+    return geography.person_locations(uncleaned_facts(tables).per_order(), tables["geolocation"])
 
 
 def segment_geo_points(
@@ -41,21 +32,20 @@ def segment_geo_points(
 ) -> DataFrame:
     """Make one anonymous map point per person, with risk and segment, and write them as JSON."""
     tables = Marketplace(spark, input_dir).require(*SOURCE_TABLES)
-    points = materialize(_points(spark, tables))
+    points = materialize(_points(tables))
     JobOutput(spark, output_dir, "segment_geo_points").write_json("points", points)
     return points
 
 
 def segment_heatmap(spark: SparkSession, input_dir: str, cell_degrees: float = 1.0) -> DataFrame:
     """Count persons per map cell, risk and segment, so that any customer base can be drawn."""
-    points = _points(spark, Marketplace(spark, input_dir))
+    points = _points(Marketplace(spark, input_dir))
     return geography.grid_counts(points, *_LABELS, cell_degrees=cell_degrees)
 
 
-def _points(spark: SparkSession, tables: Tables) -> DataFrame:
-    segments, locations = run_together(
-        spark,
-        lambda: segment_persons(clean_facts(tables)),
-        lambda: materialize(locate_persons(tables)),
-    )
-    return anonymous_points(segments, locations)
+def _points(tables: Tables) -> DataFrame:
+    """Segment persons by their clean facts and locate them by all their facts, in one pass."""
+    orders = marked_facts(tables).per_order(*rfm.VALUE_INPUT)
+    located = geography.with_zip_centroids(orders, tables["geolocation"])
+    metrics = rfm.value_metrics(located, further=geography.mean_location(UNCLEANED_ROWS))
+    return segment_metrics(metrics).select(*POINT_COLUMNS)

@@ -6,9 +6,10 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buyerscope.frames import small_table
 from buyerscope.operators import quality
-from buyerscope.plans.inputs import read_uncleaned
-from buyerscope.runtime import materialize, run_for_each, small_table
+from buyerscope.operators.facts import uncleaned_facts
+from buyerscope.runtime import materialize, run_for_each
 from buyerscope.sources.outputs import JobOutput
 from buyerscope.sources.schemas import SOURCE_TABLES
 from buyerscope.sources.tables import Marketplace, table_file
@@ -16,7 +17,7 @@ from buyerscope.sources.tables import Marketplace, table_file
 
 def null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the type and the missing values of each wide-table column, before any cleaning."""
-    facts = read_uncleaned(spark, input_dir, catalogue=True)
+    facts = uncleaned_facts(quality.presence_only(Marketplace(spark, input_dir)), catalogue=True)
     return quality.fact_nulls(facts.per_order(*quality.NULL_PROFILE_INPUT))
 
 
@@ -31,7 +32,10 @@ def unmatched_keys(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def clean_source_tables(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_missing_percent: int = 60
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    max_missing_percent: int = 60,
 ) -> DataFrame:
     """Write the source tables without repeated rows and without their mostly empty columns.
 
@@ -43,10 +47,10 @@ def clean_source_tables(
     def clean(table: str) -> list[tuple]:
         different = materialize(quality.count_copies(tables[table]))
         rows_in, rows_out, nulls = quality.null_counts(different)
-        kept = [name for name, count in nulls.items() if 100 * count <= max_missing_percent * rows_out]
+        kept = [name for name in nulls if 100 * nulls[name] <= max_missing_percent * rows_out]
         if kept:
             output.write_table(table_file(table), different.select(*kept))
-        return [(table, name, rows_in, rows_out, count, name in kept) for name, count in nulls.items()]
+        return [(table, name, rows_in, rows_out, nulls[name], name in kept) for name in nulls]
 
     return small_table(
         spark,

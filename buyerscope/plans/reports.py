@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from buyerscope.functions.aggregates import FACT_ROWS, fact_rows
 from buyerscope.operators import reports
 from buyerscope.operators.correlation import DELIVERY_TIME, fact_correlations
-from buyerscope.operators.distributions import Ratio, histogram, joint_histogram, money
+from buyerscope.operators.distributions import Ratio, density, histogram, joint_histogram, money
 from buyerscope.operators.facts import total
 from buyerscope.plans.inputs import read_clean
 from buyerscope.runtime import materialize
@@ -164,7 +164,8 @@ def delivery_by_repeat(spark: SparkSession, input_dir: str) -> DataFrame:
 def repeat_by_price_band(spark: SparkSession, input_dir: str) -> DataFrame:
     """Test whether cheap goods go more often to repeat customers than expensive ones."""
     groups = read_clean(spark, input_dir).per_order(by=["price"])
-    return reports.repeat_by_price_band(materialize(groups.select("customer_id", "price", FACT_ROWS)))
+    purchases = materialize(groups.select("customer_id", "price", FACT_ROWS))
+    return reports.repeat_by_price_band(purchases)
 
 
 def payment_type_value(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -181,6 +182,16 @@ def customer_ltv(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def ltv_histogram(spark: SparkSession, input_dir: str, bins: int = 50) -> DataFrame:
     """Show the distribution of customer lifetime value."""
+    exact_value = Ratio("ltv_cents", f"{FACT_ROWS} * 100BD")
+    return histogram(_customers_per_ltv(spark, input_dir), exact_value, "customers", bins)
+
+
+def ltv_density(spark: SparkSession, input_dir: str, points: int = 200) -> DataFrame:
+    """Estimate the smooth curve that is drawn over the histogram of lifetime values."""
+    return density(_customers_per_ltv(spark, input_dir), "ltv", "customers", points)
+
+
+def _customers_per_ltv(spark: SparkSession, input_dir: str) -> DataFrame:
     values = reports.lifetime_values(read_clean(spark, input_dir).per_order(total("price")))
-    counts = values.groupBy("ltv_cents", FACT_ROWS).agg(F.count("*").alias("customers"))
-    return histogram(materialize(counts), Ratio("ltv_cents", f"{FACT_ROWS} * 100BD"), "customers", bins)
+    same_value = values.groupBy("ltv", "ltv_cents", FACT_ROWS)
+    return materialize(same_value.agg(F.count("*").alias("customers")))

@@ -11,7 +11,7 @@ from buyerscope.functions.dates import moment
 from buyerscope.operators import estimates, evaluation, rfm
 from buyerscope.operators.distributions import persons_per, summarise
 from buyerscope.operators.facts import ORDER_TABLES, clean_facts, uncleaned_facts
-from buyerscope.operators.migration import risk_migration
+from buyerscope.operators.migration import return_rates, risk_migration
 from buyerscope.plans.inputs import read_clean, read_uncleaned
 from buyerscope.runtime import materialize, run_together
 from buyerscope.sources.keyed_table import KeyedTable
@@ -81,13 +81,11 @@ def refresh_risk_labels(
     facts = clean_facts(Marketplace(spark, input_dir).require(*FACT_TABLES))
     path = JobOutput(spark, output_dir, "refresh_risk_labels").path("labels")
     store = KeyedTable(spark, path, STORED_LABEL_COLUMNS, [PERSON])
-    orders = materialize(
-        facts.per_order(*rfm.ACTIVITY_INPUT).select(PERSON, PURCHASED, "order_id", "product_id_count")
-    )
+    needed = (PERSON, PURCHASED, "order_id", *(measure.name for measure in rfm.ACTIVITY_INPUT))
+    orders = materialize(facts.per_order(*rfm.ACTIVITY_INPUT).select(*needed))
 
     def labels_of(purchases: DataFrame) -> DataFrame:
-        metrics = materialize(rfm.activity_metrics(purchases))
-        return rfm.rank_activity(metrics).select(*STORED_LABEL_COLUMNS)
+        return rfm.rank_orders(purchases).select(*STORED_LABEL_COLUMNS)
 
     def stored_labels() -> DataFrame:
         if store.next_version() == 0:
@@ -113,6 +111,17 @@ def monthly_risk_migration(spark: SparkSession, input_dir: str) -> DataFrame:
     return risk_migration(read_clean(spark, input_dir).per_order(*rfm.ACTIVITY_INPUT))
 
 
+def risk_band_backtest(
+    spark: SparkSession, input_dir: str, labelled_at: datetime = FIRST_LABELS_AT
+) -> DataFrame:
+    """Check the risk bands against what happened: how many persons of each band bought again.
+
+    Persons are labelled from their clean purchases before ``labelled_at`` alone.
+    """
+    orders = read_clean(spark, input_dir).per_order(*rfm.ACTIVITY_INPUT)
+    return return_rates(orders, labelled_at)
+
+
 def risk_confusion_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Cross-tabulate the activity method's risk, taken as true, against the value method's."""
     return evaluation.confusion_matrix(_method_agreement(spark, input_dir), rfm.RISK_CODES)

@@ -1,7 +1,8 @@
 -- The activity method on several bases: the clean facts, the uncleaned ones and earlier histories.
 -- uses: timed_facts uncleaned_facts
 WITH months AS (
-    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month
+    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
+        AS month
     FROM timed_facts),
 facts AS (
     SELECT 'clean' AS basis, * FROM timed_facts
@@ -36,4 +37,5 @@ SELECT ranks.*, tenths / 10 AS rfm_weighted,
     CASE WHEN tenths <= band[1] THEN 3 WHEN tenths <= band[2] THEN 2 ELSE 1 END AS risk_code,
     ['low', 'medium', 'high'][risk_code] AS churn_risk
 FROM ranks
-JOIN (SELECT basis, quantile_cont(tenths, [0.25, 0.75]) AS band FROM ranks GROUP BY basis) USING (basis)
+JOIN (SELECT basis, quantile_cont(tenths, [0.25, 0.75]) AS band FROM ranks GROUP BY basis)
+    USING (basis)

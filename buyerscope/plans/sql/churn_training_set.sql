@@ -1,13 +1,15 @@
 -- uses: favourites rfm_labels_uncleaned
 WITH persons AS (
-    SELECT split, customer_unique_id, risk_code, count(*) AS fact_rows, main_city, favorite_category,
+    SELECT split, customer_unique_id, risk_code, count(*) AS fact_rows, main_city,
+        favorite_category,
         avg(payment_value) AS paid, avg(payment_installments) AS parts, avg(price) AS price,
         avg(review_score) AS score
     FROM period_facts JOIN favourites USING (split, customer_unique_id)
     JOIN rfm_labels_uncleaned USING (customer_unique_id) WHERE split != 'all' GROUP BY ALL),
 fitted AS (
     SELECT *,
-        avg(COLUMNS('^(fact_rows|paid|parts|price|score)$')) FILTER (split = 'train') OVER () AS "\1_mean",
+        avg(COLUMNS('^(fact_rows|paid|parts|price|score)$')) FILTER (split = 'train') OVER ()
+            AS "\1_mean",
         stddev_pop(COLUMNS('^(fact_rows|paid|parts|price|score)$')) FILTER (split = 'train') OVER ()
             AS "\1_sd"
     FROM persons)

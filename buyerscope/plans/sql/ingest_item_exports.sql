@@ -1,7 +1,8 @@
 WITH split AS (
     SELECT *, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1) AS raw,
         if(array_to_string(raw, ',') = line_text,
-            [if(field[1] = '"', replace(field[2:-2], '""', '"'), field) FOR field IN raw], NULL) AS fields
+            [if(field[1] = '"', replace(field[2:-2], '""', '"'), field) FOR field IN raw], NULL)
+                AS fields
     FROM item_export_lines),
 wanted AS (
     SELECT file_name, fields AS header,

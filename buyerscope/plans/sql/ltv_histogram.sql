@@ -7,7 +7,8 @@ ranged AS (
     SELECT *, arg_min({n: n, d: d}, n / d) OVER () AS lo, arg_max({n: n, d: d}, n / d) OVER () AS hi
     FROM fractions),
 counts AS (
-    SELECT least(50 * (n * lo.d - lo.n * d) * hi.d // greatest(d * (hi.n * lo.d - lo.n * hi.d), 1), 49)
+    SELECT least(50 * (n * lo.d - lo.n * d) * hi.d // greatest(d * (hi.n * lo.d - lo.n * hi.d), 1),
+        49)
         AS bin_no, count(*) AS customers
     FROM ranged GROUP BY ALL),
 grid AS (

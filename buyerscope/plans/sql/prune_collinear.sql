@@ -1,6 +1,7 @@
 -- uses: extended_profiles
 WITH cells AS (
-    SELECT *, name IN ('num_orders', 'price_mean', 'review_score_mean', 'life_span', 'category_code',
+    SELECT *, name IN ('num_orders', 'price_mean', 'review_score_mean', 'life_span',
+        'category_code',
         'city_code') AS kept
     FROM (UNPIVOT extended_profiles ON COLUMNS(* EXCLUDE customer_unique_id)::DOUBLE))
 SELECT a.name AS feature_a, b.name AS feature_b,

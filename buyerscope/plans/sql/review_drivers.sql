@@ -7,12 +7,14 @@ WITH features AS (
 cells AS MATERIALIZED (UNPIVOT features ON COLUMNS(* EXCLUDE fact)::DOUBLE),
 matrix AS (
     SELECT a.name AS feature_a, b.name AS feature_b,
-        if(min(a.value) < max(a.value) AND min(b.value) < max(b.value), corr(a.value, b.value), NULL)
+        if(min(a.value) < max(a.value) AND min(b.value) < max(b.value), corr(a.value, b.value),
+            NULL)
             AS correlation,
         a.name = 'review_score' AND b.name != 'review_score' AS is_ranked
     FROM cells AS a JOIN cells AS b USING (fact) GROUP BY ALL)
 SELECT feature_a, feature_b, correlation,
     if(is_ranked, row_number() OVER (
-        PARTITION BY is_ranked ORDER BY round(correlation, 12) DESC NULLS LAST, feature_b), NULL)::INT
+        PARTITION BY is_ranked ORDER BY round(correlation, 12) DESC NULLS LAST, feature_b),
+            NULL)::INT
         AS driver_rank
 FROM matrix

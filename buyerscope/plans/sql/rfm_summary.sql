@@ -4,6 +4,7 @@ SELECT measure, count(value) AS persons, avg(value) AS mean_value, stddev_samp(v
     quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75,
     max(value)::DOUBLE AS max_value
 FROM (VALUES ('recency'), ('frequency'), ('monetary')) AS measures(measure)
-LEFT JOIN (UNPIVOT rfm_labels_uncleaned ON recency, frequency, monetary INTO NAME measure VALUE value)
+LEFT JOIN (UNPIVOT rfm_labels_uncleaned ON recency, frequency,
+    monetary INTO NAME measure VALUE value)
     USING (measure)
 GROUP BY measure

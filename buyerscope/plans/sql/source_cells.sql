@@ -12,4 +12,5 @@ WITH source_rows AS (
     UNION ALL SELECT 'geolocation', to_json(r) FROM coordinate_readings AS r)
 SELECT table_name, column_name, copy_no, record ->> column_name AS value
 FROM (SELECT *, unnest(json_keys(record)) AS column_name
-    FROM (SELECT *, row_number() OVER (PARTITION BY table_name, record) AS copy_no FROM source_rows))
+    FROM (SELECT *, row_number() OVER (PARTITION BY table_name, record) AS copy_no
+        FROM source_rows))

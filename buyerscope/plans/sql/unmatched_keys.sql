@@ -14,7 +14,8 @@ referring AS (
     FROM links JOIN source_cells USING (table_name, column_name)),
 targets AS (
     SELECT DISTINCT links.table_name, links.column_name, value, true AS known
-    FROM links JOIN source_cells AS cells ON cells.table_name = target AND cells.column_name = target_column
+    FROM links JOIN source_cells AS cells
+        ON cells.table_name = target AND cells.column_name = target_column
     WHERE value IS NOT NULL)
 SELECT table_name, column_name,
     count(*) FILTER (refers AND value IS NULL) AS null_rows,

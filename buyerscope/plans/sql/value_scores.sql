@@ -14,7 +14,8 @@ metrics AS (
         stddev_samp(payment_value) AS std_dev,
         count(*) * sum(cents * cents) - sum(cents) * sum(cents) AS spread,
         count(*)::HUGEINT * (count(*) - 1) AS pairs
-    FROM (SELECT 'fact' AS grain, * FROM payments UNION ALL SELECT DISTINCT 'order', * FROM payments)
+    FROM (SELECT 'fact' AS grain, * FROM payments UNION ALL SELECT DISTINCT 'order', *
+        FROM payments)
     GROUP BY grain, customer_unique_id),
 edges AS (
     SELECT grain, sum(spend) AS revenue,
@@ -48,4 +49,5 @@ SELECT grain, customer_unique_id, recency, frequency, monetary, r_quartile, f_qu
         WHEN spread <= 5000 * 5000 * pairs THEN 'Y' ELSE 'Z' END AS x_category,
     abc_class || '_' || x_category AS segment
 FROM scores
-JOIN (SELECT grain, quantile_cont(tenths, [0.25, 0.75]) AS band FROM scores GROUP BY grain) USING (grain)
+JOIN (SELECT grain, quantile_cont(tenths, [0.25, 0.75]) AS band FROM scores GROUP BY grain)
+    USING (grain)

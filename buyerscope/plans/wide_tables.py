@@ -19,13 +19,17 @@ def order_facts(spark: SparkSession, input_dir: str) -> DataFrame:
     return wide.all_fact_rows(Marketplace(spark, input_dir))
 
 
-def clean_order_facts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_order_facts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the fact rows without any missing value as a table for further analysis."""
     rows = wide.complete_fact_rows(Marketplace(spark, input_dir).require(*FACT_TABLES))
     return JobOutput(spark, output_dir, "clean_order_facts").write_table("facts", rows)
 
 
-def order_facts_geo(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def order_facts_geo(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the de-duplicated wide table with seller and customer geography as CSV.
 
     Returns the rows as they read back from the export.

@@ -4,17 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache, partial, reduce
+from functools import cache, partial
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 K = TypeVar("K")
 T = TypeVar("T")
@@ -76,15 +73,3 @@ def once(build: Callable[[], T]) -> Callable[[], T]:
             return remembered()
 
     return shared
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn a few Python rows into a DataFrame that Spark can read without a Python worker."""
-    fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
-
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """Append frames by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

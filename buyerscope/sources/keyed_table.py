@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerscope.runtime import cached, small_table
+from buyerscope.frames import small_table
+from buyerscope.runtime import cached
 from buyerscope.sources import files
 from buyerscope.sources.schemas import ddl
 

@@ -16,9 +16,9 @@ from buyerscope.sources.tables import declared_columns, table_file
 class Arrivals:
     """Where new files land, and how they are consumed.
 
-    ``landing_dir`` is laid out like an input folder and defaults to the job's own. A job works off the
-    files that have arrived and returns, unless ``every`` gives an interval such as ``'1 minute'``
-    at which to keep looking. Started again with the same output folder, it resumes.
+    ``landing_dir`` is laid out like an input folder and defaults to the job's own. A job works off
+    the files that have arrived and returns, unless ``every`` gives an interval such as
+    ``'1 minute'`` at which to keep looking. Started again with the same output folder, it resumes.
     """
 
     landing_dir: str | None = None

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerscope.functions.aggregates import FACT_ROWS
-from buyerscope.functions.dates import purchase_month
+from buyerscope.functions.dates import order_month
 from buyerscope.models.classifiers import PREDICTED, ChurnModel
 from buyerscope.models.training_set import SPLIT_AT
 from buyerscope.operators import cohorts, rfm
@@ -21,7 +21,7 @@ from buyerscope.operators.facts import PAYMENTS, Measure, clean_facts, complete_
 from buyerscope.operators.profiles import PROFILE_INPUT, describe
 from buyerscope.operators.segments import payment_deviation
 from buyerscope.plans.churn import fit_model, stored_training_set
-from buyerscope.runtime import cached, run_together
+from buyerscope.runtime import run_together
 from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.outputs import JobOutput
 from buyerscope.sources.schemas import CATEGORY, MONEY_TOTAL, PERSON, PURCHASED, TIME
@@ -66,7 +66,7 @@ def stream_monthly_orders(
             orders.where(F.col(PURCHASED).isNotNull())
             .join(bands, "customer_id", "left")
             .fillna({"churn_risk": UNLABELLED})
-            .groupBy(purchase_month().alias("month_start"), "churn_risk")
+            .groupBy(order_month("month_start"), "churn_risk")
             .agg(F.count("*").alias(count))
         )
         counts.merge(added, _adding(keys, count), batch_id)
@@ -106,7 +106,7 @@ def stream_rfm_metrics(
     output_dir: str | None = None,
     arrivals: Arrivals = Arrivals(),
 ) -> DataFrame:
-    """Keep each person's last purchase, fact rows, spend and its deviation current with payments."""
+    """Keep each person's last purchase, fact rows, spend and its deviation up to date."""
     output = JobOutput(spark, output_dir, "stream_rfm_metrics")
     orders = output.table_once(
         "facts_per_payment",
@@ -175,7 +175,7 @@ def stream_churn_scoring(
 def _order_matcher(
     tables: Tables, output: JobOutput, measures: Sequence[Measure] = (), by: Sequence[str] = ()
 ) -> Callable[[DataFrame], DataFrame]:
-    """Return the function from arriving orders to their clean facts, grouped as by ``per_order``."""
+    """Return the function from arriving orders to their clean facts, grouped per order."""
     lines = output.table_once(
         "order_lines", lambda: clean_facts(tables).per_order_id(*measures, by=by)
     )

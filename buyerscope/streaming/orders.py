@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerscope.frames import union_all
 from buyerscope.operators.order_updates import latest_export
-from buyerscope.runtime import stack
 from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.outputs import JobOutput
 from buyerscope.sources.schemas import DELIVERED, PURCHASED
@@ -33,7 +33,7 @@ def paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """
     placed = orders.selectExpr("order_id", f"struct(customer_id, {PURCHASED}) AS placed")
     return (
-        stack([placed, payments.select("order_id", "payment_value")])
+        union_all([placed, payments.select("order_id", "payment_value")])
         .groupBy("order_id")
         .agg(
             F.max("placed").alias("placed"),

@@ -157,7 +157,9 @@ def messy_shop(seed: int, orders: int = 400) -> Shop:
         order = f"o{number}"
         counts = (12, 7, 3) if number % 50 == 0 else draw.choices([0] + [1] * 12 + [2, 2, 3], k=3)
         for _ in range(counts[0]):
-            add("order_items", True, order_id=order, product_id=key("p", 90), seller_id=key("s", 30))
+            add(
+                "order_items", True, order_id=order, product_id=key("p", 90), seller_id=key("s", 30)
+            )
         for _ in range(counts[1]):
             add("order_payments", True, order_id=order)
         for _ in range(counts[2]):
@@ -174,9 +176,13 @@ def messy_shop(seed: int, orders: int = 400) -> Shop:
 
 def _add_export_lines(shop: Shop, draw: random.Random) -> None:
     # Deliberately broken headers and fields, made up for the test.
-    headers = (ITEM_HEADER, f",{ITEM_HEADER},price.1", f"{ITEM_HEADER},price", "order_id,price", None)
+    headers = (
+        ITEM_HEADER, f",{ITEM_HEADER},price.1", f"{ITEM_HEADER},price", "order_id,price", None
+    )
     good = {"order_item_id": "007", "shipping_limit_date": "2017-10-15 00:30:00", "price": "-12.5"}
-    odd = ("", "NaN", '""', " 1", "32768", "1.234", '"1,5"', '"a""b"', '"open', "2018-02-30 10:00:00")
+    odd = (
+        "", "NaN", '""', " 1", "32768", "1.234", '"1,5"', '"a""b"', '"open', "2018-02-30 10:00:00"
+    )
     for number, header in enumerate(headers * 2):
         names = (header or ITEM_HEADER).split(",")
         draw.shuffle(names)
@@ -189,4 +195,6 @@ def _add_export_lines(shop: Shop, draw: random.Random) -> None:
             ]
             lines.append(",".join(fields[: len(names) + draw.choice([0] * 8 + [-1, 1])]))
         for line_no, text in enumerate(lines, start=1 if header else 2):
-            shop.add("item_export_lines", file_name=f"{number}.csv", line_no=line_no, line_text=text)
+            shop.add(
+                "item_export_lines", file_name=f"{number}.csv", line_no=line_no, line_text=text
+            )

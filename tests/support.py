@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Iterator, Mapping, Sequence
@@ -57,6 +58,17 @@ def expected_frame(folder: str, name: str) -> pd.DataFrame:
     return duck(folder).sql(sql.statement(name)).df()
 
 
+def read_report(folder: Path) -> pd.DataFrame:
+    """Read the CSV files that a job wrote, without Spark."""
+    return pd.concat(map(pd.read_csv, sorted(folder.glob("*.csv"))))
+
+
+def read_records(folder: Path) -> list[dict]:
+    """Read the JSON records that a job wrote, without Spark."""
+    lines = (line for file in folder.glob("*.json") for line in file.read_bytes().splitlines())
+    return [json.loads(line) for line in lines]
+
+
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     """Compare column names, types and rows, in any row order."""
     expected = duck(folder).sql(statement)

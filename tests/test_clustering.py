@@ -1,15 +1,14 @@
 """K-means results checked by brute force, and on clusters planted for the purpose."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
+from buyerscope.frames import small_table
 from buyerscope.models.kmeans import Cluster, Points
 from buyerscope.models.loyalty import group_names
 from buyerscope.operators.profiles import CLIENT_FEATURES, CODES, INDEPENDENT_FEATURES
 from buyerscope.plans import clustering
-from buyerscope.runtime import small_table
-from tests.support import expected_frame
+from tests.support import expected_frame, read_report
 
 PERSON = "customer_unique_id"
 CLIENT_COORDINATES = [*CLIENT_FEATURES, *CODES.values()]
@@ -49,7 +48,9 @@ def assert_sweep_is_right(sweep, points):
         assert (row.persons, row.sizes) == (len(points), np.bincount(labels).tolist())
         assert row.inertia == pytest.approx(distances.min(axis=1).sum())
         assert row.silhouette == pytest.approx(pairwise_silhouette(points, labels))
-        at_means = sum(points[labels == n].var(axis=0).sum() * size for n, size in enumerate(row.sizes))
+        at_means = sum(
+            points[labels == n].var(axis=0).sum() * size for n, size in enumerate(row.sizes)
+        )
         assert at_means >= 0.99 * row.inertia - 1e-12
 
 
@@ -111,10 +112,20 @@ def test_combined_groups_are_named_by_their_risk(spark, messy_shop, tmp_path):
     assert_settled(result[["risk_code", "cluster_id"]], result.group_id, share=1)
     by_risk = result.groupby(["group_id", "group_name"]).risk_code.mean().nlargest(3)
     assert [name for _, name in by_risk.index] == ["one-time", "potentially loyal", "loyal"]
-    saved = pd.concat(map(pd.read_csv, tmp_path.glob("combined_segments/groups/*.csv")))
+    saved = read_report(tmp_path / "combined_segments" / "groups")
     assert len(saved.merge(result)) == len(result)
 
 
+def test_combined_correlations_match_pandas(spark, messy_shop, tmp_path):
+    matrix = clustering.combined_feature_correlations(spark, messy_shop, str(tmp_path)).collect()
+    risks, clusters = (
+        read_report(tmp_path / job / "labels")
+        for job in ("rfm_labels_uncleaned", "kmeans_study_labels")
+    )
+    wanted = risks.merge(clusters).corr(numeric_only=True).stack().to_dict()
+    assert {row[:2]: row.correlation for row in matrix} == pytest.approx(wanted)
+
+
 @pytest.mark.parametrize("risks, names", [([2], ["one-time"]), ([1, 3], ["loyal", "one-time"])])
 def test_fewer_groups_leave_out_the_middle_name(risks, names):
     groups = [Cluster([risk, 0], 1, [risk, 0], 0) for risk in risks]

@@ -6,9 +6,9 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from buyerscope.frames import small_table
 from buyerscope.operators import estimates
 from buyerscope.plans import cohorts, risk, segments, sql
-from buyerscope.runtime import small_table
 from tests.support import duck, expected_frame
 
 SHOPS = ["sample_shop", "messy_shop", "empty_shop"]
@@ -51,7 +51,9 @@ def test_quartile_edges_of_more_persons_than_the_sketch_holds(spark):
         "1 + id DIV 70000 AS frequency",
         "CAST(pow(pmod(hash(id, 1), 9999), 2) / 100 AS decimal(28,2)) AS monetary",
     )
-    assert_edges_are_close(estimates.quartile_edges(persons).collect(), persons.toArrow().to_pandas())
+    assert_edges_are_close(
+        estimates.quartile_edges(persons).collect(), persons.toArrow().to_pandas()
+    )
 
 
 @pytest.mark.parametrize("shop", SHOPS)
@@ -59,7 +61,8 @@ def test_abc_classes(spark, request, shop):
     folder = request.getfixturevalue(shop)
     rows = segments.approx_abc_classes(spark, folder).collect()
     exact = expected_frame(folder, "customer_segments")
-    assert {row[0]: float(row[1]) for row in rows} == dict(zip(exact.customer_unique_id, exact.monetary))
+    spend = dict(zip(exact.customer_unique_id, exact.monetary))
+    assert {row.customer_unique_id: float(row.monetary) for row in rows} == spend
     assert_classes_are_close(rows)
 
 
@@ -83,14 +86,8 @@ def test_abc_classes_of_awkward_spend(spark, cents):
 @pytest.mark.parametrize("shop", SHOPS)
 def test_active_customers(spark, request, shop):
     folder = request.getfixturevalue(shop)
-    exact = sql.with_definitions("""
--- uses: clean_order_facts
-SELECT ['month_state', 'month', 'state', 'total'][1 + grouping(month, customer_state)],
-    coalesce(month, 'all'), coalesce(customer_state, 'all'),
-    count(*), count(DISTINCT customer_unique_id)
-FROM (SELECT *, strftime(order_purchase_timestamp, '%Y-%m') AS month FROM clean_order_facts)
-GROUP BY CUBE (month, customer_state) HAVING count(*) > 0""")
+    exact = sorted(duck(folder).sql(sql.statement("active_customers")).fetchall())
     found = sorted(cohorts.approx_active_customers(spark, folder).collect())
-    for estimate, (*cell, persons) in zip(found, sorted(duck(folder).sql(exact).fetchall()), strict=True):
+    for estimate, (*cell, persons) in zip(found, exact, strict=True):
         assert list(estimate[:4]) == cell
         assert abs(estimate.persons - persons) <= max(2, 0.05 * persons) and estimate.persons >= 1

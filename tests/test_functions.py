@@ -7,11 +7,11 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from buyerscope.frames import small_table
 from buyerscope.functions.aggregates import pearson, rounded_fact_mean
 from buyerscope.functions.bins import edges_below, exact_equal_width_bin, lookup
 from buyerscope.functions.csv_fields import parse_field, split_fields
 from buyerscope.functions.dates import elapsed_days, elapsed_seconds
-from buyerscope.runtime import small_table
 from buyerscope.sources.schemas import MONEY, TIME
 
 
@@ -58,7 +58,8 @@ def test_bins_survive_numbers_too_large_for_exact_arithmetic(spark):
 def test_means_round_halves_to_the_even_digit(spark):
     rows = [(Decimal(cents) / 100, count) for cents in range(-12, 13) for count in (1, 2, 3, 4)]
     frame = small_table(spark, rows, f"price_sum {MONEY}, fact_rows bigint")
-    for total, count, mean in frame.groupBy(*frame.columns).agg(rounded_fact_mean("price")).collect():
+    means = frame.groupBy(*frame.columns).agg(rounded_fact_mean("price"))
+    for total, count, mean in means.collect():
         assert mean == (total / count).quantize(Decimal("0.01"), ROUND_HALF_EVEN)
 
 

@@ -9,10 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from buyerscope.frames import small_table
 from buyerscope.operators.profiles import label_codes
 from buyerscope.operators.quantiles import QUARTILES, exact_quantiles
 from buyerscope.operators.ranking import SortedRanges
-from buyerscope.runtime import small_table
 from tests import support
 from tests.shops import AWKWARD_TEXTS
 
@@ -44,7 +44,9 @@ def test_weighted_quantiles_are_exact(spark, pairs):
 
 
 def test_quantiles_of_many_close_values_and_of_none(spark):
-    frame = spark.range(200_000).selectExpr("1000000000000 + id AS close", "bigint(NULL) AS unknown")
+    frame = spark.range(
+        200_000).selectExpr("1000000000000 + id AS close", "bigint(NULL) AS unknown"
+    )
     assert exact_quantiles(frame, ["close", "unknown"]) == {
         "close": [10**12 + 199_999 * p for p in QUARTILES],
         "unknown": [],
@@ -52,7 +54,9 @@ def test_quantiles_of_many_close_values_and_of_none(spark):
 
 
 def test_running_totals_spread_a_common_value_over_ranges(spark):
-    frame = spark.range(9_000).selectExpr("id", "IF(id < 6000, 7, pmod(hash(id), 50) - 10) AS amount")
+    frame = spark.range(
+        9_000).selectExpr("id", "IF(id < 6000, 7, pmod(hash(id), 50) - 10) AS amount"
+    )
     with support.settings(spark, MANY_RANGES):
         ranges = SortedRanges(frame, [F.desc("amount"), "id"], ["amount"])
         rows = ranges.with_running_totals(ranges.rows, {"running": "amount"})

@@ -13,6 +13,7 @@ from buyerscope.operators.item_exports import parse_item_lines
 from buyerscope.operators.segments import segment_persons
 from buyerscope.plans import sql
 from buyerscope.runtime import materialize
+from buyerscope.sources.schemas import SOURCE_TABLES
 from buyerscope.sources.tables import Marketplace
 from tests.shops import ITEM_HEADER, Shop
 from tests.support import assert_matches_sql, settings
@@ -44,7 +45,7 @@ def one_order(spark, tmp_path_factory):
 def with_hot_key(tables, hot_table, hot_column):
     """Blow a one-order shop up to many rows, a third of which share one value of a column."""
     grown = {"category_translations": tables["category_translations"]}
-    for name in (*LINE_TABLES, "shop_orders", "shop_customers", "products", "sellers", "geolocation"):
+    for name in set(SOURCE_TABLES) - set(grown):
         rows = tables[name].withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(ROWS))))
         for column in rows.columns:
             number = "IF(n % 3 = 0, 1, n)" if (name, column) == (hot_table, hot_column) else "n"
@@ -69,8 +70,7 @@ def per_product(tables):
 
 
 def locations(tables):
-    centroids = geography.centroids(tables["geolocation"])
-    return geography.person_locations(uncleaned_facts(tables).per_order(), centroids)
+    return geography.person_locations(uncleaned_facts(tables).per_order(), tables["geolocation"])
 
 
 @pytest.mark.parametrize(
@@ -101,11 +101,16 @@ def test_one_huge_export_file_is_parsed_by_many_tasks(spark):
         assert "Join(skew=true) [file_name#" in final_plan(parse_item_lines(lines))
 
 
-def test_an_order_with_trillions_of_facts_costs_only_its_lines(one_order):
-    copies = F.explode(F.sequence(F.lit(1), F.lit(20_000)))
-    lines = {name: one_order[name].withColumn("n", copies).drop("n") for name in LINE_TABLES}
-    [person] = segment_persons(clean_facts({**one_order, **lines})).collect()
-    assert (person.frequency, person.monetary, person.std_dev) == (8 * 10**12, 24 * 10**10, 0)
+@pytest.mark.parametrize("copies", [20_000, 500_000])
+def test_an_order_with_trillions_of_facts_costs_only_its_lines(spark, tmp_path, copies):
+    shop = Shop()
+    shop.order("u", payments=[100, 160])
+    tables = Marketplace(spark, shop.save(tmp_path))
+    repeat = F.explode(F.sequence(F.lit(1), F.lit(copies)))
+    lines = {name: tables[name].withColumn("n", repeat).drop("n") for name in LINE_TABLES}
+    [person] = segment_persons(clean_facts({**tables, **lines})).collect()
+    assert (person.frequency, person.monetary) == (2 * copies**3, 260 * copies**3)
+    assert (person.std_dev, person.x_category) == (pytest.approx(30), "Y")
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,5 @@
 """Segments, risk labels and cohorts on examples small enough to work out by hand."""
 
-import json
 from datetime import date
 from decimal import Decimal
 
@@ -10,7 +9,7 @@ import pytest
 from buyerscope.operators.segments import ACTIONS, DESCRIPTIONS, SEGMENT_COLUMNS, SegmentRules
 from buyerscope.plans import cohorts, maps, risk, segments
 from tests.shops import Shop
-from tests.support import expected_frame
+from tests.support import expected_frame, read_records, read_report
 
 
 @pytest.fixture(scope="module")
@@ -118,8 +117,8 @@ def test_abc_classes_of_unusual_totals(spark, tmp_path, payments, wanted):
 def test_order_grain_counts_each_payment_once(spark, tmp_path):
     shop = Shop()
     shop.order("u", payments=[10, 20, 30], prices=[1, 2])
-    folder = shop.save(tmp_path / "plain")
-    assert by_person(segments.customer_segments(spark, folder), "frequency", "monetary") == [(6, 120)]
+    inflated = segments.customer_segments(spark, shop.save(tmp_path / "plain"))
+    assert by_person(inflated, "frequency", "monetary") == [(6, 120)]
 
     shop.rows["order_payments"] *= 2
     once = segments.customer_segments_order_grain(spark, shop.save(tmp_path / "repeated"))
@@ -137,9 +136,8 @@ def test_service_replaces_its_records_and_spells_out_nulls(spark, eight_persons,
     for _ in range(2):
         segments.customer_segments(spark, eight_persons, str(tmp_path))
     written = tmp_path / "customer_segments"
-    lines = [line for file in written.glob("segments/*.json") for line in file.read_text().splitlines()]
-    assert [list(json.loads(line)) for line in lines] == [list(SEGMENT_COLUMNS)] * 8
-    bands = pd.concat(map(pd.read_csv, written.glob("persons_per_risk/*.csv")))
+    assert [*map(list, read_records(written / "segments"))] == [list(SEGMENT_COLUMNS)] * 8
+    bands = read_report(written / "persons_per_risk")
     assert dict(bands.values) == {"high": 2, "medium": 4, "low": 2}
     assert (tmp_path / "notes.txt").exists()
 
@@ -183,7 +181,6 @@ def test_map_points_weigh_cities_equally_and_name_nobody(spark, tmp_path):
     for city, latitude in (("a", 0.0), ("a", 2.0), ("b", 10.0), ("c", float("nan"))):
         shop.add("geolocation", geolocation_city=city, geolocation_lat=latitude)
     maps.segment_geo_points(spark, shop.save(tmp_path), str(tmp_path))
-    files = tmp_path.glob("segment_geo_points/points/*.json")
-    records = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    records = read_records(tmp_path / "segment_geo_points" / "points")
     assert {record["geolocation_lat"] for record in records} == {5.5, None}
     assert set(records[0]) == {"churn_risk", "segment", "geolocation_lat", "geolocation_lng"}

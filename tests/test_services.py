@@ -14,11 +14,11 @@ from tests.support import expected_frame
 
 
 def expected_counts(folder):
-    same_persons = {"kmeans_segments": "client_profiles"}
-    return {name: len(expected_frame(folder, same_persons.get(name, name))) for name in services.SERVICES}
+    statements = {name: name for name in services.SERVICES} | {"kmeans_segments": "client_profiles"}
+    return {name: len(expected_frame(folder, statements[name])) for name in services.SERVICES}
 
 
-def test_a_restart_keeps_finished_outputs_and_redoes_the_rest(spark, messy_shop, tmp_path, monkeypatch):
+def test_a_restart_redoes_only_unfinished_outputs(spark, messy_shop, tmp_path, monkeypatch):
     mark_finished = files.mark_finished
 
     def fail_for_labels(session, folder):

@@ -9,8 +9,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from buyerscope.frames import small_table
 from buyerscope.plans import ingestion, quality, risk
-from buyerscope.runtime import small_table
 from buyerscope.sources.csv_files import read_csv, write_csv
 from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.schemas import COLUMNS, MONEY, SOURCE_TABLES, TIME, ddl
@@ -90,7 +90,12 @@ def test_sparse_columns_are_judged_after_removing_copies(spark, tmp_path):
     for number in range(5):
         city, state = ("c" if number < 2 else None), ("s" if number < 1 else None)
         for _ in range(10 if number == 0 else 1):
-            shop.add("geolocation", geolocation_lat=number, geolocation_city=city, geolocation_state=state)
+            shop.add(
+                "geolocation",
+                geolocation_lat=number,
+                geolocation_city=city,
+                geolocation_state=state,
+            )
     quality.clean_source_tables(spark, shop.save(tmp_path), str(tmp_path))
     cleaned = spark.read.parquet(f"{tmp_path}/clean_source_tables/geolocation.parquet")
     assert cleaned.count() == 5
@@ -100,11 +105,11 @@ def test_sparse_columns_are_judged_after_removing_copies(spark, tmp_path):
 def test_ingesting_twice_adds_no_line_twice(spark, messy_shop, tmp_path):
     for _ in range(2):
         lines = ingestion.ingest_item_exports(spark, messy_shop, str(tmp_path)).collect()
-    items, rejects = (
-        spark.read.parquet(f"{tmp_path}/ingest_item_exports/{name}") for name in ("items", "quarantine")
-    )
+    items = spark.read.parquet(f"{tmp_path}/ingest_item_exports/items")
+    rejects = spark.read.parquet(f"{tmp_path}/ingest_item_exports/quarantine")
     assert {line.status for line in lines} == {"ok", "bad_header", "bad_shape", "bad_value"}
-    assert items.count() == sum(line.status == "ok" for line in lines) == len(lines) - rejects.count()
+    assert items.count() == sum(line.status == "ok" for line in lines)
+    assert rejects.count() == sum(line.status != "ok" for line in lines)
     assert rejects.columns == ["file_name", "line_no", "line_text", "status"]
 
 

@@ -79,7 +79,9 @@ def test_paid_orders(replay, messy_shop):
 def test_monthly_orders(replay, messy_shop):
     segments = expected_frame(messy_shop, "customer_segments")
     risk = dict(zip(segments.customer_unique_id, segments.churn_risk))
-    person = {c["customer_id"]: c["customer_unique_id"] for c in table_rows(messy_shop, "shop_customers")}
+    person = {
+        c["customer_id"]: c["customer_unique_id"] for c in table_rows(messy_shop, "shop_customers")
+    }
     counts = Counter(
         (bought.date().replace(day=1), risk.get(person.get(order["customer_id"]), "unlabelled"))
         for order in table_rows(messy_shop, "shop_orders")
@@ -128,8 +130,12 @@ def test_a_late_older_order_empties_the_later_cohort(spark, tmp_path):
     folder, arrivals = shop.save(tmp_path), Arrivals(str(tmp_path / "landing"))
     counts = [customers.stream_cohort_counts(spark, folder, folder, arrivals).collect()]
     for number, order in enumerate(shop.rows["shop_orders"]):
-        write_table(tmp_path / f"landing/shop_orders.parquet/{number}.parquet", "shop_orders", [order])
-        counts.append(sorted(customers.stream_cohort_counts(spark, folder, folder, arrivals).collect()))
+        write_table(
+            tmp_path / f"landing/shop_orders.parquet/{number}.parquet", "shop_orders", [order]
+        )
+        counts.append(
+            sorted(customers.stream_cohort_counts(spark, folder, folder, arrivals).collect())
+        )
     january, march = date(2018, 1, 1), date(2018, 3, 1)
     assert counts == [[], [(march, 0, 1)], [(january, 0, 1), (january, 2, 1)]]
 

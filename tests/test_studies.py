@@ -15,14 +15,15 @@ from tests.support import expected_frame
 def test_exploratory_report_holds_each_chart(spark, messy_shop):
     report = eda_report(spark, messy_shop).collect()
     wanted = {}
-    for name, section, subject, item, value in [
-        ("null_profile", "missing_values", "null_share", "column_name", "null_share"),
-        ("price_histogram", "price_histogram", "{measure}", "bin_no", "fact_rows"),
-        ("price_density", "price_density", "{measure}", "point_no", "density"),
-        ("category_distributions", "distribution", "{column_name}", "column_value", "share"),
-        ("review_distribution", "distribution", "review_score", "review_score", "share"),
-        ("purchase_dynamics", "monthly_activity", "rows_per_person", "month_end", "rows_per_person"),
-    ]:
+    charts = {
+        ("missing_values", "null_share"): ("null_profile", "column_name", "null_share"),
+        ("price_histogram", "{measure}"): ("price_histogram", "bin_no", "fact_rows"),
+        ("price_density", "{measure}"): ("price_density", "point_no", "density"),
+        ("distribution", "{column_name}"): ("category_distributions", "column_value", "share"),
+        ("distribution", "review_score"): ("review_distribution", "review_score", "share"),
+        ("activity", "rows_per_person"): ("purchase_dynamics", "month_end", "rows_per_person"),
+    }
+    for (section, subject), (name, item, value) in charts.items():
         for row in expected_frame(messy_shop, name).astype({item: str}).to_dict("records"):
             wanted[section, subject.format(**row), row[item]] = row[value]
     found = {r[:3]: r.fact_rows if r.section == "price_histogram" else r.value for r in report}
@@ -77,7 +78,9 @@ def test_only_planted_effects_are_confirmed(spark, tmp_path):
         days, city = draw.randrange(1, 25), draw.choice(["sao paulo", "elsewhere"])
         paid = 200 if city == "sao paulo" else 100
         delivery, scores = timedelta(days), [5 - days // 5]
-        shop.order(f"u{number}", payments=[paid], scores=scores, delivery=delivery, customer_city=city)
+        shop.order(
+            f"u{number}", payments=[paid], scores=scores, delivery=delivery, customer_city=city
+        )
     report = hypothesis_report(spark, shop.save(tmp_path)).collect()
     assert {row.hypothesis_no for row in report if row.verdict == "confirmed"} == {7, 17, 18}
 
