@@ -27,6 +27,7 @@ from buyerscope.plans import (
 )
 from buyerscope.session import build_session
 from buyerscope.sources.outputs import JobOutput
+from buyerscope.sources.tables import Marketplace
 from buyerscope.streaming import customers, orders
 from buyerscope.streaming.arrivals import Arrivals
 
@@ -77,7 +78,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, job: str, input_dir: str, output_dir: str, **options: object) -> None:
-    """Run a job. One that writes nothing itself has its result stored as the table ``result``."""
+    """Run a job. For one that only reads, check the input and store the table ``result``."""
     function = jobs()[job]
     parameters = inspect.signature(function).parameters
     if "arrivals" in parameters:
@@ -85,6 +86,8 @@ def run(spark: SparkSession, job: str, input_dir: str, output_dir: str, **option
     if "output_dir" in parameters:
         function(spark, input_dir, output_dir, **options)
     else:
+        tables = Marketplace(spark, input_dir)
+        tables.require(*tables)
         result = function(spark, input_dir, **options)
         JobOutput(spark, output_dir, job).write_table("result", result)
 

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from buyerscope.frames import expressions, union_all
 from buyerscope.functions.aggregates import FACT_ROWS
-from buyerscope.sources.schemas import COLUMNS, FACT_COLUMNS, FACT_TABLES, MONEY, REVIEW_COMMENTS
+from buyerscope.sources.schemas import (
+    CATEGORY,
+    COLUMNS,
+    FACT_COLUMNS,
+    FACT_TABLES,
+    MONEY,
+    REVIEW_COMMENTS,
+)
 from buyerscope.sources.tables import Tables
 
 ITEMS, PAYMENTS, REVIEWS = LINE_TABLES = ("order_items", "order_payments", "order_reviews")
@@ -34,6 +41,9 @@ LINE_OF = {
     if column in FACT_COLUMNS and column != "order_id"
 }
 
+# Line columns with few values. Grouping by them leaves even the largest order with few rows.
+_LABELS = {"payment_type", "review_score", "seller_state", "product_category_name", CATEGORY}
+
 UNCLEANED_ROWS = "uncleaned_rows"
 
 
@@ -105,14 +115,14 @@ class Facts:
 
         The result has all order and customer columns, ``by``, the tallies and the measures.
         """
-        whole, split = self._reduced_lines(measures, by)
-        if split:
-            # Lines split by value can leave a hot order with many rows. Joining customers just
-            # before them puts a shuffle on both sides, which lets Spark divide a skewed partition.
-            buyers = self._join(self.orders, whole).join(self.customers, "customer_id")
-            joined = self._join(buyers, split)
+        short, long = self._reduced_lines(measures, by)
+        if long:
+            # A hot order can have many products or prices. Joining the customers just before such
+            # lines puts a shuffle on both sides, which lets Spark divide a skewed partition.
+            buyers = self._join(self.orders, short).join(self.customers, "customer_id")
+            joined = self._join(buyers, long)
         else:
-            joined = self._join(self.orders.join(self.customers, "customer_id"), whole)
+            joined = self._join(self.orders.join(self.customers, "customer_id"), short)
         groups = self._multiply(joined, measures)
         if not self.keep_unmatched:
             return groups
@@ -120,8 +130,8 @@ class Facts:
 
     def per_order_id(self, *measures: Measure, by: Sequence[str] = ()) -> DataFrame:
         """Like ``per_order`` on clean facts, but from the lines alone, for orders yet to arrive."""
-        whole, split = self._reduced_lines(measures, by)
-        first, *others = whole + split
+        short, long = self._reduced_lines(measures, by)
+        first, *others = short + long
         return self._multiply(self._join(first, others), measures)
 
     def without(self, line: str) -> Facts:
@@ -145,8 +155,8 @@ class Facts:
     def _reduced_lines(
         self, measures: Sequence[Measure], by: Sequence[str]
     ) -> tuple[list[DataFrame], list[DataFrame]]:
-        """Aggregate each kind of line; return those with one row per order, and the others."""
-        whole, split = [], []
+        """Aggregate each kind of line; return those with few rows per order, and the others."""
+        short, long = [], []
         for line, rows in self.lines.items():
             keys = [column for column in by if LINE_OF[column] == line]
             aggregates = [
@@ -159,8 +169,8 @@ class Facts:
                 if measure.line == line
             ]
             reduced = rows.groupBy("order_id", *keys).agg(*map(F.expr, aggregates))
-            (split if keys else whole).append(reduced)
-        return whole, split
+            (short if _LABELS.issuperset(keys) else long).append(reduced)
+        return short, long
 
     def _join(self, orders: DataFrame, lines: Sequence[DataFrame]) -> DataFrame:
         how = "left" if self.keep_unmatched else "inner"

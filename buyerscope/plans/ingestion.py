@@ -8,24 +8,32 @@ from pyspark.sql import functions as F
 from buyerscope.operators import item_exports, order_updates
 from buyerscope.operators.quality import column_profile
 from buyerscope.runtime import materialize, run_for_each, run_together
+from buyerscope.sources import files
 from buyerscope.sources.csv_files import read_csv
 from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.outputs import JobOutput
 from buyerscope.sources.schemas import COLUMNS, SOURCE_TABLES
-from buyerscope.sources.tables import Marketplace, table_file
+from buyerscope.sources.tables import InputError, Marketplace, table_file
+
+# The file names under which the shop's database exports some of the tables.
+EXPORT_NAMES = {
+    "shop_orders": "orders",
+    "order_items": "orders_items",
+    "shop_customers": "customers",
+    "category_translations": "product_category_name_translation",
+}
 
 
 def load_csv_exports(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the nine ``<table>.csv`` exports into typed tables, and profile what arrived.
+    """Load the nine CSV exports into typed tables, and profile what arrived.
 
-    All headers are checked before anything is written. The job's output folder can then serve as
-    the input folder of the other jobs.
+    Each export is a file or folder named after its table, or as in ``EXPORT_NAMES``, with the
+    ending ``.csv``. All headers are checked before anything is written. The job's output folder
+    can then serve as the input folder of the other jobs.
     """
-    exports = run_for_each(
-        spark, SOURCE_TABLES, lambda name: read_csv(spark, f"{input_dir}/{name}.csv", COLUMNS[name])
-    )
+    exports = run_for_each(spark, SOURCE_TABLES, lambda name: _read_export(spark, input_dir, name))
     output = JobOutput(spark, output_dir, "load_csv_exports")
     loaded = run_for_each(
         spark, SOURCE_TABLES, lambda name: output.write_table(table_file(name), exports[name])
@@ -70,3 +78,10 @@ def merge_order_updates(
     for batch in order_updates.in_batches(tables["order_updates"], batches):
         store.merge(order_updates.as_stored_updates(batch), order_updates.settle)
     return store.read()
+
+
+def _read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    for name in (table, EXPORT_NAMES.get(table, table)):
+        if files.exists(spark, path := f"{folder}/{name}.csv"):
+            return read_csv(spark, path, COLUMNS[table])
+    raise InputError(f"the export of {table} is missing from {folder}")

@@ -18,6 +18,8 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MIN_ROWS_PER_TASK = 8_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, named by ``spark.checkpoint.dir``.
@@ -42,6 +44,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def for_many_passes(stored: DataFrame, rows: int) -> DataFrame:
+    """Merge partitions so small that an iterative fit would spend more on tasks than on rows."""
+    return stored.coalesce(rows // _MIN_ROWS_PER_TASK + 1)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for one block of work, then release it."""

@@ -7,14 +7,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerscope.sources.schemas import ddl
-from buyerscope.sources.tables import declared_columns, require_columns
+from buyerscope.frames import expressions
+from buyerscope.sources.schemas import TIME, ddl
+from buyerscope.sources.tables import require_columns
 
 # RFC 4180: a quote is escaped by doubling it, and white space belongs to the value.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -22,9 +24,9 @@ _DIALECT = {
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write ``frame`` as a folder of headed CSV files, replacing an earlier one."""
-    frame.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
-        path, mode="overwrite"
-    )
+    # The writer's own time format would cut microseconds off.
+    times = {name: f"string({name})" for name, kind in frame.dtypes if kind == TIME}
+    frame.withColumns(expressions(times)).write.options(**_DIALECT).csv(path, mode="overwrite")
 
 
 def read_csv(
@@ -38,13 +40,24 @@ def read_csv(
     """
     options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
     if not empty_is_null:
-        options["nullValue"] = "\0"
+        # Bare empty fields stay null under any marker; under the default, quoted ones do too.
+        options["nullValue"] = "\0null\0"
     header = _read_header(spark, path)
     require_columns(f"the header of {path}", header, columns)
-    as_laid_out = {name: columns.get(name, "string") for name in header}
-    return declared_columns(spark.read.options(**options).csv(path, ddl(as_laid_out)), columns)
+    texts = spark.read.options(**options).csv(path, ddl(dict.fromkeys(header, "string")))
+    return texts.selectExpr(*(f"{_typed(name, kind)} AS {name}" for name, kind in columns.items()))
 
 
 def _read_header(spark: SparkSession, path: str) -> list[str]:
     first_line = spark.read.text(path).first()
     return next(csv.reader([first_line.value])) if first_line else []
+
+
+def _typed(column: str, kind: str) -> str:
+    if kind == "string":
+        return column
+    text = f"nullif({column}, 'NaN')"
+    if kind.endswith("int"):
+        # Exports from pandas write a whole number as 40.0 if its column has a missing value.
+        text = f"IF(endswith({column}, '.0'), left({column}, length({column}) - 2), {text})"
+    return f"CAST({text} AS {kind})"

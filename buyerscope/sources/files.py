@@ -30,10 +30,8 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{FINISHED_MARKER}")
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Return the sorted names of the completely written folders directly under ``folder``."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Return the sorted names of what lies directly under ``folder``, if that exists."""
     system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (entry.getPath().getName() for entry in system.listStatus(location))
-    return sorted(name for name in names if is_finished(spark, f"{folder}/{name}"))
+    entries = system.listStatus(location) if system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)

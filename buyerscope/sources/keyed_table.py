@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
@@ -16,6 +17,7 @@ from buyerscope.sources.schemas import ddl
 
 _VERSION = "stored_version"
 _CHANGES, _FULL = "changes", "full"
+_FOLDER_NAME = re.compile(rf"(?P<version>\d+)-(?P<kind>{_CHANGES}|{_FULL})-\w+")
 
 
 class _Commit(NamedTuple):
@@ -28,10 +30,9 @@ class KeyedTable:
     """A stored table with one row per key and a single writer.
 
     Each upsert writes just the changed rows to a new folder, which counts only once it is marked
-    finished. A stop at any point therefore leaves the previous table readable. Writing the same
-    ``version`` again, as a restarted stream does, takes the place of the first attempt. After
-    ``max_changes`` upserts the table is folded into one full copy; superseded folders are left
-    for the storage's retention policy, since readers may still be using them.
+    finished. A stop at any point therefore leaves the previous table readable. A ``version`` that
+    a restarted stream writes a second time counts once. After ``max_changes`` upserts the table is
+    folded into one full copy. Older folders stay, since readers may still be using them.
     """
 
     def __init__(
@@ -98,14 +99,16 @@ class KeyedTable:
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
         """Return the newest full copy and one commit for each later version, oldest first."""
         live: dict[int, _Commit] = {}
-        for name in files.finished_subfolders(self._spark, self._path):
-            number, kind, _ = name.split("-")
-            if before is not None and int(number) >= before:
-                break
-            if kind == _FULL:
-                live.clear()
-            live[int(number)] = _Commit(int(number), kind, f"{self._path}/{name}")
-        return list(live.values())
+        for name in reversed(files.list_names(self._spark, self._path)):
+            if not (parts := _FOLDER_NAME.fullmatch(name)):
+                continue
+            commit = _Commit(int(parts["version"]), parts["kind"], f"{self._path}/{name}")
+            in_time = before is None or commit.version < before
+            if in_time and files.is_finished(self._spark, commit.folder):
+                live[commit.version] = commit
+                if commit.kind == _FULL:
+                    break
+        return sorted(live.values())
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = ddl({**self._columns, _VERSION: "bigint"})

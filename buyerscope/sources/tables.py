@@ -56,10 +56,10 @@ class Marketplace(Mapping[str, DataFrame]):
         return declared_columns(frame, columns)
 
     def __iter__(self) -> Iterator[str]:
-        return iter(COLUMNS)
+        return (table for table in COLUMNS if files.exists(self._spark, self._path(table)))
 
     def __len__(self) -> int:
-        return len(COLUMNS)
+        return sum(1 for _ in self)
 
     def require(self, *tables: str) -> Marketplace:
         """Check that ``tables`` exist with all their columns.

@@ -14,18 +14,17 @@ from pyspark.sql import functions as F
 
 from buyerscope.functions.aggregates import FACT_ROWS
 from buyerscope.functions.dates import order_month
-from buyerscope.models.classifiers import PREDICTED, ChurnModel
-from buyerscope.models.training_set import SPLIT_AT
+from buyerscope.models.classifiers import PREDICTED
 from buyerscope.operators import cohorts, rfm
-from buyerscope.operators.facts import PAYMENTS, Measure, clean_facts, complete_rows
+from buyerscope.operators.facts import PAYMENTS, Facts, Measure, clean_facts, complete_rows
 from buyerscope.operators.profiles import PROFILE_INPUT, describe
 from buyerscope.operators.segments import payment_deviation
-from buyerscope.plans.churn import fit_model, stored_training_set
+from buyerscope.plans.churn import saved_network
 from buyerscope.runtime import run_together
 from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.outputs import JobOutput
-from buyerscope.sources.schemas import CATEGORY, MONEY_TOTAL, PERSON, PURCHASED, TIME
-from buyerscope.sources.tables import Marketplace, Tables
+from buyerscope.sources.schemas import CATEGORY, FACT_TABLES, MONEY_TOTAL, PERSON, PURCHASED, TIME
+from buyerscope.sources.tables import Marketplace
 from buyerscope.streaming.arrivals import Arrivals
 
 UNLABELLED = "unlabelled"
@@ -52,12 +51,7 @@ def stream_monthly_orders(
     """Keep the monthly order counts per churn-risk band current as orders arrive."""
     tables = Marketplace(spark, input_dir)
     output = JobOutput(spark, output_dir, "stream_monthly_orders")
-    bands = output.table_once(
-        "customer_risk",
-        lambda: tables["shop_customers"]
-        .join(rfm.value_risk(clean_facts(tables)), PERSON)
-        .select("customer_id", "churn_risk"),
-    )
+    bands = output.table_once("customer_risk", lambda: _customer_risk(tables))
     *keys, count = _MONTHLY_COLUMNS
     counts = KeyedTable(spark, output.path("counts"), _MONTHLY_COLUMNS, keys)
 
@@ -108,13 +102,8 @@ def stream_rfm_metrics(
 ) -> DataFrame:
     """Keep each person's last purchase, fact rows, spend and its deviation up to date."""
     output = JobOutput(spark, output_dir, "stream_rfm_metrics")
-    orders = output.table_once(
-        "facts_per_payment",
-        lambda: clean_facts(Marketplace(spark, input_dir))
-        .without(PAYMENTS)
-        .per_order()
-        .select("order_id", PERSON, PURCHASED, FACT_ROWS),
-    )
+    tables = Marketplace(spark, input_dir)
+    orders = output.table_once("facts_per_payment", lambda: _facts_per_payment(tables))
     metrics = KeyedTable(spark, output.path("persons"), _METRIC_COLUMNS, [PERSON])
 
     def store(payments: DataFrame, batch_id: int) -> None:
@@ -151,16 +140,9 @@ def stream_churn_scoring(
     Without ``model_dir``, the first start trains and saves a network. The stream fits nothing.
     """
     output = JobOutput(spark, output_dir, "stream_churn_scoring")
-
-    def saved_model() -> ChurnModel:
-        if model_dir is None and not output.is_finished("model"):
-            data = stored_training_set(spark, input_dir, SPLIT_AT)
-            fit_model("network", data).save(output.path("model"))
-        return ChurnModel.load(spark, model_dir or output.path("model"))
-
     model, facts_of = run_together(
         spark,
-        saved_model,
+        lambda: saved_network(input_dir, output, model_dir),
         lambda: _order_matcher(Marketplace(spark, input_dir), output, PROFILE_INPUT, [CATEGORY]),
     )
     scores = KeyedTable(spark, output.path("predictions"), _SCORE_COLUMNS, ["order_id"])
@@ -172,12 +154,26 @@ def stream_churn_scoring(
     return scores.read()
 
 
+def _static_facts(tables: Marketplace) -> Facts:
+    return clean_facts(tables.require(*FACT_TABLES))
+
+
+def _customer_risk(tables: Marketplace) -> DataFrame:
+    persons = rfm.value_risk(_static_facts(tables))
+    return tables["shop_customers"].join(persons, PERSON).select("customer_id", "churn_risk")
+
+
+def _facts_per_payment(tables: Marketplace) -> DataFrame:
+    orders = _static_facts(tables).without(PAYMENTS).per_order()
+    return orders.select("order_id", PERSON, PURCHASED, FACT_ROWS)
+
+
 def _order_matcher(
-    tables: Tables, output: JobOutput, measures: Sequence[Measure] = (), by: Sequence[str] = ()
+    tables: Marketplace, output: JobOutput, measures: Sequence[Measure] = (), by: Sequence[str] = ()
 ) -> Callable[[DataFrame], DataFrame]:
     """Return the function from arriving orders to their clean facts, grouped per order."""
     lines = output.table_once(
-        "order_lines", lambda: clean_facts(tables).per_order_id(*measures, by=by)
+        "order_lines", lambda: _static_facts(tables).per_order_id(*measures, by=by)
     )
     customers = complete_rows(tables["shop_customers"], "shop_customers")
     return lambda orders: (

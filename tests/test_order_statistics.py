@@ -44,8 +44,8 @@ def test_weighted_quantiles_are_exact(spark, pairs):
 
 
 def test_quantiles_of_many_close_values_and_of_none(spark):
-    frame = spark.range(
-        200_000).selectExpr("1000000000000 + id AS close", "bigint(NULL) AS unknown"
+    frame = spark.range(200_000).selectExpr(
+        "1000000000000 + id AS close", "bigint(NULL) AS unknown"
     )
     assert exact_quantiles(frame, ["close", "unknown"]) == {
         "close": [10**12 + 199_999 * p for p in QUARTILES],
@@ -54,8 +54,8 @@ def test_quantiles_of_many_close_values_and_of_none(spark):
 
 
 def test_running_totals_spread_a_common_value_over_ranges(spark):
-    frame = spark.range(
-        9_000).selectExpr("id", "IF(id < 6000, 7, pmod(hash(id), 50) - 10) AS amount"
+    frame = spark.range(9_000).selectExpr(
+        "id", "IF(id < 6000, 7, pmod(hash(id), 50) - 10) AS amount"
     )
     with support.settings(spark, MANY_RANGES):
         ranges = SortedRanges(frame, [F.desc("amount"), "id"], ["amount"])

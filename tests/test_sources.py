@@ -1,5 +1,6 @@
 """Reading exports, checking inputs and storing results."""
 
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -24,6 +25,8 @@ MIXED = {"text": "string", "time": TIME, "amount": MONEY, "measure": "double"}
 
 def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     texts = (*AWKWARD_TEXTS, None, "long " * 10_000, "\ttab", '"', "\r", "\\N")
+    draw, troublesome = random.Random(3), '",\\\r\n \t#\'\0\x1f\x85\u2028\ufeffa'
+    texts += tuple("".join(draw.choices(troublesome, k=n % 6)) for n in range(20_000))
     time = datetime(2017, 10, 15, 0, 30, 0, 123456)
     rows = [(text, time, Decimal("-0.01"), 0.1 + 0.2) for text in texts] + [(None,) * 4] * 2
     write_csv(small_table(spark, rows, ddl(MIXED)), str(tmp_path / "out"))
@@ -31,7 +34,7 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     assert_same_rows(loaded.collect(), rows)
 
 
-@pytest.mark.parametrize("start, line_end", [("", "\n"), ("﻿", "\r\n")])
+@pytest.mark.parametrize("start, line_end", [("", "\n"), ("\ufeff", "\r\n")])
 def test_csv_columns_are_matched_by_name(spark, tmp_path, start, line_end):
     lines = [",measure,amount.1,amount,time,text", '0,NaN,9,1.50,2018-01-02 03:04:05,""', ""]
     (tmp_path / "in.csv").write_bytes((start + line_end.join(lines)).encode())
@@ -46,14 +49,30 @@ def test_csv_without_a_needed_column_is_refused(spark, tmp_path):
         read_csv(spark, str(tmp_path / "in.csv"), MIXED)
 
 
-@pytest.mark.parametrize("second_file", ["b,a\n2,1\n", "a,b\n1,two\n"], ids=["header", "value"])
-def test_csv_that_would_load_wrongly_stops_the_job(spark, tmp_path, second_file):
+@pytest.mark.parametrize(
+    "second_file, error",
+    [("b,a\n2,1\n", "FAILED_READ_FILE"), ("a,b\n1,2.5\n", "CAST_INVALID_INPUT")],
+    ids=["header", "value"],
+)
+def test_csv_that_would_load_wrongly_stops_the_job(spark, tmp_path, second_file, error):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text(second_file)
-    with pytest.raises(SPARK_FAILURE, match="FAILED_READ_FILE"):
+    with pytest.raises(SPARK_FAILURE, match=error):
         read_csv(spark, str(tmp_path), {"a": "int", "b": "int"}).collect()
 
 
+def test_exports_from_pandas_load_under_the_database_names(spark, sample_shop, tmp_path):
+    for table in SOURCE_TABLES:
+        export = tmp_path / f"{ingestion.EXPORT_NAMES.get(table, table)}.csv"
+        pd.read_parquet(f"{sample_shop}/{table}.parquet").to_csv(export)
+    ingestion.load_csv_exports(spark, str(tmp_path), str(tmp_path))
+    loaded = Marketplace(spark, f"{tmp_path}/load_csv_exports")
+    assert tuple(loaded) == SOURCE_TABLES
+    for table, rows in loaded.items():
+        original = Marketplace(spark, sample_shop)[table].replace("", None)
+        assert_same_rows(rows.collect(), original.collect())
+
+
 def test_loaded_exports_equal_the_tables_they_came_from(spark, messy_shop, tmp_path):
     tables = Marketplace(spark, messy_shop)
     for name in SOURCE_TABLES:
