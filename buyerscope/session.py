@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,7 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start a session; ``settings`` and the cluster's own configuration outrank the defaults."""
     spark = (
         SparkSession.builder.appName(app_name)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
         .getOrCreate()
@@ -32,3 +34,19 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         if key not in configured:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

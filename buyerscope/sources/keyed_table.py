@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerscope.frames import small_table
-from buyerscope.runtime import cached
+from buyerscope.runtime import materialize
 from buyerscope.sources import files
 from buyerscope.sources.schemas import ddl
 
@@ -81,9 +81,9 @@ class KeyedTable:
     ) -> None:
         """Upsert what ``combine`` makes of ``rows`` and the stored rows with the same keys."""
         version = self.next_version() if version is None else version
-        with cached(self._typed(rows)) as new:
-            stored = self.read(before=version).join(new, self._keys, "left_semi")
-            self.upsert(combine(stored.unionByName(new)), version)
+        new = materialize(self._typed(rows))
+        stored = self.read(before=version).join(new, self._keys, "left_semi")
+        self.upsert(combine(stored.unionByName(new)), version)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(

@@ -7,10 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buyerscope.session import temporary_settings
 from buyerscope.sources.outputs import JobOutput
 from buyerscope.sources.schemas import COLUMNS, ddl
 from buyerscope.sources.tables import declared_columns, table_file
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -19,11 +22,15 @@ class Arrivals:
     ``landing_dir`` is laid out like an input folder and defaults to the job's own. A job works off
     the files that have arrived and returns, unless ``every`` gives an interval such as
     ``'1 minute'`` at which to keep looking. Started again with the same output folder, it resumes.
+
+    A stream that uses Spark's state store keeps the number of partitions of its first start for
+    good. ``state_partitions`` chooses it; 0 takes the session's shuffle partitions.
     """
 
     landing_dir: str | None = None
     files_per_batch: int = 1000
     every: str | None = None
+    state_partitions: int = 0
 
     def read(self, spark: SparkSession, input_dir: str, table: str) -> DataFrame:
         """Open a table as a stream with its declared schema."""
@@ -40,13 +47,16 @@ class Arrivals:
     ) -> None:
         """Hand each batch's new or changed rows to ``store``, together with the batch id."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = (
+        writer = (
             stream.writeStream.outputMode("update")
             .foreachBatch(store)
             .option("checkpointLocation", output.path("progress"))
             .trigger(**trigger)
-            .start()
         )
+        sized = {_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
+        # A query takes its own copy of the settings when it starts.
+        with temporary_settings(output.spark, sized):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:

@@ -13,7 +13,7 @@ from buyerscope.frames import small_table
 from buyerscope.operators.profiles import label_codes
 from buyerscope.operators.quantiles import QUARTILES, exact_quantiles
 from buyerscope.operators.ranking import SortedRanges
-from tests import support
+from buyerscope.session import temporary_settings
 from tests.shops import AWKWARD_TEXTS
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -57,7 +57,7 @@ def test_running_totals_spread_a_common_value_over_ranges(spark):
     frame = spark.range(9_000).selectExpr(
         "id", "IF(id < 6000, 7, pmod(hash(id), 50) - 10) AS amount"
     )
-    with support.settings(spark, MANY_RANGES):
+    with temporary_settings(spark, MANY_RANGES):
         ranges = SortedRanges(frame, [F.desc("amount"), "id"], ["amount"])
         rows = ranges.with_running_totals(ranges.rows, {"running": "amount"})
         found = rows.withColumn("task", F.spark_partition_id()).collect()
@@ -69,7 +69,7 @@ def test_running_totals_spread_a_common_value_over_ranges(spark):
 
 def test_label_codes_follow_code_points_without_gaps(spark):
     rows = [(text, text[:1]) for text in AWKWARD_TEXTS] * 2
-    with support.settings(spark, MANY_RANGES):
+    with temporary_settings(spark, MANY_RANGES):
         codes = label_codes(small_table(spark, rows, "a string, b string"), ["a", "b"]).collect()
     assert sorted(codes) == [
         (feature, value, code)

@@ -13,10 +13,11 @@ from buyerscope.operators.item_exports import parse_item_lines
 from buyerscope.operators.segments import segment_persons
 from buyerscope.plans import sql
 from buyerscope.runtime import materialize
+from buyerscope.session import temporary_settings
 from buyerscope.sources.schemas import SOURCE_TABLES
 from buyerscope.sources.tables import Marketplace
 from tests.shops import ITEM_HEADER, Shop
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql
 
 # Nothing is small enough to broadcast, and a few kilobytes already count as a large partition.
 AS_IF_LARGE = {
@@ -85,7 +86,7 @@ def locations(tables):
 )
 def test_spark_can_divide_the_join_on_a_hot_key(spark, one_order, table, column, queries):
     tables = with_hot_key(one_order, table, column)
-    with settings(spark, AS_IF_LARGE):
+    with temporary_settings(spark, AS_IF_LARGE):
         for query in queries:
             plan = final_plan(query(tables).select(F.max(F.xxhash64("*"))))
             assert re.search(rf"Join\(skew=true\) \[{column}#", plan), query.__name__
@@ -97,7 +98,7 @@ def test_one_huge_export_file_is_parsed_by_many_tasks(spark):
         "IF(id = 0 OR id % 300 = 1, 1, id + 1) AS line_no",
         f"IF(line_no = 1, '{ITEM_HEADER}', md5(string(id))) AS line_text",
     )
-    with settings(spark, AS_IF_LARGE):
+    with temporary_settings(spark, AS_IF_LARGE):
         assert "Join(skew=true) [file_name#" in final_plan(parse_item_lines(lines))
 
 
@@ -128,14 +129,14 @@ def test_slicing_large_orders_leaves_the_wide_table_unchanged(spark, messy_shop,
 
 
 def test_cleaning_reaches_the_scans_and_leaves_only_inner_joins(spark, sample_shop):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = final_plan(clean_facts(Marketplace(spark, sample_shop)).per_order().agg(fact_rows()))
     assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(order_delivered_customer_date\)", plan)
     assert not re.search("review_comment|Outer|Cartesian|NestedLoop|Python", plan)
 
 
 def test_segmenting_never_gathers_the_persons_in_one_partition(spark, sample_shop):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         plan = final_plan(segment_persons(clean_facts(Marketplace(spark, sample_shop))))
     assert "SinglePartition" not in plan and plan.count("Exchange") == 1
 
