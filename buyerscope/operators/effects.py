@@ -10,37 +10,38 @@ from buyerscope.functions.aggregates import FACT_ROWS
 
 
 class Effect(NamedTuple):
-    """What was measured, and its size; None if the report cannot tell."""
+    """What is measured, in words and as an aggregate over a report's rows."""
 
-    measure: str
-    size: float | None
+    description: str
+    aggregate: str
 
+    def size(self, report: DataFrame) -> float | None:
+        """Measure the effect; None if the report cannot tell."""
+        [(size,)] = report.selectExpr(self.aggregate).collect()
+        return size
 
-def correlation(report: DataFrame, column: str = "correlation") -> Effect:
-    """Take the coefficient from a one-row report."""
-    return _measure(report, "Pearson correlation", f"max({column})")
 
+def correlation(column: str = "correlation") -> Effect:
+    """The coefficient in a one-row report."""
+    return Effect("Pearson correlation", f"max({column})")
 
-def lift(report: DataFrame, value: str, favoured: str, weight: str = FACT_ROWS) -> Effect:
-    """Tell by what fraction the mean ``value`` of the ``favoured`` rows exceeds the others'."""
+
+def lift(value: str, favoured: str, weight: str = FACT_ROWS) -> Effect:
+    """The fraction by which the mean ``value`` of the ``favoured`` rows exceeds the others'."""
     inside = _mean(value, f"IF({favoured}, {weight}, 0)")
     outside = _mean(value, f"IF({favoured}, 0, {weight})")
-    excess = f"try_divide({inside}, {outside}) - 1"
-    return _measure(report, f"lift of {value} where {favoured}", excess)
+    return Effect(f"lift of {value} where {favoured}", f"try_divide({inside}, {outside}) - 1")
 
 
-def variation(report: DataFrame, value: str, weight: str = FACT_ROWS) -> Effect:
-    """Relate the deviation of ``value`` among the rows to its mean, tiny groups counting little."""
+def variation(value: str, weight: str = FACT_ROWS) -> Effect:
+    """The deviation of ``value`` among the rows over its mean, small groups counting little."""
     mean = _mean(value, weight)
-    variance = f"{_mean(f'pow({value}, 2)', weight)} - pow({mean}, 2)"
-    ratio = f"IF(count(*) > 1, try_divide(sqrt(greatest({variance}, 0)), abs({mean})), NULL)"
-    return _measure(report, f"coefficient of variation of {value}", ratio)
+    variance = f"greatest({_mean(f'pow({value}, 2)', weight)} - pow({mean}, 2), 0)"
+    return Effect(
+        f"coefficient of variation of {value}",
+        f"IF(count(*) > 1, try_divide(sqrt({variance}), abs({mean})), NULL)",
+    )
 
 
 def _mean(value: str, weight: str) -> str:
     return f"try_divide(sum({weight} * double({value})), sum({weight}))"
-
-
-def _measure(report: DataFrame, name: str, aggregate: str) -> Effect:
-    [(size,)] = report.selectExpr(aggregate).collect()
-    return Effect(name, size)

@@ -2,7 +2,7 @@
 
 Each takes facts as grouped by ``Facts.per_order``. Where a docstring says *by* or *with*, the
 groups must have been split by that column, or carry its total. Finer groups give the same result
-unless the docstring asks for one row per order.
+unless the docstring asks for one row per order. ``key`` is the column that identifies a customer.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from buyerscope.functions.bins import pick
 from buyerscope.functions.dates import SEASONS, delivery_days, order_month, season_order
 from buyerscope.operators.quantiles import QUARTILES, exact_quantiles
 from buyerscope.operators.ranking import ranked, top
-from buyerscope.sources.schemas import CATEGORY, PERSON, PURCHASED
+from buyerscope.sources.schemas import CATEGORY, CUSTOMER, PERSON, PURCHASED
 from buyerscope.sources.tables import Tables
 
 # The marketplace's two metropolitan cities, as the exports spell them.
@@ -56,10 +56,10 @@ def _rows_per_customer(customers: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _repeat_share(groups: DataFrame, label: Column) -> DataFrame:
+def _repeat_share(groups: DataFrame, label: Column, key: str) -> DataFrame:
     """Per value of a label with few values: the fact rows, and the share from repeat customers."""
-    cells = groups.groupBy(label, "customer_id").agg(fact_rows())
-    repeats = F.sum(FACT_ROWS).over(Window.partitionBy("customer_id")) > 1
+    cells = groups.groupBy(label, key).agg(fact_rows())
+    repeats = F.sum(FACT_ROWS).over(Window.partitionBy(key)) > 1
     return (
         cells.withColumn("repeat_rows", repeats.cast("int") * F.col(FACT_ROWS))
         .groupBy(cells.columns[0])
@@ -107,10 +107,10 @@ def slowest_cities(groups: DataFrame, count: int) -> DataFrame:
 
 
 def city_group_frequency(
-    groups: DataFrame, large_cities: Sequence[str] = LARGE_CITIES
+    groups: DataFrame, key: str = CUSTOMER, large_cities: Sequence[str] = LARGE_CITIES
 ) -> DataFrame:
     """Compare the fact rows per customer inside and outside the large cities."""
-    customers = groups.groupBy(city_group(large_cities), "customer_id").agg(fact_rows())
+    customers = groups.groupBy(city_group(large_cities), key).agg(fact_rows())
     return _rows_per_customer(customers, "city_group")
 
 
@@ -230,10 +230,12 @@ def basket_size_vs_score(orders: DataFrame) -> DataFrame:
     )
 
 
-def frequency_by_delivery(groups: DataFrame, status: str = "delivered") -> DataFrame:
+def frequency_by_delivery(
+    groups: DataFrame, key: str = CUSTOMER, status: str = "delivered"
+) -> DataFrame:
     """Compare the fact rows of customers with and without an order in ``status``."""
     has_delivered = F.bool_or(F.col("order_status") == status).alias("has_delivered")
-    customers = groups.groupBy("customer_id").agg(has_delivered, fact_rows())
+    customers = groups.groupBy(key).agg(has_delivered, fact_rows())
     return _rows_per_customer(customers, "has_delivered")
 
 
@@ -242,7 +244,7 @@ def purchases_vs_reviewing(tables: Tables) -> DataFrame:
     scored = tables["order_reviews"].where("review_score IS NOT NULL").select("order_id").distinct()
     persons = (
         tables["shop_orders"]
-        .join(tables["shop_customers"].where(F.col(PERSON).isNotNull()), "customer_id")
+        .join(tables["shop_customers"].where(F.col(PERSON).isNotNull()), CUSTOMER)
         .join(scored.withColumn("scored", F.lit(1)), "order_id", "left")
         .groupBy(PERSON)
         .agg(F.count("*").alias("purchases"), F.expr("coalesce(max(scored), 0) AS scored"))
@@ -254,26 +256,26 @@ def purchases_vs_reviewing(tables: Tables) -> DataFrame:
     )
 
 
-def repeat_by_weekday(groups: DataFrame) -> DataFrame:
+def repeat_by_weekday(groups: DataFrame, key: str = CUSTOMER) -> DataFrame:
     """Give each weekday's share of rows from customers with more than one fact row."""
-    return _repeat_share(groups, _weekday())
+    return _repeat_share(groups, _weekday(), key)
 
 
-def repeat_by_price_band(groups: DataFrame) -> DataFrame:
+def repeat_by_price_band(groups: DataFrame, key: str = CUSTOMER) -> DataFrame:
     """Compare the repeat share below and from the median price. Stored groups by ``price``."""
     medians = exact_quantiles(groups, ["price"], QUARTILES[1:2], FACT_ROWS)["price"]
     median = F.lit(next(iter(medians), None))
     band = F.when(F.col("price") < median, "Cheap").otherwise("Expensive").alias("price_band")
-    return _repeat_share(groups, band).select(
+    return _repeat_share(groups, band, key).select(
         "price_band", median.cast("double").alias("median_price"), FACT_ROWS, "repeat_share"
     )
 
 
-def delivery_by_repeat(groups: DataFrame) -> DataFrame:
+def delivery_by_repeat(groups: DataFrame, key: str = CUSTOMER) -> DataFrame:
     """Compare the delivery days of customers with one fact row and with more."""
     return (
         _with_delivery(groups)
-        .groupBy("customer_id")
+        .groupBy(key)
         .agg(fact_rows(), F.sum("delivery_days_sum").alias("delivery_days_sum"))
         .groupBy((F.col(FACT_ROWS) > 1).alias("is_repeat"))
         .agg(fact_rows(), _mean_delivery())
@@ -285,13 +287,13 @@ def mean_payment(groups: DataFrame, label: Column | str) -> DataFrame:
     return groups.groupBy(label).agg(fact_rows(), fact_mean("payment_value").alias("mean_payment"))
 
 
-def lifetime_values(orders: DataFrame) -> DataFrame:
+def lifetime_values(orders: DataFrame, key: str = CUSTOMER) -> DataFrame:
     """Multiply each customer's orders by their mean price. One row per order, with ``price``.
 
     ``ltv_cents`` over ``fact_rows`` is the same value in exact form.
     """
     return (
-        orders.groupBy("customer_id")
+        orders.groupBy(key)
         .agg(
             F.count("*").alias("num_orders"),
             fact_mean("price").alias("avg_price"),

@@ -6,10 +6,11 @@ whether an effect is large enough to act on, not on p-values.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from buyerscope.frames import small_table
 from buyerscope.functions.aggregates import FACT_ROWS
@@ -17,206 +18,226 @@ from buyerscope.functions.dates import delivery_days
 from buyerscope.operators import reports
 from buyerscope.operators.correlation import correlation_matrix
 from buyerscope.operators.effects import Effect, correlation, lift, variation
-from buyerscope.operators.facts import clean_facts, total
-from buyerscope.runtime import materialize, run_for_each, run_together
+from buyerscope.operators.facts import Facts, clean_facts, total
+from buyerscope.runtime import materialize, once, run_for_each
 from buyerscope.sources.outputs import JobOutput
 from buyerscope.sources.schemas import DELIVERED, FACT_TABLES, PURCHASED
 from buyerscope.sources.tables import Marketplace, Tables
 
-
-class Study(NamedTuple):
-    """The input tables, and their clean facts grouped in the two ways that the hypotheses need."""
-
-    tables: Tables
-    # Per order, payment type and review score.
-    orders: DataFrame
-    # Per order, product, price and seller state.
-    items: DataFrame
+_IN_LARGE_CITY = "city_group = 'Large City'"
 
 
 class Hypothesis(NamedTuple):
-    """A claim, which holds if its effect goes at least as far from zero as ``threshold``."""
+    """A claim, which holds if the effect in its report reaches ``threshold``, sign included."""
 
     claim: str
-    effect: Callable[[Study], Effect]
+    report: str
+    effect: Effect
     threshold: float
-    either_way: bool = False
+    either_sign: bool = False
 
     def verdict(self, size: float | None) -> str:
         """Judge a measured effect; one that the data cannot give leaves the claim undecided."""
         if size is None:
             return "undecided"
-        reached = (abs(size) if self.either_way else size) / self.threshold
+        reached = (abs(size) if self.either_sign else size) / self.threshold
         return "confirmed" if reached >= 1 else "not confirmed"
 
 
-def _seasonal_peaks(study: Study) -> Effect:
-    # Comparing a month with its neighbours takes the shop's growth out.
-    around = "avg(fact_rows) OVER (ORDER BY month_start ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)"
-    months = reports.monthly_volume(study.orders)
-    return variation(months.selectExpr("*", f"fact_rows / {around} AS over_trend"), "over_trend")
-
-
-def _score_and_delivery(study: Study) -> Effect:
-    timed = study.orders.withColumn("delivery_days", delivery_days())
-    matrix = correlation_matrix(timed, ["review_score", "delivery_days"], FACT_ROWS)
-    return correlation(matrix.where("feature_a < feature_b"))
-
-
-def _basket_size(study: Study) -> Effect:
-    orders = _coarsen(study.orders, ["order_id"], [FACT_ROWS, "review_score_sum"])
-    return correlation(reports.basket_size_vs_score(orders))
-
-
-def _listings(study: Study) -> DataFrame:
-    keys = ["order_id", *reports.LISTING_COLUMNS]
-    return reports.listing_vs_orders(_coarsen(study.items, keys, [FACT_ROWS]))
-
-
-def _coarsen(groups: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
-    return groups.groupBy(*keys).sum(*sums).toDF(*keys, *sums)
-
-
 HYPOTHESES = (
     Hypothesis(
         "Customers in the large cities buy more often than others.",
-        lambda study: lift(
-            reports.city_group_frequency(study.orders),
-            "mean_rows",
-            "city_group = 'Large City'",
-            weight="customers",
-        ),
-        0.05,
+        report="city_group_frequency",
+        effect=lift("mean_rows", _IN_LARGE_CITY, weight="customers"),
+        threshold=0.05,
     ),
     Hypothesis(
         "Products with more photos are ordered more often.",
-        lambda study: correlation(_listings(study), "photos_correlation"),
-        0.1,
+        report="listing_vs_orders",
+        effect=correlation("photos_correlation"),
+        threshold=0.1,
     ),
     Hypothesis(
         "Customers who had a delivery to review buy more than others.",
-        lambda study: lift(
-            reports.frequency_by_delivery(study.orders),
-            "mean_rows",
-            "has_delivered",
-            weight="customers",
-        ),
-        0.05,
+        report="reviewer_frequency",
+        effect=lift("mean_rows", "has_delivered", weight="customers"),
+        threshold=0.05,
     ),
     Hypothesis(
         "Some payment types go with larger payments.",
-        lambda study: variation(reports.mean_payment(study.orders, "payment_type"), "mean_payment"),
-        0.05,
+        report="payment_type_value",
+        effect=variation("mean_payment"),
+        threshold=0.05,
     ),
     Hypothesis(
         "Products with longer descriptions sell more.",
-        lambda study: correlation(_listings(study), "description_correlation"),
-        0.1,
+        report="listing_vs_orders",
+        effect=correlation("description_correlation"),
+        threshold=0.1,
+    ),
+    Hypothesis(
+        "Purchases peak in some months, beyond the trend.",
+        report="monthly_orders",
+        effect=variation("over_trend"),
+        threshold=0.1,
+    ),
+    Hypothesis(
+        "Review scores fall as delivery takes longer.",
+        report="score_vs_delivery",
+        effect=correlation(),
+        threshold=-0.1,
     ),
-    Hypothesis("Purchases peak in some months, beyond the trend.", _seasonal_peaks, 0.1),
-    Hypothesis("Review scores fall as delivery takes longer.", _score_and_delivery, -0.1),
     Hypothesis(
         "Purchases on some weekdays come more often from repeat customers.",
-        lambda study: variation(reports.repeat_by_weekday(study.orders), "repeat_share"),
-        0.05,
+        report="repeat_by_weekday",
+        effect=variation("repeat_share"),
+        threshold=0.05,
     ),
     Hypothesis(
         "People buy more at some hours of the day.",
-        lambda study: variation(reports.hourly_volume(study.orders), FACT_ROWS, weight="1"),
-        0.05,
+        report="orders_by_hour",
+        effect=variation(FACT_ROWS, weight="1"),
+        threshold=0.05,
     ),
     Hypothesis(
         "People buy more on some days of the week.",
-        lambda study: variation(reports.weekday_volume(study.orders), FACT_ROWS, weight="1"),
-        0.05,
+        report="orders_by_weekday",
+        effect=variation(FACT_ROWS, weight="1"),
+        threshold=0.05,
     ),
     Hypothesis(
         "Repeat customers got their goods faster than others.",
-        lambda study: lift(
-            reports.delivery_by_repeat(study.orders), "mean_delivery_days", "is_repeat"
-        ),
-        -0.03,
+        report="delivery_by_repeat",
+        effect=lift("mean_delivery_days", "is_repeat"),
+        threshold=-0.03,
     ),
     Hypothesis(
         "Cheap goods go more often to repeat customers than expensive ones.",
-        lambda study: lift(
-            reports.repeat_by_price_band(study.items), "repeat_share", "price_band = 'Cheap'"
-        ),
-        0.05,
+        report="repeat_by_price_band",
+        effect=lift("repeat_share", "price_band = 'Cheap'"),
+        threshold=0.05,
     ),
     Hypothesis(
         "Persons who order more are more likely to leave a review.",
-        lambda study: correlation(reports.purchases_vs_reviewing(study.tables)),
-        0.1,
+        report="purchases_vs_reviewing",
+        effect=correlation(),
+        threshold=0.1,
     ),
     Hypothesis(
         "Sellers from different states get different review scores.",
-        lambda study: variation(reports.seller_state_rating(study.items), "mean_score"),
-        0.02,
+        report="seller_state_rating",
+        effect=variation("mean_score"),
+        threshold=0.02,
+    ),
+    Hypothesis(
+        "Larger orders get different review scores.",
+        report="basket_size_vs_score",
+        effect=correlation(),
+        threshold=0.1,
+        either_sign=True,
     ),
-    Hypothesis("Larger orders get different review scores.", _basket_size, 0.1, either_way=True),
     Hypothesis(
         "Review scores vary with the month of purchase.",
-        lambda study: variation(reports.score_by_month(study.orders), "mean_score"),
-        0.02,
+        report="score_by_month",
+        effect=variation("mean_score"),
+        threshold=0.02,
     ),
     Hypothesis(
         "Customers in the large cities make larger payments.",
-        lambda study: lift(
-            reports.mean_payment(study.orders, reports.city_group()),
-            "mean_payment",
-            "city_group = 'Large City'",
-        ),
-        0.05,
+        report="city_group_payment",
+        effect=lift("mean_payment", _IN_LARGE_CITY),
+        threshold=0.05,
     ),
     Hypothesis(
         "Orders that scored 1 or 2 took longer to arrive than others.",
-        lambda study: lift(
-            reports.delivery_and_price_by_score(study.orders),
-            "mean_delivery_days",
-            "review_score <= 2",
-        ),
-        0.05,
+        report="delivery_and_price_by_score",
+        effect=lift("mean_delivery_days", "review_score <= 2"),
+        threshold=0.05,
     ),
 )
 
 
-def prepare_study(spark: SparkSession, tables: Tables) -> Study:
-    """Join the tables once per grouping, and store just the columns that the hypotheses use."""
-    facts = clean_facts(tables)
-
-    def grouped(totals: list[str], by: list[str], keep: list[str]) -> DataFrame:
-        measures = [total(column) for column in totals]
-        columns = ["order_id", "customer_id", *keep, *by, FACT_ROWS, *(m.name for m in measures)]
-        return materialize(facts.per_order(*measures, by=by).select(*columns))
-
-    orders, items = run_together(
-        spark,
-        lambda: grouped(
-            ["payment_value", "price", "review_score"],
-            by=["payment_type", "review_score"],
-            keep=["order_status", "customer_city", PURCHASED, DELIVERED],
-        ),
-        lambda: grouped(
-            ["review_score"], by=[*reports.LISTING_COLUMNS, "price", "seller_state"], keep=[]
-        ),
-    )
-    return Study(tables, orders, items)
-
-
 def hypothesis_report(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Judge 18 hypotheses on cities, listings, payments, timing, delivery and reviews."""
-    study = prepare_study(spark, Marketplace(spark, input_dir).require(*FACT_TABLES))
-    effects = run_for_each(spark, HYPOTHESES, lambda hypothesis: hypothesis.effect(study))
+    """Judge 18 hypotheses on cities, listings, payments, timing, delivery and reviews.
+
+    Writes the verdicts, and under ``evidence`` the report that each of them rests on.
+    """
+    builders = _evidence(Marketplace(spark, input_dir).require(*FACT_TABLES))
+    output = JobOutput(spark, output_dir, "hypothesis_report")
+    evidence = run_for_each(
+        spark, list(builders), lambda name: output.write_table(f"evidence/{name}", builders[name]())
+    )
+    sizes = run_for_each(spark, HYPOTHESES, lambda h: h.effect.size(evidence[h.report]))
     verdicts = small_table(
         spark,
         (
-            (number, tested.claim, *effect, tested.threshold, tested.verdict(effect.size))
-            for number, (tested, effect) in enumerate(effects.items(), start=1)
+            (number, h.claim, h.report, h.effect.description, size, h.threshold, h.verdict(size))
+            for number, (h, size) in enumerate(sizes.items(), start=1)
         ),
-        "hypothesis_no int, claim string, measure string, effect double, threshold double, "
-        "verdict string",
+        "hypothesis_no int, claim string, evidence string, measure string, effect double, "
+        "threshold double, verdict string",
     )
-    return JobOutput(spark, output_dir, "hypothesis_report").write_table("verdicts", verdicts)
+    return output.write_table("verdicts", verdicts)
+
+
+def _evidence(tables: Tables) -> dict[str, Callable[[], DataFrame]]:
+    """Return a builder for each report. They share two stored groupings of the clean facts."""
+    facts = clean_facts(tables)
+    orders = _shared_groups(
+        facts,
+        by=["payment_type", "review_score"],
+        totals=["payment_value", "price", "review_score"],
+        keep=["order_status", "customer_city", PURCHASED, DELIVERED],
+    )
+    items = _shared_groups(
+        facts, by=[*reports.LISTING_COLUMNS, "price", "seller_state"], totals=["review_score"]
+    )
+    return {
+        "city_group_frequency": lambda: reports.city_group_frequency(orders()),
+        "city_group_payment": lambda: reports.mean_payment(orders(), reports.city_group()),
+        "payment_type_value": lambda: reports.mean_payment(orders(), "payment_type"),
+        "reviewer_frequency": lambda: reports.frequency_by_delivery(orders()),
+        "monthly_orders": lambda: _with_trend(reports.monthly_volume(orders())),
+        "orders_by_hour": lambda: reports.hourly_volume(orders()),
+        "orders_by_weekday": lambda: reports.weekday_volume(orders()),
+        "repeat_by_weekday": lambda: reports.repeat_by_weekday(orders()),
+        "delivery_by_repeat": lambda: reports.delivery_by_repeat(orders()),
+        "score_by_month": lambda: reports.score_by_month(orders()),
+        "score_vs_delivery": lambda: _score_vs_delivery(orders()),
+        "delivery_and_price_by_score": lambda: reports.delivery_and_price_by_score(orders()),
+        "basket_size_vs_score": lambda: reports.basket_size_vs_score(_regroup(orders())),
+        "listing_vs_orders": lambda: reports.listing_vs_orders(
+            _regroup(items(), *reports.LISTING_COLUMNS)
+        ),
+        "repeat_by_price_band": lambda: reports.repeat_by_price_band(items()),
+        "seller_state_rating": lambda: reports.seller_state_rating(items()),
+        "purchases_vs_reviewing": lambda: reports.purchases_vs_reviewing(tables),
+    }
+
+
+def _shared_groups(
+    facts: Facts, by: Sequence[str], totals: Sequence[str], keep: Sequence[str] = ()
+) -> Callable[[], DataFrame]:
+    measures = [total(column) for column in totals]
+    columns = ["order_id", "customer_id", *keep, *by, FACT_ROWS, *(m.name for m in measures)]
+    return once(lambda: materialize(facts.per_order(*measures, by=by).select(*columns)))
+
+
+def _regroup(groups: DataFrame, *by: str) -> DataFrame:
+    """Merge finer groups into one row per order and ``by``."""
+    sums = (FACT_ROWS, "review_score_sum")
+    return groups.groupBy("order_id", *by).sum(*sums).toDF("order_id", *by, *sums)
+
+
+def _with_trend(months: DataFrame) -> DataFrame:
+    """Compare each month with its neighbours, which takes the shop's growth out."""
+    trend = F.avg(FACT_ROWS).over(Window.orderBy("month_start").rowsBetween(-1, 1))
+    return months.withColumn("over_trend", F.col(FACT_ROWS) / trend)
+
+
+def _score_vs_delivery(groups: DataFrame) -> DataFrame:
+    timed = groups.withColumn("delivery_days", delivery_days())
+    matrix = correlation_matrix(timed, ["review_score", "delivery_days"], FACT_ROWS)
+    return matrix.where("feature_a < feature_b")

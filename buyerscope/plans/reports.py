@@ -1,7 +1,7 @@
 """Business reports on the clean facts. Counts and means are over fact rows unless stated.
 
 A *customer* here is a ``customer_id``, which is mostly new for each order, and a *repeat* customer
-is one with more than one fact row.
+is one with more than one fact row. ``key="customer_unique_id"`` asks the same about persons.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from buyerscope.operators.distributions import Ratio, density, histogram, joint_
 from buyerscope.operators.facts import total
 from buyerscope.plans.inputs import read_clean
 from buyerscope.runtime import materialize
-from buyerscope.sources.schemas import CATEGORY
+from buyerscope.sources.schemas import CATEGORY, CUSTOMER
 from buyerscope.sources.tables import Marketplace
 
 REVIEW_FEATURES = (
@@ -52,9 +52,9 @@ def slowest_cities(spark: SparkSession, input_dir: str, count: int = 10) -> Data
     return reports.slowest_cities(read_clean(spark, input_dir).per_order(), count)
 
 
-def city_group_frequency(spark: SparkSession, input_dir: str) -> DataFrame:
+def city_group_frequency(spark: SparkSession, input_dir: str, key: str = CUSTOMER) -> DataFrame:
     """Test whether customers in the two large cities buy more than others."""
-    return reports.city_group_frequency(read_clean(spark, input_dir).per_order())
+    return reports.city_group_frequency(read_clean(spark, input_dir).per_order(), key)
 
 
 def seller_state_rating(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -141,9 +141,9 @@ def basket_size_vs_score(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.basket_size_vs_score(orders)
 
 
-def reviewer_frequency(spark: SparkSession, input_dir: str) -> DataFrame:
+def reviewer_frequency(spark: SparkSession, input_dir: str, key: str = CUSTOMER) -> DataFrame:
     """Compare customers with and without a delivered order, which stands in for a review."""
-    return reports.frequency_by_delivery(read_clean(spark, input_dir).per_order())
+    return reports.frequency_by_delivery(read_clean(spark, input_dir).per_order(), key)
 
 
 def purchases_vs_reviewing(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -151,21 +151,21 @@ def purchases_vs_reviewing(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.purchases_vs_reviewing(Marketplace(spark, input_dir))
 
 
-def repeat_by_weekday(spark: SparkSession, input_dir: str) -> DataFrame:
+def repeat_by_weekday(spark: SparkSession, input_dir: str, key: str = CUSTOMER) -> DataFrame:
     """Test whether purchases on some weekdays come more often from repeat customers."""
-    return reports.repeat_by_weekday(read_clean(spark, input_dir).per_order())
+    return reports.repeat_by_weekday(read_clean(spark, input_dir).per_order(), key)
 
 
-def delivery_by_repeat(spark: SparkSession, input_dir: str) -> DataFrame:
+def delivery_by_repeat(spark: SparkSession, input_dir: str, key: str = CUSTOMER) -> DataFrame:
     """Test whether repeat customers got their goods faster than others."""
-    return reports.delivery_by_repeat(read_clean(spark, input_dir).per_order())
+    return reports.delivery_by_repeat(read_clean(spark, input_dir).per_order(), key)
 
 
-def repeat_by_price_band(spark: SparkSession, input_dir: str) -> DataFrame:
+def repeat_by_price_band(spark: SparkSession, input_dir: str, key: str = CUSTOMER) -> DataFrame:
     """Test whether cheap goods go more often to repeat customers than expensive ones."""
     groups = read_clean(spark, input_dir).per_order(by=["price"])
-    purchases = materialize(groups.select("customer_id", "price", FACT_ROWS))
-    return reports.repeat_by_price_band(purchases)
+    purchases = materialize(groups.select(key, "price", FACT_ROWS))
+    return reports.repeat_by_price_band(purchases, key)
 
 
 def payment_type_value(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -174,10 +174,10 @@ def payment_type_value(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.mean_payment(groups, "payment_type")
 
 
-def customer_ltv(spark: SparkSession, input_dir: str) -> DataFrame:
+def customer_ltv(spark: SparkSession, input_dir: str, key: str = CUSTOMER) -> DataFrame:
     """Estimate each customer's lifetime value as their orders times their mean price."""
-    values = reports.lifetime_values(read_clean(spark, input_dir).per_order(total("price")))
-    return values.select("customer_id", "num_orders", "avg_price", "ltv")
+    values = reports.lifetime_values(read_clean(spark, input_dir).per_order(total("price")), key)
+    return values.select(key, "num_orders", "avg_price", "ltv")
 
 
 def ltv_histogram(spark: SparkSession, input_dir: str, bins: int = 50) -> DataFrame:

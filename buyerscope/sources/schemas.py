@@ -8,6 +8,7 @@ MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
 TIME = "timestamp_ntz"
 
+CUSTOMER = "customer_id"
 PERSON = "customer_unique_id"
 PURCHASED = "order_purchase_timestamp"
 DELIVERED = "order_delivered_customer_date"

@@ -6,10 +6,12 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from buyerscope.plans import sql
 from buyerscope.plans.exploration import eda_report
-from buyerscope.plans.hypotheses import hypothesis_report
+from buyerscope.plans.hypotheses import HYPOTHESES, hypothesis_report
+from buyerscope.plans.reports import customer_ltv, repeat_by_weekday
 from tests.shops import Shop
-from tests.support import expected_frame
+from tests.support import assert_matches_sql, expected_frame
 
 
 def test_exploratory_report_holds_each_chart(spark, messy_shop):
@@ -89,3 +91,24 @@ def test_studies_of_an_empty_shop_claim_nothing(spark, empty_shop):
     verdicts = [row.verdict for row in hypothesis_report(spark, empty_shop).collect()]
     assert verdicts == ["undecided"] * 18
     assert {row.section for row in eda_report(spark, empty_shop).collect()} == {"missing_values"}
+
+
+def test_evidence_equals_the_reports_of_the_same_name(spark, messy_shop, tmp_path):
+    hypothesis_report(spark, messy_shop, str(tmp_path))
+    for name in {hypothesis.report for hypothesis in HYPOTHESES} & set(sql.names()):
+        stored = spark.read.parquet(f"{tmp_path}/hypothesis_report/evidence/{name}")
+        assert_matches_sql(stored.drop("over_trend"), messy_shop, sql.statement(name))
+
+
+def test_repeat_buying_can_be_judged_per_person(spark, tmp_path):
+    shop = Shop()
+    shop.order("twice", prices=[10])
+    shop.order("twice", prices=[30])
+    shop.order("once")
+    folder, person = shop.save(tmp_path), "customer_unique_id"
+    assert repeat_by_weekday(spark, folder).first().repeat_share == 0
+    assert repeat_by_weekday(spark, folder, person).first().repeat_share == pytest.approx(2 / 3)
+    assert sorted(customer_ltv(spark, folder, person).collect()) == [
+        ("once", 1, 10, 10),
+        ("twice", 2, 20, 40),
+    ]
