@@ -1,0 +1,59 @@
+"""Quantile bins of the features, as pipeline stages for the boosted trees and the network."""
+
+from __future__ import annotations
+
+import math
+from bisect import bisect_left
+from collections.abc import Sequence
+from itertools import count, pairwise
+
+from pyspark.ml.feature import Bucketizer, SQLTransformer
+from pyspark.sql import DataFrame
+
+MAX_BINS = 32
+
+_QUANTILES = 512
+
+
+class QuantileBins:
+    """Bins with about equally many training rows, found in one pass."""
+
+    def __init__(self, train: DataFrame, features: Sequence[str]) -> None:
+        probabilities = ", ".join(f"{n / _QUANTILES}D" for n in range(_QUANTILES))
+        sketches = (
+            f"percentile_approx(double({feature}), array({probabilities}), {4 * _QUANTILES})"
+            for feature in features
+        )
+        [self._quantiles] = train.selectExpr(*sketches).collect()
+        self._splits = [_splits(quantiles) for quantiles in self._quantiles]
+        self._features = list(features)
+        self.bin_columns = [f"{feature}_bin" for feature in features]
+        self.rank_columns = [f"{feature}_rank" for feature in features]
+
+    def sizes(self) -> dict[str, int]:
+        """Return the number of bins in each of the ``bin_columns``."""
+        return {name: len(splits) - 1 for name, splits in zip(self.bin_columns, self._splits)}
+
+    def bucketizer(self) -> Bucketizer:
+        """Return the stage that adds the ``bin_columns``."""
+        return Bucketizer(
+            splitsArray=self._splits, inputCols=self._features, outputCols=self.bin_columns
+        )
+
+    def ranker(self, width: float) -> SQLTransformer:
+        """Return the stage that adds ``rank_columns``: each bin's percentile, centred on 0."""
+        columns = []
+        for position, (quantiles, splits) in enumerate(zip(self._quantiles, self._splits)):
+            shares_below = (bisect_left(quantiles, split) / _QUANTILES for split in splits)
+            ranks = (f"{width * (low + high - 1) / 2}D" for low, high in pairwise(shares_below))
+            bin_column, rank_column = self.bin_columns[position], self.rank_columns[position]
+            columns.append(f"array({', '.join(ranks)})[int({bin_column})] AS {rank_column}")
+        return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
+
+
+def _splits(quantiles: Sequence[float]) -> list[float]:
+    """Thin out quantiles until their bins are few enough. Common values keep a bin each."""
+    thinned = (sorted(set(quantiles[::step])) for step in count(1))
+    lowest, *edges = next(starts for starts in thinned if len(starts) <= MAX_BINS)
+    # A Bucketizer needs two bins even for a constant feature.
+    return [-math.inf, *(edges or [math.nextafter(lowest, math.inf)]), math.inf]
