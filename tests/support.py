@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerscope.plans import sql
 from buyerscope.sources.schemas import COLUMNS
 
+_QUICK_JVM = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -24,6 +25,8 @@ def start_session() -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # The tests plan thousands of tiny queries, for which quick compilation is what counts.
+        .config("spark.driver.extraJavaOptions", " ".join(_QUICK_JVM))
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
