@@ -2,34 +2,43 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+from buyerscope.sources.schemas import MONEY
+
 FACT_ROWS = "fact_rows"
 
 
 def fact_rows() -> Column:
     """Count the fact rows of a group."""
-    return F.expr(f"sum({FACT_ROWS}) AS {FACT_ROWS}")
+    return F.sum(FACT_ROWS).alias(FACT_ROWS)
+
+
+def cents(amount: Column) -> Column:
+    """Turn a whole number or an amount of money into exact hundredths."""
+    return amount * Decimal(100)
 
 
-def quotient(total: str, count: str) -> Column:
-    """Divide in whole cents, so that equal means give the very same double."""
-    return F.expr(f"double({total} * 100BD) / ({count} * 100D)")
+def row_mean(column: str) -> Column:
+    """Average a column over the facts behind one row, from the sum in ``<column>_sum``."""
+    return _mean(F.col(f"{column}_sum"), F.col(FACT_ROWS))
 
 
 def fact_mean(column: str) -> Column:
-    """Average a column over a group's fact rows, from the partial sums in ``<column>_sum``."""
-    return quotient(f"sum({column}_sum)", f"sum({FACT_ROWS})")
+    """Average a column over a group's facts, from the partial sums in ``<column>_sum``."""
+    return _mean(F.sum(f"{column}_sum"), F.sum(FACT_ROWS))
 
 
 def rounded_fact_mean(column: str) -> Column:
     """Like ``fact_mean``, rounded to two decimals exactly, halves going to the even digit."""
-    cents, rows = f"sum({column}_sum) * 100BD", f"sum({FACT_ROWS})"
-    rest = f"pmod({cents}, {rows})"
-    whole = f"(({cents} - {rest}) DIV {rows})"
-    up = f"2 * {rest} + pmod({whole}, 2) > {rows}"
-    return F.expr(f"CAST(({whole} + int({up})) * 0.01 AS decimal(18,2))")
+    total, rows = cents(F.sum(f"{column}_sum")), F.sum(FACT_ROWS)
+    rest = F.pmod(total, rows)
+    rounded_down = F.call_function("div", total - rest, rows)
+    goes_up = (2 * rest > rows) | ((2 * rest == rows) & (rounded_down % 2 != 0))
+    return ((rounded_down + goes_up.cast("int")) * Decimal("0.01")).cast(MONEY)
 
 
 def total_or_zero(value: Column | str) -> Column:
@@ -37,15 +46,23 @@ def total_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def most_frequent(value: str, occurrences: str) -> Column:
+    """Pick the value with the most ``occurrences``, and the smallest one on ties."""
+    return F.min(F.struct(-F.col(occurrences), value))[value]
+
+
 def pearson(first: str, second: str) -> Column:
     """Correlate two columns without nulls; the result is null unless both of them vary."""
-    return F.expr(
-        f"IF(min({first}) < max({first}) AND min({second}) < max({second}), "
-        f"try_divide(covar_pop({first}, {second}), stddev_pop({first}) * stddev_pop({second})), "
-        "NULL)"
-    )
+    both_vary = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
+    deviations = F.stddev_pop(first) * F.stddev_pop(second)
+    return F.when(both_vary, F.try_divide(F.covar_pop(first, second), deviations))
 
 
 def share(count: str, *within: str) -> Column:
     """Return each row's share of ``count`` in a summary that has one row per label."""
     return F.col(count) / F.sum(count).over(Window.partitionBy(*within))
+
+
+def _mean(total: Column, count: Column) -> Column:
+    # Dividing whole cents gives equal means the very same double, so that they tie in rankings.
+    return cents(total).cast("double") / (count * 100.0)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 Edge = Column | Decimal | float
 
-_WHOLE = "decimal(38,0)"
+# The widest whole number that Spark has.
+WHOLE = "decimal(38,0)"
 
 
 def edges_below(value: Column, edges: Iterable[Edge]) -> Column:
@@ -55,7 +56,7 @@ def exact_equal_width_bin(
     common = math.lcm(slope.denominator, offset.denominator)
 
     def times(column: Column, factor: Fraction | int) -> Column:
-        return F.try_multiply(column.cast(_WHOLE), F.lit(str(factor)).try_cast(_WHOLE))
+        return F.try_multiply(column.cast(WHOLE), F.lit(str(factor)).try_cast(WHOLE))
 
     above = F.try_subtract(times(numerator, slope * common), times(denominator, offset * common))
     exact = F.call_function("div", above, times(denominator, common))

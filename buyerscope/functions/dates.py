@@ -20,19 +20,19 @@ def moment(value: datetime | None) -> Column:
     return F.lit(value and value.isoformat()).cast(TIME)
 
 
-def _microseconds(start: str, end: str) -> str:
-    return f"(({end} - {start}) DIV INTERVAL '0.000001' SECOND)"
+def _microseconds(start: str, end: str) -> Column:
+    return F.expr(f"({end} - {start}) DIV INTERVAL '0.000001' SECOND")
 
 
 def elapsed_days(start: str, end: str) -> Column:
     """Count 24-hour periods, rounded down: 23 hours across midnight are 0, minus one hour is -1."""
-    span, day = _microseconds(start, end), MICROSECONDS_PER_DAY
-    return F.expr(f"({span} - pmod({span}, {day})) DIV {day}")
+    span, day = _microseconds(start, end), F.lit(MICROSECONDS_PER_DAY)
+    return F.call_function("div", span - F.pmod(span, day), day)
 
 
 def elapsed_seconds(start: str, end: str) -> Column:
     """Return all seconds from ``start`` to ``end``, whole days and fractions included."""
-    return F.expr(f"{_microseconds(start, end)} / 1e6")
+    return _microseconds(start, end) / 1e6
 
 
 def delivery_days() -> Column:
@@ -50,6 +50,11 @@ def months_apart(first: str, last: str) -> Column:
     return F.months_between(last, first).cast("int")
 
 
+def months_from(first: Column | str, last: Column | str) -> Column:
+    """List the month starts from ``first`` to ``last``, both included."""
+    return F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
+
+
 def season_order(timestamp: str) -> Column:
     """Return the position of a timestamp's season in ``SEASONS``, counted from 1."""
     return F.quarter(F.add_months(timestamp, 1))

@@ -9,10 +9,12 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 
 from buyerscope.frames import small_table
-from buyerscope.functions.aggregates import FACT_ROWS, quotient
+from buyerscope.functions.aggregates import FACT_ROWS, row_mean
 from buyerscope.functions.dates import delivery_days
-from buyerscope.operators.facts import ITEMS, LINE_OF, Facts, covariance, total
+from buyerscope.operators.facts import Facts
+from buyerscope.operators.measures import LINE_OF, covariance, total
 from buyerscope.runtime import materialize
+from buyerscope.sources.schemas import ITEMS
 
 DELIVERY_TIME = "delivery_time"
 
@@ -69,7 +71,7 @@ def fact_correlations(facts: Facts, features: Sequence[str]) -> DataFrame:
     columns = {couple: measure.name for couple, measure in within.items()}
     points = (
         facts.per_order(*map(total, averaged), *within.values(), by=of_items)
-        .withColumns({name: quotient(f"{name}_sum", FACT_ROWS) for name in averaged})
+        .withColumns({name: row_mean(name) for name in averaged})
         .withColumn(DELIVERY_TIME, delivery_days())
         .selectExpr(FACT_ROWS, *features, *columns.values())
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerscope.frames import small_table
-from buyerscope.functions.aggregates import share
+from buyerscope.functions.aggregates import cents, share
 from buyerscope.functions.bins import equal_width_bin, exact_equal_width_bin
 from buyerscope.operators.quantiles import QUARTILES, exact_quantiles
 
@@ -20,10 +20,10 @@ _KERNEL_REACH = 10
 
 
 class Ratio(NamedTuple):
-    """An exact value: two SQL expressions with whole values, the second one positive."""
+    """An exact value: two columns of whole numbers, the second one positive."""
 
-    numerator: str
-    denominator: str
+    numerator: Column
+    denominator: Column
 
 
 class Axis(NamedTuple):
@@ -41,35 +41,37 @@ class Axis(NamedTuple):
 
 def money(column: str) -> Ratio:
     """Read a column with two decimals as an exact value."""
-    return Ratio(f"{column} * 100BD", "100")
+    return Ratio(cents(F.col(column)), F.lit(100))
 
 
-def measure_axes(frame: DataFrame, values: Sequence[Ratio | str], bins: int) -> list[Axis | None]:
+def measure_axes(
+    frame: DataFrame, values: Sequence[Ratio | Column], bins: int
+) -> list[Axis | None]:
     """Find the range of each value in one pass; one without any rows gives None.
 
-    A ``Ratio`` is binned in exact arithmetic, a plain expression in floating point.
+    A ``Ratio`` is binned in exact arithmetic, a plain column in floating point.
     """
     extremes = []
     for value in values:
-        top, bottom = value if isinstance(value, Ratio) else (value, "1")
-        size = f"double({top}) / ({bottom})"
-        extremes += [f"{end}_by(struct({top}, {bottom}), {size})" for end in ("min", "max")]
-    [found] = frame.selectExpr(*extremes).collect()
+        top, bottom = value if isinstance(value, Ratio) else (value, F.lit(1))
+        size = top.cast("double") / bottom
+        extremes += [end(F.struct(top, bottom), size) for end in (F.min_by, F.max_by)]
+    [found] = frame.agg(*extremes).collect()
 
-    def axis(value: Ratio | str, ends: Sequence) -> Axis | None:
+    def axis(value: Ratio | Column, ends: Sequence) -> Axis | None:
         if ends[0] is None:
             return None
         low, high = (Fraction(top) / Fraction(bottom) for top, bottom in ends)
         if isinstance(value, Ratio):
-            bin_no = exact_equal_width_bin(*map(F.expr, value), low, high, bins)
+            bin_no = exact_equal_width_bin(*value, low, high, bins)
         else:
-            bin_no = equal_width_bin(F.expr(value), float(low), float(high), bins)
+            bin_no = equal_width_bin(value, float(low), float(high), bins)
         return Axis(float(low), float(high - low), bins, bin_no)
 
     return [axis(value, found[2 * n : 2 * n + 2]) for n, value in enumerate(values)]
 
 
-def histogram(frame: DataFrame, value: Ratio | str, weight: str, bins: int) -> DataFrame:
+def histogram(frame: DataFrame, value: Ratio | Column, weight: str, bins: int) -> DataFrame:
     """Add up ``weight`` in equal bins of a non-null value of a stored table, empty bins too."""
     [axis] = measure_axes(frame, [value], bins)
     if axis is None:
@@ -95,32 +97,31 @@ def joint_histogram(
     )
 
 
-def density(frame: DataFrame, value: str, weight: str, points: int) -> DataFrame:
+def density(frame: DataFrame, value: Column, weight: str, points: int) -> DataFrame:
     """Estimate a Gaussian density with Scott's bandwidth, at even steps across the value's range.
 
     Each value visits only the points within its reach, which get fewer as the data grows. Fewer
     than two different values give no rows.
     """
-    values = frame.selectExpr(f"double({value}) AS value", f"double({weight}) AS weight")
-    [(low, high, count, mean)] = values.selectExpr(
-        "min(value)", "max(value)", "sum(weight)", "sum(weight * value) / sum(weight)"
+    value, rows = value.cast("double"), F.col(weight).cast("double")
+    [(low, high, count, mean)] = frame.agg(
+        F.min(value), F.max(value), F.sum(rows), F.sum(rows * value) / F.sum(rows)
     ).collect()
     if low == high:
         return small_table(frame.sparkSession, [], "point_no int, x double, density double")
-    [(scatter,)] = values.selectExpr(f"sum(weight * pow(value - {mean}D, 2))").collect()
+    [(scatter,)] = frame.agg(F.sum(rows * (value - mean) ** 2)).collect()
     bandwidth = math.sqrt(scatter / (count - 1)) * count**-0.2
 
     last = points - 1
-    x = f"({low}D + point_no * {high - low}D / {last})"
-    nearest = f"int(round((value - {low}D) * {last / (high - low)}D))"
+    x = low + F.col("point_no") * (high - low) / last
+    nearest = F.round((value - low) * (last / (high - low))).cast("int")
     reach = min(last, math.ceil(_KERNEL_REACH * bandwidth * last / (high - low)))
-    visited = f"sequence(greatest({nearest} - {reach}, 0), least({nearest} + {reach}, {last}))"
-    bumps = values.selectExpr("*", f"explode({visited}) AS point_no").selectExpr(
-        "point_no", f"weight * exp(-0.5 * pow(({x} - value) / {bandwidth}D, 2)) AS height"
-    )
+    near = F.sequence(F.greatest(nearest - reach, F.lit(0)), F.least(nearest + reach, F.lit(last)))
+    height = rows * F.exp(-0.5 * ((x - value) / bandwidth) ** 2)
+    bumps = frame.withColumn("point_no", F.explode(near)).select("point_no", height.alias("height"))
     area = count * bandwidth * math.sqrt(2 * math.pi)
-    return _sum_on_grid(bumps, points).selectExpr(
-        "point_no", f"{x} AS x", f"height / {area}D AS density"
+    return _sum_on_grid(bumps, points).select(
+        "point_no", x.alias("x"), (F.col("height") / area).alias("density")
     )
 
 

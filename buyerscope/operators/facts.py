@@ -1,107 +1,80 @@
 """Statistics of the wide order table, computed without building it.
 
 A fact row is one order x item x payment x review, so an order with 2 items and 3 payments has 6.
-Within an order these three kinds of line are independent. Each kind is therefore reduced per
-order first, and the joins meet one row per order: the number of facts is the product of the line
-counts, and a sum over the facts is the line's own sum times the other two counts. The work stays
-linear in the input however many lines one order has.
+Within an order these three kinds of line are independent. They are therefore reduced per order
+before any join: the number of facts is the product of the line counts, and a sum over the facts is
+the line's own sum times the other two counts. If the 3 payments above add up to 60, the order's
+``payment_value_sum`` is 60 x 2 items x 1 review. The work stays linear in the input however many
+lines one order has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from typing import NamedTuple
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerscope.frames import expressions, union_all
+from buyerscope.frames import expressions, named, union_all
 from buyerscope.functions.aggregates import FACT_ROWS
+from buyerscope.operators.measures import LINE_OF, ORDER_COLUMNS, Measure, Tally
 from buyerscope.sources.schemas import (
+    CATALOGUE_TABLES,
     CATEGORY,
     COLUMNS,
     FACT_COLUMNS,
     FACT_TABLES,
-    MONEY,
+    ITEMS,
+    PAYMENTS,
     REVIEW_COMMENTS,
+    REVIEWS,
 )
 from buyerscope.sources.tables import Tables
 
-ITEMS, PAYMENTS, REVIEWS = LINE_TABLES = ("order_items", "order_payments", "order_reviews")
-ORDER_TABLES = ("shop_customers", "shop_orders", *LINE_TABLES)
-CATALOGUE_TABLES = ("products", "sellers", "category_translations")
-
-# The kind of line that each fact column varies with; other columns are constant within an order.
-LINE_OF = {
-    column: table if table in LINE_TABLES else ITEMS
-    for table in (*LINE_TABLES, *CATALOGUE_TABLES)
-    for column in COLUMNS[table]
-    if column in FACT_COLUMNS and column != "order_id"
-}
+UNCLEANED_ROWS = "uncleaned_rows"
 
 # Line columns with few values. Grouping by them leaves even the largest order with few rows.
 _LABELS = {"payment_type", "review_score", "seller_state", "product_category_name", CATEGORY}
 
-UNCLEANED_ROWS = "uncleaned_rows"
-
-
-class Tally(NamedTuple):
-    """A number of facts: the product of ``aggregate`` over an order's kinds of line."""
-
-    name: str
-    aggregate: str = "count(*)"
-    clean_only: bool = False
-
 
-class Measure(NamedTuple):
-    """An aggregate of one kind of line. An additive one grows with the order's other lines."""
-
-    name: str
-    line: str
-    aggregate: str
-    additive: bool
-
-
-def total(column: str) -> Measure:
-    """``<column>_sum``: the sum over the facts."""
-    return Measure(f"{column}_sum", LINE_OF[column], f"sum({column})", True)
-
-
-def squares(column: str) -> Measure:
-    """``<column>_squares``: the sum of squares over the facts."""
-    return Measure(f"{column}_squares", LINE_OF[column], f"sum({column} * {column})", True)
+class Facts(Protocol):
+    """Fact rows that can be summarised per order, wherever they come from."""
 
+    def per_order(self, *measures: Measure, by: Sequence[str] = ()) -> DataFrame:
+        """Group the facts by order and by the item, payment or review columns in ``by``.
 
-def filled(column: str) -> Measure:
-    """``<column>_count``: the facts in which the column is not null."""
-    return Measure(f"{column}_count", LINE_OF[column], f"count({column})", True)
+        The result has all order and customer columns, ``by``, ``fact_rows`` and the measures.
+        """
 
+    def distinct_payments(self) -> Facts:
+        """Reduce the facts to one row per different payment, whatever its items and reviews."""
 
-def lowest(column: str) -> Measure:
-    """``<column>_min``: the smallest value."""
-    return Measure(f"{column}_min", LINE_OF[column], f"min({column})", False)
 
+@dataclass(frozen=True)
+class StoredFacts:
+    """Clean facts that were stored as a wide table. Summarising them takes no join at all."""
 
-def highest(column: str) -> Measure:
-    """``<column>_max``: the largest value."""
-    return Measure(f"{column}_max", LINE_OF[column], f"max({column})", False)
+    rows: DataFrame
 
+    def per_order(self, *measures: Measure, by: Sequence[str] = ()) -> DataFrame:
+        # As aggregates rather than keys, the order columns that a job ignores are never read.
+        about = {column: f"any_value({column})" for column in ORDER_COLUMNS if column != "order_id"}
+        figures = {FACT_ROWS: "count(*)", **{m.name: m.aggregate for m in measures}}
+        return self.rows.groupBy("order_id", *by).agg(*named(about | figures))
 
-def covariance(first: str, second: str) -> Measure:
-    """The exact population covariance of two amounts or counts of the same kind of line."""
-    a, b = (f"CAST({column} AS {MONEY})" for column in (first, second))
-    aggregate = f"double(count(*) * sum({a} * {b}) - sum({a}) * sum({b})) / pow(count(*), 2)"
-    return Measure(f"{first}_{second}_covariance", LINE_OF[first], aggregate, False)
+    def distinct_payments(self) -> StoredFacts:
+        payment = [column for column, line in LINE_OF.items() if line == PAYMENTS]
+        return StoredFacts(self.rows.select(*ORDER_COLUMNS, *payment).distinct())
 
 
 @dataclass(frozen=True)
-class Facts:
+class SourceFacts:
     """The relations whose join is the wide table.
 
     With ``keep_unmatched``, customers without orders and orders without lines stay in the facts.
-    Measures cover the facts that the first of the ``tallies`` counts.
+    Each of the ``tallies`` becomes a column; measures cover the facts that the first one counts.
     """
 
     customers: DataFrame
@@ -111,86 +84,132 @@ class Facts:
     tallies: Sequence[Tally] = (Tally(FACT_ROWS),)
 
     def per_order(self, *measures: Measure, by: Sequence[str] = ()) -> DataFrame:
-        """Group the facts by order and by the item, payment or review columns in ``by``.
-
-        The result has all order and customer columns, ``by``, the tallies and the measures.
-        """
-        short, long = self._reduced_lines(measures, by)
-        if long:
+        few, many = self._reduce_lines(measures, by)
+        if many:
             # A hot order can have many products or prices. Joining the customers just before such
             # lines puts a shuffle on both sides, which lets Spark divide a skewed partition.
-            buyers = self._join(self.orders, short).join(self.customers, "customer_id")
-            joined = self._join(buyers, long)
+            buyers = self._join(self.orders, few).join(self.customers, "customer_id")
+            joined = self._join(buyers, many)
         else:
-            joined = self._join(self.orders.join(self.customers, "customer_id"), short)
+            joined = self._join(self.orders.join(self.customers, "customer_id"), few)
         groups = self._multiply(joined, measures)
-        if not self.keep_unmatched:
-            return groups
-        return union_all([groups, self._idle_customers()])
+        return union_all([groups, self._idle_customers()]) if self.keep_unmatched else groups
+
+    def distinct_payments(self) -> SourceFacts:
+        once = {
+            line: (rows if line == PAYMENTS else rows.select("order_id")).distinct()
+            for line, rows in self.lines.items()
+        }
+        return replace(self, lines=once)
 
     def per_order_id(self, *measures: Measure, by: Sequence[str] = ()) -> DataFrame:
         """Like ``per_order`` on clean facts, but from the lines alone, for orders yet to arrive."""
-        short, long = self._reduced_lines(measures, by)
-        first, *others = short + long
+        few, many = self._reduce_lines(measures, by)
+        first, *others = few + many
         return self._multiply(self._join(first, others), measures)
 
-    def without(self, line: str) -> Facts:
+    def without(self, line: str) -> SourceFacts:
         """Leave one kind of line out, to count the facts that each of its rows would form."""
         others = {name: rows for name, rows in self.lines.items() if name != line}
         return replace(self, lines=others)
 
-    def distinct_payments(self) -> Facts:
-        """Reduce the facts to one row per different payment, whatever its items and reviews."""
-        once = {
-            name: (rows if name == PAYMENTS else rows.select("order_id")).distinct()
-            for name, rows in self.lines.items()
+    def _reduce_lines(
+        self, measures: Sequence[Measure], by: Sequence[str]
+    ) -> tuple[list[DataFrame], list[DataFrame]]:
+        """Aggregate all lines; return the results with few rows per order, and the others.
+
+        The kinds of line that ``by`` does not split share one aggregation, and so one shuffle.
+        """
+        keys = {line: [column for column in by if LINE_OF[column] == line] for line in self.lines}
+        unsplit = [line for line in self.lines if not keys[line]]
+        few, many = [self._aggregate(unsplit, [], measures)] if unsplit else [], []
+        for line, columns in keys.items():
+            if columns:
+                reduced = self._aggregate([line], columns, measures)
+                (few if _LABELS.issuperset(columns) else many).append(reduced)
+        return few, many
+
+    def _aggregate(
+        self, lines: Sequence[str], keys: Sequence[str], measures: Sequence[Measure]
+    ) -> DataFrame:
+        """Per order and ``keys``: the count of each kind in ``lines``, and their measures."""
+        counts = {
+            _count_name(line, tally): f"{tally.aggregate} FILTER (WHERE {_counts(line, tally)})"
+            for line in lines
+            for tally in self.tallies
         }
-        return replace(self, lines=once)
+        main = self.tallies[0]
+        figures = {
+            name: f"{sql} FILTER (WHERE {_counts(line, main)})" if main.clean_only else sql
+            for name, line, sql, _ in measures
+            if line in lines
+        }
+        rows = union_all(self.lines[line].withColumn(_is_line(line), F.lit(True)) for line in lines)
+        reduced = rows.groupBy("order_id", *keys).agg(*named(counts | figures))
+        if self.keep_unmatched:
+            return reduced
+        return reduced.where(" AND ".join(f"{_count_name(line, main)} > 0" for line in lines))
+
+    def _join(self, orders: DataFrame, reduced_lines: Sequence[DataFrame]) -> DataFrame:
+        for lines in reduced_lines:
+            orders = orders.join(lines, "order_id", "left" if self.keep_unmatched else "inner")
+        return orders
+
+    def _multiply(self, joined: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+        """Turn counts and sums over lines into counts and sums over facts."""
+        columns = {tally.name: self._combinations(tally) for tally in self.tallies}
+        for measure in measures:
+            if measure.additive:
+                repeats = self._combinations(self.tallies[0], apart_from=measure.line)
+                columns[measure.name] = f"{measure.name} * ({repeats})"
+        counts = (_count_name(line, tally) for line in self.lines for tally in self.tallies)
+        return joined.withColumns(expressions(columns)).drop(*counts)
+
+    def _combinations(self, tally: Tally, apart_from: str | None = None) -> str:
+        counts = [_count_name(line, tally) for line in self.lines if line != apart_from]
+        if tally.clean_only:
+            is_complete = f"int({_marked_complete('shop_orders', 'shop_customers')})"
+            return " * ".join([is_complete, *(f"coalesce({count}, 0)" for count in counts)])
+        # A kind of line that an order lacks still leaves it one row, filled with nulls.
+        return " * ".join(f"greatest({count}, 1)" for count in counts)
 
     def _idle_customers(self) -> DataFrame:
         ordering = self.orders.select("customer_id").distinct()
         counts = {tally.name: F.lit(0 if tally.clean_only else 1) for tally in self.tallies}
         return self.customers.join(ordering, "customer_id", "left_anti").withColumns(counts)
 
-    def _reduced_lines(
-        self, measures: Sequence[Measure], by: Sequence[str]
-    ) -> tuple[list[DataFrame], list[DataFrame]]:
-        """Aggregate each kind of line; return those with few rows per order, and the others."""
-        short, long = [], []
-        for line, rows in self.lines.items():
-            keys = [column for column in by if LINE_OF[column] == line]
-            aggregates = [
-                f"{tally.aggregate} {_line_filter(line, tally)} AS {line}_{tally.name}"
-                for tally in self.tallies
-            ]
-            aggregates += [
-                f"{measure.aggregate} {_line_filter(line, self.tallies[0])} AS {measure.name}"
-                for measure in measures
-                if measure.line == line
-            ]
-            reduced = rows.groupBy("order_id", *keys).agg(*map(F.expr, aggregates))
-            (short if _LABELS.issuperset(keys) else long).append(reduced)
-        return short, long
-
-    def _join(self, orders: DataFrame, lines: Sequence[DataFrame]) -> DataFrame:
-        how = "left" if self.keep_unmatched else "inner"
-        return reduce(lambda joined, rows: joined.join(rows, "order_id", how), lines, orders)
 
-    def _multiply(self, joined: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-        def product(tally: Tally, apart_from: str | None = None) -> str:
-            absent = 0 if tally.clean_only else 1
-            lines = (line for line in self.lines if line != apart_from)
-            factors = [f"coalesce({line}_{tally.name}, {absent})" for line in lines]
-            if tally.clean_only:
-                factors.append(f"int({_marked_complete('shop_orders', 'shop_customers')})")
-            return " * ".join(factors)
-
-        columns = {tally.name: product(tally) for tally in self.tallies}
-        for name, line, _, additive in measures:
-            if additive:
-                columns[name] = f"{name} * ({product(self.tallies[0], apart_from=line)})"
-        counts = (f"{line}_{tally.name}" for line in self.lines for tally in self.tallies)
-        return joined.withColumns(expressions(columns)).drop(*counts)
+def clean_facts(tables: Tables) -> SourceFacts:
+    """Describe the fact rows in which all eight tables match and no value is missing."""
+    complete = {table: complete_rows(tables[table], table) for table in FACT_TABLES}
+    lines = order_lines(complete, described_items(complete, "inner"))
+    return SourceFacts(complete["shop_customers"], complete["shop_orders"], lines)
+
+
+def uncleaned_facts(tables: Tables, *, catalogue: bool = False) -> SourceFacts:
+    """Describe all fact rows of known persons, however incomplete.
+
+    Products and sellers cannot change the number of rows, so they are only read on request.
+    """
+    lines = order_lines(tables, described_items(tables, "left") if catalogue else tables[ITEMS])
+    persons = tables["shop_customers"].where("customer_unique_id IS NOT NULL")
+    return SourceFacts(persons, tables["shop_orders"], lines, keep_unmatched=True)
+
+
+def marked_facts(
+    tables: Tables,
+    tallies: Sequence[Tally] = (Tally(FACT_ROWS, clean_only=True), Tally(UNCLEANED_ROWS)),
+) -> SourceFacts:
+    """Describe clean and uncleaned facts at once, by marking incomplete rows instead of filtering.
+
+    By default ``fact_rows`` and the measures cover an order's clean facts, of which there may be
+    none, and ``uncleaned_rows`` counts all its facts.
+    """
+    marked = {
+        table: tables[table].withColumn(_marked_complete(table), F.expr(_completeness(table)))
+        for table in FACT_TABLES
+    }
+    return replace(uncleaned_facts(marked, catalogue=True), tallies=tallies)
 
 
 def translated_products(tables: Tables, how: str) -> DataFrame:
@@ -224,39 +243,6 @@ def complete_rows(rows: DataFrame, table: str) -> DataFrame:
     return rows.where(_completeness(table))
 
 
-def clean_facts(tables: Tables) -> Facts:
-    """Describe the fact rows in which all eight tables match and no value is missing."""
-    complete = {table: complete_rows(tables[table], table) for table in FACT_TABLES}
-    lines = order_lines(complete, described_items(complete, "inner"))
-    return Facts(complete["shop_customers"], complete["shop_orders"], lines)
-
-
-def uncleaned_facts(tables: Tables, *, catalogue: bool = False) -> Facts:
-    """Describe all fact rows of known persons, however incomplete.
-
-    Products and sellers cannot change the number of rows, so they are only read on request.
-    """
-    items = described_items(tables, "left") if catalogue else tables[ITEMS]
-    persons = tables["shop_customers"].where("customer_unique_id IS NOT NULL")
-    return Facts(persons, tables["shop_orders"], order_lines(tables, items), keep_unmatched=True)
-
-
-def marked_facts(
-    tables: Tables,
-    tallies: Sequence[Tally] = (Tally(FACT_ROWS, clean_only=True), Tally(UNCLEANED_ROWS)),
-) -> Facts:
-    """Describe clean and uncleaned facts at once, by marking incomplete rows instead of filtering.
-
-    By default ``fact_rows`` and the measures cover an order's clean facts, of which there may be
-    none, and ``uncleaned_rows`` counts all its facts.
-    """
-    marked = {
-        table: tables[table].withColumn(_marked_complete(table), F.expr(_completeness(table)))
-        for table in FACT_TABLES
-    }
-    return replace(uncleaned_facts(marked, catalogue=True), tallies=tallies)
-
-
 def _completeness(table: str) -> str:
     columns = [column for column in COLUMNS[table] if column in FACT_COLUMNS]
     tests = [f"{column} IS NOT NULL" for column in columns]
@@ -268,6 +254,16 @@ def _marked_complete(*tables: str) -> str:
     return " AND ".join(f"{table}_complete" for table in tables)
 
 
-def _line_filter(line: str, tally: Tally) -> str:
-    sources = (line, *CATALOGUE_TABLES) if line == ITEMS else (line,)
-    return f"FILTER (WHERE {_marked_complete(*sources)})" if tally.clean_only else ""
+def _is_line(line: str) -> str:
+    return f"is_from_{line}"
+
+
+def _count_name(line: str, tally: Tally) -> str:
+    return f"{line}_{tally.name}"
+
+
+def _counts(line: str, tally: Tally) -> str:
+    """Return the condition under which a row counts towards a tally as this kind of line."""
+    if not tally.clean_only:
+        return _is_line(line)
+    return _marked_complete(line, *(CATALOGUE_TABLES if line == ITEMS else ()))

@@ -7,15 +7,16 @@ its most numerous kind of line is dealt out among them and its other rows are co
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerscope.frames import small_table, union_all
-from buyerscope.operators.facts import ITEMS, LINE_TABLES
-from buyerscope.runtime import materialize
+from buyerscope.frames import named, small_table, union_all
+from buyerscope.runtime import lookup_table, materialize
+from buyerscope.sources.schemas import ITEMS, LINE_TABLES
 from buyerscope.sources.tables import Tables
 
 ROWS_PER_SLICE = 250_000
@@ -35,56 +36,73 @@ class Sliced(NamedTuple):
     keys: list[str]
 
 
-def find_hot_orders(tables: Tables, rows_per_slice: int) -> list[tuple[str, str, int]]:
-    """List the orders that outgrow a slice, with the table to deal out and the slices needed."""
+class HotOrder(NamedTuple):
+    """The hash of an order's id, the kind of line to deal out, and the slices that this needs."""
+
+    order_hash: int
+    line: str
+    slices: int
+
+
+def find_hot_orders(tables: Tables, rows_per_slice: int) -> list[HotOrder]:
+    """List the orders whose fact rows outgrow a slice.
+
+    Lines are counted by a hash, which is a quarter of an id's size. Should two orders share one,
+    both are sliced, which changes no row.
+    """
     names = ("shop_orders", *LINE_TABLES)
     mentions = union_all(
-        tables[name].selectExpr("order_id", f"{n} AS source") for n, name in enumerate(names)
+        tables[name].select(_order_hash().alias("order_hash"), F.lit(source).alias("source"))
+        for source, name in enumerate(names)
     )
     counts = (
-        mentions.groupBy("order_id")
-        .agg(*(F.expr(f"count_if(source = {n}) AS {name}") for n, name in enumerate(names)))
+        mentions.groupBy("order_hash")
+        .agg(*named({name: f"count_if(source = {source})" for source, name in enumerate(names)}))
         # Items of unknown orders never reach a wide table.
-        .withColumn(ITEMS, F.expr(f"{ITEMS} * shop_orders"))
+        .withColumn(ITEMS, F.col(ITEMS) * F.col("shop_orders"))
     )
-    size = " * ".join(f"double(greatest({name}, 1))" for name in LINE_TABLES)
-    largest = ", ".join(f"struct({name} AS lines, '{name}' AS name)" for name in LINE_TABLES)
+    size = math.prod(F.greatest(F.col(line), F.lit(1.0)) for line in LINE_TABLES)
+    kinds = (F.struct(F.col(line).alias("rows"), F.lit(line).alias("name")) for line in LINE_TABLES)
+    slices = F.ceil(F.least(F.col("size") / rows_per_slice, F.lit(MAX_SLICES)))
     hot = (
-        counts.selectExpr("order_id", f"{size} AS size", f"greatest({largest}) AS largest")
+        counts.withColumn("size", size)
         .where(F.col("size") > rows_per_slice)
-        .orderBy(F.desc("size"), "order_id")
+        .orderBy(F.desc("size"), "order_hash")
         .limit(MAX_HOT_ORDERS)
-        .selectExpr(
-            "order_id", "largest.name", f"least(ceil(size / {rows_per_slice}), {MAX_SLICES})"
-        )
+        .select("order_hash", F.greatest(*kinds)["name"], slices)
     )
-    return [tuple(row) for row in hot.collect()]
+    return [HotOrder(*row) for row in hot.collect()]
 
 
-def slice_hot_orders(
-    frames: Mapping[str, DataFrame], hot_orders: list[tuple[str, str, int]]
-) -> Sliced:
+def slice_hot_orders(frames: Mapping[str, DataFrame], hot_orders: Sequence[HotOrder]) -> Sliced:
     """Prepare frames with an ``order_id`` so that inner and outer joins give the same rows."""
     if not hot_orders:
         return Sliced(dict(frames), ["order_id"])
-    spark = frames[ITEMS].sparkSession
     kept, dealt = dict(frames), {}
-    for name in sorted({name for _, name, _ in hot_orders}):
-        wanted = [(order, slices) for order, line, slices in hot_orders if line == name]
-        plan = F.broadcast(small_table(spark, wanted, "order_id string, slices bigint"))
-        in_turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), "slices")
-        # Dealing by position also separates exact copies. Storing the result fixes the deal.
-        dealt[name] = materialize(
-            frames[name].join(plan, "order_id").withColumn(_SLICE, in_turn).drop("slices")
-        )
-        kept[name] = frames[name].join(plan, "order_id", "left_anti")
+    for line in sorted({order.line for order in hot_orders}):
+        kept[line], dealt[line] = _deal(frames[line], [o for o in hot_orders if o.line == line])
 
     # A copy in a slice that was dealt nothing would come out of an outer join as an extra row.
     used = union_all(rows.select("order_id", _SLICE) for rows in dealt.values())
-    used = F.broadcast(materialize(used.distinct()))
+    used = lookup_table(used.distinct())
     sliced = {
         name: rows.join(used, "order_id", "left").fillna({_SLICE: 0}) for name, rows in kept.items()
     }
     for name, rows in dealt.items():
         sliced[name] = sliced[name].unionByName(rows)
     return Sliced(sliced, ["order_id", _SLICE])
+
+
+def _deal(lines: DataFrame, hot_orders: Sequence[HotOrder]) -> tuple[DataFrame, DataFrame]:
+    """Return the lines of all other orders, and those of ``hot_orders`` with a slice for each."""
+    schema = "order_hash bigint, line string, slices bigint"
+    plan = F.broadcast(small_table(lines.sparkSession, hot_orders, schema))
+    is_hot = _order_hash() == F.col("order_hash")
+    in_turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), "slices")
+    # Dealing by position also separates exact copies. Storing the result fixes the deal.
+    dealt = materialize(lines.join(plan, is_hot).withColumn(_SLICE, in_turn).drop(*plan.columns))
+    return lines.join(plan, is_hot, "left_anti"), dealt
+
+
+def _order_hash() -> Column:
+    return F.xxhash64("order_id")

@@ -1,58 +1,45 @@
 """Churn-risk bands as they stood at earlier times, and what became of their persons.
 
 A person's metrics change only in months with a purchase, so just those months are stored. Each
-stored row is unrolled over the quiet months after it inside the task that reads it and aggregated
-at once. The persons-by-months table is never shuffled, and no month needs a job of its own.
+stored row is unrolled over the later months inside the task that reads it and aggregated at once.
+The persons-by-months table is never shuffled, and no month needs a job of its own. Months in which
+nobody bought change no label and are filled into the result, so a stray date costs nothing.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyerscope.frames import small_table
 from buyerscope.functions.bins import pick
-from buyerscope.functions.dates import elapsed_days, moment, order_month
+from buyerscope.functions.dates import elapsed_days, moment, months_from, order_month
 from buyerscope.operators import rfm
+from buyerscope.operators.distributions import persons_per
 from buyerscope.runtime import materialize
-from buyerscope.sources.schemas import PERSON, PURCHASED
+from buyerscope.sources.schemas import PERSON, PURCHASED, TIME
 
 NEWCOMER = "new"
 
-_QUARTILES = "percentile({}, array(0.25D, 0.5D, 0.75D), persons)"
-
 
 def risk_migration(orders: DataFrame) -> DataFrame:
     """Count persons per month end, previous band and band, by the activity method."""
     history = materialize(_purchase_history(orders))
-    calendar = materialize(_calendar(history))
-    standards = materialize(_monthly_standards(history, calendar))
-    scores = (
-        _unroll(history, standards)
-        .groupBy(
-            "month",
-            _score("state", "standard").alias("score"),
-            _score("state_before", "standard_before").alias("score_before"),
-        )
-        .agg(F.count("*").alias("persons"))
-    )
-    # Those who are not new in a month are exactly the persons of the month before.
-    bands = {
-        name: pick(rfm.risk_band(F.col(score), _edges(f"{score}_edges")), rfm.RISK_BANDS)
-        for name, score in (("previous_risk", "score_before"), ("churn_risk", "score"))
-    }
-    edges = {
-        f"{score}_edges": F.expr(_QUARTILES.format(score)).over(Window.partitionBy("month"))
-        for score in ("score_before", "score")
-    }
-    return (
-        scores.withColumns(edges)
-        .withColumns(bands)
-        .fillna({"previous_risk": NEWCOMER})
-        .groupBy(F.last_day("month").alias("month_end"), *bands)
-        .agg(F.sum("persons").alias("persons"))
+    # These tables have at most one row per calendar month, whatever the number of persons.
+    latest = history.groupBy("since").agg(F.max("state.last_purchase")).collect()
+    calendar = small_table(orders.sparkSession, latest, f"month date, as_of {TIME}")
+    states = _unroll(history, [month for month, _ in latest])
+    standards = materialize(_monthly_standards(states.join(F.broadcast(calendar), "month")))
+    scored = states.join(F.broadcast(standards), "month").select(
+        "month",
+        "quiet_until",
+        _score("state", "standard").alias("score"),
+        _score("state_before", "standard_before").alias("score_before"),
     )
+    return _moves(persons_per(scored, *scored.columns))
 
 
 def return_rates(orders: DataFrame, labelled_at: datetime) -> DataFrame:
@@ -83,58 +70,65 @@ def _purchase_history(orders: DataFrame) -> DataFrame:
             "since",
             "state",
             F.lag("state").over(in_order).alias("earlier_state"),
-            F.lead("since").over(in_order).alias("next_purchase"),
+            F.lead("since", default=date.max).over(in_order).alias("next_purchase"),
         )
     )
 
 
-def _calendar(history: DataFrame) -> DataFrame:
-    """One row per month from the first to the last, with the latest purchase up to its end."""
-    in_order = Window.orderBy("since")
-    until = F.coalesce(F.add_months(F.lead("since").over(in_order), -1), "since")
-    return (
-        history.groupBy("since")
-        .agg(F.max("state.last_purchase").alias("as_of"))
-        .withColumn("until", until)
-        .selectExpr("explode(sequence(since, until, INTERVAL 1 MONTH)) AS month", "as_of")
+def _unroll(history: DataFrame, months: Sequence[date]) -> DataFrame:
+    """Repeat each state for those of the ``months`` in which it holds."""
+    covered = F.filter(
+        F.lit(list(months)).cast("array<date>"),
+        lambda month: (month >= F.col("since")) & (month < F.col("next_purchase")),
     )
+    state_before = F.expr("IF(month = since, earlier_state, state)")
+    return history.withColumn("month", F.explode(covered)).withColumn("state_before", state_before)
 
 
-def _unroll(history: DataFrame, months: DataFrame) -> DataFrame:
-    """Repeat each state for the months in which it holds, beside that month's row of ``months``."""
-    [(last_month,)] = months.agg(F.max("month")).collect()
-    until = F.coalesce(F.add_months("next_purchase", -1), F.lit(last_month))
-    covered = F.explode(F.sequence("since", until, F.expr("INTERVAL 1 MONTH")))
+def _monthly_standards(states: DataFrame) -> DataFrame:
+    """Per month: its latest purchase and quartiles, the previous ones, and how long they hold."""
+    recency = elapsed_days("state.last_purchase", "as_of").alias("recency")
+    values = states.select("month", "as_of", recency, "state.frequency", "state.monetary")
+    quartiles = (_quartiles(measure).alias(measure) for measure in rfm.MEASURES)
+    in_order = Window.orderBy("month")
     return (
-        history.withColumn("month", covered)
-        .withColumn("state_before", F.expr("IF(month = since, earlier_state, state)"))
-        # There is one row per calendar month, whatever the number of persons.
-        .join(F.broadcast(months), "month")
+        persons_per(values, *values.columns)
+        .groupBy("month")
+        .agg(F.struct(F.max("as_of").alias("as_of"), *quartiles).alias("standard"))
+        .withColumns(
+            {
+                "standard_before": F.lag("standard").over(in_order),
+                "quiet_until": F.add_months(F.lead("month").over(in_order), -1),
+            }
+        )
     )
 
 
-def _monthly_standards(history: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per month: its latest purchase and quartiles, and those of the month before.
-
-    Days, orders and products take few different values, which bounds what ``percentile`` holds.
-    """
-    recency = elapsed_days("state.last_purchase", "as_of").alias("recency")
-    value_counts = (
-        _unroll(history, calendar)
-        .select("month", "as_of", recency, "state.frequency", "state.monetary")
-        .groupBy("month", "as_of", *rfm.MEASURES)
-        .agg(F.count("*").alias("persons"))
-    )
-    quartiles = (F.expr(_QUARTILES.format(measure)).alias(measure) for measure in rfm.MEASURES)
+def _moves(scores: DataFrame) -> DataFrame:
+    """Band the counts per month and pair of scores, and repeat the bands for quiet months."""
+    # Those who are not new in a month are exactly the persons of the month before.
+    for score, band in (("score_before", "previous_risk"), ("score", "churn_risk")):
+        edges = f"{score}_quartiles"
+        scores = scores.withColumn(edges, _quartiles(score).over(Window.partitionBy("month")))
+        index = rfm.risk_band(F.col(score), _elements(edges))
+        scores = scores.withColumn(band, pick(index, rfm.RISK_BANDS))
+    covered = months_from("month", F.coalesce("quiet_until", "month"))
     return (
-        value_counts.groupBy("month")
-        .agg(F.struct(F.max("as_of").alias("as_of"), *quartiles).alias("standard"))
-        .withColumn("standard_before", F.lag("standard").over(Window.orderBy("month")))
+        scores.fillna({"previous_risk": NEWCOMER})
+        .withColumn("covered", F.explode(covered))
+        .withColumn("previous_risk", F.expr("IF(covered = month, previous_risk, churn_risk)"))
+        .groupBy(F.last_day("covered").alias("month_end"), "previous_risk", "churn_risk")
+        .agg(F.sum("persons").alias("persons"))
     )
 
 
-def _edges(quartiles: str) -> list[Column]:
-    return [F.expr(f"{quartiles}[{position}]") for position in range(3)]
+def _quartiles(column: str) -> Column:
+    # Days, orders, products and scores take few different values, which bounds what this holds.
+    return F.percentile(column, [0.25, 0.5, 0.75], F.col("persons"))
+
+
+def _elements(quartiles: str) -> list[Column]:
+    return [F.col(quartiles)[position] for position in range(3)]
 
 
 def _score(state: str, standard: str) -> Column:
@@ -144,5 +138,5 @@ def _score(state: str, standard: str) -> Column:
         F.col(f"{state}.frequency"),
         F.col(f"{state}.monetary"),
     ]
-    quartiles = {measure: _edges(f"{standard}.{measure}") for measure in rfm.MEASURES}
+    quartiles = {measure: _elements(f"{standard}.{measure}") for measure in rfm.MEASURES}
     return rfm.score_in_tenths(rfm.quartile_ranks(values, quartiles))

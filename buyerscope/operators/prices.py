@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from buyerscope.functions.aggregates import FACT_ROWS, fact_rows
 from buyerscope.operators.distributions import density, histogram, money
 from buyerscope.runtime import materialize
 
-_LOG_PRICE = "ln(double(price + 1))"
 _HAS_LOGARITHM = "price > -1"
 
 
@@ -21,18 +21,22 @@ def price_histograms(counts: DataFrame, bins: int = 50) -> DataFrame:
     """Bin ``price_counts`` on both scales."""
     return _both_scales(
         histogram(counts, money("price"), FACT_ROWS, bins),
-        histogram(counts.where(_HAS_LOGARITHM), _LOG_PRICE, FACT_ROWS, bins),
+        histogram(counts.where(_HAS_LOGARITHM), _log_price(), FACT_ROWS, bins),
     )
 
 
 def price_densities(counts: DataFrame, points: int = 200) -> DataFrame:
     """Smooth ``price_counts`` on both scales."""
     return _both_scales(
-        density(counts, "price", FACT_ROWS, points),
-        density(counts.where(_HAS_LOGARITHM), _LOG_PRICE, FACT_ROWS, points),
+        density(counts, F.col("price"), FACT_ROWS, points),
+        density(counts.where(_HAS_LOGARITHM), _log_price(), FACT_ROWS, points),
     )
 
 
+def _log_price() -> Column:
+    return F.ln(F.col("price") + 1)
+
+
 def _both_scales(plain: DataFrame, logarithmic: DataFrame) -> DataFrame:
     return plain.selectExpr("'price' AS measure", "*").union(
         logarithmic.selectExpr("'log_price' AS measure", "*")

@@ -8,11 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerscope.functions.aggregates import FACT_ROWS, quotient
+from buyerscope.frames import named
+from buyerscope.functions.aggregates import FACT_ROWS, most_frequent, row_mean
 from buyerscope.functions.dates import elapsed_seconds
-from buyerscope.operators.facts import Facts, highest, lowest, total
+from buyerscope.operators.facts import Facts
+from buyerscope.operators.measures import highest, lowest, total
 from buyerscope.operators.ranking import SortedRanges
-from buyerscope.runtime import materialize
+from buyerscope.runtime import lookup_table, materialize
 from buyerscope.sources.schemas import CATEGORY, MONEY_TOTAL, PERSON, PURCHASED
 
 AMOUNTS = ("payment_value", "payment_installments", "price", "review_score")
@@ -45,6 +47,15 @@ INDEPENDENT_FEATURES = (
     "city_code",
 )
 
+# The figures that are aggregated in two steps, with the function that combines their parts.
+_PARTIAL_FIGURES = {
+    "orders": "sum",
+    FACT_ROWS: "sum",
+    "first_purchase": "min",
+    "last_purchase": "max",
+    **{f"{amount}_{stat}": stat for amount in AMOUNTS for stat in ("min", "max", "sum")},
+}
+
 
 class Profiles(NamedTuple):
     """One row per person, and the mappings behind the codes as (feature, value, code)."""
@@ -53,47 +64,35 @@ class Profiles(NamedTuple):
     codes: DataFrame
 
 
+def profile_groups(facts: Facts) -> DataFrame:
+    """Group the facts as ``describe`` needs them: per order and category, with all amounts."""
+    return facts.per_order(*PROFILE_INPUT, by=[CATEGORY])
+
+
 def describe(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Summarise facts, grouped per order and category with ``PROFILE_INPUT``, for each key.
+    """Summarise ``profile_groups`` for each key: counts, amounts, life span and favourites.
 
     The rows are first reduced to one per key, city and category. The search for the favourite
     city and category then sees a few rows per key, however many orders the key has.
     """
-    first_of_order = F.row_number().over(Window.partitionBy("order_id").orderBy(CATEGORY)) == 1
-    partials = {
-        "orders": "sum",
-        FACT_ROWS: "sum",
-        "first_purchase": "min",
-        "last_purchase": "max",
-        **{f"{amount}_{stat}": stat for amount in AMOUNTS for stat in ("min", "max", "sum")},
-    }
-    merged = [F.expr(f"{function}({name}) AS {name}") for name, function in partials.items()]
+    merged = named({name: f"{function}({name})" for name, function in _PARTIAL_FIGURES.items()})
     popularity = {
         f"{name}_rows": F.sum(FACT_ROWS).over(Window.partitionBy(*keys, column))
         for name, column in FAVOURITES.items()
     }
     favourites = [
-        F.expr(f"min(struct(-{name}_rows, {column})).{column} AS {name}")
-        for name, column in FAVOURITES.items()
+        most_frequent(column, f"{name}_rows").alias(name) for name, column in FAVOURITES.items()
     ]
-    inputs = {
-        "orders": first_of_order.cast("int"),
-        "first_purchase": F.col(PURCHASED),
-        "last_purchase": F.col(PURCHASED),
-        "payment_installments_min": F.expr("int(payment_installments_min)"),
-        "payment_installments_max": F.expr("int(payment_installments_max)"),
-    }
-    derived = {f"{amount}_mean": quotient(f"{amount}_sum", FACT_ROWS) for amount in AMOUNTS}
-    derived["life_span"] = elapsed_seconds("first_purchase", "last_purchase")
+    means = {f"{amount}_mean": row_mean(amount) for amount in AMOUNTS}
     return (
-        groups.withColumns(inputs)
+        _with_partial_figures(groups)
         .groupBy(*keys, *FAVOURITES.values())
         .agg(*merged)
         .repartition(*keys)
         .withColumns(popularity)
         .groupBy(*keys)
         .agg(*merged, *favourites)
-        .withColumns(derived)
+        .withColumns({**means, "life_span": elapsed_seconds("first_purchase", "last_purchase")})
     )
 
 
@@ -107,13 +106,14 @@ def label_codes(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     )
     seen = ranges.with_running_totals(ranges.rows, {name: name for name in features})
     own = F.coalesce(*(F.when(_is(name), F.col(name)) for name in features))
-    return materialize(seen.select("feature", "value", (own - 1).cast("int").alias("code")))
+    return lookup_table(seen.select("feature", "value", (own - 1).cast("int").alias("code")))
 
 
 def look_up(frame: DataFrame, mappings: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add the codes of text features, given as feature to new column; a miss gives null.
 
-    ``mappings`` should be stored, so that Spark can broadcast it or divide a hot value's rows.
+    ``mappings`` should be a ``lookup_table``. Spark broadcasts it if it is small enough, and
+    otherwise divides a hot value's rows.
     """
     for feature, column in columns.items():
         codes = mappings.where(_is(feature)).selectExpr(f"value AS {feature}", f"code AS {column}")
@@ -123,7 +123,7 @@ def look_up(frame: DataFrame, mappings: DataFrame, columns: Mapping[str, str]) -
 
 def build_profiles(facts: Facts, features: Mapping[str, str]) -> Profiles:
     """Give every person the ``features``, their favourite category and city, and codes for both."""
-    summary = describe(facts.per_order(*PROFILE_INPUT, by=[CATEGORY]), [PERSON])
+    summary = describe(profile_groups(facts), [PERSON])
     chosen = (f"{definition} AS {name}" for name, definition in features.items())
     persons = materialize(summary.selectExpr(PERSON, *chosen, *FAVOURITES))
     codes = label_codes(persons, list(CODES))
@@ -131,5 +131,19 @@ def build_profiles(facts: Facts, features: Mapping[str, str]) -> Profiles:
     return Profiles(coded, codes)
 
 
+def _with_partial_figures(groups: DataFrame) -> DataFrame:
+    # An order that spans several categories counts in the first of them.
+    is_first = F.row_number().over(Window.partitionBy("order_id").orderBy(CATEGORY)) == 1
+    return groups.withColumns(
+        {
+            "orders": is_first.cast("int"),
+            "first_purchase": F.col(PURCHASED),
+            "last_purchase": F.col(PURCHASED),
+            "payment_installments_min": F.col("payment_installments_min").cast("int"),
+            "payment_installments_max": F.col("payment_installments_max").cast("int"),
+        }
+    )
+
+
 def _is(feature: str) -> Column:
     return F.expr(f"feature = '{feature}'")

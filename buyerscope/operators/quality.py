@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 from buyerscope.frames import named, small_table, union_all
 from buyerscope.functions.aggregates import FACT_ROWS, total_or_zero
-from buyerscope.operators.facts import LINE_OF, LINE_TABLES, Tally, filled, marked_facts
-from buyerscope.sources.schemas import COLUMNS, FACT_COLUMNS, FACT_TABLES, REVIEW_COMMENTS
+from buyerscope.operators.facts import marked_facts
+from buyerscope.operators.measures import LINE_OF, Tally, filled
+from buyerscope.sources.schemas import (
+    COLUMNS,
+    FACT_COLUMNS,
+    FACT_TABLES,
+    LINE_TABLES,
+    REVIEW_COMMENTS,
+)
 from buyerscope.sources.tables import Tables
 
 NULL_PROFILE_INPUT = tuple(map(filled, LINE_OF))

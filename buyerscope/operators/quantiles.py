@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal, localcontext
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 QUARTILES = (Decimal("0.25"), Decimal("0.5"), Decimal("0.75"))
@@ -22,10 +22,7 @@ Number = int | Decimal
 # Buckets are one unit wide up to this size and grow by 1/64 each beyond it, so that all 38-digit
 # numbers fit into fewer than 13,000. A bucket that is split gets this many parts.
 _RESOLUTION = 1024
-_FIRST_BUCKET = (
-    f"floor(IF(abs(double(value)) <= {_RESOLUTION}, double(value), "
-    f"sign(value) * ({_RESOLUTION} + 64 * ln(abs(double(value)) / {_RESOLUTION}))))"
-)
+_BUCKETS_PER_E_FOLD = 64
 
 
 class Bucket(NamedTuple):
@@ -50,7 +47,7 @@ class ValueHistogram:
             .where("value IS NOT NULL")
         )
         self._buckets: dict[str, list[Bucket]] = {column: [] for column in columns}
-        self._count(_FIRST_BUCKET)
+        self._count(_first_bucket(F.col("value").cast("double")))
 
     def total(self, column: str) -> Number:
         """Return the weight of all values of a column."""
@@ -87,19 +84,19 @@ class ValueHistogram:
         raise ValueError(f"the values of {column} weigh {running}, no more than {offset}")
 
     def _split(self, coarse: Sequence[tuple[str, Bucket]]) -> None:
-        cases = []
+        """Replace some buckets by equal parts of them, all counted in one pass."""
+        value, parts = F.col("value"), []
         for number, (column, bucket) in enumerate(coarse):
             self._buckets[column].remove(bucket)
-            part = f"double(value - {bucket.low}BD) / {float(bucket.high - bucket.low)}D"
-            cases.append(
-                f"WHEN measure = '{column}' AND value BETWEEN {bucket.low}BD AND {bucket.high}BD "
-                f"THEN floor(({2 * number} + {part}) * {_RESOLUTION})"
-            )
-        self._count(f"CASE {' '.join(cases)} END")
-
-    def _count(self, bucket: str) -> None:
+            is_inside = (F.col("measure") == column) & value.between(bucket.low, bucket.high)
+            way_across = (value - bucket.low).cast("double") / float(bucket.high - bucket.low)
+            # The way across is 1 at the upper end, so two buckets' numbers must be 2 apart.
+            parts.append(F.when(is_inside, F.floor((2 * number + way_across) * _RESOLUTION)))
+        self._count(F.coalesce(*parts))
+
+    def _count(self, bucket: Column) -> None:
         counted = (
-            self._values.withColumn("bucket", F.expr(bucket))
+            self._values.withColumn("bucket", bucket)
             .where("bucket IS NOT NULL")
             .groupBy("measure", "bucket")
             .agg(F.min("value"), F.max("value"), F.sum("weight"))
@@ -127,17 +124,23 @@ def exact_quantiles(
     }
     neighbours = histogram.locate(
         {
-            column: [*map(math.floor, wanted), *map(math.ceil, wanted)]
+            column: [whole(position) for position in wanted for whole in (math.floor, math.ceil)]
             for column, wanted in positions.items()
         }
     )
+    return {column: _interpolate(positions[column], neighbours[column]) for column in columns}
+
+
+def _first_bucket(value: Column) -> Column:
+    size = F.abs(value)
+    squeezed = _RESOLUTION + _BUCKETS_PER_E_FOLD * F.ln(size / _RESOLUTION)
+    return F.floor(F.when(size <= _RESOLUTION, value).otherwise(F.signum(value) * squeezed))
+
+
+def _interpolate(positions: Sequence[Decimal], neighbours: Sequence[Bucket]) -> list[Decimal]:
+    """Interpolate between each position's lower and upper neighbour, which come in turns."""
     with localcontext(prec=60):
-        return {
-            column: [
-                below.low + (above.low - below.low) * (position % 1)
-                for position, below, above in zip(
-                    wanted, neighbours[column], neighbours[column][len(wanted) :]
-                )
-            ]
-            for column, wanted in positions.items()
-        }
+        return [
+            below.low + (above.low - below.low) * (position % 1)
+            for position, below, above in zip(positions, neighbours[::2], neighbours[1::2])
+        ]

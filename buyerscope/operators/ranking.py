@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,14 +31,18 @@ class SortedRanges:
             frame.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id())
         )
         self._order = order
-        sums = self.rows.groupBy(_RANGE).agg(*(total_or_zero(a).alias(a) for a in amounts))
+        self._amounts = amounts
+
+    @cached_property
+    def _starts(self) -> dict[str, list[int | Decimal]]:
+        """Per amount: its sum before each range, and last its sum over all ranges."""
+        sums = self.rows.groupBy(_RANGE).agg(*(total_or_zero(a).alias(a) for a in self._amounts))
         subtotals = {row[_RANGE]: row for row in sums.collect()}
-        self._ranges = max(subtotals, default=0) + 1
-        nothing = dict.fromkeys(amounts, 0)
-        in_order = [subtotals.get(number, nothing) for number in range(self._ranges)]
-        self._starts = {
+        nothing = dict.fromkeys(self._amounts, 0)
+        in_order = [subtotals.get(n, nothing) for n in range(max(subtotals, default=0) + 1)]
+        return {
             amount: list(accumulate((row[amount] for row in in_order), initial=0))
-            for amount in amounts
+            for amount in self._amounts
         }
 
     def total(self, amount: str) -> int | Decimal:
@@ -56,7 +61,8 @@ class SortedRanges:
             + F.coalesce(F.sum(amount).over(so_far), F.lit(0))
             for name, amount in totals.items()
         }
-        return rows.repartitionById(self._ranges, _RANGE).withColumns(running).drop(_RANGE)
+        ranges = len(self._starts[self._amounts[0]]) - 1
+        return rows.repartitionById(ranges, _RANGE).withColumns(running).drop(_RANGE)
 
 
 def ranked(summary: DataFrame, *order: Column | str) -> DataFrame:

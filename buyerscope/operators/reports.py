@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from buyerscope.functions.aggregates import (
     FACT_ROWS,
+    cents,
     fact_mean,
     fact_rows,
     pearson,
-    quotient,
     rounded_fact_mean,
+    row_mean,
     total_or_zero,
 )
-from buyerscope.functions.bins import pick
+from buyerscope.functions.bins import WHOLE, pick
 from buyerscope.functions.dates import SEASONS, delivery_days, order_month, season_order
 from buyerscope.operators.quantiles import QUARTILES, exact_quantiles
 from buyerscope.operators.ranking import ranked, top
@@ -225,7 +226,7 @@ def delivery_and_price_by_score(groups: DataFrame) -> DataFrame:
 
 def basket_size_vs_score(orders: DataFrame) -> DataFrame:
     """Correlate an order's size with its mean score. One row per order, with ``review_score``."""
-    return orders.withColumn("score", quotient("review_score_sum", FACT_ROWS)).agg(
+    return orders.withColumn("score", row_mean("review_score")).agg(
         F.count("*").alias("order_count"), pearson(FACT_ROWS, "score").alias("correlation")
     )
 
@@ -297,7 +298,7 @@ def lifetime_values(orders: DataFrame, key: str = CUSTOMER) -> DataFrame:
         .agg(
             F.count("*").alias("num_orders"),
             fact_mean("price").alias("avg_price"),
-            F.expr("CAST(sum(price_sum) * 100BD AS decimal(38,0)) * count(*) AS ltv_cents"),
+            (cents(F.sum("price_sum")).cast(WHOLE) * F.count("*")).alias("ltv_cents"),
             fact_rows(),
         )
         .withColumn("ltv", F.expr("num_orders * avg_price"))

@@ -18,7 +18,8 @@ from buyerscope.frames import named
 from buyerscope.functions.aggregates import FACT_ROWS, total_or_zero
 from buyerscope.functions.bins import Edge, edges_below, pick
 from buyerscope.functions.dates import elapsed_days, moment
-from buyerscope.operators.facts import Facts, filled, squares, total
+from buyerscope.operators.facts import Facts
+from buyerscope.operators.measures import filled, squares, total
 from buyerscope.operators.quantiles import QUARTILES, exact_quantiles
 from buyerscope.runtime import materialize
 from buyerscope.sources.schemas import MONEY_TOTAL, PERSON, PURCHASED
@@ -159,21 +160,15 @@ def activity_risk(facts: Facts) -> DataFrame:
 
 def value_risk(facts: Facts) -> DataFrame:
     """Score every person of ``facts`` by the value method."""
-    return bin_value(materialize(value_metrics(facts.per_order(*VALUE_INPUT))))
+    metrics = value_metrics(facts.per_order(*VALUE_INPUT)).drop("payment_squares")
+    return bin_value(materialize(metrics))
 
 
-def with_activity_risk(valued: DataFrame, *keep: str) -> DataFrame:
-    """Score persons of clean facts by activity too, from what the value method has stored.
-
-    The value method's band moves to ``value_risk`` and its code to ``value_code``.
-    """
-    return rank_activity(
-        valued.selectExpr(
-            *keep,
-            "churn_risk AS value_risk",
-            "risk_code AS value_code",
-            "last_purchase",
-            "order_count AS frequency",
-            "payment_count AS monetary",
-        )
+def as_activity_metrics(metrics: DataFrame, *keep: Column | str) -> DataFrame:
+    """Derive the activity metrics from the value metrics of clean facts, with no second join."""
+    return metrics.select(
+        *keep,
+        "last_purchase",
+        F.col("order_count").alias("frequency"),
+        F.col("payment_count").alias("monetary"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from buyerscope.frames import named
 from buyerscope.functions.aggregates import FACT_ROWS, fact_rows
+from buyerscope.functions.dates import months_from
 from buyerscope.sources.schemas import PERSON
 
 
@@ -40,7 +41,7 @@ def _fill_months(counts: DataFrame, *series: str) -> DataFrame:
     return (
         counts.selectExpr("*", "min(month) OVER () first_month", "max(month) OVER () last_month")
         .withColumns(stretch)
-        .withColumn("covered", F.expr("explode(sequence(start, until, INTERVAL 1 MONTH))"))
+        .withColumn("covered", F.explode(months_from("start", "until")))
         .selectExpr(
             *series,
             "last_day(covered) AS month_end",

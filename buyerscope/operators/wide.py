@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 
 from buyerscope.frames import union_all
 from buyerscope.operators.facts import (
-    ITEMS,
-    PAYMENTS,
-    REVIEWS,
     clean_facts,
     described_items,
     order_lines,
     translated_products,
 )
 from buyerscope.operators.hot_orders import ROWS_PER_SLICE, find_hot_orders, slice_hot_orders
-from buyerscope.sources.schemas import FACT_COLUMNS
+from buyerscope.sources.schemas import FACT_COLUMNS, ITEMS, PAYMENTS, REVIEWS
 from buyerscope.sources.tables import Tables
 
 _PLACE = {"zip_code_prefix": "bigint", "city": "string", "state": "string"}

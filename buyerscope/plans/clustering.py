@@ -12,7 +12,7 @@ from buyerscope.models.encoding import fit_scaling, standardise
 from buyerscope.models.kmeans import CLUSTERS, Points
 from buyerscope.operators.correlation import correlation_matrix
 from buyerscope.operators.distributions import persons_per
-from buyerscope.operators.facts import Facts, clean_facts
+from buyerscope.operators.facts import Facts
 from buyerscope.operators.profiles import (
     CLIENT_FEATURES,
     CODES,
@@ -26,8 +26,7 @@ from buyerscope.plans.risk import rfm_labels_uncleaned
 from buyerscope.runtime import materialize, run_together
 from buyerscope.sources.csv_files import read_csv
 from buyerscope.sources.outputs import JobOutput, output_root
-from buyerscope.sources.schemas import FACT_TABLES, PERSON
-from buyerscope.sources.tables import Marketplace
+from buyerscope.sources.schemas import PERSON
 
 
 def cluster_clients(facts: Facts, k: int = CLUSTERS, scale: bool = False) -> DataFrame:
@@ -44,7 +43,7 @@ def client_profiles(
 
     Writes the value-to-code mappings of category and city, to decode clusters or encode newcomers.
     """
-    facts = clean_facts(Marketplace(spark, input_dir).require(*FACT_TABLES))
+    facts = read_clean(spark, input_dir, checked=True)
     persons, codes = build_profiles(facts, CLIENT_FEATURES)
     JobOutput(spark, output_dir, "client_profiles").write_table("codes", codes, ["feature"])
     return persons
@@ -73,7 +72,7 @@ def kmeans_segments(
 
     Without ``scale``, the life span in seconds outweighs all other features.
     """
-    facts = clean_facts(Marketplace(spark, input_dir).require(*FACT_TABLES))
+    facts = read_clean(spark, input_dir, checked=True)
     labels = cluster_clients(facts, k, scale)
     JobOutput(spark, output_dir, "kmeans_segments").write_json("labels", labels)
     return labels
@@ -90,7 +89,7 @@ def kmeans_study_labels(
 
     Writes features and labels as CSV, and the number of persons per cluster.
     """
-    facts = clean_facts(Marketplace(spark, input_dir).require(*FACT_TABLES))
+    facts = read_clean(spark, input_dir, checked=True)
     labels = _with_cluster(_study_features(facts), INDEPENDENT_FEATURES, k, scale)
     output = JobOutput(spark, output_dir, "kmeans_study_labels")
     run_together(

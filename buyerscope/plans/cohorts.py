@@ -3,24 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from buyerscope.functions.dates import order_month
 from buyerscope.operators import cohorts, estimates, rfm
-from buyerscope.operators.facts import clean_facts
 from buyerscope.operators.segments import segment_months
 from buyerscope.plans.inputs import read_clean
 from buyerscope.runtime import materialize
-from buyerscope.sources.outputs import JobOutput
-from buyerscope.sources.schemas import FACT_TABLES, PERSON
-from buyerscope.sources.tables import Marketplace
+from buyerscope.sources.outputs import JobOutput, folder_name
+from buyerscope.sources.schemas import PERSON
 
 
 def cohort_retention(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Group persons by their first purchase month, and follow how many buy in each later month."""
-    orders = clean_facts(Marketplace(spark, input_dir).require(*FACT_TABLES)).per_order()
+    orders = read_clean(spark, input_dir, checked=True).per_order()
     output = JobOutput(spark, output_dir, "cohort_retention")
     return output.write_table("retention", cohorts.overall_retention(orders))
 
@@ -29,10 +26,10 @@ def cohort_retention_by_state(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Follow the cohorts within each customer state. Each state is written to its own folder."""
-    orders = clean_facts(Marketplace(spark, input_dir).require(*FACT_TABLES)).per_order()
+    orders = read_clean(spark, input_dir, checked=True).per_order()
     retention = cohorts.regional_retention(orders, "customer_state")
     # Folder names cannot hold every text, so the files keep the exact state as well.
-    filed = retention.withColumn("state", F.url_encode("customer_state"))
+    filed = retention.withColumn("state", folder_name("customer_state"))
     output = JobOutput(spark, output_dir, "cohort_retention_by_state")
     return output.write_table("retention", filed, partition_by=["state"]).drop("state")
 

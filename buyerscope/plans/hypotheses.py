@@ -18,7 +18,8 @@ from buyerscope.functions.dates import delivery_days
 from buyerscope.operators import reports
 from buyerscope.operators.correlation import correlation_matrix
 from buyerscope.operators.effects import Effect, correlation, lift, variation
-from buyerscope.operators.facts import Facts, clean_facts, total
+from buyerscope.operators.facts import Facts, clean_facts
+from buyerscope.operators.measures import total
 from buyerscope.runtime import materialize, once, run_for_each
 from buyerscope.sources.outputs import JobOutput
 from buyerscope.sources.schemas import DELIVERED, FACT_TABLES, PURCHASED

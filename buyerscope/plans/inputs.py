@@ -1,16 +1,30 @@
-"""Shorthands with which the read-only jobs open their input folder."""
+"""How jobs open their input folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from buyerscope.operators.facts import Facts, clean_facts, uncleaned_facts
-from buyerscope.sources.tables import Marketplace
+from buyerscope.operators.facts import Facts, StoredFacts, clean_facts, uncleaned_facts
+from buyerscope.sources import files
+from buyerscope.sources.schemas import FACT_COLUMNS, FACT_TABLES, ddl
+from buyerscope.sources.tables import InputError, Marketplace, table_file
 
+STORED_FACTS = table_file("stored_clean_facts")
 
-def read_clean(spark: SparkSession, input_dir: str) -> Facts:
-    """Open the fact rows in which all eight tables match and no value is missing."""
-    return clean_facts(Marketplace(spark, input_dir))
+
+def read_clean(spark: SparkSession, input_dir: str, *, checked: bool = False) -> Facts:
+    """Open the fact rows in which all eight tables match and no value is missing.
+
+    ``input_dir`` holds either the source tables or what ``clean_order_facts`` stored. A job that
+    replaces earlier results asks for ``checked`` tables; see ``Marketplace.require``.
+    """
+    stored = f"{input_dir}/{STORED_FACTS}"
+    if not files.exists(spark, stored):
+        tables = Marketplace(spark, input_dir)
+        return clean_facts(tables.require(*FACT_TABLES) if checked else tables)
+    if not files.is_finished(spark, stored):
+        raise InputError(f"the clean facts at {stored} were not written to their end")
+    return StoredFacts(spark.read.schema(ddl(FACT_COLUMNS)).parquet(stored))
 
 
 def read_uncleaned(spark: SparkSession, input_dir: str, *, catalogue: bool = False) -> Facts:

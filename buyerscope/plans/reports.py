@@ -6,17 +6,19 @@ is one with more than one fact row. ``key="customer_unique_id"`` asks the same a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerscope.functions.aggregates import FACT_ROWS, fact_rows
+from buyerscope.functions.aggregates import FACT_ROWS, cents, fact_rows
 from buyerscope.operators import reports
 from buyerscope.operators.correlation import DELIVERY_TIME, fact_correlations
 from buyerscope.operators.distributions import Ratio, density, histogram, joint_histogram, money
-from buyerscope.operators.facts import total
+from buyerscope.operators.measures import total
 from buyerscope.plans.inputs import read_clean
 from buyerscope.runtime import materialize
-from buyerscope.sources.schemas import CATEGORY, CUSTOMER
+from buyerscope.sources.schemas import CATEGORY, CUSTOMER, PURCHASED
 from buyerscope.sources.tables import Marketplace
 
 REVIEW_FEATURES = (
@@ -98,9 +100,10 @@ def price_vs_freight(spark: SparkSession, input_dir: str, bins: int = 50) -> Dat
     return joint_histogram(materialize(pairs), axes, FACT_ROWS, bins)
 
 
-def monthly_orders(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show purchase volume per month, for trends and year-on-year comparison."""
-    return reports.monthly_volume(read_clean(spark, input_dir).per_order())
+def monthly_orders(spark: SparkSession, input_dir: str, years: Sequence[int] = ()) -> DataFrame:
+    """Show purchase volume per month, in all or in chosen years, for trends and comparison."""
+    orders = read_clean(spark, input_dir).per_order()
+    return reports.monthly_volume(orders.where(F.year(PURCHASED).isin(*years)) if years else orders)
 
 
 def orders_by_hour(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -182,13 +185,13 @@ def customer_ltv(spark: SparkSession, input_dir: str, key: str = CUSTOMER) -> Da
 
 def ltv_histogram(spark: SparkSession, input_dir: str, bins: int = 50) -> DataFrame:
     """Show the distribution of customer lifetime value."""
-    exact_value = Ratio("ltv_cents", f"{FACT_ROWS} * 100BD")
+    exact_value = Ratio(F.col("ltv_cents"), cents(F.col(FACT_ROWS)))
     return histogram(_customers_per_ltv(spark, input_dir), exact_value, "customers", bins)
 
 
 def ltv_density(spark: SparkSession, input_dir: str, points: int = 200) -> DataFrame:
     """Estimate the smooth curve that is drawn over the histogram of lifetime values."""
-    return density(_customers_per_ltv(spark, input_dir), "ltv", "customers", points)
+    return density(_customers_per_ltv(spark, input_dir), F.col("ltv"), "customers", points)
 
 
 def _customers_per_ltv(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from buyerscope.functions.dates import moment
 from buyerscope.operators import estimates, evaluation, rfm
 from buyerscope.operators.distributions import persons_per, summarise
-from buyerscope.operators.facts import ORDER_TABLES, clean_facts, uncleaned_facts
+from buyerscope.operators.facts import uncleaned_facts
 from buyerscope.operators.migration import return_rates, risk_migration
 from buyerscope.plans.inputs import read_clean, read_uncleaned
 from buyerscope.runtime import materialize, run_together
 from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.outputs import JobOutput
-from buyerscope.sources.schemas import FACT_TABLES, PERSON, PURCHASED
+from buyerscope.sources.schemas import ORDER_TABLES, PERSON, PURCHASED
 from buyerscope.sources.tables import Marketplace
 
 LABEL_COLUMNS = (PERSON, *rfm.MEASURES, *rfm.RANKS, "rfm_weighted", "churn_risk", "risk_code")
@@ -29,7 +29,7 @@ def rfm_labels(spark: SparkSession, input_dir: str, output_dir: str | None = Non
 
     Writes each person's risk code as JSON records, and the number of persons per band.
     """
-    facts = clean_facts(Marketplace(spark, input_dir).require(*FACT_TABLES))
+    facts = read_clean(spark, input_dir, checked=True)
     labels = rfm.activity_risk(facts).select(*LABEL_COLUMNS)
     output = JobOutput(spark, output_dir, "rfm_labels")
     run_together(
@@ -78,7 +78,7 @@ def refresh_risk_labels(
     An empty store first gets the labels as they stood at ``first_labels_at``. A person without new
     orders can change too, since recency and quartiles move. Only changed labels are written.
     """
-    facts = clean_facts(Marketplace(spark, input_dir).require(*FACT_TABLES))
+    facts = read_clean(spark, input_dir, checked=True)
     path = JobOutput(spark, output_dir, "refresh_risk_labels").path("labels")
     store = KeyedTable(spark, path, STORED_LABEL_COLUMNS, [PERSON])
     needed = (PERSON, PURCHASED, "order_id", *(measure.name for measure in rfm.ACTIVITY_INPUT))
@@ -133,5 +133,7 @@ def risk_classification_report(spark: SparkSession, input_dir: str) -> DataFrame
 
 
 def _method_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
-    both = rfm.with_activity_risk(rfm.value_risk(read_clean(spark, input_dir)))
+    by_value = rfm.value_risk(read_clean(spark, input_dir))
+    value_code = F.col("risk_code").alias("value_code")
+    both = rfm.rank_activity(rfm.as_activity_metrics(by_value, value_code))
     return evaluation.outcome_counts(both, true="risk_code", predicted="value_code")

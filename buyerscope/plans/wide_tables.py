@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.operators import wide
+from buyerscope.plans.inputs import STORED_FACTS
 from buyerscope.sources.csv_files import read_csv
 from buyerscope.sources.outputs import JobOutput
 from buyerscope.sources.schemas import FACT_TABLES, SOURCE_TABLES
@@ -22,9 +23,13 @@ def order_facts(spark: SparkSession, input_dir: str) -> DataFrame:
 def clean_order_facts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the fact rows without any missing value as a table for further analysis."""
+    """Store the fact rows in which all eight tables match and no value is missing.
+
+    Jobs that need clean facts only can take this job's output folder as their input folder. They
+    then read a few columns of one table instead of joining eight.
+    """
     rows = wide.complete_fact_rows(Marketplace(spark, input_dir).require(*FACT_TABLES))
-    return JobOutput(spark, output_dir, "clean_order_facts").write_table("facts", rows)
+    return JobOutput(spark, output_dir, "clean_order_facts").write_table(STORED_FACTS, rows)
 
 
 def order_facts_geo(

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,7 +20,7 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_MIN_ROWS_PER_TASK = 8_000
+_MAX_ROWS_PER_TASK = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +38,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def fresh_folder(spark: SparkSession) -> str:
+    """Name a folder under the shared one that nothing else uses."""
+    return f"{shared_folder(spark)}/buyerscope-{uuid.uuid4().hex}"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     context = frame.sparkSession.sparkContext
@@ -44,9 +51,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def for_many_passes(stored: DataFrame, rows: int) -> DataFrame:
-    """Merge partitions so small that an iterative fit would spend more on tasks than on rows."""
-    return stored.coalesce(rows // _MIN_ROWS_PER_TASK + 1)
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, whose size Spark knows before it plans a join.
+
+    A table under the session's broadcast threshold then spares the other side its shuffle.
+    """
+    spark = frame.sparkSession
+    path = fresh_folder(spark)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def task_count(spark: SparkSession, rows: float, min_rows_per_task: int) -> int:
+    """Choose the partitions of an iterative fit: all cores busy, unless tasks would be tiny."""
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_rows_per_task))
+    return max(1, busy, math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
 @contextmanager

@@ -6,6 +6,7 @@ import csv
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buyerscope.frames import expressions
 from buyerscope.sources.schemas import TIME, ddl
@@ -21,6 +22,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# One task may read a file of up to this many input splits.
+_TOLERATED_SPLITS = 4
+
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write ``frame`` as a folder of headed CSV files, replacing an earlier one."""
@@ -38,18 +42,32 @@ def read_csv(
     differs from the others and a value that does not fit its type all stop the job. With
     ``empty_is_null=False`` a quoted empty field is an empty string, as ``write_csv`` spells it.
     """
-    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    lines = spark.read.text(path)
+    header = _read_header(lines)
+    require_columns(f"the header of {path}", header, columns)
+    options = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
+    options["multiLine"] = not _should_split(lines)
     if not empty_is_null:
         # Bare empty fields stay null under any marker; under the default, quoted ones do too.
         options["nullValue"] = "\0null\0"
-    header = _read_header(spark, path)
-    require_columns(f"the header of {path}", header, columns)
     texts = spark.read.options(**options).csv(path, ddl(dict.fromkeys(header, "string")))
     return texts.selectExpr(*(f"{_typed(name, kind)} AS {name}" for name, kind in columns.items()))
 
 
-def _read_header(spark: SparkSession, path: str) -> list[str]:
-    first_line = spark.read.text(path).first()
+def _should_split(lines: DataFrame) -> bool:
+    """Tell whether the files are large enough to be worth cutting, and safe to cut at line ends.
+
+    Allowing line breaks inside values costs one task per file. Such a break leaves a line with an
+    odd number of quotes, which any number of tasks can look for.
+    """
+    if lines.rdd.getNumPartitions() <= _TOLERATED_SPLITS * len(lines.inputFiles()):
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).isEmpty()
+
+
+def _read_header(lines: DataFrame) -> list[str]:
+    first_line = lines.first()
     return next(csv.reader([first_line.value])) if first_line else []
 
 

@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from buyerscope.runtime import shared_folder
+from buyerscope.runtime import fresh_folder
 from buyerscope.sources import csv_files, files
 
 log = logging.getLogger(__name__)
 
+_MAX_NAME_LENGTH = 100
+
 
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
     """Return ``output_dir``, or without one a fresh folder under the cluster's shared folder."""
-    return output_dir or f"{shared_folder(spark)}/buyerscope-{uuid.uuid4().hex}"
+    return output_dir or fresh_folder(spark)
+
+
+def folder_name(column: str) -> Column:
+    """Spell a text so that any file system takes it as a name; an overlong one is hashed."""
+    spelt = F.url_encode(column)
+    return F.when(F.length(spelt) <= _MAX_NAME_LENGTH, spelt).otherwise(F.sha2(column, 256))
 
 
 class JobOutput:

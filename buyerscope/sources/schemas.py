@@ -92,6 +92,11 @@ COLUMNS: dict[str, dict[str, str]] = {
     "item_export_lines": {"file_name": "string", "line_no": "bigint", "line_text": "string"},
 }
 
+ITEMS, PAYMENTS, REVIEWS = LINE_TABLES = ("order_items", "order_payments", "order_reviews")
+ORDER_TABLES = ("shop_customers", "shop_orders", *LINE_TABLES)
+CATALOGUE_TABLES = ("products", "sellers", "category_translations")
+
+# The tables of the wide order table, in the order of its columns.
 FACT_TABLES = (
     "shop_orders",
     "order_items",

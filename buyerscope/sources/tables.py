@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buyerscope.frames import expressions
 from buyerscope.runtime import run_together
 from buyerscope.sources import files
 from buyerscope.sources.schemas import COLUMNS, ddl
@@ -25,14 +26,10 @@ def require_columns(source: str, found: Collection[str], needed: Iterable[str])
         raise InputError(f"{source} lacks the column(s) {', '.join(missing)}")
 
 
-def declared_columns(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Select ``columns`` in their declared order, with NaN turned into null."""
-    return frame.selectExpr(
-        *(
-            f"nanvl({name}, NULL) AS {name}" if kind == "double" else name
-            for name, kind in columns.items()
-        )
-    )
+def without_nan(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Turn NaN into null in those of the declared ``columns`` that can hold it."""
+    doubles = {name: f"nanvl({name}, NULL)" for name, kind in columns.items() if kind == "double"}
+    return frame.withColumns(expressions(doubles)) if doubles else frame
 
 
 def table_file(table: str) -> str:
@@ -43,17 +40,21 @@ def table_file(table: str) -> str:
 class Marketplace(Mapping[str, DataFrame]):
     """The tables of one input folder by name, each read lazily with its declared schema.
 
-    Operators accept any mapping of names to DataFrames, so catalog tables work as well.
+    A table's files are listed once, so all passes of a job see the same rows. Operators accept any
+    mapping of names to DataFrames, so catalog tables work as well.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        columns = COLUMNS[table]
-        frame = self._spark.read.schema(ddl(columns)).parquet(self._path(table))
-        return declared_columns(frame, columns)
+        if table not in self._opened:
+            columns = COLUMNS[table]
+            frame = self._spark.read.schema(ddl(columns)).parquet(self._path(table))
+            self._opened.setdefault(table, without_nan(frame, columns))
+        return self._opened[table]
 
     def __iter__(self) -> Iterator[str]:
         return (table for table in COLUMNS if files.exists(self._spark, self._path(table)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerscope.session import temporary_settings
 from buyerscope.sources.outputs import JobOutput
 from buyerscope.sources.schemas import COLUMNS, ddl
-from buyerscope.sources.tables import declared_columns, table_file
+from buyerscope.sources.tables import table_file, without_nan
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -40,7 +40,7 @@ class Arrivals:
         )
         # As a glob, the name may be a single file, a folder, or not there yet.
         pattern = f"{self.landing_dir or input_dir}/{{{table_file(table)}}}"
-        return declared_columns(reader.parquet(pattern), columns)
+        return without_nan(reader.parquet(pattern), columns)
 
     def run(
         self, stream: DataFrame, store: Callable[[DataFrame, int], None], output: JobOutput

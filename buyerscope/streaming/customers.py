@@ -16,14 +16,23 @@ from buyerscope.functions.aggregates import FACT_ROWS
 from buyerscope.functions.dates import order_month
 from buyerscope.models.classifiers import PREDICTED
 from buyerscope.operators import cohorts, rfm
-from buyerscope.operators.facts import PAYMENTS, Facts, Measure, clean_facts, complete_rows
+from buyerscope.operators.facts import SourceFacts, clean_facts, complete_rows
+from buyerscope.operators.measures import Measure
 from buyerscope.operators.profiles import PROFILE_INPUT, describe
 from buyerscope.operators.segments import payment_deviation
 from buyerscope.plans.churn import saved_network
 from buyerscope.runtime import run_together
 from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.outputs import JobOutput
-from buyerscope.sources.schemas import CATEGORY, FACT_TABLES, MONEY_TOTAL, PERSON, PURCHASED, TIME
+from buyerscope.sources.schemas import (
+    CATEGORY,
+    FACT_TABLES,
+    MONEY_TOTAL,
+    PAYMENTS,
+    PERSON,
+    PURCHASED,
+    TIME,
+)
 from buyerscope.sources.tables import Marketplace
 from buyerscope.streaming.arrivals import Arrivals
 
@@ -154,7 +163,7 @@ def stream_churn_scoring(
     return scores.read()
 
 
-def _static_facts(tables: Marketplace) -> Facts:
+def _static_facts(tables: Marketplace) -> SourceFacts:
     return clean_facts(tables.require(*FACT_TABLES))
 
 

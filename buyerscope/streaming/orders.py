@@ -12,12 +12,20 @@ from buyerscope.sources.outputs import JobOutput
 from buyerscope.sources.schemas import DELIVERED, PURCHASED
 from buyerscope.streaming.arrivals import Arrivals
 
+_COPY_SALTS = 256
+
 
 def order_states(updates: DataFrame) -> DataFrame:
-    """Reduce updates to each order's newest one and their number, copies counting once."""
+    """Reduce updates to each order's newest one and their number, copies counting once.
+
+    On a stream, ``dropDuplicates`` sends all copies of a row to one task. They are therefore
+    thinned out in salted groups first, so that a flood of one update is shared by many tasks.
+    """
     state = ("update_id", "exported_at", "order_status", DELIVERED)
     return (
         updates.select("order_id", *state)
+        .withColumn("salt", F.spark_partition_id() % _COPY_SALTS)
+        .dropDuplicates(["update_id", "salt"])
         .dropDuplicates(["update_id"])
         .groupBy("order_id")
         .agg(latest_export(*state[2:]).alias("current"), F.count("*").alias("update_count"))

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from buyerscope.functions.aggregates import fact_rows
 from buyerscope.operators import geography, reports, rfm, wide
-from buyerscope.operators.facts import LINE_TABLES, clean_facts, total, uncleaned_facts
+from buyerscope.operators.facts import clean_facts, uncleaned_facts
 from buyerscope.operators.hot_orders import find_hot_orders
 from buyerscope.operators.item_exports import parse_item_lines
+from buyerscope.operators.measures import total
 from buyerscope.operators.segments import segment_persons
 from buyerscope.plans import sql
 from buyerscope.runtime import materialize
 from buyerscope.session import temporary_settings
-from buyerscope.sources.schemas import SOURCE_TABLES
+from buyerscope.sources.schemas import LINE_TABLES, SOURCE_TABLES
 from buyerscope.sources.tables import Marketplace
 from tests.shops import ITEM_HEADER, Shop
 from tests.support import assert_matches_sql
