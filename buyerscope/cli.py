@@ -1,118 +1,106 @@
-"""The command line: ``buyerscope JOB INPUT_DIR OUTPUT_DIR [options]``."""
+"""Run one job on a folder of marketplace tables: buyerscope JOB INPUT_DIR OUTPUT_DIR [options]."""
 
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import typing
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-
-from buyerscope.plans import (
-    churn,
-    clustering,
-    cohorts,
-    exploration,
-    hypotheses,
-    ingestion,
-    maps,
-    quality,
-    reports,
-    risk,
-    segments,
-    services,
-    wide_tables,
-)
+from pyspark.sql import SparkSession
+
+from buyerscope.catalog import JOBS
 from buyerscope.session import build_session
 from buyerscope.sources.outputs import JobOutput
-from buyerscope.sources.tables import Marketplace
-from buyerscope.streaming import customers, orders
-from buyerscope.streaming.arrivals import Arrivals
-
-Job = Callable[..., DataFrame]
-
-_MODULES = (
-    ingestion,
-    quality,
-    wide_tables,
-    segments,
-    risk,
-    cohorts,
-    maps,
-    clustering,
-    churn,
-    exploration,
-    reports,
-    hypotheses,
-    services,
-    orders,
-    customers,
-)
-
-
-def jobs() -> dict[str, Job]:
-    """Return every public function from a session and an input folder to a DataFrame, by name."""
-    return {
-        name: function
-        for module in _MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and not name.startswith("_") and _is_job(function)
-    }
+from buyerscope.sources.tables import InputError, Marketplace
+
+_NOT_OPTIONS = ("spark", "input_dir", "output_dir")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names."""
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("buyerscope").setLevel(logging.INFO)
+    spark = build_session(f"buyerscope {options['job']}", dict(options.pop("conf", ())))
+    try:
+        run(spark, **options)
+    except InputError as error:
+        parser.exit(1, f"buyerscope: {error}\n")
 
 
 def build_parser() -> argparse.ArgumentParser:
     """Offer each job as a command, and its keyword arguments as options."""
     parser = argparse.ArgumentParser(prog="buyerscope", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in JOBS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("input_dir", help="the folder with the input tables")
         command.add_argument("output_dir", help=f"results go to its subfolder {name}")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.name not in ("spark", "input_dir", "output_dir"):
-                _add_option(command, parameter.name, parameter.default)
+        _add_options(command, job)
+        command.add_argument(
+            "--conf",
+            action="append",
+            type=_setting,
+            default=argparse.SUPPRESS,
+            metavar="KEY=VALUE",
+            help="a Spark setting; may be repeated",
+        )
     return parser
 
 
 def run(spark: SparkSession, job: str, input_dir: str, output_dir: str, **options: object) -> None:
-    """Run a job. For one that only reads, check the input and store the table ``result``."""
-    function = jobs()[job]
-    parameters = inspect.signature(function).parameters
-    if "arrivals" in parameters:
-        options["arrivals"] = Arrivals(**{name: options.pop(name) for name in vars(Arrivals())})
-    if "output_dir" in parameters:
-        function(spark, input_dir, output_dir, **options)
+    """Run a job with parsed options. One that writes nothing itself is stored as ``result``."""
+    function = JOBS[job]
+    arguments = _gather(function, options)
+    if "output_dir" in inspect.signature(function).parameters:
+        function(spark, input_dir, output_dir, **arguments)
     else:
         tables = Marketplace(spark, input_dir)
         tables.require(*tables)
-        result = function(spark, input_dir, **options)
+        result = function(spark, input_dir, **arguments)
         JobOutput(spark, output_dir, job).write_table("result", result)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names."""
-    options = vars(build_parser().parse_args(arguments))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("buyerscope").setLevel(logging.INFO)
-    run(build_session(f"buyerscope {options['job']}"), **options)
-
-
-def _is_job(function: Job) -> bool:
-    signature = inspect.signature(function)
-    takes_folder = list(signature.parameters)[:2] == ["spark", "input_dir"]
-    return takes_folder and signature.return_annotation == "DataFrame"
+def _keywords(target: Callable) -> Iterator[tuple[str, type, object]]:
+    """Yield the name, type and default of each choice that a job or a dataclass offers."""
+    types = typing.get_type_hints(target)
+    for name, parameter in inspect.signature(target).parameters.items():
+        if name not in _NOT_OPTIONS:
+            yield name, types[name], parameter.default
+
+
+def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
+    """Add an option per keyword argument; one that is a dataclass gives an option per field."""
+    for name, kind, default in _keywords(target):
+        flag, shown = f"--{name.replace('_', '-')}", "default: %(default)s"
+        if dataclasses.is_dataclass(kind):
+            _add_options(command, kind)
+        elif kind is bool:
+            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+        else:
+            # The first type argument is the X of both Sequence[X] and X | None.
+            element, *_ = typing.get_args(kind) or [kind]
+            reader = datetime.fromisoformat if element is datetime else element
+            count = "+" if typing.get_origin(kind) is Sequence else None
+            command.add_argument(flag, type=reader, nargs=count, default=default, help=shown)
+
+
+def _gather(target: Callable, options: dict[str, object]) -> dict[str, object]:
+    """Undo the flattening of ``_add_options``."""
+    return {
+        name: kind(**_gather(kind, options)) if dataclasses.is_dataclass(kind) else options[name]
+        for name, kind, _ in _keywords(target)
+    }
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
-    flag, note = f"--{name.replace('_', '-')}", "default: %(default)s"
-    readers = {int: int, float: float, str: str, type(None): str, datetime: datetime.fromisoformat}
-    if isinstance(default, Arrivals):
-        for field, value in vars(default).items():
-            _add_option(command, field, value)
-    elif isinstance(default, bool):
-        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
-    elif type(default) in readers:
-        command.add_argument(flag, type=readers[type(default)], default=default, help=note)
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form KEY=VALUE")
+    return key, value

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from buyerscope.frames import union_all
 from buyerscope.functions.dates import months_apart, order_month
-from buyerscope.sources.schemas import PERSON
+from buyerscope.sources.schemas import MONEY_TOTAL, PERSON
 
 CELL = ("cohort_month", "cohort_index")
 
@@ -86,6 +86,19 @@ def regional_retention(orders: DataFrame, region: str) -> DataFrame:
     return rates.select(region, *CELL, "persons", "retention")
 
 
+def cumulative_revenue(orders: DataFrame) -> DataFrame:
+    """Per cell: what its persons paid, and what the cohort has paid per member up to that month.
+
+    ``orders`` must carry the total of ``payment_value``.
+    """
+    months = orders.groupBy(PERSON, order_month()).agg(F.sum("payment_value_sum").alias("paid"))
+    revenue = F.sum("paid").cast(MONEY_TOTAL).alias("revenue")
+    cells = with_cohort(months).groupBy(*CELL).agg(F.count("*").alias("persons"), revenue)
+    so_far = F.sum("revenue").over(Window.partitionBy("cohort_month").orderBy("cohort_index"))
+    per_person = (so_far.cast("double") / F.col("cohort_size")).alias("value_per_person")
+    return with_retention(cells).select(*CELL, "persons", "cohort_size", "revenue", per_person)
+
+
 def as_matrix(counts: DataFrame) -> DataFrame:
     """Lay out each cohort as lists over all indexes in use, with null for an empty cell."""
     cells = F.expr("map_from_entries(collect_list(struct(cohort_index, persons))) AS cells")

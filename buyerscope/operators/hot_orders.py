@@ -24,7 +24,7 @@ ROWS_PER_SLICE = 250_000
 # Only the largest orders are sliced, which bounds what is broadcast. Any further order holds under
 # a thousandth of the wide table and takes the ordinary join.
 MAX_HOT_ORDERS = 1_000
-MAX_SLICES = 2_000
+MAX_SLICES = 100_000
 
 _SLICE = "order_slice"
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerscope.functions.aggregates import share
 from buyerscope.models import loyalty
 from buyerscope.models.encoding import fit_scaling, standardise
 from buyerscope.models.kmeans import CLUSTERS, Points
@@ -30,10 +31,10 @@ from buyerscope.sources.schemas import PERSON
 
 
 def cluster_clients(facts: Facts, k: int = CLUSTERS, scale: bool = False) -> DataFrame:
-    """Return each person's cluster by their eight profile features."""
+    """Return each person's eight profile features and the ``cluster_id`` that they lead to."""
     features = [*CLIENT_FEATURES, *CODES.values()]
     persons = build_profiles(facts, CLIENT_FEATURES).persons.select(PERSON, *features)
-    return _with_cluster(materialize(persons), features, k, scale).select(PERSON, "cluster_id")
+    return _with_cluster(materialize(persons), features, k, scale)
 
 
 def client_profiles(
@@ -41,7 +42,9 @@ def client_profiles(
 ) -> DataFrame:
     """Profile each person's orders, payments, reviews, life span, favourite category and city.
 
-    Writes the value-to-code mappings of category and city, to decode clusters or encode newcomers.
+    One row per person of the clean facts. Favourites are the most frequent values, and their codes
+    number the values in use from 0 in sorted order. Writes the value-to-code mappings of category
+    and city, to decode clusters or encode newcomers.
     """
     facts = read_clean(spark, input_dir, checked=True)
     persons, codes = build_profiles(facts, CLIENT_FEATURES)
@@ -50,12 +53,19 @@ def client_profiles(
 
 
 def extended_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build the 16 candidate features per person from which the clustering study starts."""
+    """Build the 16 candidate features per person from which the clustering study starts.
+
+    They are the fact rows; the least, greatest and mean payment, instalments, price and score; the
+    seconds from the first purchase to the last; and codes for the favourite category and city.
+    """
     return build_profiles(read_clean(spark, input_dir), EXTENDED_FEATURES).persons.drop(*CODES)
 
 
 def prune_collinear(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Correlate the 16 candidate features, marking the pairs that the study keeps."""
+    """Correlate the 16 candidate features, marking the pairs that the study keeps.
+
+    One row per ordered pair of features. The correlation is null if either of them is constant.
+    """
     features = materialize(extended_profiles(spark, input_dir).drop(PERSON))
     first, second = (F.col(name).isin(*INDEPENDENT_FEATURES) for name in ("feature_a", "feature_b"))
     return correlation_matrix(features, features.columns).withColumn("both_kept", first & second)
@@ -73,11 +83,26 @@ def kmeans_segments(
     Without ``scale``, the life span in seconds outweighs all other features.
     """
     facts = read_clean(spark, input_dir, checked=True)
-    labels = cluster_clients(facts, k, scale)
+    labels = cluster_clients(facts, k, scale).select(PERSON, "cluster_id")
     JobOutput(spark, output_dir, "kmeans_segments").write_json("labels", labels)
     return labels
 
 
+def cluster_profiles(
+    spark: SparkSession, input_dir: str, k: int = CLUSTERS, scale: bool = False
+) -> DataFrame:
+    """Say what the clusters of ``kmeans_segments`` stand for, by their sizes and mean profiles."""
+    return (
+        cluster_clients(read_clean(spark, input_dir), k, scale)
+        .groupBy("cluster_id")
+        .agg(
+            F.count("*").alias("persons"),
+            *(F.avg(F.col(name).cast("double")).alias(name) for name in CLIENT_FEATURES),
+        )
+        .withColumn("share", share("persons"))
+    )
+
+
 def kmeans_study_labels(
     spark: SparkSession,
     input_dir: str,
@@ -101,7 +126,10 @@ def kmeans_study_labels(
 
 
 def kmeans_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report inertia and silhouette for 2 to 7 clusters, to choose their number."""
+    """Report inertia and silhouette for 2 to 7 clusters, to choose their number.
+
+    One row per k, with the centres and their sizes, on the features of ``kmeans_study_labels``.
+    """
     return Points(_study_features(read_clean(spark, input_dir)), INDEPENDENT_FEATURES).sweep()
 
 

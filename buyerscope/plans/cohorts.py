@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.functions.dates import order_month
 from buyerscope.operators import cohorts, estimates, rfm
+from buyerscope.operators.measures import total
+from buyerscope.operators.repeat_buying import return_curve
 from buyerscope.operators.segments import segment_months
 from buyerscope.plans.inputs import read_clean
 from buyerscope.runtime import materialize
@@ -16,7 +18,11 @@ from buyerscope.sources.schemas import PERSON
 def cohort_retention(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Group persons by their first purchase month, and follow how many buy in each later month."""
+    """Group persons by their first purchase month, and follow how many buy in each later month.
+
+    One row per cohort and ``cohort_index``, the calendar months since its start, if anybody bought
+    then. ``retention`` is these persons' share of the cohort. The rows are stored as a table.
+    """
     orders = read_clean(spark, input_dir, checked=True).per_order()
     output = JobOutput(spark, output_dir, "cohort_retention")
     return output.write_table("retention", cohorts.overall_retention(orders))
@@ -25,7 +31,11 @@ def cohort_retention(
 def cohort_retention_by_state(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Follow the cohorts within each customer state. Each state is written to its own folder."""
+    """Follow the cohorts within each customer state. Each state is written to its own folder.
+
+    Persons keep the cohort of their first purchase anywhere, so moving can put a state's retention
+    above 1 or make it null. States with a single cohort index show nothing and are left out.
+    """
     orders = read_clean(spark, input_dir, checked=True).per_order()
     retention = cohorts.regional_retention(orders, "customer_state")
     # Folder names cannot hold every text, so the files keep the exact state as well.
@@ -35,7 +45,10 @@ def cohort_retention_by_state(
 
 
 def cohort_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Lay out cohort counts and retention as the matrices that the heat maps show."""
+    """Lay out cohort counts and retention as the matrices that the heat maps show.
+
+    One row per cohort, with lists over all cohort indexes in use. A cell without buyers is null.
+    """
     months = cohorts.active_months(read_clean(spark, input_dir).per_order())
     return cohorts.as_matrix(cohorts.cohort_counts(months))
 
@@ -46,7 +59,10 @@ def cohort_assignment(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def cohort_retention_by_segment(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Follow the cohorts separately for each ABC and XYZ segment."""
+    """Follow the cohorts separately for each ABC and XYZ segment.
+
+    One row per segment, cohort and cohort index. Segments come from a person's whole history.
+    """
     orders = read_clean(spark, input_dir).per_order(*rfm.VALUE_INPUT)
     months = materialize(rfm.value_metrics(orders, order_month()))
     segments = segment_months(months).select(PERSON, "segment")
@@ -54,6 +70,27 @@ def cohort_retention_by_segment(spark: SparkSession, input_dir: str) -> DataFram
     return cohorts.with_retention(counts, "segment").drop("cohort_size")
 
 
+def cohort_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Follow what each cohort has paid per member, to see what winning a customer is worth.
+
+    One row per cohort and month with a purchase. Every different payment counts once.
+    """
+    orders = read_clean(spark, input_dir).distinct_payments().per_order(total("payment_value"))
+    return cohorts.cumulative_revenue(orders)
+
+
+def repeat_purchase_curve(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show how soon first-time buyers come back, to judge after how long a silent one is lost.
+
+    One row per number of calendar days after which somebody bought again or was last observed.
+    """
+    return return_curve(read_clean(spark, input_dir).per_order())
+
+
 def approx_active_customers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate the different buyers by month, by state, by both and overall."""
+    """Estimate the different buyers by month, by state, by both and overall.
+
+    One row per group and ``grain``; a column that is not grouped by reads ``all``. Fact rows are
+    exact, while persons come from sketches with a standard error of 0.8%.
+    """
     return estimates.active_persons(read_clean(spark, input_dir).per_order())

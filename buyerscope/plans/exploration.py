@@ -19,30 +19,46 @@ _LINE_LABELS = ("payment_type", "seller_state", CATEGORY)
 
 
 def price_histogram(spark: SparkSession, input_dir: str, bins: int = 50) -> DataFrame:
-    """Show the distribution of item prices on a plain and a logarithmic scale."""
+    """Show the distribution of item prices on a plain and a logarithmic scale.
+
+    One row per scale and equal-width bin, empty bins included, counting uncleaned fact rows.
+    """
     groups = read_uncleaned(spark, input_dir).per_order(by=["price"])
     return prices.price_histograms(prices.price_counts(groups), bins)
 
 
 def price_density(spark: SparkSession, input_dir: str, points: int = 200) -> DataFrame:
-    """Estimate smooth density curves of item prices on a plain and a logarithmic scale."""
+    """Estimate smooth density curves of item prices on a plain and a logarithmic scale.
+
+    One row per scale and evenly spaced point, from a Gaussian kernel over all uncleaned fact rows.
+    """
     groups = read_uncleaned(spark, input_dir).per_order(by=["price"])
     return prices.price_densities(prices.price_counts(groups), points)
 
 
 def category_distributions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count purchases by payment type, customer state, seller state and product category."""
+    """Count purchases by payment type, customer state, seller state and product category.
+
+    One row per column and value, with its share of the uncleaned fact rows that have the column.
+    """
     facts = read_uncleaned(spark, input_dir, catalogue=True)
     return _label_counts(facts.per_order(by=_LINE_LABELS))
 
 
 def purchase_dynamics(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show the growth of activity as the mean purchases per person in each month."""
+    """Show the growth of activity as the mean purchases per person in each month.
+
+    One row per month with a purchase. Its uncleaned fact rows are divided by all persons who ever
+    bought, not just by that month's buyers.
+    """
     return reports.volume_per_person(read_uncleaned(spark, input_dir).per_order())
 
 
 def review_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how often each review score occurs."""
+    """Show how often each review score occurs.
+
+    One row per score, with its uncleaned fact rows and their share of those that have a score.
+    """
     return _score_counts(read_uncleaned(spark, input_dir).per_order(by=["review_score"]))
 
 

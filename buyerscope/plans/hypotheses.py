@@ -163,7 +163,8 @@ def hypothesis_report(
 ) -> DataFrame:
     """Judge 18 hypotheses on cities, listings, payments, timing, delivery and reviews.
 
-    Writes the verdicts, and under ``evidence`` the report that each of them rests on.
+    One row per claim: the effect measured, the size that it had to reach, and the verdict. Writes
+    the verdicts, and under ``evidence`` the report that each of them rests on.
     """
     builders = _evidence(Marketplace(spark, input_dir).require(*FACT_TABLES))
     output = JobOutput(spark, output_dir, "hypothesis_report")

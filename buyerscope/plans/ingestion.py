@@ -29,9 +29,10 @@ def load_csv_exports(
 ) -> DataFrame:
     """Load the nine CSV exports into typed tables, and profile what arrived.
 
-    Each export is a file or folder named after its table, or as in ``EXPORT_NAMES``, with the
-    ending ``.csv``. All headers are checked before anything is written. The job's output folder
-    can then serve as the input folder of the other jobs.
+    One row per loaded column, with its rows, values, different values and characters. Each export
+    is a file or folder named after its table, or as in ``EXPORT_NAMES``, with the ending ``.csv``.
+    All headers are checked before anything is written. The job's output folder can then serve as
+    the input folder of the other jobs.
     """
     exports = run_for_each(spark, SOURCE_TABLES, lambda name: _read_export(spark, input_dir, name))
     output = JobOutput(spark, output_dir, "load_csv_exports")
@@ -46,7 +47,9 @@ def ingest_item_exports(
 ) -> DataFrame:
     """Turn raw item export lines into typed rows, and quarantine those that do not fit.
 
-    Both tables are replaced as a whole, so a rerun adds no row twice.
+    One row per non-empty line below a header, with its ``status``: ``ok``, or ``bad_header``,
+    ``bad_shape`` or ``bad_value`` for the first check that it fails. Both tables are replaced as a
+    whole, so a rerun adds no row twice.
     """
     lines = Marketplace(spark, input_dir).require("item_export_lines")["item_export_lines"]
     parsed = materialize(item_exports.parse_item_lines(lines))
@@ -67,8 +70,9 @@ def merge_order_updates(
 ) -> DataFrame:
     """Keep the stored orders current by upserting later exports, whatever order they came in.
 
-    An empty store starts as ``shop_orders``. The updates are committed in ``batches`` parts, by
-    arrival. The newest export of an order wins, so applying a part again changes nothing.
+    Returns the stored orders, each marked as ``kept``, ``updated`` or ``inserted``. An empty store
+    starts as ``shop_orders``. The updates are committed in ``batches`` parts, by arrival. The
+    newest export of an order wins, so applying a part again changes nothing.
     """
     tables = Marketplace(spark, input_dir).require("shop_orders", "order_updates")
     path = JobOutput(spark, output_dir, "merge_order_updates").path("orders")

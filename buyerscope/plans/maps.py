@@ -17,12 +17,19 @@ POINT_COLUMNS = (*_LABELS, *geography.COORDINATES)
 
 
 def geo_centroids(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Reduce the coordinate readings to one mean point per city and zip prefix."""
+    """Reduce the coordinate readings to one mean point per city and zip prefix.
+
+    Readings without a city or zip are left out, and each coordinate skips its own missing values.
+    """
     return geography.centroids(Marketplace(spark, input_dir)["geolocation"])
 
 
 def customer_locations(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Place every known person at the mean coordinates of the zip prefixes they ordered to."""
+    """Place every known person at the mean coordinates of the zip prefixes they ordered to.
+
+    Each uncleaned fact row counts once for every city listed under its zip. The coordinates are
+    null if none of the person's zips has a reading.
+    """
     tables = Marketplace(spark, input_dir)
     return geography.person_locations(uncleaned_facts(tables).per_order(), tables["geolocation"])
 
@@ -30,7 +37,10 @@ def customer_locations(spark: SparkSession, input_dir: str) -> DataFrame:
 def segment_geo_points(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Make one anonymous map point per person, with risk and segment, and write them as JSON."""
+    """Make one anonymous map point per person, with risk and segment, and write them as JSON.
+
+    The labels are those of ``customer_segments`` and the places those of ``customer_locations``.
+    """
     tables = Marketplace(spark, input_dir).require(*SOURCE_TABLES)
     points = materialize(_points(tables))
     JobOutput(spark, output_dir, "segment_geo_points").write_json("points", points)
@@ -38,7 +48,10 @@ def segment_geo_points(
 
 
 def segment_heatmap(spark: SparkSession, input_dir: str, cell_degrees: float = 1.0) -> DataFrame:
-    """Count persons per map cell, risk and segment, so that any customer base can be drawn."""
+    """Count persons per map cell, risk and segment, so that any customer base can be drawn.
+
+    Cells are numbered by their coordinates, rounded down. Persons without a location are left out.
+    """
     points = _points(Marketplace(spark, input_dir))
     return geography.grid_counts(points, *_LABELS, cell_degrees=cell_degrees)
 

@@ -16,18 +16,29 @@ from buyerscope.sources.tables import Marketplace, table_file
 
 
 def null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show the type and the missing values of each wide-table column, before any cleaning."""
+    """Show the type and the missing values of each wide-table column, before any cleaning.
+
+    One row per column. A value is missing if the source lacks it or a join found no match, so this
+    tells which columns cost the clean facts their rows.
+    """
     facts = uncleaned_facts(quality.presence_only(Marketplace(spark, input_dir)), catalogue=True)
     return quality.fact_nulls(facts.per_order(*quality.NULL_PROFILE_INPUT))
 
 
 def duplicate_count(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the fully repeated rows of the wide table, before and after cleaning."""
+    """Count the fully repeated rows of the wide table, before and after cleaning.
+
+    One row for each stage. Copies in the exports multiply in the wide table and inflate every count
+    and sum, so a large number here calls for ``clean_source_tables``.
+    """
     return quality.fact_duplicates(Marketplace(spark, input_dir))
 
 
 def unmatched_keys(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the rows that each join would lose, and the keys that nothing refers to."""
+    """Count the rows that each join would lose, and the keys that nothing refers to.
+
+    One row per reference between two tables, with its null, matched and unmatched rows.
+    """
     return quality.link_coverage(Marketplace(spark, input_dir))
 
 

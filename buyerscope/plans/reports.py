@@ -39,23 +39,35 @@ REVIEW_FEATURES = (
 
 
 def top_locations(spark: SparkSession, input_dir: str, count: int = 10) -> DataFrame:
-    """Find the busiest states, cities and city-state pairs."""
+    """Find the busiest states, cities and city-state pairs.
+
+    Three ranked lists, told apart by ``place_kind``. A city's name is pooled across states.
+    """
     return reports.busiest_places(read_clean(spark, input_dir).per_order(), count)
 
 
 def top_city_metrics(spark: SparkSession, input_dir: str, count: int = 10) -> DataFrame:
-    """Compare mean payment, freight and delivery time in the busiest cities."""
+    """Compare mean payment, freight and delivery time in the busiest cities.
+
+    One ranked row per city. Delivery time is in whole days from the purchase.
+    """
     orders = read_clean(spark, input_dir).per_order(total("payment_value"), total("freight_value"))
     return reports.busiest_city_metrics(orders, count)
 
 
 def slowest_cities(spark: SparkSession, input_dir: str, count: int = 10) -> DataFrame:
-    """Find the cities with the longest mean delivery time."""
+    """Find the cities with the longest mean delivery time.
+
+    One ranked row per city. There is no minimum volume, so read ``fact_rows`` beside the mean.
+    """
     return reports.slowest_cities(read_clean(spark, input_dir).per_order(), count)
 
 
 def city_group_frequency(spark: SparkSession, input_dir: str, key: str = CUSTOMER) -> DataFrame:
-    """Test whether customers in the two large cities buy more than others."""
+    """Test whether customers in the two large cities buy more than others.
+
+    One row for the large cities and one for the rest, with the mean fact rows per customer.
+    """
     return reports.city_group_frequency(read_clean(spark, input_dir).per_order(), key)
 
 
@@ -66,7 +78,10 @@ def seller_state_rating(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, input_dir: str, count: int = 10) -> DataFrame:
-    """Find the categories that appear in the most orders."""
+    """Find the categories that appear in the most orders.
+
+    One ranked row per English category name. An order counts once in each of its categories.
+    """
     groups = read_clean(spark, input_dir).per_order(by=[CATEGORY])
     return reports.top_categories(groups, count, F.count("*").alias("order_count"))
 
@@ -80,20 +95,30 @@ def top_categories_in_city(
 
 
 def category_delivery_score(spark: SparkSession, input_dir: str, busiest: int = 20) -> DataFrame:
-    """Compare delivery time and review score by category, ranking the busiest by slowness."""
+    """Compare delivery time and review score by category, ranking the busiest by slowness.
+
+    One row per untranslated category. ``slow_rank`` is null outside the ``busiest`` ones.
+    """
     facts = read_clean(spark, input_dir)
     groups = facts.per_order(total("review_score"), by=["product_category_name"])
     return reports.category_delivery_score(groups, busiest)
 
 
 def listing_vs_orders(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Test whether products with more photos or longer descriptions sell more."""
+    """Test whether products with more photos or longer descriptions sell more.
+
+    A single row with two correlations over the products sold: photos against orders, and
+    description length against fact rows.
+    """
     groups = read_clean(spark, input_dir).per_order(by=reports.LISTING_COLUMNS)
     return reports.listing_vs_orders(groups)
 
 
 def price_vs_freight(spark: SparkSession, input_dir: str, bins: int = 50) -> DataFrame:
-    """Show how freight charges relate to prices, as a two-dimensional histogram."""
+    """Show how freight charges relate to prices, as a two-dimensional histogram.
+
+    One row per occupied cell, with its lower edges. It stands in for a scatter plot of all rows.
+    """
     amounts = ["price", "freight_value"]
     pairs = read_clean(spark, input_dir).per_order(by=amounts).groupBy(*amounts).agg(fact_rows())
     axes = {"price": money("price"), "freight": money("freight_value")}
@@ -107,84 +132,131 @@ def monthly_orders(spark: SparkSession, input_dir: str, years: Sequence[int] = (
 
 
 def orders_by_hour(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the hours of the day in which people buy most."""
+    """Find the hours of the day in which people buy most.
+
+    One row per hour from 0 to 23 that has a purchase, on the shop's own clock.
+    """
     return reports.hourly_volume(read_clean(spark, input_dir).per_order())
 
 
 def orders_by_weekday(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the days of the week on which people buy most."""
+    """Find the days of the week on which people buy most.
+
+    One row per weekday that has a purchase, from Monday 0 to Sunday 6.
+    """
     return reports.weekday_volume(read_clean(spark, input_dir).per_order())
 
 
 def score_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Test whether review scores vary with the month of purchase."""
+    """Test whether review scores vary with the month of purchase.
+
+    One row per month of the year, all years pooled.
+    """
     return reports.score_by_month(read_clean(spark, input_dir).per_order(total("review_score")))
 
 
 def score_by_season(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Test whether review scores vary with the season of purchase."""
+    """Test whether review scores vary with the season of purchase.
+
+    One row per season, all years pooled. Winter is December to February.
+    """
     return reports.score_by_season(read_clean(spark, input_dir).per_order(total("review_score")))
 
 
 def review_drivers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Correlate score, delivery time, amounts and product attributes; rank what helps the score."""
+    """Correlate score, delivery time, amounts and product attributes; rank what helps the score.
+
+    One row per ordered pair of 13 features. ``driver_rank`` orders the pairs that start with the
+    review score, from the most positive correlation to the most negative.
+    """
     matrix = fact_correlations(read_clean(spark, input_dir), REVIEW_FEATURES)
     return reports.rank_drivers(matrix, "review_score")
 
 
 def delivery_and_price_by_score(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Test whether slower deliveries and dearer products get lower review scores."""
+    """Test whether slower deliveries and dearer products get lower review scores.
+
+    One row per score, with mean delivery days and mean price rounded to two decimals.
+    """
     groups = read_clean(spark, input_dir).per_order(total("price"), by=["review_score"])
     return reports.delivery_and_price_by_score(groups)
 
 
 def basket_size_vs_score(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Test whether larger orders get different review scores."""
+    """Test whether larger orders get different review scores.
+
+    A single row with the correlation, over orders, of their fact rows and their mean score.
+    """
     orders = read_clean(spark, input_dir).per_order(total("review_score"))
     return reports.basket_size_vs_score(orders)
 
 
 def reviewer_frequency(spark: SparkSession, input_dir: str, key: str = CUSTOMER) -> DataFrame:
-    """Compare customers with and without a delivered order, which stands in for a review."""
+    """Compare customers with and without a delivered order, which stands in for a review.
+
+    One row for each group, with the mean fact rows per customer.
+    """
     return reports.frequency_by_delivery(read_clean(spark, input_dir).per_order(), key)
 
 
 def purchases_vs_reviewing(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Test whether persons who order more are more likely to have left a review."""
+    """Test whether persons who order more are more likely to have left a review.
+
+    A single row with the correlation over all persons who ordered. It reads the uncleaned tables,
+    since cleaning removes every order without a review.
+    """
     return reports.purchases_vs_reviewing(Marketplace(spark, input_dir))
 
 
 def repeat_by_weekday(spark: SparkSession, input_dir: str, key: str = CUSTOMER) -> DataFrame:
-    """Test whether purchases on some weekdays come more often from repeat customers."""
+    """Test whether purchases on some weekdays come more often from repeat customers.
+
+    One row per weekday, from Monday 0, with the share of its fact rows that repeat customers hold.
+    """
     return reports.repeat_by_weekday(read_clean(spark, input_dir).per_order(), key)
 
 
 def delivery_by_repeat(spark: SparkSession, input_dir: str, key: str = CUSTOMER) -> DataFrame:
-    """Test whether repeat customers got their goods faster than others."""
+    """Test whether repeat customers got their goods faster than others.
+
+    One row for repeat customers and one for the others, with their mean delivery days.
+    """
     return reports.delivery_by_repeat(read_clean(spark, input_dir).per_order(), key)
 
 
 def repeat_by_price_band(spark: SparkSession, input_dir: str, key: str = CUSTOMER) -> DataFrame:
-    """Test whether cheap goods go more often to repeat customers than expensive ones."""
+    """Test whether cheap goods go more often to repeat customers than expensive ones.
+
+    One row for prices below the exact median, which are ``Cheap``, and one for the ``Expensive``.
+    """
     groups = read_clean(spark, input_dir).per_order(by=["price"])
     purchases = materialize(groups.select(key, "price", FACT_ROWS))
     return reports.repeat_by_price_band(purchases, key)
 
 
 def payment_type_value(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Test whether some payment types go with larger payments."""
+    """Test whether some payment types go with larger payments.
+
+    One row per type. A payment counts once for every item and review of its order.
+    """
     groups = read_clean(spark, input_dir).per_order(total("payment_value"), by=["payment_type"])
     return reports.mean_payment(groups, "payment_type")
 
 
 def customer_ltv(spark: SparkSession, input_dir: str, key: str = CUSTOMER) -> DataFrame:
-    """Estimate each customer's lifetime value as their orders times their mean price."""
+    """Estimate each customer's lifetime value as their orders times their mean price.
+
+    One row per customer. Freight and payments play no part.
+    """
     values = reports.lifetime_values(read_clean(spark, input_dir).per_order(total("price")), key)
     return values.select(key, "num_orders", "avg_price", "ltv")
 
 
 def ltv_histogram(spark: SparkSession, input_dir: str, bins: int = 50) -> DataFrame:
-    """Show the distribution of customer lifetime value."""
+    """Show the distribution of customer lifetime value.
+
+    One row per equal-width bin of the values in ``customer_ltv``, empty bins included.
+    """
     exact_value = Ratio(F.col("ltv_cents"), cents(F.col(FACT_ROWS)))
     return histogram(_customers_per_ltv(spark, input_dir), exact_value, "customers", bins)
 

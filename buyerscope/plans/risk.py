@@ -27,7 +27,9 @@ FIRST_LABELS_AT = datetime(2018, 7, 1)
 def rfm_labels(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank every person on recency, orders and products bought, and band their churn risk.
 
-    Writes each person's risk code as JSON records, and the number of persons per band.
+    One row per person of the clean facts. Ranks run from 1 to 4 by quartile, recent buyers best,
+    and weigh 0.5, 0.3 and 0.2 in the score. ``monetary`` counts fact rows here, not money. Writes
+    each person's risk code as JSON records, and the number of persons per band.
     """
     facts = read_clean(spark, input_dir, checked=True)
     labels = rfm.activity_risk(facts).select(*LABEL_COLUMNS)
@@ -55,14 +57,21 @@ def rfm_labels_uncleaned(
 
 
 def rfm_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Summarise the spread of recency, orders and products bought over all known persons."""
+    """Summarise the spread of recency, orders and products bought over all known persons.
+
+    One row per measure of ``rfm_labels_uncleaned``: mean, deviation, extremes and exact quartiles.
+    """
     orders = read_uncleaned(spark, input_dir).per_order(*rfm.ACTIVITY_INPUT)
     persons = rfm.with_recency(materialize(rfm.activity_metrics(orders)), first_day=0)
     return summarise(persons, rfm.MEASURES).withColumnRenamed("observations", "persons")
 
 
 def approx_rfm_edges(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate the quartile edges of recency, fact rows and spend in a single pass."""
+    """Estimate the quartile edges of recency, fact rows and spend in a single pass.
+
+    One row per measure of ``customer_segments`` and quartile. Each edge is some person's value, and
+    lies within a ten-thousandth of the persons from the exact position.
+    """
     orders = read_clean(spark, input_dir).per_order(*rfm.VALUE_INPUT)
     return estimates.quartile_edges(rfm.value_metrics(orders))
 
@@ -107,7 +116,11 @@ def refresh_risk_labels(
 
 
 def monthly_risk_migration(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Backfill the labels as they stood at each month end, and count the moves between bands."""
+    """Backfill the labels as they stood at each month end, and count the moves between bands.
+
+    One row per month, previous band and band; first-time buyers come from ``new``. Each month is
+    labelled as ``rfm_labels`` would have done it then, so later purchases never change it.
+    """
     return risk_migration(read_clean(spark, input_dir).per_order(*rfm.ACTIVITY_INPUT))
 
 
@@ -123,12 +136,18 @@ def risk_band_backtest(
 
 
 def risk_confusion_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Cross-tabulate the activity method's risk, taken as true, against the value method's."""
+    """Cross-tabulate the activity method's risk, taken as true, against the value method's.
+
+    Always nine rows, one per pair of risk codes. They show how far the two RFM methods agree.
+    """
     return evaluation.confusion_matrix(_method_agreement(spark, input_dir), rfm.RISK_CODES)
 
 
 def risk_classification_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Score the value method's risk as a prediction of the activity method's."""
+    """Score the value method's risk as a prediction of the activity method's.
+
+    One row per risk code with precision, recall and F1, and their ``macro`` and ``weighted`` means.
+    """
     return evaluation.classification_report(_method_agreement(spark, input_dir))
 
 

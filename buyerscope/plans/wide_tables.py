@@ -37,7 +37,9 @@ def order_facts_geo(
 ) -> DataFrame:
     """Export the de-duplicated wide table with seller and customer geography as CSV.
 
-    Returns the rows as they read back from the export.
+    Only orders with a known customer and a payment appear. A zip prefix that is listed in several
+    states gives one row for each, with the first of its cities by code point. Returns the rows as
+    they read back from the export.
     """
     rows = wide.located_fact_rows(Marketplace(spark, input_dir).require(*SOURCE_TABLES))
     output = JobOutput(spark, output_dir, "order_facts_geo")

@@ -57,7 +57,11 @@ def stream_monthly_orders(
     output_dir: str | None = None,
     arrivals: Arrivals = Arrivals(),
 ) -> DataFrame:
-    """Keep the monthly order counts per churn-risk band current as orders arrive."""
+    """Keep the monthly order counts per churn-risk band current as orders arrive.
+
+    Every order with a purchase time counts. Bands are those of ``customer_segments`` at the
+    stream's first start, and orders of anyone else are ``unlabelled``.
+    """
     tables = Marketplace(spark, input_dir)
     output = JobOutput(spark, output_dir, "stream_monthly_orders")
     bands = output.table_once("customer_risk", lambda: _customer_risk(tables))
@@ -109,7 +113,10 @@ def stream_rfm_metrics(
     output_dir: str | None = None,
     arrivals: Arrivals = Arrivals(),
 ) -> DataFrame:
-    """Keep each person's last purchase, fact rows, spend and its deviation up to date."""
+    """Keep each person's last purchase, fact rows, spend and its deviation up to date.
+
+    Payments are the stream. The figures equal those of ``customer_segments`` on the rows so far.
+    """
     output = JobOutput(spark, output_dir, "stream_rfm_metrics")
     tables = Marketplace(spark, input_dir)
     orders = output.table_once("facts_per_payment", lambda: _facts_per_payment(tables))

@@ -59,7 +59,10 @@ def stream_order_state(
     output_dir: str | None = None,
     arrivals: Arrivals = Arrivals(),
 ) -> DataFrame:
-    """Track each order's current status from updates that arrive late and more than once."""
+    """Track each order's current status from updates that arrive late and more than once.
+
+    One stored row per order, with its newest export and the number of its different updates.
+    """
     states = order_states(arrivals.read(spark, input_dir, "order_updates"))
     return _keep_current(states, arrivals, JobOutput(spark, output_dir, "stream_order_state"))
 
@@ -70,7 +73,10 @@ def stream_paid_orders(
     output_dir: str | None = None,
     arrivals: Arrivals = Arrivals(),
 ) -> DataFrame:
-    """Match arriving orders with arriving payments, and keep each order's paid total."""
+    """Match arriving orders with arriving payments, and keep each order's paid total.
+
+    One stored row per order, from the moment that both it and a payment have arrived.
+    """
     paid = paid_orders(
         arrivals.read(spark, input_dir, "shop_orders"),
         arrivals.read(spark, input_dir, "order_payments"),

@@ -71,6 +71,12 @@ def read_records(folder: Path) -> list[dict]:
     return [json.loads(line) for line in lines]
 
 
+def final_plan(frame: DataFrame) -> str:
+    """Run a query, and return the plan on which adaptive execution settled."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     """Compare column names, types and rows, in any row order."""
     expected = duck(folder).sql(statement)

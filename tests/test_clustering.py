@@ -62,6 +62,14 @@ def test_service_clusters_the_client_profiles(spark, messy_shop, tmp_path):
     assert sorted(written.collect()) == sorted(labels.collect())
 
 
+def test_cluster_profiles_summarise_the_labelled_persons(spark, messy_shop):
+    labels = clustering.kmeans_segments(spark, messy_shop).toPandas()
+    clusters = expected_frame(messy_shop, "client_profiles").merge(labels).groupby("cluster_id")
+    found = clustering.cluster_profiles(spark, messy_shop).toPandas().sort_values("cluster_id")
+    np.testing.assert_allclose(found[[*CLIENT_FEATURES]], clusters[[*CLIENT_FEATURES]].mean())
+    np.testing.assert_allclose(found.share, clusters.size() / len(labels))
+
+
 def test_scaling_gives_every_feature_the_same_say(spark, messy_shop):
     labels = clustering.kmeans_segments(spark, messy_shop, scale=True).toPandas()
     persons = expected_frame(messy_shop, "client_profiles").merge(labels)

@@ -18,7 +18,7 @@ from buyerscope.session import temporary_settings
 from buyerscope.sources.schemas import LINE_TABLES, SOURCE_TABLES
 from buyerscope.sources.tables import Marketplace
 from tests.shops import ITEM_HEADER, Shop
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, final_plan
 
 # Nothing is small enough to broadcast, and a few kilobytes already count as a large partition.
 AS_IF_LARGE = {
@@ -31,11 +31,6 @@ AS_IF_LARGE = {
 ROWS = 30_000
 
 
-def final_plan(frame):
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 @pytest.fixture(scope="module")
 def one_order(spark, tmp_path_factory):
     shop = Shop()

@@ -184,3 +184,28 @@ def test_map_points_weigh_cities_equally_and_name_nobody(spark, tmp_path):
     records = read_records(tmp_path / "segment_geo_points" / "points")
     assert {record["geolocation_lat"] for record in records} == {5.5, None}
     assert set(records[0]) == {"churn_risk", "segment", "geolocation_lat", "geolocation_lng"}
+
+
+def test_any_text_can_be_a_state(spark, tmp_path):
+    shop, states = Shop(), ["", "../..", "é" * 300, "é" * 301]
+    for state in states:
+        for bought in ("2018-01-10", "2018-02-10"):
+            shop.order(state, bought, customer_state=state)
+    result = cohorts.cohort_retention_by_state(spark, shop.save(tmp_path)).collect()
+    assert sorted(row.customer_state for row in result) == sorted(states * 2)
+
+
+def test_a_stray_date_fills_the_migration_with_quiet_months(spark, tmp_path):
+    shop = Shop()
+    shop.order("stray", "1970-01-01")
+    shop.order("recent", "2018-01-10")
+    moves = sorted(risk.monthly_risk_migration(spark, shop.save(tmp_path)).collect())
+    assert moves[0] == (date(1970, 1, 31), "new", "high", 1)
+    assert [row[1:] for row in moves[1:-1]] == [("high", "high", 1)] * 48 * 12
+    assert moves[-1] == (date(2018, 1, 31), "new", "low", 1)
+
+
+@pytest.mark.parametrize("wrong", [{"weights": (1, 1)}, {"abc_percentages": (95, 80)}])
+def test_senseless_rules_are_refused(wrong):
+    with pytest.raises(ValueError):
+        SegmentRules(**wrong)

@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from buyerscope import cli
+from buyerscope.catalog import JOBS
 from buyerscope.plans import services
 from buyerscope.runtime import shared_folder
 from buyerscope.sources import files
 from buyerscope.sources.tables import InputError
-from tests.support import expected_frame
+from tests.support import expected_frame, read_records
 
 
 def expected_counts(folder):
@@ -69,6 +70,16 @@ def test_command_line_stores_a_report_and_passes_options(spark, sample_shop, tmp
     assert spark.read.parquet(f"{tmp_path}/top_customers/result").count() == 3
 
 
+def test_command_line_passes_lists_and_grouped_settings(spark, sample_shop, tmp_path):
+    run_command(spark, "monthly_orders", sample_shop, tmp_path, "--years", 2016, 2018)
+    months = spark.read.parquet(f"{tmp_path}/monthly_orders/result").collect()
+    assert {row.order_year for row in months} == {2016, 2018}
+
+    run_command(spark, "customer_segments", sample_shop, tmp_path, "--abc-percentages", 100, 100)
+    records = read_records(tmp_path / "customer_segments" / "segments")
+    assert {record["abc_class"] for record in records} == {"A"}
+
+
 def test_command_line_runs_services_and_streams(spark, sample_shop, tmp_path):
     run_command(spark, "cohort_retention", sample_shop, tmp_path)
     run_command(spark, "stream_order_state", sample_shop, tmp_path, "--files-per-batch", 1)
@@ -79,4 +90,4 @@ def test_command_line_runs_services_and_streams(spark, sample_shop, tmp_path):
 def test_help_and_readme_name_every_job():
     usage = cli.build_parser().format_help()
     readme = Path(cli.__file__).parents[1].joinpath("README.md").read_text()
-    assert [name for name in cli.jobs() if name not in usage or f"`{name}`" not in readme] == []
+    assert [name for name in JOBS if name not in usage or f"`{name}`" not in readme] == []

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from buyerscope.frames import small_table
 from buyerscope.plans import ingestion, quality, risk
+from buyerscope.session import temporary_settings
 from buyerscope.sources.csv_files import read_csv, write_csv
 from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.schemas import COLUMNS, MONEY, SOURCE_TABLES, TIME, ddl
@@ -43,6 +44,16 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path, start, line_end):
     ]
 
 
+@pytest.mark.parametrize("text, is_split", [('a, "b"', True), ("two\nlines", False)])
+def test_one_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, text, is_split):
+    rows = [(number, text if number == 2_500 else " x ") for number in range(5_000)]
+    pd.DataFrame(rows, columns=["number", "text"]).to_csv(tmp_path / "in.csv")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        loaded = read_csv(spark, str(tmp_path / "in.csv"), {"number": "int", "text": "string"})
+        assert (loaded.rdd.getNumPartitions() > 1) == is_split
+        assert sorted(loaded.collect()) == rows
+
+
 def test_csv_without_a_needed_column_is_refused(spark, tmp_path):
     (tmp_path / "in.csv").write_text("text,time,measure\n")
     with pytest.raises(InputError, match="amount"):

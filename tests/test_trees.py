@@ -1,0 +1,37 @@
+"""Tree growing against an exhaustive search for the best splits."""
+
+import numpy as np
+import pytest
+
+from buyerscope.models.trees import grow_trees
+
+SHAPE = (5, 2, 7)
+
+
+def exhaustive_steps(cells, gradient, hessian, depth):
+    """Try every cut of every feature in every node, and return each cell's Newton step."""
+
+    def merit(side):
+        return gradient[side].sum() ** 2 / (hessian[side].sum() + 1)
+
+    everything = np.ones(len(gradient), bool)
+    lefts = [bins < cut for bins in cells for cut in np.unique(bins)[1:]] if depth else []
+    left = max([everything, *lefts], key=lambda side: merit(side) + merit(~side))
+    steps = np.full(len(gradient), -gradient.sum() / (hessian.sum() + 1))
+    for side in () if left.all() else (left, ~left):
+        steps[side] = exhaustive_steps(cells[:, side], gradient[side], hessian[side], depth - 1)
+    return steps
+
+
+@pytest.mark.parametrize("occupied", [0, 1, 12, 70])
+def test_trees_take_the_best_splits_and_reproduce_their_steps(occupied):
+    draw = np.random.default_rng(occupied)
+    cells = np.array(np.unravel_index(draw.permutation(70)[:occupied], SHAPE))
+    gradient, hessian = draw.normal(size=(3, occupied)), draw.uniform(0.1, 2, (3, occupied))
+    trees, steps = grow_trees(cells, gradient, hessian, depth=3, rate=0.5)
+    for k, tree in enumerate(trees):
+        wanted = 0.5 * exhaustive_steps(cells, gradient[k], hessian[k], depth=3)
+        np.testing.assert_allclose(steps[k], wanted)
+        grid = np.zeros(SHAPE)
+        tree.add_to(grid)
+        np.testing.assert_allclose(grid[tuple(cells)], wanted)
