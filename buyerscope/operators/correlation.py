@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from buyerscope.frames import small_table
 from buyerscope.functions.aggregates import FACT_ROWS, row_mean
@@ -25,28 +26,25 @@ def correlation_matrix(
     weight: str = "1",
     within: Mapping[tuple[str, str], str] | None = None,
 ) -> DataFrame:
-    """Correlate every two non-null features of a stored table; null if either is constant.
+    """Correlate every two non-null features of a stored table.
 
-    A row may stand for ``weight`` observations by holding their means. ``within`` then names the
-    columns with the covariances among these observations, for the features that have any.
+    The result is null for a feature that is constant or has an infinite value. A row may stand for
+    ``weight`` observations by holding their means. ``within`` then names the columns with the
+    covariances among these observations, for the features that have any.
     """
-    points = frame.selectExpr("*", f"double({weight}) AS observations")
-    # Rounding must not push the mean of a constant feature off its one value.
-    mean = "least(greatest(sum(observations * {0}) / sum(observations), min({0})), max({0}))"
-    [means] = points.selectExpr(*(mean.format(f"double({name})") for name in features)).collect()
-
-    centred = {name: f"(double({name}) - {value or 0}D)" for name, value in zip(features, means)}
+    points = _centred(frame.withColumn("observations", F.expr(weight).cast("double")), features)
     couples = list(combinations_with_replacement(features, 2))
     products = (
-        f"sum(observations * ({centred[a]} * {centred[b]} + {(within or {}).get((a, b), 0)}))"
-        for a, b in couples
+        f"sum(observations * ({a} * {b} + {(within or {}).get((a, b), 0)}))" for a, b in couples
     )
     [sums] = points.selectExpr(*products).collect()
     scatter = {frozenset(couple): value or 0.0 for couple, value in zip(couples, sums)}
 
     def correlation(a: str, b: str) -> float | None:
-        scale = math.sqrt(scatter[frozenset([a])] * scatter[frozenset([b])])
-        return max(-1.0, min(1.0, scatter[frozenset([a, b])] / scale)) if scale else None
+        scale = math.sqrt(scatter[frozenset([a])]) * math.sqrt(scatter[frozenset([b])])
+        if not 0 < scale < math.inf:
+            return None
+        return max(-1.0, min(1.0, scatter[frozenset([a, b])] / scale))
 
     return small_table(
         frame.sparkSession,
@@ -76,3 +74,13 @@ def fact_correlations(facts: Facts, features: Sequence[str]) -> DataFrame:
         .selectExpr(FACT_ROWS, *features, *columns.values())
     )
     return correlation_matrix(materialize(points), features, FACT_ROWS, columns)
+
+
+def _centred(points: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Subtract from each feature its mean over the ``observations``."""
+    # Rounding must not push the mean of a constant feature off its one value.
+    mean = "least(greatest(sum(observations * {0}) / sum(observations), min({0})), max({0}))"
+    [means] = points.selectExpr(*(mean.format(f"double({name})") for name in features)).collect()
+    return points.withColumns(
+        {name: F.col(name).cast("double") - value for name, value in zip(features, means)}
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from buyerscope.frames import named
 from buyerscope.functions.aggregates import FACT_ROWS
-from buyerscope.runtime import lookup_table
+from buyerscope.runtime import stored_table
 from buyerscope.sources.schemas import PERSON
 
 COORDINATES = ("geolocation_lat", "geolocation_lng")
@@ -30,7 +30,7 @@ def with_zip_centroids(orders: DataFrame, geolocation: DataFrame) -> DataFrame:
     """
     zip_prefix = F.col("geolocation_zip_code_prefix").alias("customer_zip_code_prefix")
     figures = {f"{axis}_{f}": f"{f}({axis})" for axis in COORDINATES for f in ("sum", "count")}
-    zips = lookup_table(centroids(geolocation).groupBy(zip_prefix).agg(*named(figures)))
+    zips = stored_table(centroids(geolocation).groupBy(zip_prefix).agg(*named(figures)))
     return orders.join(zips, "customer_zip_code_prefix", "left")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerscope.frames import named, small_table, union_all
-from buyerscope.runtime import lookup_table, materialize
+from buyerscope.runtime import materialize, stored_table
 from buyerscope.sources.schemas import ITEMS, LINE_TABLES
 from buyerscope.sources.tables import Tables
 
@@ -84,7 +84,7 @@ def slice_hot_orders(frames: Mapping[str, DataFrame], hot_orders: Sequence[HotOr
 
     # A copy in a slice that was dealt nothing would come out of an outer join as an extra row.
     used = union_all(rows.select("order_id", _SLICE) for rows in dealt.values())
-    used = lookup_table(used.distinct())
+    used = stored_table(used.distinct())
     sliced = {
         name: rows.join(used, "order_id", "left").fillna({_SLICE: 0}) for name, rows in kept.items()
     }

@@ -78,7 +78,7 @@ def _purchase_history(orders: DataFrame) -> DataFrame:
 def _unroll(history: DataFrame, months: Sequence[date]) -> DataFrame:
     """Repeat each state for those of the ``months`` in which it holds."""
     covered = F.filter(
-        F.lit(list(months)).cast("array<date>"),
+        F.lit([month.isoformat() for month in months]).cast("array<date>"),
         lambda month: (month >= F.col("since")) & (month < F.col("next_purchase")),
     )
     state_before = F.expr("IF(month = since, earlier_state, state)")

@@ -14,7 +14,7 @@ from buyerscope.functions.dates import elapsed_seconds
 from buyerscope.operators.facts import Facts
 from buyerscope.operators.measures import highest, lowest, total
 from buyerscope.operators.ranking import SortedRanges
-from buyerscope.runtime import lookup_table, materialize
+from buyerscope.runtime import materialize, stored_table
 from buyerscope.sources.schemas import CATEGORY, MONEY_TOTAL, PERSON, PURCHASED
 
 AMOUNTS = ("payment_value", "payment_installments", "price", "review_score")
@@ -106,13 +106,13 @@ def label_codes(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     )
     seen = ranges.with_running_totals(ranges.rows, {name: name for name in features})
     own = F.coalesce(*(F.when(_is(name), F.col(name)) for name in features))
-    return lookup_table(seen.select("feature", "value", (own - 1).cast("int").alias("code")))
+    return stored_table(seen.select("feature", "value", (own - 1).cast("int").alias("code")))
 
 
 def look_up(frame: DataFrame, mappings: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add the codes of text features, given as feature to new column; a miss gives null.
 
-    ``mappings`` should be a ``lookup_table``. Spark broadcasts it if it is small enough, and
+    ``mappings`` should be a ``stored_table``. Spark broadcasts it if it is small enough, and
     otherwise divides a hot value's rows.
     """
     for feature, column in columns.items():

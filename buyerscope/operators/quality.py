@@ -1,15 +1,15 @@
-"""Data quality: missing values, repeated rows and broken references."""
+"""Data quality: missing values, repeated rows and broken links between tables."""
 
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerscope.frames import named, small_table, union_all
+from buyerscope.frames import expressions, named, small_table, union_all
 from buyerscope.functions.aggregates import FACT_ROWS, total_or_zero
 from buyerscope.operators.facts import marked_facts
 from buyerscope.operators.measures import LINE_OF, Tally, filled
@@ -72,15 +72,15 @@ def fact_nulls(groups: DataFrame) -> DataFrame:
     )
 
 
+def as_presence(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Shrink the values of some columns to true, which is enough to count their nulls."""
+    return rows.withColumns(expressions({c: f"IF({c} IS NULL, NULL, true)" for c in columns}))
+
+
 def presence_only(tables: Tables, keep: Sequence[str] = ()) -> Tables:
-    """Shrink all values but the join keys and ``keep`` to true, which is enough to count nulls."""
+    """Apply ``as_presence`` to all columns but the join keys and ``keep``, before any shuffle."""
     whole = {*_JOIN_KEYS, *keep}
-    return {
-        table: tables[table].selectExpr(
-            *(c if c in whole else f"IF({c} IS NULL, NULL, true) AS {c}" for c in COLUMNS[table])
-        )
-        for table in FACT_TABLES
-    }
+    return {table: as_presence(tables[table], set(COLUMNS[table]) - whole) for table in FACT_TABLES}
 
 
 def fact_duplicates(tables: Tables) -> DataFrame:
@@ -175,11 +175,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         "distinct_values": "count(value)",
         "text_chars": "sum(copies * length(value))",
     }
-    counted = (
-        count_copies(union_all(cells))
-        .groupBy("column_no")
-        .agg(*named(figures))
-    )
+    counted = count_copies(union_all(cells)).groupBy("column_no").agg(*named(figures))
     schema = "column_no int, table_name string, column_name string, kind string"
     return (
         small_table(counted.sparkSession, columns, schema)

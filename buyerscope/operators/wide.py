@@ -56,12 +56,11 @@ def all_fact_rows(tables: Tables, rows_per_slice: int = ROWS_PER_SLICE) -> DataF
     )
     bought = frames[_ORDERS].join(frames[ITEMS], keys, "left")
     follow_ups = frames[PAYMENTS].join(frames[REVIEWS], keys, "full")
-    sold = tables[ITEMS].join(orders, "order_id", "left_semi")
+    ordering = orders.select("customer_id").distinct()
     parts = [
         bought.join(follow_ups, keys, "full"),
-        _unmentioned(translated_products(tables, "left"), sold, "product_id"),
-        _unmentioned(tables["shop_customers"], orders, "customer_id"),
-        _unmentioned(tables["sellers"], sold, "seller_id"),
+        tables["shop_customers"].join(ordering, "customer_id", "left_anti"),
+        _idle_catalogue(tables),
     ]
     return union_all(parts).selectExpr(*FACT_COLUMNS)
 
@@ -102,8 +101,16 @@ def located_fact_rows(tables: Tables, rows_per_slice: int = ROWS_PER_SLICE) -> D
     )
 
 
-def _unmentioned(rows: DataFrame, mentions: DataFrame, key: str) -> DataFrame:
-    return rows.join(mentions.select(key).distinct(), key, "left_anti")
+def _idle_catalogue(tables: Tables) -> DataFrame:
+    """Return the products and the sellers that no item of a known order mentions."""
+    sold = tables[ITEMS].join(tables["shop_orders"], "order_id", "left_semi")
+    entries = {"product_id": translated_products(tables, "left"), "seller_id": tables["sellers"]}
+    mentioned = sold.unpivot([], list(entries), "id_column", "id").distinct()
+    catalogue = union_all(
+        rows.withColumns({"id_column": F.lit(column), "id": F.col(column)})
+        for column, rows in entries.items()
+    )
+    return catalogue.join(mentioned, ["id_column", "id"], "left_anti").drop("id_column", "id")
 
 
 def _with_place(parties: DataFrame, places: DataFrame, role: str) -> DataFrame:

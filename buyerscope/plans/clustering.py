@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,15 +134,17 @@ def kmeans_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def combined_segments(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, saved_in: str | None = None
 ) -> DataFrame:
     """Group persons by RFM risk and k-means label into one-time, potentially loyal and loyal.
 
-    Runs the two labelling jobs and reads their saved files. Writes the groups as CSV, with the
-    persons per label pair and per group, and the inertia and silhouette for 2 to 7 groups.
+    Reads the files of ``rfm_labels_uncleaned`` and ``kmeans_study_labels`` from their output folder
+    ``saved_in``; without one, it runs both first. Writes the groups as CSV, with the persons per
+    label pair and per group, and the inertia and silhouette for 2 to 7 groups.
     """
     root = output_root(spark, output_dir)
-    labels = _saved_labels(spark, input_dir, root, {"risk_code": "int"}, {"cluster_id": "int"})
+    saved_in = saved_in or _run_studies(spark, input_dir, root)
+    labels = _saved_labels(spark, saved_in, {"risk_code": "int"}, {"cluster_id": "int"})
     pairs = loyalty.label_pairs(labels)
     output = JobOutput(spark, root, "combined_segments")
 
@@ -162,39 +164,41 @@ def combined_segments(
 
 
 def combined_feature_correlations(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, saved_in: str | None = None
 ) -> DataFrame:
     """Correlate the RFM study's ranks with the clustering study's features, to see their overlap.
 
-    Runs the two labelling jobs, reads their saved files and writes the matrix.
+    Gets the two studies' files as ``combined_segments`` does, and stores the matrix.
     """
     root = output_root(spark, output_dir)
     ranks = dict.fromkeys([*RANKS, "rfm_weighted", "risk_code"], "double")
     features = dict.fromkeys([*INDEPENDENT_FEATURES, "cluster_id"], "double")
-    persons = _saved_labels(spark, input_dir, root, ranks, features)
+    saved_in = saved_in or _run_studies(spark, input_dir, root)
+    persons = _saved_labels(spark, saved_in, ranks, features)
     matrix = correlation_matrix(persons, [*ranks, *features])
     return JobOutput(spark, root, "combined_feature_correlations").write_table("matrix", matrix)
 
 
+def _run_studies(spark: SparkSession, input_dir: str, output_dir: str) -> str:
+    """Let the RFM study and the clustering study save their labels, and return where."""
+    run_together(
+        spark,
+        lambda: rfm_labels_uncleaned(spark, input_dir, output_dir),
+        lambda: kmeans_study_labels(spark, input_dir, output_dir),
+    )
+    return output_dir
+
+
 def _saved_labels(
     spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
+    folder: str,
     risk_columns: Mapping[str, str],
     cluster_columns: Mapping[str, str],
 ) -> DataFrame:
-    """Run the RFM study and the clustering study, and join columns of the files that they save."""
-
-    def saved_by(job: Callable, columns: Mapping[str, str]) -> DataFrame:
-        job(spark, input_dir, output_dir)
-        labels = f"{output_dir}/{job.__name__}/labels"
-        return read_csv(spark, labels, {PERSON: "string", **columns})
-
-    risks, clusters = run_together(
-        spark,
-        lambda: saved_by(rfm_labels_uncleaned, risk_columns),
-        lambda: saved_by(kmeans_study_labels, cluster_columns),
-    )
+    """Join some columns of the files that the two studies saved."""
+    key = {PERSON: "string"}
+    risks = read_csv(spark, f"{folder}/rfm_labels_uncleaned/labels", {**key, **risk_columns})
+    clusters = read_csv(spark, f"{folder}/kmeans_study_labels/labels", {**key, **cluster_columns})
     return materialize(risks.join(clusters, PERSON))
 
 

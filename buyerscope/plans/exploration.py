@@ -10,7 +10,7 @@ from buyerscope.operators import prices, quality, reports
 from buyerscope.operators.distributions import value_counts
 from buyerscope.operators.facts import uncleaned_facts
 from buyerscope.plans.inputs import read_uncleaned
-from buyerscope.runtime import materialize, run_together
+from buyerscope.runtime import run_together, stored_table
 from buyerscope.sources.outputs import JobOutput
 from buyerscope.sources.schemas import CATEGORY, FACT_TABLES, PERSON, PURCHASED
 from buyerscope.sources.tables import Marketplace
@@ -72,7 +72,8 @@ def eda_report(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     details = ["price", "review_score", *_LINE_LABELS]
     charted = [*details, PERSON, PURCHASED, "customer_state"]
     facts = uncleaned_facts(quality.presence_only(tables, keep=charted), catalogue=True)
-    groups = materialize(facts.per_order(*quality.NULL_PROFILE_INPUT, by=details))
+    joined = facts.per_order(*quality.NULL_PROFILE_INPUT, by=details)
+    groups = stored_table(quality.as_presence(joined, ["order_id", "customer_id"]))
     counts = prices.price_counts(groups)
     bins, curves = run_together(
         spark, lambda: prices.price_histograms(counts), lambda: prices.price_densities(counts)

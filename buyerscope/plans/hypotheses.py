@@ -20,7 +20,7 @@ from buyerscope.operators.correlation import correlation_matrix
 from buyerscope.operators.effects import Effect, correlation, lift, variation
 from buyerscope.operators.facts import Facts, clean_facts
 from buyerscope.operators.measures import total
-from buyerscope.runtime import materialize, once, run_for_each
+from buyerscope.runtime import once, run_for_each, stored_table
 from buyerscope.sources.outputs import JobOutput
 from buyerscope.sources.schemas import DELIVERED, FACT_TABLES, PURCHASED
 from buyerscope.sources.tables import Marketplace, Tables
@@ -224,7 +224,7 @@ def _shared_groups(
 ) -> Callable[[], DataFrame]:
     measures = [total(column) for column in totals]
     columns = ["order_id", "customer_id", *keep, *by, FACT_ROWS, *(m.name for m in measures)]
-    return once(lambda: materialize(facts.per_order(*measures, by=by).select(*columns)))
+    return once(lambda: stored_table(facts.per_order(*measures, by=by).select(*columns)))
 
 
 def _regroup(groups: DataFrame, *by: str) -> DataFrame:

@@ -37,7 +37,7 @@ def duplicate_count(spark: SparkSession, input_dir: str) -> DataFrame:
 def unmatched_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the rows that each join would lose, and the keys that nothing refers to.
 
-    One row per reference between two tables, with its null, matched and unmatched rows.
+    One row per link between two tables, with its null, matched and unmatched rows.
     """
     return quality.link_coverage(Marketplace(spark, input_dir))
 
@@ -51,6 +51,7 @@ def clean_source_tables(
     """Write the source tables without repeated rows and without their mostly empty columns.
 
     Returns, for every column, its table's rows before and after, its nulls and whether it stayed.
+    The job's output folder can serve as the input folder of the other jobs.
     """
     tables = Marketplace(spark, input_dir).require(*SOURCE_TABLES)
     output = JobOutput(spark, output_dir, "clean_source_tables")

@@ -1,7 +1,9 @@
 -- uses: clean_order_facts
 WITH cents AS (
-    SELECT (price * 100)::BIGINT AS p, min(p) OVER () AS p0, max(p) OVER () - p0 AS p_range,
-        (freight_value * 100)::BIGINT AS f, min(f) OVER () AS f0, max(f) OVER () - f0 AS f_range
+    SELECT (price::DECIMAL(28, 2) * 100)::HUGEINT AS p,
+        min(p) OVER () AS p0, max(p) OVER () - p0 AS p_range,
+        (freight_value::DECIMAL(28, 2) * 100)::HUGEINT AS f,
+        min(f) OVER () AS f0, max(f) OVER () - f0 AS f_range
     FROM clean_order_facts)
 SELECT least(50 * (p - p0) // greatest(p_range, 1), 49)::INT AS price_bin,
     least(50 * (f - f0) // greatest(f_range, 1), 49)::INT AS freight_bin,

@@ -51,10 +51,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def lookup_table(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, whose size Spark knows before it plans a join.
+def stored_table(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, for lookups and for tables that many queries share.
 
-    A table under the session's broadcast threshold then spares the other side its shuffle.
+    Each query then reads only its own columns. Spark also knows the table's size before it plans a
+    join, and broadcasts it if that is under the session's threshold.
     """
     spark = frame.sparkSession
     path = fresh_folder(spark)

@@ -26,11 +26,11 @@ _DIALECT = {
 _TOLERATED_SPLITS = 4
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write ``frame`` as a folder of headed CSV files, replacing an earlier one."""
+def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``frame`` as a folder of headed CSV files."""
     # The writer's own time format would cut microseconds off.
     times = {name: f"string({name})" for name, kind in frame.dtypes if kind == TIME}
-    frame.withColumns(expressions(times)).write.options(**_DIALECT).csv(path, mode="overwrite")
+    frame.withColumns(expressions(times)).write.options(**_DIALECT).csv(path, mode=mode)
 
 
 def read_csv(

@@ -1,4 +1,4 @@
-"""Marker files on any Hadoop-compatible file system. Nothing here removes anything."""
+"""Listings and marker files on any Hadoop-compatible file system. Nothing here removes anything."""
 
 from __future__ import annotations
 
@@ -8,30 +8,41 @@ from pyspark.sql import SparkSession
 FINISHED_MARKER = "_FINISHED"
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     system, location = _resolve(spark, path)
     return system.exists(location)
 
 
-def mark_finished(spark: SparkSession, folder: str) -> None:
-    """Declare ``folder`` completely written. The marker is empty, so it appears atomically."""
-    system, location = _resolve(spark, f"{folder}/{FINISHED_MARKER}")
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Return the sorted names of what lies directly under ``folder``, if that exists."""
+    system, location = _resolve(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Return the size of a file, or of all files under a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def put_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file. Having no content, it appears atomically."""
+    system, location = _resolve(spark, path)
     system.create(location).close()
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Declare ``folder`` completely written."""
+    put_marker(spark, f"{folder}/{FINISHED_MARKER}")
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Tell whether ``folder`` was completely written."""
     return exists(spark, f"{folder}/{FINISHED_MARKER}")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Return the sorted names of what lies directly under ``folder``, if that exists."""
-    system, location = _resolve(spark, folder)
-    entries = system.listStatus(location) if system.exists(location) else []
-    return sorted(entry.getPath().getName() for entry in entries)
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

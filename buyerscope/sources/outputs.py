@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from buyerscope.runtime import fresh_folder
 from buyerscope.sources import csv_files, files
+from buyerscope.sources.tables import InputError
 
 log = logging.getLogger(__name__)
 
+_OWNER_MARKER = "_BUYERSCOPE"
+_INPUT_MARKER = "_INPUT-"
 _MAX_NAME_LENGTH = 100
 
 
@@ -31,14 +34,28 @@ class JobOutput:
     """Writes a job's results to ``<output_dir>/<job>/<result>``.
 
     A write replaces only the earlier result of the same job and name, so jobs can share one
-    ``output_dir`` with each other and with anything else. A failed write raises.
+    ``output_dir`` with each other and with anything else. A job folder that something else has
+    filled is refused. A failed write raises.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None, job: str) -> None:
         self.spark = spark
         self.folder = f"{output_root(spark, output_dir)}/{job}"
+        present = files.list_names(spark, self.folder)
+        if not present:
+            files.put_marker(spark, self.path(_OWNER_MARKER))
+        elif _OWNER_MARKER not in present:
+            raise InputError(f"{self.folder} holds files that are not results of {job}")
         log.info("%s writes to %s", job, self.folder)
 
+    def tie_to_input(self, fingerprint: str) -> None:
+        """Note which input the results belong to, and refuse to go on with those of another."""
+        marker = _INPUT_MARKER + fingerprint
+        for name in files.list_names(self.spark, self.folder):
+            if name.startswith(_INPUT_MARKER) and name != marker:
+                raise InputError(f"{self.folder} belongs to other input; name a new output folder")
+        files.put_marker(self.spark, self.path(marker))
+
     def path(self, name: str) -> str:
         """Return the folder of one result."""
         return f"{self.folder}/{name}"
@@ -49,7 +66,7 @@ class JobOutput:
 
     def write_csv(self, name: str, frame: DataFrame) -> None:
         """Write headed CSV files."""
-        csv_files.write_csv(frame, self.path(name))
+        csv_files.write_csv(frame, self.path(name), mode="overwrite")
 
     def write_table(
         self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()

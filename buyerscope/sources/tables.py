@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from functools import partial
 
@@ -10,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerscope.frames import expressions
 from buyerscope.runtime import run_together
 from buyerscope.sources import files
-from buyerscope.sources.schemas import COLUMNS, ddl
+from buyerscope.sources.schemas import COLUMNS, REVIEW_COMMENTS, ddl
 
 Tables = Mapping[str, DataFrame]
 
 
 class InputError(ValueError):
-    """A table or a column that a job needs is missing from its input."""
+    """A job cannot work with the folders it was given, as when a table or a column is missing."""
 
 
 def require_columns(source: str, found: Collection[str], needed: Iterable[str]) -> None:
@@ -63,7 +64,7 @@ class Marketplace(Mapping[str, DataFrame]):
         return sum(1 for _ in self)
 
     def require(self, *tables: str) -> Marketplace:
-        """Check that ``tables`` exist with all their columns.
+        """Check that ``tables`` exist with all their columns; only the review comments may lack.
 
         A declared schema reads a missing column as nulls. Jobs that replace stored output call
         this first, so that a broken export cannot turn good results into empty ones.
@@ -71,6 +72,11 @@ class Marketplace(Mapping[str, DataFrame]):
         run_together(self._spark, *(partial(self._check, table) for table in tables))
         return self
 
+    def fingerprint(self, *tables: str) -> str:
+        """Return a short text that changes when one of ``tables`` changes in size."""
+        sizes = [files.total_bytes(self._spark, self._path(table)) for table in tables]
+        return hashlib.sha256(repr(sizes).encode()).hexdigest()[:16]
+
     def _path(self, table: str) -> str:
         return f"{self._folder}/{table_file(table)}"
 
@@ -78,4 +84,5 @@ class Marketplace(Mapping[str, DataFrame]):
         path = self._path(table)
         if not files.exists(self._spark, path):
             raise InputError(f"the table {table} is missing: nothing found at {path}")
-        require_columns(table, self._spark.read.parquet(path).columns, COLUMNS[table])
+        needed = (column for column in COLUMNS[table] if column not in REVIEW_COMMENTS)
+        require_columns(table, self._spark.read.parquet(path).columns, needed)

@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from buyerscope.sources.schemas import COLUMNS, MONEY, TIME
+from buyerscope.sources.schemas import COLUMNS, MONEY, SOURCE_TABLES, TIME
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -174,6 +174,26 @@ def messy_shop(seed: int, orders: int = 400) -> Shop:
     return shop
 
 
+def extreme_shop(seed: int) -> Shop:
+    """Draw a messy shop in which some values lie at the very ends of their types' ranges."""
+    largest_amount = Decimal("9999999999999999.99")
+    ends = {
+        "smallint": (-(2**15), 2**15 - 1),
+        "int": (-(2**31), 2**31 - 1),
+        "bigint": (-(2**63), 2**63 - 1),
+        "double": (float("-inf"), float("inf"), 1e300, 5e-324, -0.0),
+        MONEY: (-largest_amount, largest_amount, largest_amount, Decimal(-1)),
+        TIME: (datetime.min, datetime(1582, 10, 10), datetime.max),
+    }
+    draw, shop = random.Random(seed), messy_shop(seed, orders=150)
+    for table in SOURCE_TABLES:
+        for row in shop.rows[table]:
+            for column, kind in COLUMNS[table].items():
+                if kind in ends and draw.random() < 0.1:
+                    row[column] = draw.choice(ends[kind])
+    return shop
+
+
 def _add_export_lines(shop: Shop, draw: random.Random) -> None:
     # Deliberately broken headers and fields, made up for the test.
     headers = (

@@ -112,24 +112,31 @@ def test_identical_points_form_one_cluster(spark):
     assert points.silhouette(clusters) is None
 
 
-def test_combined_groups_are_named_by_their_risk(spark, messy_shop, tmp_path):
-    result = clustering.combined_segments(spark, messy_shop, str(tmp_path)).toPandas()
+@pytest.fixture(scope="module")
+def combined(spark, messy_shop, tmp_path_factory):
+    """The loyalty groups, and the output folder of their job and of the two studies."""
+    folder = tmp_path_factory.mktemp("combined")
+    return clustering.combined_segments(spark, messy_shop, str(folder)).toPandas(), folder
+
+
+def test_combined_groups_are_named_by_their_risk(messy_shop, combined):
+    result, folder = combined
     persons = expected_frame(messy_shop, "extended_profiles").merge(result, "outer")
     assert len(result.merge(expected_frame(messy_shop, "rfm_labels_uncleaned"))) == len(persons)
     assert_settled(persons[STUDY_COORDINATES], persons.cluster_id)
     assert_settled(result[["risk_code", "cluster_id"]], result.group_id, share=1)
     by_risk = result.groupby(["group_id", "group_name"]).risk_code.mean().nlargest(3)
     assert [name for _, name in by_risk.index] == ["one-time", "potentially loyal", "loyal"]
-    saved = read_report(tmp_path / "combined_segments" / "groups")
+    saved = read_report(folder / "combined_segments" / "groups")
     assert len(saved.merge(result)) == len(result)
 
 
-def test_combined_correlations_match_pandas(spark, messy_shop, tmp_path):
-    matrix = clustering.combined_feature_correlations(spark, messy_shop, str(tmp_path)).collect()
-    risks, clusters = (
-        read_report(tmp_path / job / "labels")
-        for job in ("rfm_labels_uncleaned", "kmeans_study_labels")
-    )
+def test_correlations_of_saved_studies_match_pandas(spark, empty_shop, combined):
+    _, folder = combined
+    job = clustering.combined_feature_correlations
+    matrix = job(spark, empty_shop, saved_in=str(folder)).collect()
+    risks = read_report(folder / "rfm_labels_uncleaned" / "labels")
+    clusters = read_report(folder / "kmeans_study_labels" / "labels")
     wanted = risks.merge(clusters).corr(numeric_only=True).stack().to_dict()
     assert {row[:2]: row.correlation for row in matrix} == pytest.approx(wanted)
 

@@ -11,6 +11,7 @@ from buyerscope.plans import services
 from buyerscope.runtime import shared_folder
 from buyerscope.sources import files
 from buyerscope.sources.tables import InputError
+from tests.shops import Shop
 from tests.support import expected_frame, read_records
 
 
@@ -47,6 +48,14 @@ def test_a_rehearsed_restart_ends_with_every_output(spark, sample_shop):
     assert dict(counts.collect()) == expected_counts(sample_shop)
 
 
+def test_a_run_is_not_finished_on_changed_input(spark, tmp_path):
+    shop = Shop()
+    services.run_services(spark, shop.save(tmp_path), str(tmp_path), ["cohort_retention"])
+    shop.order("u")
+    with pytest.raises(InputError, match="other input"):
+        services.run_services(spark, shop.save(tmp_path), str(tmp_path))
+
+
 def test_nothing_is_written_when_a_table_is_missing(spark, tmp_path):
     with pytest.raises(InputError):
         services.run_services(spark, str(tmp_path), str(tmp_path))

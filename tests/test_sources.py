@@ -15,10 +15,11 @@ from buyerscope.plans import ingestion, quality, risk
 from buyerscope.session import temporary_settings
 from buyerscope.sources.csv_files import read_csv, write_csv
 from buyerscope.sources.keyed_table import KeyedTable
-from buyerscope.sources.schemas import COLUMNS, MONEY, SOURCE_TABLES, TIME, ddl
+from buyerscope.sources.outputs import JobOutput
+from buyerscope.sources.schemas import COLUMNS, MONEY, REVIEW_COMMENTS, SOURCE_TABLES, TIME, ddl
 from buyerscope.sources.tables import InputError, Marketplace
 from tests.shops import AWKWARD_TEXTS, Shop
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, expected_frame
 
 SPARK_FAILURE = (Py4JJavaError, PySparkException)
 MIXED = {"text": "string", "time": TIME, "amount": MONEY, "measure": "double"}
@@ -132,6 +133,19 @@ def test_sparse_columns_are_judged_after_removing_copies(spark, tmp_path):
     assert set(COLUMNS["geolocation"]) - set(cleaned.columns) == {"geolocation_state"}
 
 
+def test_cleaned_tables_feed_the_services_without_their_comments(spark, sample_shop, tmp_path):
+    columns = quality.clean_source_tables(spark, sample_shop, str(tmp_path)).collect()
+    assert {column.column_name for column in columns if not column.kept} == set(REVIEW_COMMENTS)
+    labels = risk.rfm_labels(spark, f"{tmp_path}/clean_source_tables")
+    assert labels.count() == len(expected_frame(sample_shop, "rfm_labels"))
+
+
+def test_a_folder_of_foreign_files_is_never_written_to(spark, tmp_path):
+    (tmp_path / "rfm_labels" / "labels").mkdir(parents=True)
+    with pytest.raises(InputError, match="not results of rfm_labels"):
+        JobOutput(spark, str(tmp_path), "rfm_labels")
+
+
 def test_ingesting_twice_adds_no_line_twice(spark, messy_shop, tmp_path):
     for _ in range(2):
         lines = ingestion.ingest_item_exports(spark, messy_shop, str(tmp_path)).collect()
