@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerscope.frames import expressions, small_table
+from buyerscope.frames import small_table
 from buyerscope.runtime import run_for_each
 
 log = logging.getLogger(__name__)
@@ -41,6 +41,11 @@ class Cluster(NamedTuple):
         """The inertia that moving the centre to the mean would save."""
         return self.size * math.dist(self.center, self.mean) ** 2
 
+    @property
+    def variance(self) -> float:
+        """The members' mean squared distance from their mean."""
+        return max(self.inertia - self.slack, 0) / self.size
+
 
 @dataclass(frozen=True)
 class Points:
@@ -93,26 +98,21 @@ class Points:
         The mean squared distance to a cluster's members is that to their mean plus their
         variance, so no pairs of points are needed.
         """
-        occupied = {number: cluster for number, cluster in enumerate(clusters) if cluster.size}
+        occupied = [cluster for cluster in clusters if cluster.size]
         if len(occupied) < 2:
             return None
-        apart = {
-            f"apart_{n}": f"{self._distance(c.mean)} + {max(c.inertia - c.slack, 0) / c.size}D"
-            for n, c in occupied.items()
-        }
-        own = " ".join(
-            f"WHEN {n} THEN try_divide(apart_{n} * {c.size}, {c.size - 1})"
-            for n, c in occupied.items()
-        )
-        others = ", ".join(f"IF(nearest = {n}, NULL, apart_{n})" for n in occupied)
-        score = "coalesce(try_divide(b - a, greatest(a, b)), 0)"
+        apart = [F.expr(self._distance(cluster.mean)) + cluster.variance for cluster in occupied]
+        nearest = F.col("nearest")
+        size = F.get(F.lit([cluster.size for cluster in occupied]), nearest)
+        # A point is not its own neighbour, and one without neighbours scores 0.
+        to_own = F.try_divide(F.get(F.array(*apart), nearest) * size, size - 1)
+        to_next = F.least(*(F.when(nearest != number, far) for number, far in enumerate(apart)))
+        score = F.expr("coalesce(try_divide(to_next - to_own, greatest(to_own, to_next)), 0)")
+        weight = F.expr(self.weight)
         [(mean,)] = (
-            self._locate([cluster.center for cluster in clusters])
-            .withColumns(expressions(apart))
-            .selectExpr(
-                f"{self.weight} AS w", f"CASE nearest {own} END AS a", f"least({others}) AS b"
-            )
-            .selectExpr(f"sum(w * {score}) / sum(w)")
+            self._locate([cluster.center for cluster in occupied])
+            .withColumns({"to_own": to_own, "to_next": to_next})
+            .agg(F.sum(weight * score) / F.sum(weight))
             .collect()
         )
         return mean
@@ -138,15 +138,18 @@ class Points:
 
     @cached_property
     def _spread(self) -> float | None:
+        """The points' typical distance from their overall mean, or None without points."""
         variance = " + ".join(f"var_pop({name})" for name in self.features)
         [(spread,)] = self.frame.selectExpr(f"sqrt({variance})").collect()
         return spread
 
     def _distance(self, point: Sequence[float]) -> str:
+        """Spell the squared distance to ``point`` as plain arithmetic, which Spark compiles."""
         gaps = (f"(double({name}) - {value}D)" for name, value in zip(self.features, point))
         return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
     def _locate(self, centers: Sequence[Sequence[float]]) -> DataFrame:
+        """Add the squared ``distances`` to all centres, and the position of the ``nearest``."""
         distances = _array([*map(self._distance, centers)] or ["0D"])
         return self.frame.selectExpr("*", f"{distances} AS distances").selectExpr(
             "*", "int(array_position(distances, array_min(distances))) - 1 AS nearest"
@@ -164,6 +167,7 @@ class Points:
         ]
 
     def _is_settled(self, clusters: Sequence[Cluster], k: int, tolerance: float) -> bool:
+        """Tell whether the centres lie at their means, and no cluster is needlessly empty."""
         allowed = sum(
             tolerance**2 * cluster.inertia + (_NO_MOVE * self._spread) ** 2 * cluster.size
             for cluster in clusters

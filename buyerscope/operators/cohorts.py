@@ -34,6 +34,22 @@ def cohort_counts(months: DataFrame, *by: str) -> DataFrame:
     return with_cohort(months).groupBy(*by, *CELL).agg(F.count("*").alias("persons"))
 
 
+def buying_months() -> Column:
+    """Aggregate a person's orders to their different months, a list that the calendar bounds."""
+    return F.collect_set(order_month()).alias("buying_months")
+
+
+def listed_cohort_counts(persons: DataFrame, *by: str) -> DataFrame:
+    """Like ``cohort_counts``, from one row per person with their ``buying_months``."""
+    return (
+        persons.withColumn("cohort_month", F.array_min("buying_months"))
+        .withColumn("order_month", F.explode("buying_months"))
+        .withColumn("cohort_index", months_apart("cohort_month", "order_month"))
+        .groupBy(*by, *CELL)
+        .agg(F.count("*").alias("persons"))
+    )
+
+
 def count_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """Tell how the cells change when persons add ``arrived`` months to their ``earlier`` ones."""
     months = (

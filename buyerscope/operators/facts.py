@@ -24,10 +24,12 @@ from buyerscope.sources.schemas import (
     CATALOGUE_TABLES,
     CATEGORY,
     COLUMNS,
+    CUSTOMER,
     FACT_COLUMNS,
     FACT_TABLES,
     ITEMS,
     PAYMENTS,
+    PERSON,
     REVIEW_COMMENTS,
     REVIEWS,
 )
@@ -75,6 +77,7 @@ class SourceFacts:
 
     With ``keep_unmatched``, customers without orders and orders without lines stay in the facts.
     Each of the ``tallies`` becomes a column; measures cover the facts that the first one counts.
+    The kinds of line in ``counted_once`` must be present, but do not multiply an order's facts.
     """
 
     customers: DataFrame
@@ -82,6 +85,7 @@ class SourceFacts:
     lines: Mapping[str, DataFrame]
     keep_unmatched: bool = False
     tallies: Sequence[Tally] = (Tally(FACT_ROWS),)
+    counted_once: Sequence[str] = ()
 
     def per_order(self, *measures: Measure, by: Sequence[str] = ()) -> DataFrame:
         few, many = self._reduce_lines(measures, by)
@@ -96,11 +100,8 @@ class SourceFacts:
         return union_all([groups, self._idle_customers()]) if self.keep_unmatched else groups
 
     def distinct_payments(self) -> SourceFacts:
-        once = {
-            line: (rows if line == PAYMENTS else rows.select("order_id")).distinct()
-            for line, rows in self.lines.items()
-        }
-        return replace(self, lines=once)
+        lines = {**self.lines, PAYMENTS: self.lines[PAYMENTS].distinct()}
+        return replace(self, lines=lines, counted_once=(ITEMS, REVIEWS))
 
     def per_order_id(self, *measures: Measure, by: Sequence[str] = ()) -> DataFrame:
         """Like ``per_order`` on clean facts, but from the lines alone, for orders yet to arrive."""
@@ -166,12 +167,13 @@ class SourceFacts:
         return joined.withColumns(expressions(columns)).drop(*counts)
 
     def _combinations(self, tally: Tally, apart_from: str | None = None) -> str:
-        counts = [_count_name(line, tally) for line in self.lines if line != apart_from]
+        left_out = (apart_from, *self.counted_once)
+        counts = [_count_name(line, tally) for line in self.lines if line not in left_out]
         if tally.clean_only:
             is_complete = f"int({_marked_complete('shop_orders', 'shop_customers')})"
             return " * ".join([is_complete, *(f"coalesce({count}, 0)" for count in counts)])
         # A kind of line that an order lacks still leaves it one row, filled with nulls.
-        return " * ".join(f"greatest({count}, 1)" for count in counts)
+        return " * ".join(f"greatest({count}, 1)" for count in counts) or "1"
 
     def _idle_customers(self) -> DataFrame:
         ordering = self.orders.select("customer_id").distinct()
@@ -192,7 +194,8 @@ def uncleaned_facts(tables: Tables, *, catalogue: bool = False) -> SourceFacts:
     Products and sellers cannot change the number of rows, so they are only read on request.
     """
     lines = order_lines(tables, described_items(tables, "left") if catalogue else tables[ITEMS])
-    persons = tables["shop_customers"].where("customer_unique_id IS NOT NULL")
+    # Stating that ids are filled lets the join and the anti join with the orders share a shuffle.
+    persons = tables["shop_customers"].where(f"{PERSON} IS NOT NULL AND {CUSTOMER} IS NOT NULL")
     return SourceFacts(persons, tables["shop_orders"], lines, keep_unmatched=True)
 
 

@@ -44,9 +44,9 @@ def risk_migration(orders: DataFrame) -> DataFrame:
 
 def return_rates(orders: DataFrame, labelled_at: datetime) -> DataFrame:
     """Band persons by their orders before a time, and count those of each band who bought later."""
-    periods = rfm.activity_metrics(orders, (F.col(PURCHASED) >= moment(labelled_at)).alias("later"))
-    returned = F.bool_or("later").over(Window.partitionBy(PERSON))
-    known = materialize(periods.withColumn("returned", returned).where("NOT later"))
+    returned = F.bool_or(F.col(PURCHASED) >= moment(labelled_at)).alias("returned")
+    persons = orders.groupBy(PERSON).agg(*rfm.activity_figures(before=labelled_at), returned)
+    known = materialize(persons.where("frequency > 0").drop(PERSON))
     return (
         rfm.rank_activity(known)
         .groupBy("churn_risk")

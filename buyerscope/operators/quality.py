@@ -113,11 +113,14 @@ def link_coverage(tables: Tables, links: Sequence[Link] = LINKS) -> DataFrame:
 
     Both ends of all links are counted in one aggregation, so a hot value costs one row per task.
     """
-    ends = [
-        tables[table].selectExpr(f"{number} AS link", f"string({column}) AS key", f"{uses} AS uses")
-        for number, link in enumerate(links)
-        for table, column, uses in ((*link[:2], 1), (*link[2:], 0))
-    ]
+
+    def end(number: int, table: str, column: str, uses: int) -> DataFrame:
+        return tables[table].selectExpr(
+            f"{number} AS link", f"string({column}) AS key", f"{uses} AS uses"
+        )
+
+    ends = [end(n, link.table, link.column, uses=1) for n, link in enumerate(links)]
+    ends += [end(n, link.target, link.target_column, uses=0) for n, link in enumerate(links)]
     # A link between two empty tables still gets its row.
     every_link = ends[0].sparkSession.range(len(links), numPartitions=1)
     ends.append(every_link.selectExpr("int(id) AS link", "0 AS uses"))

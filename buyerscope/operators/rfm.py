@@ -10,6 +10,7 @@ There are two methods, and they often disagree.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,13 +50,22 @@ _VALUE_METRICS = {
 }
 
 
+def activity_figures(before: datetime | None = None) -> list[Column]:
+    """Aggregate the last purchase, the orders and the products bought, ever or before a time."""
+
+    def counted(column: str) -> Column:
+        return F.when(F.col(PURCHASED) < moment(before), F.col(column)) if before else F.col(column)
+
+    return [
+        F.max(counted(PURCHASED)).alias("last_purchase"),
+        F.count(counted("order_id")).alias("frequency"),
+        total_or_zero(counted("product_id_count")).alias("monetary"),
+    ]
+
+
 def activity_metrics(orders: DataFrame, *keys: Column | str) -> DataFrame:
-    """Per person and ``keys``: the last purchase, the orders and the products bought."""
-    return orders.groupBy(PERSON, *keys).agg(
-        F.max(PURCHASED).alias("last_purchase"),
-        F.count("order_id").alias("frequency"),
-        total_or_zero("product_id_count").alias("monetary"),
-    )
+    """Return the ``activity_figures`` per person and ``keys``."""
+    return orders.groupBy(PERSON, *keys).agg(*activity_figures())
 
 
 def value_metrics(

@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerscope.functions.dates import order_month
 from buyerscope.operators import cohorts, estimates, rfm
 from buyerscope.operators.measures import total
 from buyerscope.operators.repeat_buying import return_curve
-from buyerscope.operators.segments import segment_months
+from buyerscope.operators.segments import segment_metrics
 from buyerscope.plans.inputs import read_clean
-from buyerscope.runtime import materialize
 from buyerscope.sources.outputs import JobOutput, folder_name
-from buyerscope.sources.schemas import PERSON
 
 
 def cohort_retention(
@@ -64,9 +61,8 @@ def cohort_retention_by_segment(spark: SparkSession, input_dir: str) -> DataFram
     One row per segment, cohort and cohort index. Segments come from a person's whole history.
     """
     orders = read_clean(spark, input_dir).per_order(*rfm.VALUE_INPUT)
-    months = materialize(rfm.value_metrics(orders, order_month()))
-    segments = segment_months(months).select(PERSON, "segment")
-    counts = cohorts.cohort_counts(months.join(segments, PERSON), "segment")
+    persons = segment_metrics(rfm.value_metrics(orders, further=[cohorts.buying_months()]))
+    counts = cohorts.listed_cohort_counts(persons, "segment")
     return cohorts.with_retention(counts, "segment").drop("cohort_size")
 
 

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerscope.functions.dates import moment
 from buyerscope.operators import estimates, evaluation, rfm
 from buyerscope.operators.distributions import persons_per, summarise
 from buyerscope.operators.facts import uncleaned_facts
@@ -16,7 +15,7 @@ from buyerscope.plans.inputs import read_clean, read_uncleaned
 from buyerscope.runtime import materialize, run_together
 from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.outputs import JobOutput
-from buyerscope.sources.schemas import ORDER_TABLES, PERSON, PURCHASED
+from buyerscope.sources.schemas import ORDER_TABLES, PERSON
 from buyerscope.sources.tables import Marketplace
 
 LABEL_COLUMNS = (PERSON, *rfm.MEASURES, *rfm.RANKS, "rfm_weighted", "churn_risk", "risk_code")
@@ -90,18 +89,25 @@ def refresh_risk_labels(
     facts = read_clean(spark, input_dir, checked=True)
     path = JobOutput(spark, output_dir, "refresh_risk_labels").path("labels")
     store = KeyedTable(spark, path, STORED_LABEL_COLUMNS, [PERSON])
-    needed = (PERSON, PURCHASED, "order_id", *(measure.name for measure in rfm.ACTIVITY_INPUT))
-    orders = materialize(facts.per_order(*rfm.ACTIVITY_INPUT).select(*needed))
+    persons = materialize(
+        facts.per_order(*rfm.ACTIVITY_INPUT)
+        .groupBy(PERSON)
+        .agg(
+            F.struct(*rfm.activity_figures(before=first_labels_at)).alias("at_first"),
+            F.struct(*rfm.activity_figures()).alias("by_now"),
+        )
+    )
 
-    def labels_of(purchases: DataFrame) -> DataFrame:
-        return rfm.rank_orders(purchases).select(*STORED_LABEL_COLUMNS)
+    def labels(period: str) -> DataFrame:
+        metrics = persons.select(PERSON, f"{period}.*").where("frequency > 0")
+        return rfm.rank_activity(metrics).select(*STORED_LABEL_COLUMNS)
 
     def stored_labels() -> DataFrame:
         if store.next_version() == 0:
-            store.upsert(labels_of(orders.where(F.col(PURCHASED) < moment(first_labels_at))))
+            store.upsert(labels("at_first"))
         return store.read()
 
-    previous, current = run_together(spark, stored_labels, lambda: labels_of(orders))
+    previous, current = run_together(spark, stored_labels, lambda: labels("by_now"))
     store.upsert(current.join(previous, list(STORED_LABEL_COLUMNS), "left_anti"))
     change = (
         F.when(F.isnull("previous_code"), "inserted")

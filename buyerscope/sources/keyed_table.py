@@ -81,9 +81,11 @@ class KeyedTable:
     ) -> None:
         """Upsert what ``combine`` makes of ``rows`` and the stored rows with the same keys."""
         version = self.next_version() if version is None else version
-        new = materialize(self._typed(rows))
-        stored = self.read(before=version).join(new, self._keys, "left_semi")
-        self.upsert(combine(stored.unionByName(new)), version)
+        rows = self._typed(rows)
+        if version > 0:
+            new = materialize(rows)
+            rows = self.read(before=version).join(new, self._keys, "left_semi").unionByName(new)
+        self.upsert(combine(rows), version)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(

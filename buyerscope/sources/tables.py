@@ -6,7 +6,8 @@ import hashlib
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from buyerscope.frames import expressions
 from buyerscope.runtime import run_together
@@ -53,7 +54,7 @@ class Marketplace(Mapping[str, DataFrame]):
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             columns = COLUMNS[table]
-            frame = self._spark.read.schema(ddl(columns)).parquet(self._path(table))
+            frame = self._open(self._spark.read.schema(ddl(columns)), table)
             self._opened.setdefault(table, without_nan(frame, columns))
         return self._opened[table]
 
@@ -80,9 +81,15 @@ class Marketplace(Mapping[str, DataFrame]):
     def _path(self, table: str) -> str:
         return f"{self._folder}/{table_file(table)}"
 
-    def _check(self, table: str) -> None:
+    def _open(self, reader: DataFrameReader, table: str) -> DataFrame:
         path = self._path(table)
-        if not files.exists(self._spark, path):
-            raise InputError(f"the table {table} is missing: nothing found at {path}")
+        try:
+            return reader.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise InputError(f"the table {table} is missing: nothing found at {path}") from error
+
+    def _check(self, table: str) -> None:
         needed = (column for column in COLUMNS[table] if column not in REVIEW_COMMENTS)
-        require_columns(table, self._spark.read.parquet(path).columns, needed)
+        require_columns(table, self._open(self._spark.read, table).columns, needed)
