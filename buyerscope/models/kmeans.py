@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 SEED = 42
 CLUSTERS = 3
-SWEEP = range(2, 8)
+SWEEP = (2, 3, 4, 5, 6, 7)
 
 _MAX_ITERATIONS = 300
 _ATTEMPTS = 8

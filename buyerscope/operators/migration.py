@@ -33,11 +33,11 @@ def risk_migration(orders: DataFrame) -> DataFrame:
     calendar = small_table(orders.sparkSession, latest, f"month date, as_of {TIME}")
     states = _unroll(history, [month for month, _ in latest])
     standards = materialize(_monthly_standards(states.join(F.broadcast(calendar), "month")))
-    scored = states.join(F.broadcast(standards), "month").select(
-        "month",
-        "quiet_until",
-        _score("state", "standard").alias("score"),
-        _score("state_before", "standard_before").alias("score_before"),
+    scored = (
+        states.join(F.broadcast(standards), "month")
+        .transform(_with_score, "score", "state", "standard")
+        .transform(_with_score, "score_before", "state_before", "standard_before")
+        .select("month", "quiet_until", "score", "score_before")
     )
     return _moves(persons_per(scored, *scored.columns))
 
@@ -131,12 +131,10 @@ def _elements(quartiles: str) -> list[Column]:
     return [F.col(quartiles)[position] for position in range(3)]
 
 
-def _score(state: str, standard: str) -> Column:
+def _with_score(states: DataFrame, score: str, state: str, standard: str) -> DataFrame:
     """Score one state against one month's standard; null where there is no state yet."""
-    values = [
-        elapsed_days(f"{state}.last_purchase", f"{standard}.as_of"),
-        F.col(f"{state}.frequency"),
-        F.col(f"{state}.monetary"),
-    ]
+    recency = elapsed_days(f"{state}.last_purchase", f"{standard}.as_of")
+    values = [F.col("recency"), F.col(f"{state}.frequency"), F.col(f"{state}.monetary")]
     quartiles = {measure: _elements(f"{standard}.{measure}") for measure in rfm.MEASURES}
-    return rfm.score_in_tenths(rfm.quartile_ranks(values, quartiles))
+    tenths = rfm.score_in_tenths(rfm.quartile_ranks(values, quartiles))
+    return states.withColumn("recency", recency).withColumn(score, tenths)

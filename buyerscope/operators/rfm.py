@@ -88,11 +88,15 @@ def merge_value_metrics(parts: DataFrame, further: Sequence[Column] = ()) -> Dat
     return parts.groupBy(PERSON).agg(*named(merged), *further)
 
 
-def with_recency(persons: DataFrame, first_day: int) -> DataFrame:
-    """Add the days from each last purchase to the latest one, which itself gets ``first_day``."""
-    [(latest,)] = persons.agg(F.max("last_purchase")).collect()
+def with_recency(persons: DataFrame, first_day: int, as_of: datetime | None = None) -> DataFrame:
+    """Add the whole days from each last purchase to ``as_of``, counted from ``first_day``.
+
+    By default ``as_of`` is the latest purchase of anyone.
+    """
+    if as_of is None:
+        [(as_of,)] = persons.agg(F.max("last_purchase")).collect()
     return (
-        persons.withColumn("as_of", moment(latest))
+        persons.withColumn("as_of", moment(as_of))
         .withColumn("recency", elapsed_days("last_purchase", "as_of") + first_day)
         .drop("as_of")
     )
@@ -130,22 +134,27 @@ def _with_risk(persons: DataFrame, parts: Sequence[str], weights: Sequence[int])
     ).drop("tenths")
 
 
-def rank_activity(metrics: DataFrame, weights: Sequence[int] = WEIGHTS) -> DataFrame:
+def rank_activity(
+    metrics: DataFrame, weights: Sequence[int] = WEIGHTS, as_of: datetime | None = None
+) -> DataFrame:
     """Add recency, ranks, their code such as ``'411'`` and the risk to stored activity metrics."""
-    persons = with_recency(metrics, first_day=0)
+    persons = with_recency(metrics, first_day=0, as_of=as_of)
     ranks = quartile_ranks([F.col(m) for m in MEASURES], exact_quantiles(persons, MEASURES))
     persons = persons.withColumns(dict(zip(RANKS, ranks)))
     return _with_risk(persons.withColumn("rfm_code", F.concat_ws("", *RANKS)), RANKS, weights)
 
 
 def bin_value(
-    metrics: DataFrame, weights: Sequence[int] = WEIGHTS, *, reverse_recency: bool = False
+    metrics: DataFrame,
+    weights: Sequence[int] = WEIGHTS,
+    as_of: datetime | None = None,
+    reverse_recency: bool = False,
 ) -> DataFrame:
     """Add recency, quartile bins, their sum and the risk to stored value metrics.
 
     Quartiles that coincide merge their bins. ``reverse_recency`` scores recent buyers highest.
     """
-    persons = with_recency(metrics, first_day=1)
+    persons = with_recency(metrics, first_day=1, as_of=as_of)
     quantiles = exact_quantiles(persons, MEASURES, (0, *QUARTILES, 1))
     inner = {
         measure: sorted({edge for edge in edges if edges[0] < edge < edges[-1]})
@@ -158,14 +167,12 @@ def bin_value(
     return _with_risk(persons.withColumn("rfm_score", F.expr(" + ".join(BINS))), BINS, weights)
 
 
-def rank_orders(orders: DataFrame) -> DataFrame:
-    """Score the persons behind orders with ``ACTIVITY_INPUT`` by the activity method."""
-    return rank_activity(materialize(activity_metrics(orders)))
-
-
-def activity_risk(facts: Facts) -> DataFrame:
+def activity_risk(
+    facts: Facts, weights: Sequence[int] = WEIGHTS, as_of: datetime | None = None
+) -> DataFrame:
     """Score every person of ``facts`` by the activity method."""
-    return rank_orders(facts.per_order(*ACTIVITY_INPUT))
+    metrics = activity_metrics(facts.per_order(*ACTIVITY_INPUT))
+    return rank_activity(materialize(metrics), weights, as_of)
 
 
 def value_risk(facts: Facts) -> DataFrame:

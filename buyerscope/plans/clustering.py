@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from buyerscope.functions.aggregates import share
 from buyerscope.models import loyalty
 from buyerscope.models.encoding import fit_scaling, standardise
-from buyerscope.models.kmeans import CLUSTERS, Points
+from buyerscope.models.kmeans import CLUSTERS, SWEEP, Points
 from buyerscope.operators.correlation import correlation_matrix
 from buyerscope.operators.distributions import persons_per
 from buyerscope.operators.facts import Facts
@@ -125,12 +125,12 @@ def kmeans_study_labels(
     return labels
 
 
-def kmeans_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report inertia and silhouette for 2 to 7 clusters, to choose their number.
+def kmeans_sweep(spark: SparkSession, input_dir: str, ks: Sequence[int] = SWEEP) -> DataFrame:
+    """Report inertia and silhouette for several numbers of clusters, to choose among them.
 
     One row per k, with the centres and their sizes, on the features of ``kmeans_study_labels``.
     """
-    return Points(_study_features(read_clean(spark, input_dir)), INDEPENDENT_FEATURES).sweep()
+    return Points(_study_features(read_clean(spark, input_dir)), INDEPENDENT_FEATURES).sweep(ks)
 
 
 def combined_segments(

@@ -63,12 +63,17 @@ def slowest_cities(spark: SparkSession, input_dir: str, count: int = 10) -> Data
     return reports.slowest_cities(read_clean(spark, input_dir).per_order(), count)
 
 
-def city_group_frequency(spark: SparkSession, input_dir: str, key: str = CUSTOMER) -> DataFrame:
-    """Test whether customers in the two large cities buy more than others.
+def city_group_frequency(
+    spark: SparkSession,
+    input_dir: str,
+    key: str = CUSTOMER,
+    large_cities: Sequence[str] = reports.LARGE_CITIES,
+) -> DataFrame:
+    """Test whether customers in the large cities buy more than others.
 
     One row for the large cities and one for the rest, with the mean fact rows per customer.
     """
-    return reports.city_group_frequency(read_clean(spark, input_dir).per_order(), key)
+    return reports.city_group_frequency(read_clean(spark, input_dir).per_order(), key, large_cities)
 
 
 def seller_state_rating(spark: SparkSession, input_dir: str) -> DataFrame:

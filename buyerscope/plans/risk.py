@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,15 +24,22 @@ STORED_LABEL_COLUMNS = {PERSON: "string", "risk_code": "int"}
 FIRST_LABELS_AT = datetime(2018, 7, 1)
 
 
-def rfm_labels(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def rfm_labels(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    weights: Sequence[int] = rfm.WEIGHTS,
+    as_of: datetime | None = None,
+) -> DataFrame:
     """Rank every person on recency, orders and products bought, and band their churn risk.
 
     One row per person of the clean facts. Ranks run from 1 to 4 by quartile, recent buyers best,
-    and weigh 0.5, 0.3 and 0.2 in the score. ``monetary`` counts fact rows here, not money. Writes
-    each person's risk code as JSON records, and the number of persons per band.
+    and enter the score with ``weights``, in tenths. Recency runs up to ``as_of``, or else to the
+    latest purchase. ``monetary`` counts fact rows here, not money. Writes each person's risk code
+    as JSON records, and the number of persons per band.
     """
     facts = read_clean(spark, input_dir, checked=True)
-    labels = rfm.activity_risk(facts).select(*LABEL_COLUMNS)
+    labels = rfm.activity_risk(facts, weights, as_of).select(*LABEL_COLUMNS)
     output = JobOutput(spark, output_dir, "rfm_labels")
     run_together(
         spark,

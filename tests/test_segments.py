@@ -1,6 +1,6 @@
 """Segments, risk labels and cohorts on examples small enough to work out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pandas as pd
@@ -131,6 +131,14 @@ def test_business_limits_can_be_changed(spark, eight_persons):
     assert result[:3] == [("A_Y",), ("B_X",), ("C_X",)]
 
 
+def test_recency_can_run_to_a_chosen_time_and_decide_alone(spark, eight_persons):
+    choices = {"weights": (10, 0, 0), "as_of": datetime(2018, 4, 10, 12)}
+    by_activity = risk.rfm_labels(spark, eight_persons, **choices)
+    assert by_person(by_activity, "recency", "rfm_weighted")[:2] == [(31, 3.0), (79, 1.0)]
+    by_value = segments.customer_segments(spark, eight_persons, rules=SegmentRules(**choices))
+    assert by_person(by_value, "recency", "rfm_weighted")[:2] == [(32, 1.0), (80, 3.0)]
+
+
 def test_service_replaces_its_records_and_spells_out_nulls(spark, eight_persons, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     for _ in range(2):

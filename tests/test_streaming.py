@@ -143,3 +143,12 @@ def test_a_late_older_order_empties_the_later_cohort(spark, tmp_path):
 def test_the_input_folder_itself_can_be_streamed(spark, sample_shop):
     known = {row["order_id"] for row in table_rows(sample_shop, "order_updates")}
     assert orders.stream_order_state(spark, sample_shop).count() == len(known)
+
+
+def test_a_flood_of_one_update_counts_once(spark, tmp_path):
+    update = Shop().add("order_updates")
+    for part in range(8):
+        path = tmp_path / "order_updates.parquet" / f"{part}.parquet"
+        write_table(path, "order_updates", [update] * 500)
+    states = orders.stream_order_state(spark, str(tmp_path), arrivals=Arrivals(files_per_batch=5))
+    assert [row.update_count for row in states.collect()] == [1]
