@@ -78,7 +78,7 @@ def _keywords(target: Callable) -> Iterator[tuple[str, type, object]]:
 def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
     """Add an option per keyword argument; one that is a dataclass gives an option per field."""
     for name, kind, default in _keywords(target):
-        flag, shown = f"--{name.replace('_', '-')}", "default: %(default)s"
+        flag = f"--{name.replace('_', '-')}"
         if dataclasses.is_dataclass(kind):
             _add_options(command, kind)
         elif kind is bool:
@@ -88,6 +88,7 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
             element, *_ = typing.get_args(kind) or [kind]
             reader = datetime.fromisoformat if element is datetime else element
             count = "+" if typing.get_origin(kind) is Sequence else None
+            shown = f"default: {' '.join(map(str, default)) if count else default}"
             command.add_argument(flag, type=reader, nargs=count, default=default, help=shown)
 
 

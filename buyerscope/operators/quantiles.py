@@ -22,7 +22,7 @@ Number = int | Decimal
 # Buckets are one unit wide up to this size and grow by 1/64 each beyond it, so that all 38-digit
 # numbers fit into fewer than 13,000. A bucket that is split gets this many parts.
 _RESOLUTION = 1024
-_BUCKETS_PER_E_FOLD = 64
+_BUCKET_GROWTH = 1 / 64
 
 
 class Bucket(NamedTuple):
@@ -133,7 +133,7 @@ def exact_quantiles(
 
 def _first_bucket(value: Column) -> Column:
     size = F.abs(value)
-    squeezed = _RESOLUTION + _BUCKETS_PER_E_FOLD * F.ln(size / _RESOLUTION)
+    squeezed = _RESOLUTION + F.ln(size / _RESOLUTION) / _BUCKET_GROWTH
     return F.floor(F.when(size <= _RESOLUTION, value).otherwise(F.signum(value) * squeezed))
 
 

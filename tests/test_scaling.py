@@ -11,6 +11,7 @@ from buyerscope.operators.facts import clean_facts, uncleaned_facts
 from buyerscope.operators.hot_orders import find_hot_orders
 from buyerscope.operators.item_exports import parse_item_lines
 from buyerscope.operators.measures import total
+from buyerscope.operators.profiles import CLIENT_FEATURES, build_profiles
 from buyerscope.operators.segments import segment_persons
 from buyerscope.plans import sql
 from buyerscope.runtime import materialize
@@ -140,3 +141,19 @@ def test_segmenting_never_gathers_the_persons_in_one_partition(spark, sample_sho
 def test_top_places_are_cut_before_they_are_gathered(spark, sample_shop):
     orders = clean_facts(Marketplace(spark, sample_shop)).per_order()
     assert re.search("WindowGroupLimit .* Partial", final_plan(reports.busiest_places(orders, 10)))
+
+
+def test_codes_are_broadcast_only_while_they_are_small(spark, sample_shop):
+    persons = build_profiles(clean_facts(Marketplace(spark, sample_shop)), CLIENT_FEATURES).persons
+    assert "hashpartitioning" not in final_plan(persons.select("*"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        assert "Broadcast" not in final_plan(persons.select("*"))
+
+
+def test_a_large_order_is_built_by_many_tasks(spark, tmp_path):
+    shop = Shop()
+    shop.order("u", prices=[1] * 400, payments=[1] * 20)
+    with temporary_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        rows = wide.complete_fact_rows(Marketplace(spark, shop.save(tmp_path)), rows_per_slice=100)
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8_000 and max(sizes) <= 2_000
