@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import tempfile
 import threading
 import uuid
@@ -10,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache, partial
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -63,6 +65,16 @@ def stored_table(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def expose_package(spark: SparkSession) -> None:
+    """Let Python workers also look for this package in the folder it was imported from.
+
+    That is all a session on one machine needs. Other machines get it through ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+
+
 def task_count(spark: SparkSession, rows: float, min_rows_per_task: int) -> int:
     """Choose the partitions of an iterative fit: all cores busy, unless tasks would be tiny."""
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_rows_per_task))

@@ -27,6 +27,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """Spell a path as an escaped URI with its scheme, so that it means the same everywhere."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def put_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it appears atomically."""
     system, location = _resolve(spark, path)
