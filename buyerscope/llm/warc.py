@@ -7,6 +7,7 @@ reach that way: HDFS, S3, Google Cloud Storage or a shared mount.
 from __future__ import annotations
 
 import re
+import string
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -187,7 +188,8 @@ def _record_id(date: str, page_id: int | None, digest: bytes) -> str:
 def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for archive in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
-        system, path = FileSystem.from_uri(archive)
+        # Spark leaves letters beyond ASCII unescaped in a URI, which Arrow does not accept.
+        system, path = FileSystem.from_uri(quote(archive, safe=string.punctuation))
         with BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as stream:
             for record in read_records(stream):
                 rows.append({"archive": archive, **record._asdict()})
