@@ -6,27 +6,26 @@ from pyspark.sql import SparkSession
 
 from buyerscope.operators.facts import Facts, StoredFacts, clean_facts, uncleaned_facts
 from buyerscope.sources import files
-from buyerscope.sources.schemas import FACT_COLUMNS, FACT_TABLES, ddl
-from buyerscope.sources.tables import InputError, Marketplace, table_file
+from buyerscope.sources.schemas import FACT_COLUMNS, FACT_TABLES, ORDER_TABLES
+from buyerscope.sources.tables import InputError, Marketplace, read_checked, table_file
 
 STORED_FACTS = table_file("stored_clean_facts")
 
 
-def read_clean(spark: SparkSession, input_dir: str, *, checked: bool = False) -> Facts:
+def read_clean(spark: SparkSession, input_dir: str) -> Facts:
     """Open the fact rows in which all eight tables match and no value is missing.
 
-    ``input_dir`` holds either the source tables or what ``clean_order_facts`` stored. A job that
-    replaces earlier results asks for ``checked`` tables; see ``Marketplace.require``.
+    ``input_dir`` holds either the source tables or what ``clean_order_facts`` stored.
     """
     stored = f"{input_dir}/{STORED_FACTS}"
     if not files.exists(spark, stored):
-        tables = Marketplace(spark, input_dir)
-        return clean_facts(tables.require(*FACT_TABLES) if checked else tables)
+        return clean_facts(Marketplace(spark, input_dir).require(*FACT_TABLES))
     if not files.is_finished(spark, stored):
         raise InputError(f"the clean facts at {stored} were not written to their end")
-    return StoredFacts(spark.read.schema(ddl(FACT_COLUMNS)).parquet(stored))
+    return StoredFacts(read_checked(spark, stored, STORED_FACTS, FACT_COLUMNS))
 
 
 def read_uncleaned(spark: SparkSession, input_dir: str, *, catalogue: bool = False) -> Facts:
     """Open all fact rows of known persons, with product and seller columns on request."""
-    return uncleaned_facts(Marketplace(spark, input_dir), catalogue=catalogue)
+    tables = Marketplace(spark, input_dir).require(*(FACT_TABLES if catalogue else ORDER_TABLES))
+    return uncleaned_facts(tables, catalogue=catalogue)

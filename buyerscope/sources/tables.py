@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Collection, Iterable, Iterator, Mapping
-from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.frames import expressions
-from buyerscope.runtime import run_together
+from buyerscope.runtime import run_for_each
 from buyerscope.sources import files
 from buyerscope.sources.schemas import COLUMNS, REVIEW_COMMENTS, ddl
 
@@ -39,8 +38,23 @@ def table_file(table: str) -> str:
     return f"{table}.parquet"
 
 
+def read_checked(spark: SparkSession, path: str, name: str, columns: Mapping[str, str]) -> DataFrame:
+    """Open a Parquet table with its declared ``columns``; only the review comments may lack.
+
+    A declared schema alone would read a missing column as nulls, and so give empty results.
+    """
+    try:
+        found = spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        raise InputError(f"the table {name} is missing: nothing found at {path}") from error
+    require_columns(name, found, (column for column in columns if column not in REVIEW_COMMENTS))
+    return spark.read.schema(ddl(columns)).parquet(path)
+
+
 class Marketplace(Mapping[str, DataFrame]):
-    """The tables of one input folder by name, each read lazily with its declared schema.
+    """The tables of one input folder by name, each checked and opened when it is first used.
 
     A table's files are listed once, so all passes of a job see the same rows. Operators accept any
     mapping of names to DataFrames, so catalog tables work as well.
@@ -53,9 +67,8 @@ class Marketplace(Mapping[str, DataFrame]):
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            columns = COLUMNS[table]
-            frame = self._open(self._spark.read.schema(ddl(columns)), table)
-            self._opened.setdefault(table, without_nan(frame, columns))
+            frame = read_checked(self._spark, self._path(table), table, COLUMNS[table])
+            self._opened.setdefault(table, without_nan(frame, COLUMNS[table]))
         return self._opened[table]
 
     def __iter__(self) -> Iterator[str]:
@@ -65,12 +78,8 @@ class Marketplace(Mapping[str, DataFrame]):
         return sum(1 for _ in self)
 
     def require(self, *tables: str) -> Marketplace:
-        """Check that ``tables`` exist with all their columns; only the review comments may lack.
-
-        A declared schema reads a missing column as nulls. Jobs that replace stored output call
-        this first, so that a broken export cannot turn good results into empty ones.
-        """
-        run_together(self._spark, *(partial(self._check, table) for table in tables))
+        """Open and check ``tables`` now and side by side, before a job computes or writes."""
+        run_for_each(self._spark, tables, self.__getitem__)
         return self
 
     def fingerprint(self, *tables: str) -> str:
@@ -80,16 +89,3 @@ class Marketplace(Mapping[str, DataFrame]):
 
     def _path(self, table: str) -> str:
         return f"{self._folder}/{table_file(table)}"
-
-    def _open(self, reader: DataFrameReader, table: str) -> DataFrame:
-        path = self._path(table)
-        try:
-            return reader.parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            raise InputError(f"the table {table} is missing: nothing found at {path}") from error
-
-    def _check(self, table: str) -> None:
-        needed = (column for column in COLUMNS[table] if column not in REVIEW_COMMENTS)
-        require_columns(table, self._open(self._spark.read, table).columns, needed)

@@ -5,11 +5,13 @@ from datetime import datetime
 from decimal import Decimal
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from buyerscope.catalog import JOBS
 from buyerscope.frames import small_table
 from buyerscope.plans import ingestion, quality, risk
 from buyerscope.session import temporary_settings
@@ -111,6 +113,14 @@ def test_a_missing_column_stops_a_service_before_it_writes(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("job", ["top_locations", "order_facts", "null_profile", "unmatched_keys"])
+def test_a_missing_column_stops_a_report_too(spark, tmp_path, job):
+    path = f"{Shop().save(tmp_path)}/products.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("product_width_cm"), path)
+    with pytest.raises(InputError, match="products lacks .*product_width_cm"):
+        JOBS[job](spark, str(tmp_path))
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="sellers is missing"):
         Marketplace(spark, str(tmp_path)).require("sellers")
