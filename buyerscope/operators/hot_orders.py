@@ -1,51 +1,37 @@
 """Spreading the rows of enormous orders over many tasks when the wide table is built.
 
-An order with thousands of items and payments is small as input and huge as output, so Spark's
-skew handling, which looks at input sizes, does not notice it. Such an order is cut into slices:
-its most numerous kind of line is dealt out among them and its other rows are copied to each.
+An order with thousands of items and payments is small as input and huge as output. Spark's skew
+handling looks at input sizes, so it neither divides such an order nor leaves its parts apart.
+Hot orders are therefore joined in a branch of their own, in a fixed number of tasks. Each is cut
+into slices: its most numerous kind of line is dealt out among them, its other rows copied to each.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerscope.frames import named, small_table, union_all
-from buyerscope.runtime import materialize, stored_table
+from buyerscope.frames import named, union_all
+from buyerscope.runtime import stored_table
 from buyerscope.sources.schemas import ITEMS, LINE_TABLES
 from buyerscope.sources.tables import Tables
 
 ROWS_PER_SLICE = 250_000
 
-# Only the largest orders are sliced, which bounds what is broadcast. Any further order holds under
-# a thousandth of the wide table and takes the ordinary join.
-MAX_HOT_ORDERS = 1_000
-MAX_SLICES = 100_000
+# Slices are hashed to tasks. With several tasks for a full slice, few such slices share one.
+_ROWS_PER_TASK = ROWS_PER_SLICE // 4
+_MIN_TASKS = 32
+_SLICE_KEYS = ["order_id", "order_slice"]
 
-_SLICE = "order_slice"
+Frames = Mapping[str, DataFrame]
+Join = Callable[..., DataFrame]
 
 
-class Sliced(NamedTuple):
-    """Frames to be joined to each other, and the columns to join them on."""
-
-    frames: dict[str, DataFrame]
-    keys: list[str]
-
-
-class HotOrder(NamedTuple):
-    """The hash of an order's id, the kind of line to deal out, and the slices that this needs."""
-
-    order_hash: int
-    line: str
-    slices: int
-
-
-def find_hot_orders(tables: Tables, rows_per_slice: int) -> list[HotOrder]:
-    """List the orders whose fact rows outgrow a slice.
+def find_hot_orders(tables: Tables, rows_per_slice: int) -> DataFrame:
+    """Store all orders that outgrow a slice, with the ``line`` to deal out into their ``slices``.
 
     Lines are counted by a hash, which is a quarter of an id's size. Should two orders share one,
     both are sliced, which changes no row.
@@ -63,45 +49,57 @@ def find_hot_orders(tables: Tables, rows_per_slice: int) -> list[HotOrder]:
     )
     size = math.prod(F.greatest(F.col(line), F.lit(1.0)) for line in LINE_TABLES)
     kinds = (F.struct(F.col(line).alias("rows"), F.lit(line).alias("name")) for line in LINE_TABLES)
-    slices = F.ceil(F.least(F.col("size") / rows_per_slice, F.lit(MAX_SLICES)))
-    hot = (
-        counts.withColumn("size", size)
-        .where(F.col("size") > rows_per_slice)
-        .orderBy(F.desc("size"), "order_hash")
-        .limit(MAX_HOT_ORDERS)
-        .select("order_hash", F.greatest(*kinds)["name"], slices)
-    )
-    return [HotOrder(*row) for row in hot.collect()]
+    longest = F.greatest(*kinds)
+    slices = F.ceil(F.least(size / rows_per_slice, longest["rows"]))
+    hot = counts.where(size > rows_per_slice).select("order_hash", size, longest["name"], slices)
+    return stored_table(hot.toDF("order_hash", "order_size", "line", "slices"))
 
 
-def slice_hot_orders(frames: Mapping[str, DataFrame], hot_orders: Sequence[HotOrder]) -> Sliced:
-    """Prepare frames with an ``order_id`` so that inner and outer joins give the same rows."""
-    if not hot_orders:
-        return Sliced(dict(frames), ["order_id"])
-    kept, dealt = dict(frames), {}
-    for line in sorted({order.line for order in hot_orders}):
-        kept[line], dealt[line] = _deal(frames[line], [o for o in hot_orders if o.line == line])
+def join_orders(
+    frames: Frames, hot_orders: DataFrame, combine: Callable[[Frames, Join], DataFrame]
+) -> DataFrame:
+    """Return what ``combine`` makes of the frames, given a function that joins two by order."""
 
-    # A copy in a slice that was dealt nothing would come out of an outer join as an extra row.
-    used = union_all(rows.select("order_id", _SLICE) for rows in dealt.values())
-    used = stored_table(used.distinct())
-    sliced = {
-        name: rows.join(used, "order_id", "left").fillna({_SLICE: 0}) for name, rows in kept.items()
-    }
-    for name, rows in dealt.items():
-        sliced[name] = sliced[name].unionByName(rows)
-    return Sliced(sliced, ["order_id", _SLICE])
+    def by_order(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        return left.join(right, "order_id", how)
+
+    def by_slice(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        tasks = max(math.ceil(hot_rows / _ROWS_PER_TASK), _MIN_TASKS)
+        left, right = (side.repartition(tasks, *_SLICE_KEYS) for side in (left, right))
+        return left.join(right.hint("merge"), _SLICE_KEYS, how)
 
+    [(hot_rows,)] = hot_orders.agg(F.sum("order_size")).collect()
+    if not hot_rows:
+        return combine(frames, by_order)
+    ordinary = {name: _of(rows, hot_orders, "left_anti") for name, rows in frames.items()}
+    hot = combine(_slice(frames, hot_orders), by_slice).drop("order_slice")
+    return combine(ordinary, by_order).unionByName(hot)
 
-def _deal(lines: DataFrame, hot_orders: Sequence[HotOrder]) -> tuple[DataFrame, DataFrame]:
-    """Return the lines of all other orders, and those of ``hot_orders`` with a slice for each."""
-    schema = "order_hash bigint, line string, slices bigint"
-    plan = F.broadcast(small_table(lines.sparkSession, hot_orders, schema))
-    is_hot = _order_hash() == F.col("order_hash")
+
+def _slice(frames: Frames, hot_orders: DataFrame) -> dict[str, DataFrame]:
+    """Give the rows of the hot orders an ``order_slice``."""
     in_turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), "slices")
     # Dealing by position also separates exact copies. Storing the result fixes the deal.
-    dealt = materialize(lines.join(plan, is_hot).withColumn(_SLICE, in_turn).drop(*plan.columns))
-    return lines.join(plan, is_hot, "left_anti"), dealt
+    dealt = {
+        line: stored_table(
+            _of(frames[line], hot_orders.where(F.col("line") == line), "inner")
+            .withColumn("order_slice", in_turn)
+            .drop(*hot_orders.columns)
+        )
+        for (line,) in hot_orders.select("line").distinct().collect()
+    }
+    # A copy in a slice that was dealt nothing would come out of an outer join as an extra row.
+    used = stored_table(union_all(rows.select(_SLICE_KEYS) for rows in dealt.values()).distinct())
+    sliced = {}
+    for name, rows in frames.items():
+        to_copy = _of(used, hot_orders.where(F.col("line") != name), "left_semi")
+        copies = rows.join(to_copy, "order_id")
+        sliced[name] = copies.unionByName(dealt[name]) if name in dealt else copies
+    return sliced
+
+
+def _of(rows: DataFrame, hot_orders: DataFrame, how: str) -> DataFrame:
+    return rows.join(hot_orders, _order_hash() == F.col("order_hash"), how)
 
 
 def _order_hash() -> Column:

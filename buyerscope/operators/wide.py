@@ -14,7 +14,13 @@ from buyerscope.operators.facts import (
     order_lines,
     translated_products,
 )
-from buyerscope.operators.hot_orders import ROWS_PER_SLICE, find_hot_orders, slice_hot_orders
+from buyerscope.operators.hot_orders import (
+    ROWS_PER_SLICE,
+    Frames,
+    Join,
+    find_hot_orders,
+    join_orders,
+)
 from buyerscope.sources.schemas import FACT_COLUMNS, ITEMS, PAYMENTS, REVIEWS
 from buyerscope.sources.tables import Tables
 
@@ -31,13 +37,13 @@ _ORDERS = "orders"
 def complete_fact_rows(tables: Tables, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Return the fact rows in which all eight tables match and no value is missing."""
     facts = clean_facts(tables)
-    frames, keys = slice_hot_orders(
-        {_ORDERS: facts.orders.join(facts.customers, "customer_id"), **facts.lines},
-        find_hot_orders(tables, rows_per_slice),
-    )
-    return reduce(lambda left, right: left.join(right, keys), frames.values()).selectExpr(
-        *FACT_COLUMNS
-    )
+    frames = {_ORDERS: facts.orders.join(facts.customers, "customer_id"), **facts.lines}
+
+    def combine(parts: Frames, join: Join) -> DataFrame:
+        return reduce(join, parts.values())
+
+    rows = join_orders(frames, find_hot_orders(tables, rows_per_slice), combine)
+    return rows.selectExpr(*FACT_COLUMNS)
 
 
 def all_fact_rows(tables: Tables, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
@@ -47,18 +53,18 @@ def all_fact_rows(tables: Tables, rows_per_slice: int = ROWS_PER_SLICE) -> DataF
     customers are therefore left-joined, and those that no order mentions are added afterwards.
     """
     orders = tables["shop_orders"]
-    frames, keys = slice_hot_orders(
-        {
-            _ORDERS: orders.join(tables["shop_customers"], "customer_id", "left"),
-            **order_lines(tables, described_items(tables, "left")),
-        },
-        find_hot_orders(tables, rows_per_slice),
-    )
-    bought = frames[_ORDERS].join(frames[ITEMS], keys, "left")
-    follow_ups = frames[PAYMENTS].join(frames[REVIEWS], keys, "full")
+    frames = {
+        _ORDERS: orders.join(tables["shop_customers"], "customer_id", "left"),
+        **order_lines(tables, described_items(tables, "left")),
+    }
+
+    def combine(parts: Frames, join: Join) -> DataFrame:
+        bought = join(parts[_ORDERS], parts[ITEMS], "left")
+        return join(bought, join(parts[PAYMENTS], parts[REVIEWS], "full"), "full")
+
     ordering = orders.select("customer_id").distinct()
     parts = [
-        bought.join(follow_ups, keys, "full"),
+        join_orders(frames, find_hot_orders(tables, rows_per_slice), combine),
         tables["shop_customers"].join(ordering, "customer_id", "left_anti"),
         _idle_catalogue(tables),
     ]
@@ -82,23 +88,18 @@ def located_fact_rows(tables: Tables, rows_per_slice: int = ROWS_PER_SLICE) -> D
         "sellers": _with_place(tables["sellers"], places, "seller"),
     }
     customers = _with_place(tables["shop_customers"], places, "customer")
-    frames, keys = slice_hot_orders(
-        {
-            _ORDERS: tables["shop_orders"].join(customers, "customer_id"),
-            **{
-                name: rows if name == ITEMS else rows.distinct()
-                for name, rows in order_lines(tables, described_items(catalogue, "left")).items()
-            },
-        },
-        find_hot_orders(tables, rows_per_slice),
-    )
-    return (
-        frames[_ORDERS]
-        .join(frames[PAYMENTS], keys)
-        .join(frames[REVIEWS], keys, "left")
-        .join(frames[ITEMS], keys, "left")
-        .selectExpr(*GEO_FACT_COLUMNS)
-    )
+    lines = order_lines(tables, described_items(catalogue, "left"))
+    frames = {
+        _ORDERS: tables["shop_orders"].join(customers, "customer_id"),
+        **{name: rows if name == ITEMS else rows.distinct() for name, rows in lines.items()},
+    }
+
+    def combine(parts: Frames, join: Join) -> DataFrame:
+        paid = join(parts[_ORDERS], parts[PAYMENTS])
+        return join(join(paid, parts[REVIEWS], "left"), parts[ITEMS], "left")
+
+    rows = join_orders(frames, find_hot_orders(tables, rows_per_slice), combine)
+    return rows.selectExpr(*GEO_FACT_COLUMNS)
 
 
 def _idle_catalogue(tables: Tables) -> DataFrame:

@@ -121,7 +121,8 @@ def test_an_order_with_trillions_of_facts_costs_only_its_lines(spark, tmp_path,
 )
 def test_slicing_large_orders_leaves_the_wide_table_unchanged(spark, messy_shop, name, build):
     tables = Marketplace(spark, messy_shop)
-    assert {line for _, line, _ in find_hot_orders(tables, rows_per_slice=2)} == set(LINE_TABLES)
+    hot_orders = find_hot_orders(tables, rows_per_slice=2).collect()
+    assert {order.line for order in hot_orders} == set(LINE_TABLES)
     assert_matches_sql(build(tables, rows_per_slice=2), messy_shop, sql.statement(name))
 
 
@@ -150,10 +151,12 @@ def test_codes_are_broadcast_only_while_they_are_small(spark, sample_shop):
         assert "Broadcast" not in final_plan(persons.select("*"))
 
 
-def test_a_large_order_is_built_by_many_tasks(spark, tmp_path):
+@pytest.mark.parametrize(
+    "build", [wide.all_fact_rows, wide.complete_fact_rows, wide.located_fact_rows]
+)
+def test_a_large_order_is_built_by_many_tasks_under_default_settings(spark, tmp_path, build):
     shop = Shop()
     shop.order("u", prices=[1] * 400, payments=[1] * 20)
-    with temporary_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
-        rows = wide.complete_fact_rows(Marketplace(spark, shop.save(tmp_path)), rows_per_slice=100)
-        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 8_000 and max(sizes) <= 2_000
+    rows = build(Marketplace(spark, shop.save(tmp_path)), rows_per_slice=100)
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8_000 and max(sizes) <= 1_000
