@@ -24,7 +24,7 @@ from buyerscope.operators.profiles import (
 from buyerscope.operators.rfm import RANKS
 from buyerscope.plans.inputs import read_clean
 from buyerscope.plans.risk import rfm_labels_uncleaned
-from buyerscope.runtime import materialize, run_together
+from buyerscope.runtime import materialize, run_for_each, run_together, stored_table
 from buyerscope.sources.csv_files import read_csv
 from buyerscope.sources.outputs import JobOutput, output_root
 from buyerscope.sources.schemas import PERSON
@@ -196,10 +196,14 @@ def _saved_labels(
     cluster_columns: Mapping[str, str],
 ) -> DataFrame:
     """Join some columns of the files that the two studies saved."""
-    key = {PERSON: "string"}
-    risks = read_csv(spark, f"{folder}/rfm_labels_uncleaned/labels", {**key, **risk_columns})
-    clusters = read_csv(spark, f"{folder}/kmeans_study_labels/labels", {**key, **cluster_columns})
-    return materialize(risks.join(clusters, PERSON))
+    wanted = {"rfm_labels_uncleaned": risk_columns, "kmeans_study_labels": cluster_columns}
+
+    def read(job: str) -> DataFrame:
+        columns = {PERSON: "string", **wanted[job]}
+        return read_csv(spark, f"{folder}/{job}/labels", columns, empty_is_null=False)
+
+    risks, clusters = run_for_each(spark, list(wanted), read).values()
+    return stored_table(risks.join(clusters, PERSON))
 
 
 def _study_features(facts: Facts) -> DataFrame:

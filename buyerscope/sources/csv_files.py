@@ -9,28 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerscope.frames import expressions
+from buyerscope.sources.csv_records import read_records
 from buyerscope.sources.schemas import TIME, ddl
 from buyerscope.sources.tables import require_columns
 
 # RFC 4180: a quote is escaped by doubling it, and white space belongs to the value.
 _DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
-# One task may read a file of up to this many input splits.
-_TOLERATED_SPLITS = 4
-
 
 def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``frame`` as a folder of headed CSV files."""
     # The writer's own time format would cut microseconds off.
     times = {name: f"string({name})" for name, kind in frame.dtypes if kind == TIME}
-    frame.withColumns(expressions(times)).write.options(**_DIALECT).csv(path, mode=mode)
+    frame.withColumns(expressions(times)).write.options(**_DIALECT).csv(path, mode, header=True)
 
 
 def read_csv(
@@ -39,38 +36,23 @@ def read_csv(
     """Read the declared ``columns`` of a headed CSV file or folder, matching them by name.
 
     Other columns, such as a saved row number, are dropped. A missing column, a file whose header
-    differs from the others and a value that does not fit its type all stop the job. With
-    ``empty_is_null=False`` a quoted empty field is an empty string, as ``write_csv`` spells it.
+    differs from the others, a record with too few or too many fields and a value that does not fit
+    its type all stop the job, whatever the files' size. With ``empty_is_null=False`` a quoted empty
+    field is an empty string, as ``write_csv`` spells it.
     """
-    lines = spark.read.text(path)
-    header = _read_header(lines)
-    require_columns(f"the header of {path}", header, columns)
-    options = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
-    options["multiLine"] = not _should_split(lines)
+    header, records = read_records(spark, path)
+    names = next(csv.reader([header]))
+    require_columns(f"the header of {path}", names, columns)
+    options = {**_DIALECT, "mode": "FAILFAST"}
     if not empty_is_null:
         # Bare empty fields stay null under any marker; under the default, quoted ones do too.
         options["nullValue"] = "\0null\0"
-    texts = spark.read.options(**options).csv(path, ddl(dict.fromkeys(header, "string")))
+    schema = ddl({str(position): "string" for position in range(len(names))})
+    fields = records.select(F.from_csv("record", schema, options).alias("fields"))
+    texts = fields.select(*(F.col(f"fields.{names.index(name)}").alias(name) for name in columns))
     return texts.selectExpr(*(f"{_typed(name, kind)} AS {name}" for name, kind in columns.items()))
 
 
-def _should_split(lines: DataFrame) -> bool:
-    """Tell whether the files are large enough to be worth cutting, and safe to cut at line ends.
-
-    Allowing line breaks inside values costs one task per file. Such a break leaves a line with an
-    odd number of quotes, which any number of tasks can look for.
-    """
-    if lines.rdd.getNumPartitions() <= _TOLERATED_SPLITS * len(lines.inputFiles()):
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).isEmpty()
-
-
-def _read_header(lines: DataFrame) -> list[str]:
-    first_line = lines.first()
-    return next(csv.reader([first_line.value])) if first_line else []
-
-
 def _typed(column: str, kind: str) -> str:
     if kind == "string":
         return column

@@ -47,14 +47,44 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path, start, line_end):
     ]
 
 
-@pytest.mark.parametrize("text, is_split", [('a, "b"', True), ("two\nlines", False)])
-def test_one_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, text, is_split):
-    rows = [(number, text if number == 2_500 else " x ") for number in range(5_000)]
-    pd.DataFrame(rows, columns=["number", "text"]).to_csv(tmp_path / "in.csv")
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        loaded = read_csv(spark, str(tmp_path / "in.csv"), {"number": "int", "text": "string"})
-        assert (loaded.rdd.getNumPartitions() > 1) == is_split
-        assert sorted(loaded.collect()) == rows
+@pytest.fixture(params=["128m", "1k"])
+def split_size(request, spark):
+    changes = {
+        "spark.sql.files.maxPartitionBytes": request.param,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with temporary_settings(spark, changes):
+        yield request.param
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_csv_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, split_size, line_end):
+    texts = [" x ", 'a, "b"', "two\nlines", '"\n"\n\n', "number,text"] * 200
+    texts[300], texts[600] = "many\r\n" * 900, "wide" * 900 + "\n"
+    rows = list(enumerate(texts))
+    table = pd.DataFrame(rows, columns=["number", "text"])
+    table.to_csv(tmp_path / "in.csv", lineterminator=line_end)
+    loaded = read_csv(spark, str(tmp_path / "in.csv"), {"number": "int", "text": "string"})
+    assert (loaded.rdd.getNumPartitions() > 20) == (split_size == "1k")
+    assert sorted(loaded.collect()) == rows
+
+
+@pytest.mark.parametrize(
+    "lines, error",
+    [
+        ("   \n", "MALFORMED"),
+        ("1,2,3\n", "MALFORMED"),
+        ('1,"open\n', "ends inside a quoted value"),
+        ('1,5" disk\n2,3" disk\n', "stray quote"),
+        ('1,5" disk\n' + "2,x\n" * 600 + '2,3" disk\n', "stray quote"),
+    ],
+    ids=["spaces", "extra field", "open quote", "stray quotes", "distant stray quotes"],
+)
+def test_a_broken_csv_file_fails_alike_at_any_size(spark, tmp_path, split_size, lines, error):
+    # The damage is made up for the test.
+    (tmp_path / "in.csv").write_text("a,b\n" + "1,x\n" * 700 + lines + "1,x\n" * 700)
+    with pytest.raises((InputError, *SPARK_FAILURE), match=error):
+        read_csv(spark, str(tmp_path / "in.csv"), {"a": "string", "b": "string"}).collect()
 
 
 def test_csv_without_a_needed_column_is_refused(spark, tmp_path):
@@ -65,16 +95,31 @@ def test_csv_without_a_needed_column_is_refused(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "second_file, error",
-    [("b,a\n2,1\n", "FAILED_READ_FILE"), ("a,b\n1,2.5\n", "CAST_INVALID_INPUT")],
+    [("b,a\n2,1\n", "headers .* differ"), ("a,b\n1,2.5\n", "CAST_INVALID_INPUT")],
     ids=["header", "value"],
 )
 def test_csv_that_would_load_wrongly_stops_the_job(spark, tmp_path, second_file, error):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text(second_file)
-    with pytest.raises(SPARK_FAILURE, match=error):
+    with pytest.raises((InputError, *SPARK_FAILURE), match=error):
         read_csv(spark, str(tmp_path), {"a": "int", "b": "int"}).collect()
 
 
+def test_the_person_with_an_empty_id_survives_saved_labels(spark, tmp_path):
+    shop = Shop()
+    for month, person in enumerate(["", "a", "b", "c"], start=1):
+        shop.order(person, f"2018-0{month}-10", prices=[10 if person else 99], scores=[month])
+    folder = shop.save(tmp_path)
+    timeline = JOBS["risk_timeline_from_saved_labels"](spark, folder).collect()
+    assert [sum(row[1:]) for row in timeline] == [1, 1, 1, 1]
+    groups = JOBS["combined_segments"](spark, folder, str(tmp_path)).collect()
+    assert sorted(row.customer_unique_id for row in groups) == ["", "a", "b", "c"]
+    # Prices vary, and so can be correlated, only if that person is among the rows.
+    matrix = JOBS["combined_feature_correlations"](spark, folder, saved_in=str(tmp_path))
+    [price] = matrix.where("feature_a = 'price_mean' AND feature_b = feature_a").collect()
+    assert price.correlation == pytest.approx(1)
+
+
 def test_exports_from_pandas_load_under_the_database_names(spark, sample_shop, tmp_path):
     for table in SOURCE_TABLES:
         export = tmp_path / f"{ingestion.EXPORT_NAMES.get(table, table)}.csv"
