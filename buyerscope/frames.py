@@ -19,6 +19,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def summary_table(summary: DataFrame) -> DataFrame:
+    """Compute a summary with a fixed, small number of rows once, for several reports to share."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema).coalesce(1)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

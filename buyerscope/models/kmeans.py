@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerscope.frames import small_table
-from buyerscope.runtime import run_for_each
+from buyerscope.runtime import cached, run_for_each
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +27,11 @@ SWEEP = (2, 3, 4, 5, 6, 7)
 _MAX_ITERATIONS = 300
 _ATTEMPTS = 8
 _NO_MOVE = 1e-9
+_TOLERANCE = 0.01
+
+
+class UnsettledFit(RuntimeError):
+    """K-means found no clusters whose members are nearest to their own mean."""
 
 
 class Cluster(NamedTuple):
@@ -49,43 +55,23 @@ class Cluster(NamedTuple):
 
 @dataclass(frozen=True)
 class Points:
-    """The feature columns of a stored table. ``weight`` names a count of identical points."""
+    """The feature columns of a table. ``weight`` names a count of identical points."""
 
     frame: DataFrame
     features: Sequence[str]
     weight: str = "1"
 
     def cluster(
-        self, k: int = CLUSTERS, seed: int = SEED, tolerance: float = 0.01
+        self, k: int = CLUSTERS, seed: int = SEED, tolerance: float = _TOLERANCE
     ) -> list[Cluster]:
         """Fit ``k`` clusters, or one per distinct point if those are fewer, sorted by centre.
 
-        Centres end within ``tolerance`` times the points' typical distance from their means.
-        MLlib may stop short of that or leave a cluster empty; it then starts again more carefully.
+        At most the share ``tolerance`` of the points may lie nearer to another cluster's mean than
+        to their own. MLlib may stop short of that or leave a cluster empty. It then starts again
+        from the same seed but more carefully, and raises ``UnsettledFit`` if that does not help.
         """
-        if self._spread is None:
-            return []
-        vectors = self.frame.select(
-            array_to_vector(F.expr(_array(f"double({name})" for name in self.features))),
-            F.expr(f"double({self.weight})"),
-        ).toDF("features", "weight")
-        for attempt in range(_ATTEMPTS):
-            step = max(0 if attempt else tolerance / (2 * k), _NO_MOVE)
-            model = KMeans(
-                k=k,
-                seed=seed + attempt,
-                initSteps=2 + k * attempt,
-                tol=step * self._spread,
-                maxIter=_MAX_ITERATIONS,
-                weightCol="weight",
-                # The block solver fails when there are fewer than k distinct points.
-                solver="row",
-            ).fit(vectors)
-            clusters = self._describe(sorted(center.tolist() for center in model.clusterCenters()))
-            if self._is_settled(clusters, k, tolerance):
-                return clusters
-        log.warning("k-means with k=%d has not settled after %d attempts", k, _ATTEMPTS)
-        return clusters
+        with self._in_memory() as points:
+            return points._fit(k, seed, tolerance)
 
     def assign(self, clusters: Sequence[Cluster], column: str) -> DataFrame:
         """Add the number of each point's nearest centre, the first one on ties."""
@@ -120,22 +106,52 @@ class Points:
     def sweep(self, ks: Sequence[int] = SWEEP, seed: int = SEED) -> DataFrame:
         """Fit every ``k`` side by side, and report centres, sizes, inertia and silhouette."""
 
-        def trial(k: int) -> tuple:
-            clusters = self.cluster(k, seed)
+        def trial(points: Points, k: int) -> tuple:
+            clusters = points._fit(k, seed, _TOLERANCE)
             sizes = [cluster.size for cluster in clusters]
             centers = [cluster.center for cluster in clusters]
             inertia = math.fsum(cluster.inertia for cluster in clusters)
-            return k, sum(sizes), centers, sizes, inertia, self.silhouette(clusters)
+            return k, sum(sizes), centers, sizes, inertia, points.silhouette(clusters)
 
         spark = self.frame.sparkSession
-        log.info("sweeping k over points that spread by %s", self._spread)
+        with self._in_memory() as points:
+            log.info("sweeping k over points that spread by %s", points._spread)
+            trials = run_for_each(spark, ks, partial(trial, points))
         return small_table(
             spark,
-            run_for_each(spark, ks, trial).values(),
+            trials.values(),
             "k int, persons bigint, centers array<array<double>>, sizes array<bigint>, "
             "inertia double, silhouette double",
         )
 
+    @contextmanager
+    def _in_memory(self) -> Iterator[Points]:
+        """Build the coordinates and MLlib's vectors once, for every pass of every fit."""
+        vector = array_to_vector(F.expr(_array(f"double({name})" for name in self.features)))
+        columns = *self.features, vector.alias("features"), F.expr(self.weight).alias("weight")
+        with cached(self.frame.select(*columns)) as frame:
+            yield Points(frame, self.features, "weight")
+
+    def _fit(self, k: int, seed: int, tolerance: float) -> list[Cluster]:
+        if self._spread is None:
+            return []
+        for attempt in range(_ATTEMPTS):
+            step = max(0 if attempt else tolerance / (2 * k), _NO_MOVE)
+            model = KMeans(
+                k=k,
+                seed=seed,
+                initSteps=2 + k * attempt,
+                tol=step * self._spread,
+                maxIter=_MAX_ITERATIONS,
+                weightCol="weight",
+                # The block solver fails when there are fewer than k distinct points.
+                solver="row",
+            ).fit(self.frame)
+            clusters = self._describe(sorted(center.tolist() for center in model.clusterCenters()))
+            if self._is_settled(clusters, k, tolerance):
+                return clusters
+        raise UnsettledFit(f"k-means with k={k} has not settled after {_ATTEMPTS} attempts")
+
     @cached_property
     def _spread(self) -> float | None:
         """The points' typical distance from their overall mean, or None without points."""
@@ -167,15 +183,16 @@ class Points:
         ]
 
     def _is_settled(self, clusters: Sequence[Cluster], k: int, tolerance: float) -> bool:
-        """Tell whether the centres lie at their means, and no cluster is needlessly empty."""
-        allowed = sum(
-            tolerance**2 * cluster.inertia + (_NO_MOVE * self._spread) ** 2 * cluster.size
-            for cluster in clusters
-        )
-        if self._spread and sum(cluster.slack for cluster in clusters) > allowed:
+        """Tell whether no cluster is needlessly empty, and few points are nearer another mean."""
+        occupied = [cluster for cluster in clusters if cluster.size]
+        distinct_points = self.frame.select(*self.features).distinct()
+        if len(occupied) < k and len(occupied) < distinct_points.count():
             return False
-        occupied = sum(cluster.size > 0 for cluster in clusters)
-        return occupied == k or occupied == self.frame.select(*self.features).distinct().count()
+        to_means = _array(self._distance(cluster.mean) for cluster in occupied)
+        is_astray = f"int({to_means}[nearest] > array_min({to_means}))"
+        located = self._locate([cluster.center for cluster in occupied])
+        [(astray,)] = located.selectExpr(f"sum({self.weight} * {is_astray})").collect()
+        return astray <= tolerance * sum(cluster.size for cluster in occupied)
 
 
 def _array(elements: Iterable[str]) -> str:

@@ -14,7 +14,7 @@ from buyerscope.functions.dates import elapsed_seconds
 from buyerscope.operators.facts import Facts
 from buyerscope.operators.measures import highest, lowest, total
 from buyerscope.operators.ranking import SortedRanges
-from buyerscope.runtime import materialize, stored_table
+from buyerscope.runtime import stored_table
 from buyerscope.sources.schemas import CATEGORY, MONEY_TOTAL, PERSON, PURCHASED
 
 AMOUNTS = ("payment_value", "payment_installments", "price", "review_score")
@@ -125,7 +125,7 @@ def build_profiles(facts: Facts, features: Mapping[str, str]) -> Profiles:
     """Give every person the ``features``, their favourite category and city, and codes for both."""
     summary = describe(profile_groups(facts), [PERSON])
     chosen = (f"{definition} AS {name}" for name, definition in features.items())
-    persons = materialize(summary.selectExpr(PERSON, *chosen, *FAVOURITES))
+    persons = stored_table(summary.selectExpr(PERSON, *chosen, *FAVOURITES))
     codes = label_codes(persons, list(CODES))
     coded = look_up(persons, codes, CODES).selectExpr(*persons.columns, *CODES.values())
     return Profiles(coded, codes)

@@ -34,7 +34,7 @@ def cluster_clients(facts: Facts, k: int = CLUSTERS, scale: bool = False) -> Dat
     """Return each person's eight profile features and the ``cluster_id`` that they lead to."""
     features = [*CLIENT_FEATURES, *CODES.values()]
     persons = build_profiles(facts, CLIENT_FEATURES).persons.select(PERSON, *features)
-    return _with_cluster(materialize(persons), features, k, scale)
+    return _with_cluster(persons, features, k, scale)
 
 
 def client_profiles(

@@ -75,10 +75,13 @@ def expose_package(spark: SparkSession) -> None:
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
 
 
-def task_count(spark: SparkSession, rows: float, min_rows_per_task: int) -> int:
-    """Choose the partitions of an iterative fit: all cores busy, unless tasks would be tiny."""
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_rows_per_task))
-    return max(1, busy, math.ceil(rows / _MAX_ROWS_PER_TASK))
+def task_count(rows: float, min_rows_per_task: int) -> int:
+    """Choose the partitions of an iterative fit from its rows alone, so any cluster fits alike.
+
+    Their number grows with the root of the rows, until tasks would become too large.
+    """
+    gentle = math.ceil(math.sqrt(rows / min_rows_per_task))
+    return max(1, gentle, math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
 @contextmanager
