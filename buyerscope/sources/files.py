@@ -27,10 +27,11 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """Spell a path as an escaped URI with its scheme, so that it means the same everywhere."""
+def full_uri(spark: SparkSession, path: str, *, escaped: bool = True) -> str:
+    """Spell a path as a URI with its scheme, so that it means the same everywhere."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    qualified = system.makeQualified(location)
+    return qualified.toUri().toASCIIString() if escaped else qualified.toString()
 
 
 def put_marker(spark: SparkSession, path: str) -> None:

@@ -10,19 +10,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyerscope.frames import small_table
+from buyerscope.frames import small_table, union_all
 from buyerscope.runtime import materialize
 from buyerscope.sources import files
+from buyerscope.sources.buckets import BucketedTable
 from buyerscope.sources.schemas import ddl
 
 _VERSION = "stored_version"
-_CHANGES, _FULL = "changes", "full"
-_FOLDER_NAME = re.compile(rf"(?P<version>\d+)-(?P<kind>{_CHANGES}|{_FULL})-\w+")
+_FOLDER_NAME = re.compile(r"(?P<first>\d+)-(?P<last>\d+)-\w+")
 
 
 class _Commit(NamedTuple):
-    version: int
-    kind: str
+    """A folder with the newest row of each key that the versions ``first`` to ``last`` changed."""
+
+    first: int
+    last: int
     folder: str
 
 
@@ -31,8 +33,12 @@ class KeyedTable:
 
     Each upsert writes just the changed rows to a new folder, which counts only once it is marked
     finished. A stop at any point therefore leaves the previous table readable. A ``version`` that
-    a restarted stream writes a second time counts once. After ``max_changes`` upserts the table is
-    folded into one full copy. Older folders stay, since readers may still be using them.
+    a restarted stream writes a second time counts once.
+
+    Folders are bucketed by the first key, so finding a batch's rows reads only the buckets that it
+    touches and shuffles none of them. Beyond ``max_folders``, the newest are folded into one, but
+    never into a much larger one: a row is rewritten a logarithmic number of times. Folded folders
+    stay, since readers may still be using them.
     """
 
     def __init__(
@@ -41,36 +47,48 @@ class KeyedTable:
         path: str,
         columns: Mapping[str, str],
         keys: Sequence[str],
-        max_changes: int = 16,
+        max_folders: int = 16,
+        buckets: int = 0,
     ) -> None:
         self._spark = spark
         self._path = path
         self._columns = dict(columns)
+        self._schema = ddl({**columns, _VERSION: "bigint"})
         self._keys = list(keys)
-        self._max_changes = max_changes
+        self._max_folders = max_folders
+        self._buckets = buckets
 
     def next_version(self) -> int:
         """Return the number of the next upsert, which is 0 for a table never written."""
-        return max((commit.version + 1 for commit in self._live_commits()), default=0)
+        return max((commit.last + 1 for commit in self._live_commits()), default=0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """Return the current rows, or the rows as they stood ``before`` a version."""
         commits = self._live_commits(before)
-        if not commits:
-            return small_table(self._spark, [], ddl(self._columns))
-        base = self._scan(commits[:1]).drop(_VERSION)
-        if len(commits) == 1:
-            return base
-        newest = F.max_by(F.struct(*self._columns), _VERSION).alias("newest")
-        changed = self._scan(commits[1:]).groupBy(*self._keys).agg(newest).select("newest.*")
-        return changed.unionByName(base.join(changed, self._keys, "left_anti"))
+        if len(commits) < 2:
+            return self._scan(commits).drop(_VERSION)
+        changed = self._newest(self._scan(commits[1:]))
+        unchanged = self._scan(commits[:1]).drop(_VERSION).join(changed, self._keys, "left_anti")
+        return changed.unionByName(unchanged)
+
+    def matching(self, batch: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, for the rows that share their first key with a row of a stored batch."""
+        key, touched = self._keys[0], {}
+        wanted = batch.select(key).distinct().hint("shuffle_hash")
+        found = [
+            BucketedTable(self._spark, commit.folder, key, self._schema)
+            .near(batch, touched)
+            .join(wanted, key, "left_semi")
+            for commit in self._live_commits(before)
+        ]
+        return self._newest(union_all(found) if found else self._scan([]))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Put ``rows``, one per key, in place of any with the same keys; return them as stored."""
         version = self.next_version() if version is None else version
-        commit = self._commit(rows, version, _CHANGES)
-        if len(self._live_commits()) > self._max_changes:
-            self._commit(self.read(), version, _FULL)
+        commit = self._commit(rows, version, version)
+        if len(commits := self._live_commits()) > self._max_folders:
+            self._fold(commits)
         return self._scan([commit]).drop(_VERSION)
 
     def merge(
@@ -79,39 +97,54 @@ class KeyedTable:
         combine: Callable[[DataFrame], DataFrame],
         version: int | None = None,
     ) -> None:
-        """Upsert what ``combine`` makes of ``rows`` and the stored rows with the same keys."""
+        """Upsert what ``combine`` makes of ``rows`` and the stored rows ``matching`` them."""
         version = self.next_version() if version is None else version
         rows = self._typed(rows)
         if version > 0:
             new = materialize(rows)
-            rows = self.read(before=version).join(new, self._keys, "left_semi").unionByName(new)
+            rows = self.matching(new, before=version).unionByName(new)
         self.upsert(combine(rows), version)
 
+    def _fold(self, commits: Sequence[_Commit]) -> None:
+        """Merge the two newest commits, and older ones while these are at most twice as large."""
+        sizes = [files.total_bytes(self._spark, commit.folder) for commit in commits]
+        start = len(commits) - 2
+        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        folded = commits[start:]
+        self._commit(self._newest(self._scan(folded)), folded[0].first, folded[-1].last)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*self._columns), _VERSION).alias("newest")
+        return rows.groupBy(*self._keys).agg(newest).select("newest.*")
+
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in self._columns.items())
         )
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> _Commit:
-        folder = f"{self._path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-        self._typed(rows).withColumn(_VERSION, F.lit(version).cast("bigint")).write.parquet(folder)
-        files.mark_finished(self._spark, folder)
-        return _Commit(version, kind, folder)
+    def _commit(self, rows: DataFrame, first: int, last: int) -> _Commit:
+        folder = f"{self._path}/{first:010d}-{last:010d}-{uuid.uuid4().hex}"
+        versioned = self._typed(rows).withColumn(_VERSION, F.lit(last).cast("bigint"))
+        BucketedTable.write(versioned, folder, self._keys[0], self._buckets)
+        return _Commit(first, last, folder)
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        """Return the newest full copy and one commit for each later version, oldest first."""
-        live: dict[int, _Commit] = {}
-        for name in reversed(files.list_names(self._spark, self._path)):
-            if not (parts := _FOLDER_NAME.fullmatch(name)):
-                continue
-            commit = _Commit(int(parts["version"]), parts["kind"], f"{self._path}/{name}")
-            in_time = before is None or commit.version < before
+        """Return the widest finished commits that cover each version once, oldest first."""
+        names = map(_FOLDER_NAME.fullmatch, files.list_names(self._spark, self._path))
+        commits = (
+            _Commit(int(name["first"]), int(name["last"]), f"{self._path}/{name[0]}")
+            for name in filter(None, names)
+        )
+        live: list[_Commit] = []
+        for commit in sorted(commits, key=lambda commit: (-commit.last, commit.first)):
+            in_time = before is None or commit.last < before
             if in_time and files.is_finished(self._spark, commit.folder):
-                live[commit.version] = commit
-                if commit.kind == _FULL:
-                    break
-        return sorted(live.values())
+                live.insert(0, commit)
+                before = commit.first
+        return live
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        schema = ddl({**self._columns, _VERSION: "bigint"})
-        return self._spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
+        if not commits:
+            return small_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*(each.folder for each in commits))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from buyerscope.runtime import fresh_folder
 from buyerscope.sources import csv_files, files
+from buyerscope.sources.buckets import BucketedTable
 from buyerscope.sources.tables import InputError
 
 log = logging.getLogger(__name__)
@@ -87,3 +89,13 @@ class JobOutput:
             log.info("keeping the finished table %s", self.path(name))
             return self.spark.read.parquet(self.path(name))
         return self.write_table(name, build())
+
+    def bucketed_once(self, name: str, key: str, build: Callable[[], DataFrame]) -> BucketedTable:
+        """Like ``table_once``, for a table that many small batches are joined to by ``key``."""
+        parent = self.path(name)
+        attempts = (f"{parent}/{each}" for each in files.list_names(self.spark, parent))
+        folder = next((each for each in attempts if files.is_finished(self.spark, each)), None)
+        if folder is None:
+            folder = f"{parent}/{uuid.uuid4().hex}"
+            BucketedTable.write(build(), folder, key)
+        return BucketedTable(self.spark, folder, key)

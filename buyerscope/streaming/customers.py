@@ -1,8 +1,9 @@
 """Streams that combine arriving rows with the static tables and merge them into stored results.
 
-The joins run inside each micro-batch as ordinary queries, where Spark can choose them by size and
-divide hot keys. What a stream needs of the static tables is prepared on its first start and kept
-in its output folder, so a restart continues against the very same data.
+What a stream needs of the static tables is prepared on its first start and kept in its output
+folder, so a restart continues against the very same data. These tables and the stored results are
+bucketed by their join keys: a micro-batch reads only the buckets that it touches, and only the batch
+itself is shuffled.
 """
 
 from __future__ import annotations
@@ -64,14 +65,13 @@ def stream_monthly_orders(
     """
     tables = Marketplace(spark, input_dir)
     output = JobOutput(spark, output_dir, "stream_monthly_orders")
-    bands = output.table_once("customer_risk", lambda: _customer_risk(tables))
+    bands = output.bucketed_once("customer_risk", "customer_id", lambda: _customer_risk(tables))
     *keys, count = _MONTHLY_COLUMNS
-    counts = KeyedTable(spark, output.path("counts"), _MONTHLY_COLUMNS, keys)
+    counts = KeyedTable(spark, output.path("counts"), _MONTHLY_COLUMNS, keys, buckets=1)
 
     def store(orders: DataFrame, batch_id: int) -> None:
         added = (
-            orders.where(F.col(PURCHASED).isNotNull())
-            .join(bands, "customer_id", "left")
+            bands.join_to(orders.where(F.col(PURCHASED).isNotNull()), "left")
             .fillna({"churn_risk": UNLABELLED})
             .groupBy(order_month("month_start"), "churn_risk")
             .agg(F.count("*").alias(count))
@@ -95,11 +95,11 @@ def stream_cohort_counts(
     output = JobOutput(spark, output_dir, "stream_cohort_counts")
     facts_of = _order_matcher(Marketplace(spark, input_dir), output)
     activity = KeyedTable(spark, output.path("activity"), _ACTIVITY_COLUMNS, [*_ACTIVITY_COLUMNS])
-    counts = KeyedTable(spark, output.path("counts"), _COHORT_COLUMNS, cohorts.CELL)
+    counts = KeyedTable(spark, output.path("counts"), _COHORT_COLUMNS, cohorts.CELL, buckets=1)
 
     def store(orders: DataFrame, batch_id: int) -> None:
         arrived = activity.upsert(cohorts.active_months(facts_of(orders)), batch_id)
-        earlier = activity.read(before=batch_id).join(arrived, PERSON, "left_semi")
+        earlier = activity.matching(arrived, before=batch_id)
         change = cohorts.count_changes(earlier, arrived)
         counts.merge(change, _adding(cohorts.CELL, "persons"), batch_id)
 
@@ -119,18 +119,14 @@ def stream_rfm_metrics(
     """
     output = JobOutput(spark, output_dir, "stream_rfm_metrics")
     tables = Marketplace(spark, input_dir)
-    orders = output.table_once("facts_per_payment", lambda: _facts_per_payment(tables))
+    orders = output.bucketed_once("orders", "order_id", lambda: _facts_per_payment(tables))
     metrics = KeyedTable(spark, output.path("persons"), _METRIC_COLUMNS, [PERSON])
 
     def store(payments: DataFrame, batch_id: int) -> None:
-        facts = (
-            complete_rows(payments, PAYMENTS)
-            .join(orders, "order_id")
-            .selectExpr(
-                "*",
-                f"payment_value * {FACT_ROWS} AS payment_value_sum",
-                f"payment_value * payment_value * {FACT_ROWS} AS payment_value_squares",
-            )
+        facts = orders.join_to(complete_rows(payments, PAYMENTS)).selectExpr(
+            "*",
+            f"payment_value * {FACT_ROWS} AS payment_value_sum",
+            f"payment_value * payment_value * {FACT_ROWS} AS payment_value_squares",
         )
         metrics.merge(rfm.value_metrics(facts), rfm.merge_value_metrics, batch_id)
 
@@ -188,14 +184,22 @@ def _order_matcher(
     tables: Marketplace, output: JobOutput, measures: Sequence[Measure] = (), by: Sequence[str] = ()
 ) -> Callable[[DataFrame], DataFrame]:
     """Return the function from arriving orders to their clean facts, grouped per order."""
-    lines = output.table_once(
-        "order_lines", lambda: _static_facts(tables).per_order_id(*measures, by=by)
-    )
-    customers = complete_rows(tables["shop_customers"], "shop_customers")
-    return lambda orders: (
-        complete_rows(orders, "shop_orders").join(customers, "customer_id").join(lines, "order_id")
+    lines, customers = run_together(
+        output.spark,
+        lambda: output.bucketed_once(
+            "order_lines", "order_id", lambda: _static_facts(tables).per_order_id(*measures, by=by)
+        ),
+        lambda: output.bucketed_once(
+            "customers", "customer_id", lambda: _static_facts(tables).customers
+        ),
     )
 
+    def facts_of(orders: DataFrame) -> DataFrame:
+        complete = complete_rows(orders, "shop_orders")
+        return customers.join_to(complete).join(lines.near(complete), "order_id")
+
+    return facts_of
+
 
 def _adding(keys: Sequence[str], count: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.groupBy(*keys).agg(F.sum(count).alias(count))

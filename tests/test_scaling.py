@@ -16,6 +16,8 @@ from buyerscope.operators.segments import segment_persons
 from buyerscope.plans import sql
 from buyerscope.runtime import materialize
 from buyerscope.session import temporary_settings
+from buyerscope.sources.keyed_table import KeyedTable
+from buyerscope.sources.outputs import JobOutput
 from buyerscope.sources.schemas import LINE_TABLES, SOURCE_TABLES
 from buyerscope.sources.tables import Marketplace
 from tests.shops import ITEM_HEADER, Shop
@@ -160,3 +162,38 @@ def test_a_large_order_is_built_by_many_tasks_under_default_settings(spark, tmp_
     rows = build(Marketplace(spark, shop.save(tmp_path)), rows_per_slice=100)
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8_000 and max(sizes) <= 1_000
+
+
+def shuffled_columns(frame):
+    """Return what each shuffle or broadcast directly above a Parquet scan carries."""
+    frame.collect()
+    found = []
+
+    def visit(node, exchange):
+        name = node.nodeName()
+        if name.startswith("Scan parquet") and exchange:
+            found.append(exchange)
+        if "Exchange" in name or "Join" in name:
+            exchange = node.schema().simpleString() if "Exchange" in name else None
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        for child in [node.plan()] if "QueryStage" in name else children:
+            visit(child, exchange)
+
+    visit(frame._jdf.queryExecution().executedPlan().executedPlan(), None)
+    return found
+
+
+def test_only_the_batch_moves_when_it_meets_stored_rows(spark, tmp_path):
+    stored = spark.range(ROWS).selectExpr("string(id) AS key", "id AS n")
+    batch = spark.range(2).selectExpr("string(id) AS key")
+    output = JobOutput(spark, str(tmp_path / "it's 100%"), "job")
+    static = output.bucketed_once("static", "key", lambda: stored)
+    table = KeyedTable(spark, output.path("keyed"), dict(stored.dtypes), ["key"])
+    for _ in range(2):
+        table.upsert(stored)
+    with temporary_settings(spark, AS_IF_LARGE):
+        assert shuffled_columns(batch.join(output.write_table("plain", stored), "key"))
+        for found in (static.join_to(batch), table.matching(batch)):
+            assert shuffled_columns(found) == [] and sorted(found.collect()) == [("0", 0), ("1", 1)]
+    assert static.near(batch).count() < ROWS / 3
+    assert spark.catalog.listTables() == []

@@ -253,3 +253,11 @@ class TestKeyedTable:
         assert table.read().collect() == [("a", 1)]
         table.upsert(rows(a=3))
         assert table.read().collect() == [("a", 3)]
+
+    def test_small_changes_never_rewrite_a_large_table(self, spark, table, rows, tmp_path):
+        table.upsert(spark.range(20_000).selectExpr("md5(string(id)) AS key", "id AS n"))
+        for version in range(4):
+            table.upsert(rows(a=version))
+        assert len(list(tmp_path.glob("0000000000-*"))) == 1
+        assert table.read().count() == 20_001
+        assert table.matching(rows(a=0, unknown=0)).collect() == [("a", 3)]
