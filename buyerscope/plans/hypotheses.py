@@ -1,25 +1,28 @@
 """The business study: 18 hypotheses, each measured as an effect size and judged by a threshold.
 
 With billions of rows every difference is statistically significant, so the verdicts rest on
-whether an effect is large enough to act on, not on p-values.
+whether an effect is large enough to act on, not on p-values. For smaller shops,
+``hypothesis_significance`` tells whether the differences between groups could be chance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buyerscope.frames import small_table
-from buyerscope.functions.aggregates import FACT_ROWS
-from buyerscope.functions.dates import delivery_days
+from buyerscope.functions.aggregates import FACT_ROWS, fact_mean, fact_rows
+from buyerscope.functions.dates import delivery_days, months_from, season_order
 from buyerscope.operators import reports
 from buyerscope.operators.correlation import correlation_matrix
 from buyerscope.operators.effects import Effect, correlation, lift, variation
 from buyerscope.operators.facts import Facts, clean_facts
 from buyerscope.operators.measures import total
+from buyerscope.operators.variance import analyse_variance
+from buyerscope.plans.inputs import read_clean
 from buyerscope.runtime import once, run_for_each, stored_table
 from buyerscope.sources.outputs import JobOutput
 from buyerscope.sources.schemas import DELIVERED, FACT_TABLES, PURCHASED
@@ -29,20 +32,38 @@ _IN_LARGE_CITY = "city_group = 'Large City'"
 
 
 class Hypothesis(NamedTuple):
-    """A claim, which holds if the effect in its report reaches ``threshold``, sign included."""
+    """A claim, which holds if the effect in its report reaches ``threshold``, sign included.
+
+    A claim with a second half names its report and effect under ``also``.
+    """
 
     claim: str
     report: str
     effect: Effect
     threshold: float
     either_sign: bool = False
+    also: tuple[str, Effect] | None = None
+
+    def parts(self) -> list[tuple[str, Effect]]:
+        """Return the report and the effect of each half."""
+        return [(self.report, self.effect), *filter(None, [self.also])]
 
-    def verdict(self, size: float | None) -> str:
-        """Judge a measured effect; one that the data cannot give leaves the claim undecided."""
-        if size is None:
-            return "undecided"
-        reached = (abs(size) if self.either_sign else size) / self.threshold
-        return "confirmed" if reached >= 1 else "not confirmed"
+    def verdict(self, sizes: Sequence[float | None]) -> str:
+        """Judge the measured effects; a claim is undecided if the data gives none of them."""
+        reached = [
+            (abs(size) if self.either_sign else size) / self.threshold >= 1
+            for size in sizes
+            if size is not None
+        ]
+        if not any(reached):
+            return "not confirmed" if reached else "undecided"
+        return "confirmed" if sum(reached) == len(sizes) else "partly confirmed"
+
+    def judge(self, evidence: Mapping[str, DataFrame]) -> tuple:
+        """Measure the claim, and return its row of the verdicts but for the number."""
+        halves = [(name, e.description, e.size(evidence[name])) for name, e in self.parts()]
+        first, second, *_ = *halves, (None, None, None)
+        return self.claim, *first, self.threshold, self.verdict([h[-1] for h in halves]), *second
 
 
 HYPOTHESES = (
@@ -79,7 +100,7 @@ HYPOTHESES = (
     Hypothesis(
         "Purchases peak in some months, beyond the trend.",
         report="monthly_orders",
-        effect=variation("over_trend"),
+        effect=variation("over_trend", weight="1"),
         threshold=0.1,
     ),
     Hypothesis(
@@ -138,15 +159,17 @@ HYPOTHESES = (
         either_sign=True,
     ),
     Hypothesis(
-        "Review scores vary with the month of purchase.",
+        "Review scores vary with the month and the season of purchase.",
         report="score_by_month",
         effect=variation("mean_score"),
+        also=("score_by_season", variation("mean_score")),
         threshold=0.02,
     ),
     Hypothesis(
-        "Customers in the large cities make larger payments.",
-        report="city_group_payment",
+        "Customers in the large cities make larger payments and pay more for freight.",
+        report="city_group_charges",
         effect=lift("mean_payment", _IN_LARGE_CITY),
+        also=("city_group_charges", lift("mean_freight", _IN_LARGE_CITY)),
         threshold=0.05,
     ),
     Hypothesis(
@@ -171,26 +194,66 @@ def hypothesis_report(
     evidence = run_for_each(
         spark, list(builders), lambda name: output.write_table(f"evidence/{name}", builders[name]())
     )
-    sizes = run_for_each(spark, HYPOTHESES, lambda h: h.effect.size(evidence[h.report]))
+    judged = run_for_each(spark, HYPOTHESES, lambda hypothesis: hypothesis.judge(evidence))
     verdicts = small_table(
         spark,
-        (
-            (number, h.claim, h.report, h.effect.description, size, h.threshold, h.verdict(size))
-            for number, (h, size) in enumerate(sizes.items(), start=1)
-        ),
+        ((number, *row) for number, row in enumerate(judged.values(), start=1)),
         "hypothesis_no int, claim string, evidence string, measure string, effect double, "
-        "threshold double, verdict string",
+        "threshold double, verdict string, "
+        "second_evidence string, second_measure string, second_effect double",
     )
     return output.write_table("verdicts", verdicts)
 
 
+def hypothesis_significance(spark: SparkSession, input_dir: str, level: float = 0.05) -> DataFrame:
+    """Test whether the study's group differences are more than chance, by analysis of variance.
+
+    One row for each of seven comparisons. An order counts once in each group in which it has facts,
+    with its mean there, so its many fact rows do not pass for independent evidence. The ten busiest
+    cities are a group each and all others one more. ``eta_squared`` is the share of variance that
+    the groups explain; with many orders it says more than ``significant`` does.
+    """
+    totals = ["payment_value", "freight_value", "review_score"]
+    groups = _shared_groups(
+        read_clean(spark, input_dir),
+        by=["payment_type", "seller_state", "review_score"],
+        totals=totals,
+        keep=["customer_city", PURCHASED, DELIVERED],
+    )()
+    busiest = [row.customer_city for row in reports.busiest_city_metrics(groups, 10).collect()]
+    city = F.when(F.col("customer_city").isin(busiest), F.col("customer_city"))
+    comparisons = {
+        "payment_by_type": ("payment_value", F.col("payment_type")),
+        "score_by_seller_state": ("review_score", F.col("seller_state")),
+        "score_by_month": ("review_score", F.month(PURCHASED)),
+        "score_by_season": ("review_score", season_order(PURCHASED)),
+        "payment_by_city": ("payment_value", city),
+        "freight_by_city": ("freight_value", city),
+        "days_by_score": ("delivery_days", F.col("review_score")),
+    }
+    timed = groups.withColumn("delivery_days_sum", delivery_days() * F.col(FACT_ROWS))
+
+    def test(name: str) -> tuple:
+        measure, group = comparisons[name]
+        orders = timed.groupBy("order_id", group.alias("label"))
+        analysis = analyse_variance(orders.agg(fact_mean(measure).alias("value")), "label", "value")
+        return name, *analysis, analysis.is_significant(level)
+
+    return small_table(
+        spark,
+        run_for_each(spark, list(comparisons), test).values(),
+        "test_name string, observations bigint, group_count bigint, eta_squared double, "
+        "f_statistic double, significant boolean",
+    )
+
+
 def _evidence(tables: Tables) -> dict[str, Callable[[], DataFrame]]:
     """Return a builder for each report. They share two stored groupings of the clean facts."""
     facts = clean_facts(tables)
     orders = _shared_groups(
         facts,
         by=["payment_type", "review_score"],
-        totals=["payment_value", "price", "review_score"],
+        totals=["payment_value", "price", "freight_value", "review_score"],
         keep=["order_status", "customer_city", PURCHASED, DELIVERED],
     )
     items = _shared_groups(
@@ -198,15 +261,16 @@ def _evidence(tables: Tables) -> dict[str, Callable[[], DataFrame]]:
     )
     return {
         "city_group_frequency": lambda: reports.city_group_frequency(orders()),
-        "city_group_payment": lambda: reports.mean_payment(orders(), reports.city_group()),
+        "city_group_charges": lambda: _city_group_charges(orders()),
         "payment_type_value": lambda: reports.mean_payment(orders(), "payment_type"),
         "reviewer_frequency": lambda: reports.frequency_by_delivery(orders()),
         "monthly_orders": lambda: _with_trend(reports.monthly_volume(orders())),
-        "orders_by_hour": lambda: reports.hourly_volume(orders()),
-        "orders_by_weekday": lambda: reports.weekday_volume(orders()),
+        "orders_by_hour": lambda: _with_quiet_times(reports.hourly_volume(orders()), 24),
+        "orders_by_weekday": lambda: _with_quiet_times(reports.weekday_volume(orders()), 7),
         "repeat_by_weekday": lambda: reports.repeat_by_weekday(orders()),
         "delivery_by_repeat": lambda: reports.delivery_by_repeat(orders()),
         "score_by_month": lambda: reports.score_by_month(orders()),
+        "score_by_season": lambda: reports.score_by_season(orders()),
         "score_vs_delivery": lambda: _score_vs_delivery(orders()),
         "delivery_and_price_by_score": lambda: reports.delivery_and_price_by_score(orders()),
         "basket_size_vs_score": lambda: reports.basket_size_vs_score(_regroup(orders())),
@@ -233,10 +297,32 @@ def _regroup(groups: DataFrame, *by: str) -> DataFrame:
     return groups.groupBy("order_id", *by).sum(*sums).toDF("order_id", *by, *sums)
 
 
-def _with_trend(months: DataFrame) -> DataFrame:
-    """Compare each month with its neighbours, which takes the shop's growth out."""
-    trend = F.avg(FACT_ROWS).over(Window.orderBy("month_start").rowsBetween(-1, 1))
-    return months.withColumn("over_trend", F.col(FACT_ROWS) / trend)
+def _with_quiet_times(volume: DataFrame, times: int) -> DataFrame:
+    """Give all hours or weekdays a row, since those without purchases are the strongest evidence."""
+    quiet = small_table(volume.sparkSession, ((n, 0) for n in range(times)), volume.schema.toDDL())
+    return volume.union(quiet).groupBy(volume.columns[0]).agg(fact_rows())
+
+
+def _with_trend(volume: DataFrame) -> DataFrame:
+    """Compare every calendar month with its neighbours, which takes the shop's growth out."""
+    in_order = Window.orderBy("month_start")
+    until = F.coalesce(F.add_months(F.lead("month_start").over(in_order), -1), "month_start")
+    months = (
+        volume.withColumn("until", until)
+        .withColumn(PURCHASED, F.explode(months_from("month_start", "until")))
+        .withColumn(FACT_ROWS, F.expr(f"IF({PURCHASED} = month_start, {FACT_ROWS}, 0)"))
+        .transform(reports.monthly_volume)
+    )
+    trend = F.avg(FACT_ROWS).over(in_order.rowsBetween(-1, 1))
+    return months.withColumn("over_trend", F.coalesce(F.try_divide(FACT_ROWS, trend), F.lit(1.0)))
+
+
+def _city_group_charges(groups: DataFrame) -> DataFrame:
+    return groups.groupBy(reports.city_group()).agg(
+        fact_rows(),
+        fact_mean("payment_value").alias("mean_payment"),
+        fact_mean("freight_value").alias("mean_freight"),
+    )
 
 
 def _score_vs_delivery(groups: DataFrame) -> DataFrame:

@@ -1,17 +1,18 @@
 """The two studies that put many reports into one table."""
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
+from buyerscope.operators.variance import f_tail
 from buyerscope.plans import sql
 from buyerscope.plans.exploration import eda_report
-from buyerscope.plans.hypotheses import HYPOTHESES, hypothesis_report
+from buyerscope.plans.hypotheses import HYPOTHESES, hypothesis_report, hypothesis_significance
 from buyerscope.plans.reports import customer_ltv, repeat_by_weekday
 from tests.shops import Shop
-from tests.support import assert_matches_sql, expected_frame
+from tests.support import assert_matches_sql, assert_same_rows, expected_frame
 
 
 def test_exploratory_report_holds_each_chart(spark, messy_shop):
@@ -38,7 +39,7 @@ def test_effects_match_pandas_on_the_wide_table(spark, messy_shop):
     facts["large"] = facts.customer_city.isin(["sao paulo", "rio de janeiro"])
     facts["delivered"] = facts.order_status == "delivered"
     buyers, products, baskets = map(facts.groupby, ("customer_id", "product_id", "order_id"))
-    months = facts.groupby("month_start").size()
+    months = facts.groupby("month_start").size().asfreq("MS", fill_value=0)
     days_by_score = facts.groupby("review_score").delivery_time.transform("mean").round(2)
 
     def lift(values, favoured):
@@ -56,11 +57,11 @@ def test_effects_match_pandas_on_the_wide_table(spark, messy_shop):
         lift(buyers.size(), buyers.delivered.any()),
         between(facts.payment_type, "payment_value"),
         products.product_description_lenght.mean().corr(products.size()),
-        variation(facts.month_start.map(months / months.rolling(3, 1, center=True).mean())),
+        variation((months / months.rolling(3, 1, center=True).mean()).fillna(1)),
         facts.review_score.corr(facts.delivery_time),
         between(bought.weekday, "is_repeat"),
-        variation(bought.hour.value_counts()),
-        variation(bought.weekday.value_counts()),
+        variation(np.bincount(bought.hour, minlength=24)),
+        variation(np.bincount(bought.weekday, minlength=7)),
         lift(facts.delivery_time, facts.is_repeat),
         lift(facts.is_repeat, facts.price < facts.price.median()),
         expected_frame(messy_shop, "purchases_vs_reviewing").correlation[0],
@@ -72,19 +73,40 @@ def test_effects_match_pandas_on_the_wide_table(spark, messy_shop):
     ]
     report = sorted(hypothesis_report(spark, messy_shop).collect())
     assert [row.effect for row in report] == pytest.approx(wanted)
+    seconds = between(bought.month % 12 // 3, "review_score"), lift(facts.freight_value, facts.large)
+    assert [row.second_effect for row in report[15:17]] == pytest.approx(seconds)
+
+
+def confirmed(spark, shop, folder):
+    report = hypothesis_report(spark, shop.save(folder)).collect()
+    return {r.hypothesis_no: r.verdict for r in report if r.verdict.startswith(("conf", "partly"))}
+
+
+def test_times_without_any_purchase_count_as_evidence(spark, tmp_path):
+    shop = Shop()
+    for day in ("2018-01-08", "2018-01-09", "2018-11-05", "2018-11-06"):
+        for hour in (10, 11):
+            shop.order(f"{day} {hour}", f"{day} {hour}:00")
+    assert confirmed(spark, shop, tmp_path) == dict.fromkeys([6, 9, 10], "confirmed")
+
+
+def test_an_even_shop_has_no_peaks(spark, tmp_path):
+    shop = Shop()
+    for number in range(4 * 24 * 7):
+        shop.order(f"u{number}", str(datetime(2018, 1, 1) + timedelta(hours=13 * number)))
+    assert confirmed(spark, shop, tmp_path) == {}
 
 
 def test_only_planted_effects_are_confirmed(spark, tmp_path):
     draw, shop = random.Random(5), Shop()
-    for number in range(200):
+    for number in range(24 * 7):
         days, city = draw.randrange(1, 25), draw.choice(["sao paulo", "elsewhere"])
         paid = 200 if city == "sao paulo" else 100
-        delivery, scores = timedelta(days), [5 - days // 5]
-        shop.order(
-            f"u{number}", payments=[paid], scores=scores, delivery=delivery, customer_city=city
-        )
-    report = hypothesis_report(spark, shop.save(tmp_path)).collect()
-    assert {row.hypothesis_no for row in report if row.verdict == "confirmed"} == {7, 17, 18}
+        bought = str(datetime(2018, 1, 1) + timedelta(hours=number))
+        outcome = {"delivery": timedelta(days), "scores": [5 - days // 5]}
+        shop.order(f"u{number}", bought, [paid], customer_city=city, **outcome)
+    wanted = {7: "confirmed", 17: "partly confirmed", 18: "confirmed"}
+    assert confirmed(spark, shop, tmp_path) == wanted
 
 
 def test_studies_of_an_empty_shop_claim_nothing(spark, empty_shop):
@@ -97,6 +119,8 @@ def test_evidence_equals_the_reports_of_the_same_name(spark, messy_shop, tmp_pat
     hypothesis_report(spark, messy_shop, str(tmp_path))
     for name in {hypothesis.report for hypothesis in HYPOTHESES} & set(sql.names()):
         stored = spark.read.parquet(f"{tmp_path}/hypothesis_report/evidence/{name}")
+        if "fact_rows" in stored.columns:
+            stored = stored.where("fact_rows > 0")
         assert_matches_sql(stored.drop("over_trend"), messy_shop, sql.statement(name))
 
 
@@ -112,3 +136,48 @@ def test_repeat_buying_can_be_judged_per_person(spark, tmp_path):
         ("once", 1, 10, 10),
         ("twice", 2, 20, 40),
     ]
+
+
+def test_analyses_of_variance_match_pandas_on_the_wide_table(spark, messy_shop):
+    facts = expected_frame(messy_shop, "timed_facts")
+    month, busiest = facts.month_start.dt.month, expected_frame(messy_shop, "top_city_metrics")
+    city = facts.customer_city.where(facts.customer_city.isin(busiest.customer_city), "the rest")
+    comparisons = {
+        "payment_by_type": (facts.payment_value, facts.payment_type),
+        "score_by_seller_state": (facts.review_score, facts.seller_state),
+        "score_by_month": (facts.review_score, month),
+        "score_by_season": (facts.review_score, month % 12 // 3),
+        "payment_by_city": (facts.payment_value, city),
+        "freight_by_city": (facts.freight_value, city),
+        "days_by_score": (facts.delivery_time, facts.review_score),
+    }
+    wanted = []
+    for name, (values, groups) in comparisons.items():
+        orders = values.groupby([groups, facts.order_id]).mean()
+        means = orders.groupby(level=0).transform("mean")
+        between, within = ((means - orders.mean()) ** 2).sum(), ((orders - means) ** 2).sum()
+        n, k = len(orders), groups.nunique()
+        wanted.append((name, n, k, between / (between + within), between / (k - 1) / within * (n - k)))
+    assert_same_rows(hypothesis_significance(spark, messy_shop).drop("significant").collect(), wanted)
+
+
+def test_significance_needs_several_groups_and_variation_within_them(spark, empty_shop, tmp_path):
+    shop = Shop()
+    for city, paid in zip("aaabbb", (1, 2, 3, 7, 8, 9)):
+        shop.order("u", payments=[paid], prices=[1] * paid, customer_city=city)
+    found = {row[0]: row[1:] for row in hypothesis_significance(spark, shop.save(tmp_path)).collect()}
+    assert found["payment_by_city"] == pytest.approx((6, 2, 54 / 58, 54, True))
+    assert found["payment_by_type"] == (6, 1, 0, None, None)
+    assert found["freight_by_city"] == (6, 2, None, None, None)
+    nothing = hypothesis_significance(spark, empty_shop).collect()
+    assert [row[1:] for row in nothing] == [(0, 0, None, None, None)] * 7
+
+
+# Published 0.95 quantiles of the F distribution, by their degrees of freedom.
+@pytest.mark.parametrize(
+    "between, within, quantile",
+    [(1, 1, 161.448), (2, 10, 4.1028), (10, 20, 2.3479), (1, 10**10, 3.8415), (24, 10**9, 1.5173)],
+)
+def test_the_f_distribution_matches_its_tables(between, within, quantile):
+    assert f_tail(quantile, between, within) == pytest.approx(0.05, abs=2e-5)
+    assert f_tail(1 / quantile, within, between) == pytest.approx(0.95, abs=2e-5)
