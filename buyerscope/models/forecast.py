@@ -12,13 +12,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyerscope.functions.aggregates import row_mean
 from buyerscope.functions.dates import elapsed_days, moment
 from buyerscope.operators.facts import Facts
-from buyerscope.operators.measures import total
+from buyerscope.operators.measures import filled, total
+from buyerscope.operators.ranking import SortedRanges
 from buyerscope.runtime import materialize
 from buyerscope.sources.schemas import PERSON, PURCHASED
 
@@ -28,13 +28,17 @@ SNAPSHOTS = (2, 1, 0)
 PREDICTORS = ("log_recency", "log_tenure", "log_orders", "log_payment")
 PROBABILITY = "return_probability"
 
-_RANKING_DECIMALS = 4
-
 
 def take_snapshots(facts: Facts, horizon_days: int) -> DataFrame:
-    """Per snapshot and person known by then: the ``PREDICTORS``, and whether they ``returned``."""
-    paid = facts.per_order(total("payment_value")).withColumn("payment", row_mean("payment_value"))
-    orders = materialize(paid.select(PERSON, PURCHASED, "payment"))
+    """Per snapshot and person known by then: the ``PREDICTORS``, and whether they ``returned``.
+
+    ``facts`` should be uncleaned, as an order counts long before it is delivered and reviewed.
+    """
+    paid = facts.per_order(total("payment_value"), filled("payment_value"))
+    payment = F.try_divide(F.col("payment_value_sum").cast("double"), "payment_value_count")
+    orders = materialize(
+        paid.where(F.col(PURCHASED).isNotNull()).select(PERSON, PURCHASED, payment.alias("payment"))
+    )
     [(latest,)] = orders.agg(F.max(PURCHASED)).collect()
     # An order's age at a snapshot is negative if it was placed afterwards.
     age = elapsed_days(PURCHASED, "latest") - F.col("snapshot") * horizon_days
@@ -81,18 +85,15 @@ def forecast_quality(scored: DataFrame) -> DataFrame:
     """Compare one snapshot's forecasts with what happened, in a single row.
 
     ``area_under_roc`` is the chance that someone who returned was rated above someone who did not.
-    Probabilities are rounded for it, so that a fixed number of levels is ranked, not the persons.
     """
-    levels = (
-        scored.groupBy(F.round(PROBABILITY, _RANKING_DECIMALS).alias("level"))
-        .agg(
-            F.sum("returned").alias("returned"),
-            F.count_if(F.col("returned") == 0).alias("lost"),
-            F.sum(PROBABILITY).alias("expected"),
-        )
-        .withColumn("lost_below", F.sum("lost").over(Window.orderBy("level")) - F.col("lost") / 2)
+    counts = scored.groupBy(PROBABILITY).agg(
+        F.sum("returned").alias("returned"),
+        F.count_if(F.col("returned") == 0).alias("lost"),
+        F.sum(PROBABILITY).alias("expected"),
     )
-    rightly_ordered = F.sum(F.col("returned") * F.col("lost_below"))
+    rising = SortedRanges(counts, [PROBABILITY], ["lost"])
+    levels = rising.with_running_totals(rising.rows, {"lost_so_far": "lost"})
+    rightly_ordered = F.sum(F.col("returned") * (F.col("lost_so_far") - F.col("lost") / 2))
     pairs = F.sum("returned").cast("double") * F.sum("lost")
     return levels.agg(
         F.sum(F.col("returned") + F.col("lost")).alias("persons"),

@@ -209,12 +209,18 @@ def marked_facts(
     none, and ``uncleaned_rows`` counts all its facts.
     """
     marked = {
-        table: tables[table].withColumn(_marked_complete(table), F.expr(_completeness(table)))
+        table: tables[table].withColumn(_marked_complete(table), F.expr(completeness(table)))
         for table in FACT_TABLES
     }
     return replace(uncleaned_facts(marked, catalogue=True), tallies=tallies)
 
 
+def purchases(tables: Tables) -> DataFrame:
+    """Return every order of a known person, whatever its status and however incomplete it is."""
+    persons = tables["shop_customers"].where(f"{PERSON} IS NOT NULL")
+    return tables["shop_orders"].join(persons, CUSTOMER)
+
+
 def translated_products(tables: Tables, how: str) -> DataFrame:
     """Add the English category name to the products."""
     return tables["products"].join(tables["category_translations"], "product_category_name", how)
@@ -243,11 +249,12 @@ def complete_rows(rows: DataFrame, table: str) -> DataFrame:
 
     Unlike ``dropna``, plain conditions reach the Parquet scan.
     """
-    return rows.where(_completeness(table))
+    return rows.where(completeness(table))
 
 
-def _completeness(table: str) -> str:
-    columns = [column for column in COLUMNS[table] if column in FACT_COLUMNS]
+def completeness(*tables: str) -> str:
+    """Return the SQL condition that a row has a value in every fact column of ``tables``."""
+    columns = [column for table in tables for column in COLUMNS[table] if column in FACT_COLUMNS]
     tests = [f"{column} IS NOT NULL" for column in columns]
     tests += [f"NOT isnan({column})" for column in columns if FACT_COLUMNS[column] == "double"]
     return " AND ".join(tests)

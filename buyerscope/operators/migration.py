@@ -42,11 +42,15 @@ def risk_migration(orders: DataFrame) -> DataFrame:
     return _moves(persons_per(scored, *scored.columns))
 
 
-def return_rates(orders: DataFrame, labelled_at: datetime) -> DataFrame:
-    """Band persons by their orders before a time, and count those of each band who bought later."""
-    returned = F.bool_or(F.col(PURCHASED) >= moment(labelled_at)).alias("returned")
-    persons = orders.groupBy(PERSON).agg(*rfm.activity_figures(before=labelled_at), returned)
-    known = materialize(persons.where("frequency > 0").drop(PERSON))
+def return_rates(orders: DataFrame, purchases: DataFrame, labelled_at: datetime) -> DataFrame:
+    """Band persons by their ``orders`` before a time, and count those with later ``purchases``."""
+    persons = orders.groupBy(PERSON).agg(*rfm.activity_figures(before=labelled_at))
+    returners = purchases.where(F.col(PURCHASED) >= moment(labelled_at)).select(PERSON).distinct()
+    known = materialize(
+        persons.where("frequency > 0")
+        .join(returners.withColumn("returned", F.lit(True)), PERSON, "left")
+        .drop(PERSON)
+    )
     return (
         rfm.rank_activity(known)
         .groupBy("churn_risk")

@@ -31,7 +31,8 @@ def _first_waits(orders: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy(PERSON).orderBy("day")
     visits = (
-        orders.select(PERSON, F.to_date(PURCHASED).alias("day"))
+        orders.where(F.col(PURCHASED).isNotNull())
+        .select(PERSON, F.to_date(PURCHASED).alias("day"))
         .distinct()
         .withColumn("is_first", F.row_number().over(in_order) == 1)
         .withColumn("gap", F.datediff(F.lead("day").over(in_order), "day"))

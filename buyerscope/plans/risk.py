@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from buyerscope.operators import estimates, evaluation, rfm
 from buyerscope.operators.distributions import persons_per, summarise
-from buyerscope.operators.facts import uncleaned_facts
+from buyerscope.operators.facts import clean_facts, purchases, uncleaned_facts
 from buyerscope.operators.migration import return_rates, risk_migration
 from buyerscope.plans.inputs import read_clean, read_uncleaned
 from buyerscope.runtime import materialize, run_together
 from buyerscope.sources.keyed_table import KeyedTable
 from buyerscope.sources.outputs import JobOutput
-from buyerscope.sources.schemas import ORDER_TABLES, PERSON
+from buyerscope.sources.schemas import FACT_TABLES, ORDER_TABLES, PERSON
 from buyerscope.sources.tables import Marketplace
 
 LABEL_COLUMNS = (PERSON, *rfm.MEASURES, *rfm.RANKS, "rfm_weighted", "churn_risk", "risk_code")
@@ -143,10 +143,12 @@ def risk_band_backtest(
 ) -> DataFrame:
     """Check the risk bands against what happened: how many persons of each band bought again.
 
-    Persons are labelled from their clean purchases before ``labelled_at`` alone.
+    Persons are labelled from their clean purchases before ``labelled_at`` alone. Any later order
+    counts as a return, also one that is not yet delivered or reviewed.
     """
-    orders = read_clean(spark, input_dir).per_order(*rfm.ACTIVITY_INPUT)
-    return return_rates(orders, labelled_at)
+    tables = Marketplace(spark, input_dir).require(*FACT_TABLES)
+    orders = clean_facts(tables).per_order(*rfm.ACTIVITY_INPUT)
+    return return_rates(orders, purchases(tables), labelled_at)
 
 
 def risk_confusion_matrix(spark: SparkSession, input_dir: str) -> DataFrame:

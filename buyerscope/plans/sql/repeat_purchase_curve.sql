@@ -1,7 +1,7 @@
--- uses: clean_order_facts
+-- uses: purchases
 WITH visits AS (
     SELECT customer_unique_id, list_sort(list(DISTINCT order_purchase_timestamp::DATE)) AS bought
-    FROM clean_order_facts GROUP BY ALL),
+    FROM purchases WHERE order_purchase_timestamp IS NOT NULL GROUP BY ALL),
 waits AS (
     SELECT (coalesce(bought[2], max(bought[-1]) OVER ()) - bought[1])::INT AS days,
         len(bought) > 1 AS came_back

@@ -10,8 +10,8 @@ import pytest
 
 from buyerscope.frames import small_table
 from buyerscope.models import forecast
-from buyerscope.plans import churn, cohorts
-from buyerscope.plans.inputs import read_clean
+from buyerscope.plans import churn, cohorts, risk
+from buyerscope.plans.inputs import read_uncleaned
 from tests.shops import Shop
 from tests.support import assert_same_rows, expected_frame, read_report
 
@@ -25,9 +25,23 @@ def test_newcomers_wait_only_as_long_as_they_were_observed(spark, tmp_path):
     assert sorted(curve.collect()) == [(2, 3, 0, 0.0), (10, 2, 1, 0.5), (20, 1, 0, 0.5)]
 
 
+def test_an_unreviewed_second_order_counts_as_a_return(spark, tmp_path):
+    shop = Shop()
+    shop.order("back", "2018-06-01")
+    shop.order("lost", "2018-06-01")
+    shop.order("back", "2018-07-11", scores=[])
+    folder = shop.save(tmp_path)
+    assert risk.risk_band_backtest(spark, folder).collect() == [("high", 2, 1, 0.5)]
+    assert cohorts.repeat_purchase_curve(spark, folder).collect() == [(40, 2, 1, 0.5)]
+    churn.repurchase_forecast(spark, folder, folder, horizon_days=30)
+    quality = read_report(tmp_path / "repurchase_forecast" / "quality")
+    assert (quality.persons.item(), quality.returned.item()) == (2, 1)
+
+
 def test_snapshots_know_nothing_of_later_orders(spark, messy_shop):
     orders = (
-        expected_frame(messy_shop, "clean_order_facts")
+        expected_frame(messy_shop, "uncleaned_facts")
+        .dropna(subset="order_purchase_timestamp")
         .groupby(["customer_unique_id", "order_id"])
         .agg(bought=("order_purchase_timestamp", "first"), paid=("payment_value", "mean"))
     )
@@ -37,16 +51,16 @@ def test_snapshots_know_nothing_of_later_orders(spark, messy_shop):
         for person, own in orders.groupby("customer_unique_id"):
             if not (known := own[own.bought <= taken]).empty:
                 ages = (taken - known.bought).dt.days
-                figures = ages.min(), ages.max(), len(known), max(known.paid.mean(), 0)
+                figures = ages.min(), ages.max(), len(known), max(0, known.paid.mean())
                 returned = own.bought.between(taken, taken + horizon, inclusive="right").any()
                 wanted.append((snapshot, person, *map(math.log1p, figures), int(returned)))
-    found = forecast.take_snapshots(read_clean(spark, messy_shop), horizon.days)
+    found = forecast.take_snapshots(read_uncleaned(spark, messy_shop), horizon.days)
     assert_same_rows(found.collect(), wanted)
 
 
 def test_quality_equals_the_count_of_rightly_ordered_pairs(spark):
     draw = random.Random(5)
-    chances = np.array([draw.randrange(20) / 20 for _ in range(300)])
+    chances = np.array([draw.randrange(20) / 20 + draw.randrange(3) / 1e9 for _ in range(300)])
     returned = np.array([draw.random() < chance for chance in chances])
     rows = zip(chances.tolist(), returned.astype(int).tolist())
     scored = small_table(spark, rows, f"{forecast.PROBABILITY} double, returned int")
