@@ -31,6 +31,7 @@ _JOBS = (
     quality.duplicate_count,
     quality.unmatched_keys,
     quality.clean_source_tables,
+    quality.order_quality_monitor,
     wide_tables.order_facts,
     wide_tables.clean_order_facts,
     wide_tables.order_facts_geo,
@@ -55,15 +56,18 @@ _JOBS = (
     cohorts.cohort_retention,
     cohorts.cohort_retention_by_state,
     cohorts.cohort_matrix,
+    cohorts.cohort_matrix_by_state,
     cohorts.cohort_assignment,
     cohorts.cohort_retention_by_segment,
     cohorts.cohort_revenue,
     cohorts.repeat_purchase_curve,
     cohorts.approx_active_customers,
+    cohorts.product_recommendations,
     maps.geo_centroids,
     maps.customer_locations,
     maps.segment_geo_points,
     maps.segment_heatmap,
+    maps.delivery_routes,
     clustering.client_profiles,
     clustering.extended_profiles,
     clustering.prune_collinear,
@@ -79,6 +83,7 @@ _JOBS = (
     churn.churn_boosted_trees,
     churn.churn_neural_net,
     churn.churn_model_comparison,
+    churn.churn_model_tuning,
     churn.score_saved_model,
     churn.predict_churn,
     churn.repurchase_forecast,
@@ -116,8 +121,8 @@ _JOBS = (
     reports.ltv_histogram,
     reports.ltv_density,
     hypotheses.hypothesis_report,
+    hypotheses.hypothesis_significance,
     services.run_services,
-    services.rehearse_restart,
     orders.stream_order_state,
     orders.stream_paid_orders,
     customers.stream_monthly_orders,

@@ -115,18 +115,15 @@ def cumulative_revenue(orders: DataFrame) -> DataFrame:
     return with_retention(cells).select(*CELL, "persons", "cohort_size", "revenue", per_person)
 
 
-def as_matrix(counts: DataFrame) -> DataFrame:
-    """Lay out each cohort as lists over all indexes in use, with null for an empty cell."""
+def as_matrix(counts: DataFrame, *by: str) -> DataFrame:
+    """Lay out each cohort as lists over the indexes in use for ``by``; an empty cell is null."""
     cells = F.expr("map_from_entries(collect_list(struct(cohort_index, persons))) AS cells")
-    indexes = "array_sort(array_distinct(flatten(collect_list(map_keys(cells)) OVER ())))"
+    in_use = F.collect_list(F.map_keys("cells")).over(Window.partitionBy(*by))
     return (
-        counts.groupBy("cohort_month")
+        counts.groupBy(*by, "cohort_month")
         .agg(cells)
-        .withColumn("cohort_indexes", F.expr(indexes))
-        .selectExpr(
-            "cohort_month",
-            "cohort_indexes",
-            "transform(cohort_indexes, index -> cells[index]) AS persons",
-            "transform(cohort_indexes, index -> cells[index] / cells[0]) AS retention",
-        )
+        .withColumn("cohort_indexes", F.array_sort(F.array_distinct(F.flatten(in_use))))
+        .withColumn("persons", F.expr("transform(cohort_indexes, index -> cells[index])"))
+        .withColumn("retention", F.expr("transform(persons, cell -> cell / persons[0])"))
+        .drop("cells")
     )

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.operators import cohorts, estimates, rfm
+from buyerscope.operators.facts import purchases
 from buyerscope.operators.measures import total
+from buyerscope.operators.recommendations import recommend_products
 from buyerscope.operators.repeat_buying import return_curve
 from buyerscope.operators.segments import segment_metrics
 from buyerscope.plans.inputs import read_clean
 from buyerscope.sources.outputs import JobOutput, folder_name
+from buyerscope.sources.schemas import FACT_TABLES
+from buyerscope.sources.tables import InputError, Marketplace
 
 
 def cohort_retention(
@@ -50,6 +54,16 @@ def cohort_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     return cohorts.as_matrix(cohorts.cohort_counts(months))
 
 
+def cohort_matrix_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lay out each state's cohort counts and retention as the matrices of the regional heat maps.
+
+    One row per state and cohort of ``cohort_retention_by_state``, with lists over the state's cohort
+    indexes. Retention is relative to the first of them, and null for a cohort without buyers there.
+    """
+    cells = cohorts.regional_retention(read_clean(spark, input_dir).per_order(), "customer_state")
+    return cohorts.as_matrix(cells, "customer_state")
+
+
 def cohort_assignment(spark: SparkSession, input_dir: str) -> DataFrame:
     """List each person's buying months with their cohort, to see who is behind a cohort cell."""
     return cohorts.with_cohort(cohorts.active_months(read_clean(spark, input_dir).per_order()))
@@ -69,7 +83,8 @@ def cohort_retention_by_segment(spark: SparkSession, input_dir: str) -> DataFram
 def cohort_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
     """Follow what each cohort has paid per member, to see what winning a customer is worth.
 
-    One row per cohort and month with a purchase. Every different payment counts once.
+    One row per cohort and month with a purchase. Every different payment counts once. As in
+    ``cohort_retention``, only orders with clean facts take part.
     """
     orders = read_clean(spark, input_dir).distinct_payments().per_order(total("payment_value"))
     return cohorts.cumulative_revenue(orders)
@@ -79,8 +94,9 @@ def repeat_purchase_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how soon first-time buyers come back, to judge after how long a silent one is lost.
 
     One row per number of calendar days after which somebody bought again or was last observed.
+    Every order with a purchase time counts, also one that is not yet delivered or reviewed.
     """
-    return return_curve(read_clean(spark, input_dir).per_order())
+    return return_curve(purchases(Marketplace(spark, input_dir)))
 
 
 def approx_active_customers(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -90,3 +106,19 @@ def approx_active_customers(spark: SparkSession, input_dir: str) -> DataFrame:
     exact, while persons come from sketches with a standard error of 0.8%.
     """
     return estimates.active_persons(read_clean(spark, input_dir).per_order())
+
+
+def product_recommendations(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, length: int = 5
+) -> DataFrame:
+    """Offer every person products, new to them, that buyers of their cohort and taste have bought.
+
+    Up to ``length`` rows per person of the clean facts, stored as a table. Their peers share their
+    cohort and favourite category. Products rank by their buyers among these peers, then among
+    everyone. Nothing that the person has ever ordered is offered, even if that order is incomplete.
+    """
+    if length < 1:
+        raise InputError("the length of a list must be at least 1")
+    offers = recommend_products(Marketplace(spark, input_dir).require(*FACT_TABLES), length)
+    output = JobOutput(spark, output_dir, "product_recommendations")
+    return output.write_table("recommendations", offers)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.operators import geography, rfm
 from buyerscope.operators.facts import UNCLEANED_ROWS, marked_facts, uncleaned_facts
+from buyerscope.operators.routes import route_metrics
 from buyerscope.operators.segments import segment_metrics
 from buyerscope.runtime import materialize
 from buyerscope.sources.outputs import JobOutput
@@ -56,6 +57,16 @@ def segment_heatmap(spark: SparkSession, input_dir: str, cell_degrees: float = 1
     return geography.grid_counts(points, *_LABELS, cell_degrees=cell_degrees)
 
 
+def delivery_routes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find where logistics fail, on every route from a seller's state to a customer's state.
+
+    A shipment is one seller's part of an order that has arrived, whatever else the order lacks. One
+    row per route, with exact quantiles of the whole days taken, the share that came after the
+    promised day, the mean review score and the mean distance between the two zip prefixes.
+    """
+    return route_metrics(Marketplace(spark, input_dir))
+
+
 def _points(tables: Tables) -> DataFrame:
     """Segment persons by their clean facts and locate them by all their facts, in one pass."""
     orders = marked_facts(tables).per_order(*rfm.VALUE_INPUT)

@@ -7,11 +7,11 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.frames import small_table
-from buyerscope.operators import quality
+from buyerscope.operators import order_checks, quality
 from buyerscope.operators.facts import uncleaned_facts
-from buyerscope.runtime import materialize, run_for_each
+from buyerscope.runtime import materialize, run_for_each, run_together, stored_table
 from buyerscope.sources.outputs import JobOutput
-from buyerscope.sources.schemas import SOURCE_TABLES
+from buyerscope.sources.schemas import FACT_TABLES, SOURCE_TABLES
 from buyerscope.sources.tables import Marketplace, table_file
 
 
@@ -70,3 +70,25 @@ def clean_source_tables(
         "table_name string, column_name string, rows_in bigint, rows_out bigint, "
         "null_rows bigint, kept boolean",
     )
+
+
+def order_quality_monitor(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, alert_factor: int = 2
+) -> DataFrame:
+    """Check every order, set the failing ones aside, and flag months in which a fault surges.
+
+    An order fails if it has no person, no items or no payments, if its times are out of order, or
+    if it forms no clean fact. One row per purchase month and rule; ``alert`` marks a share of
+    failures above ``alert_factor`` times that of all earlier months together. Orders without a
+    purchase time are counted under ``unknown``. Writes the ``quarantine``, with each failing order
+    and its failed rules, and the ``monthly`` figures.
+    """
+    tables = Marketplace(spark, input_dir).require(*FACT_TABLES)
+    checked = stored_table(order_checks.check_orders(tables))
+    output = JobOutput(spark, output_dir, "order_quality_monitor")
+    monthly, _ = run_together(
+        spark,
+        lambda: output.write_table("monthly", order_checks.monthly_failures(checked, alert_factor)),
+        lambda: output.write_table("quarantine", checked.where("size(failed_rules) > 0")),
+    )
+    return monthly

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from buyerscope.plans import sql
@@ -41,6 +42,8 @@ def start_session() -> SparkSession:
 
 def sample_folder(name: str) -> str:
     """Return one of the folders of sample tables, such as ``sf0.001``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 

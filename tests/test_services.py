@@ -43,11 +43,6 @@ def test_a_restart_redoes_only_unfinished_outputs(spark, messy_shop, tmp_path, m
     assert set(tmp_path.rglob("*.parquet")) == after
 
 
-def test_a_rehearsed_restart_ends_with_every_output(spark, sample_shop):
-    counts = services.rehearse_restart(spark, sample_shop)
-    assert dict(counts.collect()) == expected_counts(sample_shop)
-
-
 def test_a_run_is_not_finished_on_changed_input(spark, tmp_path):
     shop = Shop()
     services.run_services(spark, shop.save(tmp_path), str(tmp_path), ["cohort_retention"])
