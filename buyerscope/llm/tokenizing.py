@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import batched, chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,8 +18,9 @@ ID_BYTES = 4
 
 _ID_TYPE = "<u4"
 _WORDS_PER_CALL = 512
-_MEMO_BYTES = 128 << 20
-_MEMO_BYTES_PER_ENTRY = 110
+_MEMO_BYTES = 48 << 20
+# Each slice costs a pass over the memo, so slices are larger here than elsewhere.
+_SLICE_BYTES = 8 << 20
 
 
 class TextEncoder:
@@ -34,33 +36,47 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._end = np.array([end_id], _ID_TYPE).tobytes()
         self._by_word = by_word
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._words = pa.array([], pa.string())
+        self._word_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Return each text's ids and then the end id, as little-endian 32-bit numbers."""
-        texts = texts.fill_null("")
-        if self._by_word:
-            split = [text.split() for text in texts.cast(pa.large_binary()).to_pylist()]
-            self._remember(set(chain.from_iterable(split)))
-            packed = [b"".join(map(self._memo.__getitem__, words)) for words in split]
-        else:
-            encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            packed = [np.array(each.ids, _ID_TYPE).tobytes() for each in encoded]
-        return pa.array([ids + self._end for ids in packed], pa.binary())
-
-    def _remember(self, words: set[bytes]) -> None:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        for new in batched(words.difference(self._memo), _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(
-                [word.decode() for word in new], is_pretokenized=True, add_special_tokens=False
-            )
-            ids = np.array(encoding.ids, _ID_TYPE).tobytes()
-            lengths = np.bincount(np.array(encoding.word_ids, int), minlength=len(new))
-            cuts = (offsets_of(lengths) * ID_BYTES).tolist()
-            self._memo.update(zip(new, (ids[start:end] for start, end in zip(cuts, cuts[1:]))))
-            self._memo_bytes += len(ids) + sum(map(len, new)) + len(new) * _MEMO_BYTES_PER_ENTRY
+        texts = texts.fill_null("").cast(pa.string())
+        ids = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
+        return pc.binary_join_element_wise(ids, self._end, b"")
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        encoded = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return pa.array([np.array(each.ids, _ID_TYPE).tobytes() for each in encoded], pa.binary())
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.dictionary_encode()
+        places = self._remember(words.dictionary)
+        ids = self._word_ids.take(places).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """Return the places of distinct words in the memo, after encoding those that are new."""
+        if self._words.nbytes + self._word_ids.nbytes > _MEMO_BYTES:
+            # Common words are met first, so the older half is the one worth keeping.
+            older = slice(len(self._words) // 2)
+            self._words, self._word_ids = self._words[older], self._word_ids[older]
+        met = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[met.drop_null()] = np.flatnonzero(met.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        encoded = map(self._encode_words, batched(new.to_numpy(False), _WORDS_PER_CALL))
+        self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
+        self._words = pa.concat_arrays([self._words, new])
+        return places
+
+    def _encode_words(self, words: tuple[str, ...]) -> pa.Array:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        first_tokens = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        buffers = (first_tokens * ID_BYTES).astype(np.int32), np.array(encoding.ids, _ID_TYPE)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, buffers)])
 
 
 def token_pieces(
@@ -81,7 +97,7 @@ def token_pieces(
         raise ValueError("max_length must be positive")
     # The size is that of the vocabulary. A worker keeps the value, and so its memo, between tasks.
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
-    all_ids = map_slices(text_column, lambda texts: shared.value.encode(texts), "binary")
+    all_ids = map_slices(text_column, lambda some: shared.value.encode(some), "binary", _SLICE_BYTES)
     piece_bytes = max_length * ID_BYTES
     cut = F.transform(
         F.sequence(F.lit(1), F.octet_length("all_ids"), F.lit(piece_bytes)),

@@ -29,13 +29,18 @@ def bounded_slices(rows: Rows, max_bytes: int = SLICE_BYTES) -> Iterator[Rows]:
         yield rows
 
 
-def map_slices(column: Column | str, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
+def map_slices(
+    column: Column | str,
+    function: Callable[[pa.Array], pa.Array],
+    kind: str,
+    max_bytes: int = SLICE_BYTES,
+) -> Column:
     """Compute a column of SQL type ``kind`` from bounded slices of another."""
     expose_package(SparkSession.active())
 
     def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            yield from map(function, bounded_slices(values))
+            yield from map(function, bounded_slices(values, max_bytes))
 
     return F.arrow_udf(on_slices, kind)(column)
 
