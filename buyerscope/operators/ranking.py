@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerscope.functions.aggregates import total_or_zero
-from buyerscope.runtime import materialize
+from buyerscope.runtime import stored_table
 
 _RANGE = "range_no"
 
@@ -25,19 +25,27 @@ class SortedRanges:
     """
 
     def __init__(
-        self, frame: DataFrame, order: Sequence[Column | str], amounts: Sequence[str]
+        self,
+        frame: DataFrame,
+        order: Sequence[Column | str],
+        amounts: Sequence[str],
+        maxima: Sequence[str] = (),
     ) -> None:
-        self.rows = materialize(
+        self.rows = stored_table(
             frame.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id())
         )
         self._order = order
         self._amounts = amounts
+        per_range = self.rows.groupBy(_RANGE).agg(
+            *(total_or_zero(amount).alias(amount) for amount in amounts),
+            *(F.max(column).alias(column) for column in maxima),
+        )
+        self._subtotals = {row[_RANGE]: row for row in per_range.collect()}
 
     @cached_property
     def _starts(self) -> dict[str, list[int | Decimal]]:
         """Per amount: its sum before each range, and last its sum over all ranges."""
-        sums = self.rows.groupBy(_RANGE).agg(*(total_or_zero(a).alias(a) for a in self._amounts))
-        subtotals = {row[_RANGE]: row for row in sums.collect()}
+        subtotals = self._subtotals
         nothing = dict.fromkeys(self._amounts, 0)
         in_order = [subtotals.get(n, nothing) for n in range(max(subtotals, default=0) + 1)]
         return {
@@ -49,6 +57,11 @@ class SortedRanges:
         """Return the sum of one of the amounts over all rows."""
         return self._starts[amount][-1]
 
+    def maximum(self, column: str) -> object:
+        """Return the largest value of one of the ``maxima``, found in the pass for the totals."""
+        found = (row[column] for row in self._subtotals.values())
+        return max((value for value in found if value is not None), default=None)
+
     def with_running_totals(self, rows: DataFrame, totals: Mapping[str, str]) -> DataFrame:
         """Add running totals, given as new name to amount, each including the row itself.
 

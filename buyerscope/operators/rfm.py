@@ -22,7 +22,7 @@ from buyerscope.functions.dates import elapsed_days, moment
 from buyerscope.operators.facts import Facts
 from buyerscope.operators.measures import filled, squares, total
 from buyerscope.operators.quantiles import QUARTILES, exact_quantiles
-from buyerscope.runtime import materialize
+from buyerscope.runtime import stored_table
 from buyerscope.sources.schemas import MONEY_TOTAL, PERSON, PURCHASED
 
 MEASURES = ("recency", "frequency", "monetary")
@@ -172,13 +172,13 @@ def activity_risk(
 ) -> DataFrame:
     """Score every person of ``facts`` by the activity method."""
     metrics = activity_metrics(facts.per_order(*ACTIVITY_INPUT))
-    return rank_activity(materialize(metrics), weights, as_of)
+    return rank_activity(stored_table(metrics), weights, as_of)
 
 
 def value_risk(facts: Facts) -> DataFrame:
     """Score every person of ``facts`` by the value method."""
     metrics = value_metrics(facts.per_order(*VALUE_INPUT)).drop("payment_squares")
-    return bin_value(materialize(metrics))
+    return bin_value(stored_table(metrics))
 
 
 def as_activity_metrics(metrics: DataFrame, *keep: Column | str) -> DataFrame:

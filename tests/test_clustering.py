@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from buyerscope.frames import small_table
+from buyerscope.models import kmeans
 from buyerscope.models.kmeans import Cluster, Points
 from buyerscope.models.loyalty import group_names
 from buyerscope.operators.profiles import CLIENT_FEATURES, CODES, INDEPENDENT_FEATURES
@@ -150,3 +151,18 @@ def test_fewer_groups_leave_out_the_middle_name(risks, names):
 @pytest.mark.parametrize("job", [clustering.kmeans_segments, clustering.combined_segments])
 def test_nobody_to_cluster(spark, empty_shop, job):
     assert job(spark, empty_shop).collect() == []
+
+
+def test_a_fit_that_cannot_settle_is_an_error_and_keeps_its_seed(spark, monkeypatch):
+    seeds, fit = [], kmeans.KMeans.fit
+
+    def recorded(estimator, points):
+        seeds.append(estimator.getSeed())
+        return fit(estimator, points)
+
+    monkeypatch.setattr(kmeans.KMeans, "fit", recorded)
+    monkeypatch.setattr(kmeans, "_MAX_ITERATIONS", 0)
+    cloud = spark.range(0, 2_000, 1, 2).selectExpr("rand(1) AS x", "rand(2) AS y")
+    with pytest.raises(kmeans.UnsettledFit):
+        Points(cloud, ["x", "y"]).cluster(5, tolerance=0)
+    assert len(seeds) > 1 and set(seeds) == {42}
