@@ -61,7 +61,8 @@ def parse_candidate(text: str) -> Learner:
             values["hidden"] = (values["hidden"],)
         return LEARNERS[name](**values)
     except (KeyError, SyntaxError, TypeError, ValueError) as error:
-        raise InputError(f"{text!r} is not one of {', '.join(LEARNERS)} with its settings") from error
+        names = ", ".join(LEARNERS)
+        raise InputError(f"{text!r} is not one of {names} with its settings") from error
 
 
 def mark_holdout(train: DataFrame, one_in: int = HOLD_OUT_ONE_IN, seed: int = SEED) -> DataFrame:

@@ -40,7 +40,7 @@ RULES = {
 
 def check_orders(tables: Tables) -> DataFrame:
     """Add to each order ``failed_rules``, the names of the ``RULES`` that it fails."""
-    described_by = {line: [line, *(CATALOGUE_TABLES if line == ITEMS else ())] for line in LINE_TABLES}
+    described_by = {line: [line] for line in LINE_TABLES} | {ITEMS: [ITEMS, *CATALOGUE_TABLES]}
     lines = union_all(
         rows.selectExpr("order_id", f"{completeness(*described_by[line])} AS clean_{line}")
         for line, rows in order_lines(tables, described_items(tables, "left")).items()
@@ -59,7 +59,7 @@ def check_orders(tables: Tables) -> DataFrame:
 
 
 def monthly_failures(checked: DataFrame, alert_factor: int) -> DataFrame:
-    """Count failures per month and rule, and alert above ``alert_factor`` times the earlier share."""
+    """Count failures per month and rule; alert above ``alert_factor`` times the earlier share."""
     month = F.format_string("%04d-%02d", F.year(PURCHASED), F.month(PURCHASED))
     is_dated = F.col(PURCHASED).isNotNull()
     failures = (F.count_if(F.array_contains("failed_rules", name)).alias(name) for name in RULES)

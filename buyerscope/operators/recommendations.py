@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyerscope.frames import named
 from buyerscope.functions.aggregates import FACT_ROWS, fact_rows, most_frequent
 from buyerscope.functions.dates import order_month
 from buyerscope.operators.facts import clean_facts, purchases
@@ -76,15 +77,15 @@ def _rank_products(bought: DataFrame, persons: DataFrame) -> DataFrame:
 def _wanted_places(
     persons: DataFrame, ordered: DataFrame, ranking: DataFrame, length: int
 ) -> DataFrame:
-    """List the places that can reach a person's list; a large buyer's in portions, by many tasks."""
-    extents = ranking.groupBy(*_GROUP).agg(F.min("place").alias("best"), F.max("place").alias("worst"))
+    """List the places that can reach a person's list; many tasks share those of a large buyer."""
+    extents = ranking.groupBy(*_GROUP).agg(*named({"best": "min(place)", "worst": "max(place)"}))
     last = F.least("worst", F.col("best") + F.col("count") + length - 1)
     portion = F.sequence("start", F.least("last", F.col("start") + _PLACES_PER_ROW - 1))
     return (
         persons.join(ordered.groupBy(PERSON).count(), PERSON)
         .join(stored_table(extents), _GROUP)
         .withColumn("last", last)
-        .select(PERSON, "last", F.expr(f"explode(sequence(best, last, {_PLACES_PER_ROW})) AS start"))
+        .selectExpr(PERSON, "last", f"explode(sequence(best, last, {_PLACES_PER_ROW})) AS start")
         .repartition(PERSON, "start")
         .select(PERSON, F.explode(portion).alias("place"))
     )

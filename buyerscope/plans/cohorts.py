@@ -57,8 +57,9 @@ def cohort_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 def cohort_matrix_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
     """Lay out each state's cohort counts and retention as the matrices of the regional heat maps.
 
-    One row per state and cohort of ``cohort_retention_by_state``, with lists over the state's cohort
-    indexes. Retention is relative to the first of them, and null for a cohort without buyers there.
+    One row per state and cohort of ``cohort_retention_by_state``, with lists over the state's
+    cohort indexes. Retention is relative to the first of them, and null for a cohort without buyers
+    there.
     """
     cells = cohorts.regional_retention(read_clean(spark, input_dir).per_order(), "customer_state")
     return cohorts.as_matrix(cells, "customer_state")

@@ -298,7 +298,7 @@ def _regroup(groups: DataFrame, *by: str) -> DataFrame:
 
 
 def _with_quiet_times(volume: DataFrame, times: int) -> DataFrame:
-    """Give all hours or weekdays a row, since those without purchases are the strongest evidence."""
+    """Give all hours or weekdays a row, since those without purchases are evidence too."""
     quiet = small_table(volume.sparkSession, ((n, 0) for n in range(times)), volume.schema.toDDL())
     return volume.union(quiet).groupBy(volume.columns[0]).agg(fact_rows())
 

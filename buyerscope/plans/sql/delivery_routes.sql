@@ -1,7 +1,8 @@
 -- uses: coordinate_readings
 WITH points AS (
     SELECT geolocation_zip_code_prefix AS zip, radians(avg(geolocation_lat)) AS lat,
-        radians(avg(geolocation_lng)) AS lng, [cos(lat) * cos(lng), cos(lat) * sin(lng), sin(lat)] AS xyz
+        radians(avg(geolocation_lng)) AS lng,
+        [cos(lat) * cos(lng), cos(lat) * sin(lng), sin(lat)] AS xyz
     FROM coordinate_readings WHERE isfinite(geolocation_lat) AND isfinite(geolocation_lng)
     GROUP BY zip),
 shipments AS (

@@ -27,7 +27,7 @@ _PIECES = pa.schema({"record": pa.string(), "seam": pa.int64(), "split_no": pa.i
 
 
 class Records(NamedTuple):
-    """The header line that all files share, and a column ``record`` with all their other records."""
+    """The header line that all files share, and all their other records in a column ``record``."""
 
     header: str
     rows: DataFrame

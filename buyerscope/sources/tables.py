@@ -38,7 +38,9 @@ def table_file(table: str) -> str:
     return f"{table}.parquet"
 
 
-def read_checked(spark: SparkSession, path: str, name: str, columns: Mapping[str, str]) -> DataFrame:
+def read_checked(
+    spark: SparkSession, path: str, name: str, columns: Mapping[str, str]
+) -> DataFrame:
     """Open a Parquet table with its declared ``columns``; only the review comments may lack.
 
     A declared schema alone would read a missing column as nulls, and so give empty results.

@@ -2,8 +2,8 @@
 
 What a stream needs of the static tables is prepared on its first start and kept in its output
 folder, so a restart continues against the very same data. These tables and the stored results are
-bucketed by their join keys: a micro-batch reads only the buckets that it touches, and only the batch
-itself is shuffled.
+bucketed by their join keys: a micro-batch reads only the buckets that it touches, and only the
+batch itself is shuffled.
 """
 
 from __future__ import annotations

@@ -40,6 +40,7 @@ def test_effects_match_pandas_on_the_wide_table(spark, messy_shop):
     facts["delivered"] = facts.order_status == "delivered"
     buyers, products, baskets = map(facts.groupby, ("customer_id", "product_id", "order_id"))
     months = facts.groupby("month_start").size().asfreq("MS", fill_value=0)
+    seasons = bought.month % 12 // 3
     days_by_score = facts.groupby("review_score").delivery_time.transform("mean").round(2)
 
     def lift(values, favoured):
@@ -73,8 +74,8 @@ def test_effects_match_pandas_on_the_wide_table(spark, messy_shop):
     ]
     report = sorted(hypothesis_report(spark, messy_shop).collect())
     assert [row.effect for row in report] == pytest.approx(wanted)
-    seconds = between(bought.month % 12 // 3, "review_score"), lift(facts.freight_value, facts.large)
-    assert [row.second_effect for row in report[15:17]] == pytest.approx(seconds)
+    assert report[15].second_effect == pytest.approx(between(seasons, "review_score"))
+    assert report[16].second_effect == pytest.approx(lift(facts.freight_value, facts.large))
 
 
 def confirmed(spark, shop, folder):
@@ -157,15 +158,18 @@ def test_analyses_of_variance_match_pandas_on_the_wide_table(spark, messy_shop):
         means = orders.groupby(level=0).transform("mean")
         between, within = ((means - orders.mean()) ** 2).sum(), ((orders - means) ** 2).sum()
         n, k = len(orders), groups.nunique()
-        wanted.append((name, n, k, between / (between + within), between / (k - 1) / within * (n - k)))
-    assert_same_rows(hypothesis_significance(spark, messy_shop).drop("significant").collect(), wanted)
+        statistic = (between / (k - 1)) / (within / (n - k))
+        wanted.append((name, n, k, between / (between + within), statistic))
+    found = hypothesis_significance(spark, messy_shop).drop("significant")
+    assert_same_rows(found.collect(), wanted)
 
 
 def test_significance_needs_several_groups_and_variation_within_them(spark, empty_shop, tmp_path):
     shop = Shop()
     for city, paid in zip("aaabbb", (1, 2, 3, 7, 8, 9)):
         shop.order("u", payments=[paid], prices=[1] * paid, customer_city=city)
-    found = {row[0]: row[1:] for row in hypothesis_significance(spark, shop.save(tmp_path)).collect()}
+    report = hypothesis_significance(spark, shop.save(tmp_path)).collect()
+    found = {row.test_name: row[1:] for row in report}
     assert found["payment_by_city"] == pytest.approx((6, 2, 54 / 58, 54, True))
     assert found["payment_by_type"] == (6, 1, 0, None, None)
     assert found["freight_by_city"] == (6, 2, None, None, None)
