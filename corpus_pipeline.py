@@ -20,8 +20,9 @@ from buyerscope.llm.queries import fill_sequences, place_documents, read_table
 from buyerscope.llm.secret_scan import redact_secrets
 from buyerscope.llm.shingles import Similarity
 from buyerscope.session import build_session
+from buyerscope.sources.files import total_bytes
 from buyerscope.sources.outputs import JobOutput
-from buyerscope.sources.tables import Marketplace
+from buyerscope.sources.tables import table_file
 
 _JOB = "corpus_pipeline"
 
@@ -36,17 +37,20 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the smallest id; repeated rows become one."""
+    """Keep one row of each text, that with the smallest id. Null is empty; repeats become one."""
     return drop_copies(docs, keep="smallest")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of five-word shingles, and rows without id."""
+    """Keep the smallest id of each group that 80% of five-word shingles link.
+
+    Texts without words and rows without an id are linked with nothing, and stay.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and move ``n_chars`` along with the text. Clean rows stay as they are."""
+    """Mask credentials and move ``n_chars`` along with the text. Other rows stay as they are."""
     masked = redact_secrets(docs.select(F.struct("*").alias("doc"), "text"))
     is_changed = F.col("text") != F.col("doc.text")
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("doc.n_chars"))
@@ -55,7 +59,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document, or each piece of a long one, its place in a training sequence."""
+    """Give each document, or each piece of a long one, its place in a training sequence.
+
+    Every row is placed, also a repeated one; a null or empty text takes one token, its end id.
+    """
     return place_documents(docs)
 
 
@@ -76,7 +83,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     output = JobOutput(spark, output_dir, _JOB)
     docs = read_table(spark, sf_dir, "documents")
-    output.tie_to_input(Marketplace(spark, sf_dir).fingerprint("documents"))
+    output.tie_to_input(str(total_bytes(spark, f"{sf_dir}/{table_file('documents')}")))
     for name, stage in STAGES:
         docs = output.table_once(name, partial(stage, spark, docs, sf_dir))
     return docs
