@@ -3,7 +3,8 @@
 A token sequence is the BPE encoding of its text exactly if every two neighbours are *compatible*:
 encoded on their own, their bytes give these two tokens again. So the encoder takes the longest
 token at each position, and falls back to shorter ones while the pair is incompatible. A position
-that led nowhere is never tried again, which makes the time linear even in a word of a million bytes.
+that led nowhere is never tried again, which makes the time linear even in a word of a million
+bytes.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ class BytePairCodec:
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Return the ids of each text. A null text has none; a special token's text gives its id."""
+        """Return each text's ids. A null text has none; a special token's text gives its id."""
         return id_lists([self._encode_text(text or "") for text in texts.to_pylist()])
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:

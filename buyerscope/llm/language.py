@@ -126,7 +126,7 @@ def fit_languages(
 def identify_languages(
     docs: DataFrame, model: LanguageModel, *, text_column: str = "text"
 ) -> DataFrame:
-    """Add to every row the struct ``language`` of ``lang`` and ``score``, from its whole text alone.
+    """Add to every row the struct ``language`` of ``lang`` and ``score``, from its whole text.
 
     A text that is null or has no letter gets ``und`` and 0, as does any text if the model knows no
     language. Nothing is shuffled: repeated rows stay repeated and an empty table stays empty. A
@@ -201,7 +201,7 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar,
 
 
 def _weighted_bit_sums(packed: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Sum rows of packed bits, one binary digit of their weights at a time and in byte arithmetic."""
+    """Sum rows of packed bits in byte arithmetic, one binary digit of their weights at a time."""
     sums = np.zeros(packed.shape[1] * 8, np.int64)
     for digit in reversed(range(int(weights.max()).bit_length())):
         sums *= 2

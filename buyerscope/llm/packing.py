@@ -57,16 +57,17 @@ def pack_pieces(
 def assemble_sequences(packed: DataFrame, *, id_column: str = "doc_id") -> DataFrame:
     """Join packed pieces into one row per sequence, ready for training.
 
-    Returns ``sequence_id``, its binary ``ids``, and the ``documents`` and ``offsets`` of its pieces,
-    from which attention masks are made.
+    Returns ``sequence_id``, its binary ``ids``, and the ``documents`` and ``offsets`` of its
+    pieces, from which attention masks are made.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", id_column, "ids")))
+    all_ids = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            all_ids.alias("ids"),
             F.col("pieces")[id_column].alias("documents"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -19,7 +19,7 @@ _COMPLEMENT_SIZES = (1, 2, 3)
 
 
 class Pattern(NamedTuple):
-    """So many ``sequences`` that each hold ``pieces`` (a count by length) and leave ``gap`` free."""
+    """So many ``sequences`` that each hold ``pieces``, a count by length, and leave a ``gap``."""
 
     pieces: Counter[int]
     sequences: int

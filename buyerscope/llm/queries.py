@@ -44,7 +44,7 @@ def nearest_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Group the documents that share 80% of their four-word shingles, directly or through others."""
+    """Group documents that share 80% of their four-word shingles, directly or through others."""
     docs = read_table(spark, input_dir, "documents")
     return find_near_duplicates(docs, Similarity(shingle_words=4, percent=80))
 

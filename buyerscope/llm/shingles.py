@@ -1,8 +1,9 @@
 """Word shingles of a text, and two sketches of their set.
 
 A *signature* holds MinHash values: two sets agree in each with a chance equal to their Jaccard
-similarity. A *parity map* has a bit that every shingle flips at its hashed position. Two maps differ
-in at most as many bits as their sets differ in shingles, so they can rule a pair out for certain.
+similarity. A *parity map* has a bit that every shingle flips at its hashed position. Two maps
+differ in at most as many bits as their sets differ in shingles, so they can rule a pair out for
+certain.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ def parity_map(hashes: np.ndarray) -> bytes:
 
 
 def stack_parity_maps(maps: list[bytes]) -> np.ndarray:
-    """Fold maps onto themselves until all are as narrow as the narrowest, and stack them as rows."""
+    """Fold maps onto themselves until all are as narrow as the narrowest, and stack them."""
     words = min(map(len, maps)) // 8
     folded = (np.frombuffer(each, np.uint64).reshape(-1, words) for each in maps)
     return np.array([np.bitwise_xor.reduce(each) for each in folded])

@@ -88,7 +88,8 @@ parsed AS (
     GROUP BY page_id
 )
 SELECT page_id, host, path, rule,
-       coalesce(verdict, if(list_has_any(words, {list(STRICT_TERMS)}) OR is_heavy, 'block', 'allow'))
+       coalesce(verdict,
+                if(list_has_any(words, {list(STRICT_TERMS)}) OR is_heavy, 'block', 'allow'))
            AS verdict,
        coalesce(array_to_string(list_sort(list_intersect(words, {list(STRICT_TERMS)})), ','), '')
            AS strict_terms,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from buyerscope.llm.workers import map_slices, offsets_of
+from buyerscope.llm.workers import map_slices
 
 ID_BYTES = 4
 
@@ -97,7 +97,9 @@ def token_pieces(
         raise ValueError("max_length must be positive")
     # The size is that of the vocabulary. A worker keeps the value, and so its memo, between tasks.
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
-    all_ids = map_slices(text_column, lambda some: shared.value.encode(some), "binary", _SLICE_BYTES)
+    all_ids = map_slices(
+        text_column, lambda texts: shared.value.encode(texts), "binary", _SLICE_BYTES
+    )
     piece_bytes = max_length * ID_BYTES
     cut = F.transform(
         F.sequence(F.lit(1), F.octet_length("all_ids"), F.lit(piece_bytes)),

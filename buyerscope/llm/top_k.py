@@ -146,8 +146,8 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id:
     width = min(weights.shape[1], vectors.shape[1])
     weights, vectors = weights[:, :width], vectors[:, :width]
     # Doubles multiply fastest; where they could round, Python's integers take over.
-    largest = (np.abs(weights).max(axis=0) @ np.abs(vectors).max(axis=0).astype(float) + 1) * len(ids)
-    exact_type = float if 2 * largest < _EXACT_IN_DOUBLES else object
+    largest = np.abs(weights).max(axis=0) @ np.abs(vectors).max(axis=0).astype(float)
+    exact_type = float if 2 * (largest + 1) * len(ids) < _EXACT_IN_DOUBLES else object
     lists = SortedLists(vectors.astype(exact_type))
     # The query's own row and rows under a repeated id may take places that do not count.
     places = min(k + skip_own_id + np.count_nonzero(ids[1:] == ids[:-1]), len(ids))

@@ -61,11 +61,13 @@ def write_archives(
 
     Of equal payloads of at least ``min_revisit_bytes``, that with the smallest id is stored as a
     response, and the others as revisits that refer to it. Only digests are shuffled to find them.
-    Each task writes one archive and names it last, so a retried task leaves no partial or second one.
+    Each task writes one archive and names it last, so a retried task leaves no partial or second
+    one.
 
     Null html is an empty payload, and a null URL is ``about:blank``; spaces and control characters
     in URLs are percent-encoded. Repeated rows give repeated records, and a row without an id is
-    always a response. Other columns are ignored, and an empty table gives a folder without archives.
+    always a response. Other columns are ignored, and an empty table gives a folder without
+    archives.
     """
     spark = pages.sparkSession
     if files.list_names(spark, folder):
@@ -137,7 +139,8 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
 def _write_archive(
     folder_uri: str, date: str, level: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    pages = (page for batch in batches for part in bounded_slices(batch) for page in part.to_pylist())
+    slices = chain.from_iterable(map(bounded_slices, batches))
+    pages = chain.from_iterable(rows.to_pylist() for rows in slices)
     if (first := next(pages, None)) is None:
         return
     system, folder = FileSystem.from_uri(folder_uri)

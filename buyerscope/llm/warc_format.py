@@ -33,11 +33,12 @@ class Record(NamedTuple):
 
 def format_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
     """Compress one record. Its length and block digest are added; null fields are left out."""
-    framing = {
+    framed = {
+        **fields,
         "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}",
         "Content-Length": len(block),
     }
-    lines = [f"{name}: {value}" for name, value in {**fields, **framing}.items() if value is not None]
+    lines = [f"{name}: {value}" for name, value in framed.items() if value is not None]
     header = "\r\n".join(["WARC/1.1", *lines]).encode()
     return zlib.compress(b"".join([header, _BLANK_LINE, block, _BLANK_LINE]), level, _GZIP)
 

@@ -42,7 +42,7 @@ def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
         *ODD_TEXTS,
         *ODD_TEXTS,
         *(edited(base, seed, seed % 4) for seed in range(24)),
-        *(f"{pad}{line}{pad}\n{prose(1 + n, 9)}\n{line.upper()}" for n, pad in enumerate(" \t\r\xa0")),
+        *(f"{pad}{line}{pad}\n{prose(-ord(pad), 9)}\n{line.upper()}" for pad in " \t\r\xa0"),
         prose(9, 60_000),
     ]
     vectors = [[chance.choice((-0.5, -0.001, 0, 0.3, 1)) for _ in range(3)] for _ in range(600)]

@@ -78,7 +78,8 @@ def save_tables(folder: Path, **rows_by_table: Iterable[Sequence]) -> str:
     """Write the three corpus tables; rows may leave out trailing columns, which are then null."""
     for name, columns in SCHEMAS.items():
         records = [dict(zip(columns, row)) for row in rows_by_table.get(name, ())]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -1,5 +1,7 @@
 """Exact top-k search against brute force."""
 
+from operator import mul
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -17,7 +19,7 @@ def table(spark, rows):
 
 def brute_force(queries, candidates, k):
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, v)), i) for i, v in candidates if i != query_id]
+        scores = [(-sum(map(mul, query, v)), i) for i, v in candidates if i != query_id]
         for rank, (loss, vec_id) in enumerate(sorted(scores)[:k], 1):
             yield query_id, rank, vec_id, -loss
 
