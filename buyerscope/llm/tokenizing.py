@@ -18,7 +18,9 @@ ID_BYTES = 4
 
 _ID_TYPE = "<u4"
 _WORDS_PER_CALL = 512
+_MEMO = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _MEMO_BYTES = 48 << 20
+_MEMO_CHUNKS = 1024
 # Each slice costs a pass over the memo, so slices are larger here than elsewhere.
 _SLICE_BYTES = 8 << 20
 
@@ -36,8 +38,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._end = np.array([end_id], _ID_TYPE).tobytes()
         self._by_word = by_word
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.binary())
+        self._memo = _MEMO.empty_table()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Return each text's ids and then the end id, as little-endian 32-bit numbers."""
@@ -52,25 +53,25 @@ class TextEncoder:
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts)
         words = split.values.dictionary_encode()
-        places = self._remember(words.dictionary)
-        ids = self._word_ids.take(places).take(words.indices)
+        ids = self._look_up(words.dictionary).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
 
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """Return the places of distinct words in the memo, after encoding those that are new."""
-        if self._words.nbytes + self._word_ids.nbytes > _MEMO_BYTES:
-            # Common words are met first, so the older half is the one worth keeping.
-            older = slice(len(self._words) // 2)
-            self._words, self._word_ids = self._words[older], self._word_ids[older]
-        met = pc.index_in(self._words, words)
-        places = np.full(len(words), -1)
-        places[met.drop_null()] = np.flatnonzero(met.is_valid())
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Return the ids of distinct words; those that are new become a chunk of the memo."""
+        places = pc.index_in(self._memo["word"], words)
+        known, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[known] = False
+        new = words.filter(is_new)
         encoded = map(self._encode_words, batched(new.to_numpy(False), _WORDS_PER_CALL))
-        self._word_ids = pa.concat_arrays([self._word_ids, *encoded])
-        self._words = pa.concat_arrays([self._words, new])
-        return places
+        new_ids = pa.chunked_array(encoded, pa.binary()).combine_chunks()
+        ids = pa.concat_arrays([*self._memo["ids"].filter(places.is_valid()).chunks, new_ids])
+
+        chunks = self._memo.to_batches()
+        if self._memo.nbytes > _MEMO_BYTES or len(chunks) > _MEMO_CHUNKS:
+            # Common words are met first, so the older half is the one worth keeping.
+            chunks = chunks[: len(chunks) // 2]
+        self._memo = pa.Table.from_batches([*chunks, pa.record_batch([new, new_ids], _MEMO)])
+        return ids.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
 
     def _encode_words(self, words: tuple[str, ...]) -> pa.Array:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)

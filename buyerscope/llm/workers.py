@@ -16,7 +16,10 @@ from buyerscope.runtime import expose_package
 
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 
 def bounded_slices(rows: Rows, max_bytes: int = SLICE_BYTES) -> Iterator[Rows]:
@@ -36,11 +39,12 @@ def map_slices(
     max_bytes: int = SLICE_BYTES,
 ) -> Column:
     """Compute a column of SQL type ``kind`` from bounded slices of another."""
-    expose_package(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
             yield from map(function, bounded_slices(values, max_bytes))
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(on_slices, kind)(column)
 
@@ -61,7 +65,7 @@ def map_partitions(
     schema: StructType | str,
 ) -> DataFrame:
     """Turn the record batches of each partition into any number of others."""
-    expose_package(frame.sparkSession)
+    _prepare(frame.sparkSession)
     return frame.mapInArrow(function, schema)
 
 
@@ -74,3 +78,13 @@ def id_lists(packed: list[bytes]) -> pa.ListArray:
     """Read each byte string as one list of little-endian 32-bit token ids."""
     offsets = offsets_of([len(ids) // 4 for ids in packed])
     return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send Python batches of a few megabytes.
+
+    Spark's default of 64 MB is held several times over, outside the heap and in the worker.
+    """
+    expose_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
