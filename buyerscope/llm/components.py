@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyerscope.frames import union_all
-from buyerscope.llm.joins import salt
+from buyerscope.llm.joins import salt, salted_join
 from buyerscope.llm.workers import bounded_slices, map_partitions
 from buyerscope.runtime import stored_table
 
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _contract(links.toDF("id", "parent"))
     while not (unsettled := _unsettled(edges)).isEmpty():
-        jumps = unsettled.select(F.col("id").alias("parent"), F.explode("salts").alias("salt"), "low")
+        jumps = unsettled.selectExpr("id AS parent", "explode(salts) AS salt", "low")
         jumped = (
             edges.withColumn("salt", salt("id"))
             .join(jumps, ["parent", "salt"], "left")
@@ -37,6 +37,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.groupBy("id").agg(F.min("parent").alias("component"))
 
 
+def merge_components(components: DataFrame, bridges: DataFrame) -> DataFrame:
+    """Update a result of ``connected_components`` with links between some of its components."""
+    merged = connected_components(bridges)
+    moved = salted_join(
+        components, merged.toDF("component", "into"), "component", "left", spread_by="id"
+    )
+    return stored_table(merged.union(moved.select("id", F.coalesce("into", "component"))))
+
+
 def _unsettled(edges: DataFrame) -> DataFrame:
     """Find the nodes with different parents, or with both a parent and children."""
     as_parent = edges.select(F.col("parent").alias("id"), salt("id").alias("salt"))

@@ -11,26 +11,28 @@ is out of the question, and leaving any out could lose a link. Three exact argum
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerscope.llm.joins import lookup_table, with_totals
+from buyerscope.llm.joins import thinned_for, with_totals
 from buyerscope.llm.shingles import Similarity, parity_map, stack_parity_maps
 from buyerscope.llm.workers import map_values
 from buyerscope.runtime import stored_table
 
-TILE_ROWS = 1024
+TILE_ROWS = 512
+
+_PAIR = ["id", "other", "component", "other_component"]
 
 
 def linkable_members(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return ``root``, ``id`` and the root's ``hub`` for the members that may have a link there."""
-    crowded = texts.join(lookup_table(crowds.select("id").distinct()), "id", "semi")
-    members = stored_table(crowds.join(_best_slacks(crowded, similarity), "id"))
+    """Return ``root``, ``id`` and the root's ``hub`` for the members that may have a link there.
+
+    ``texts`` must hold those of all members; any others only weaken the bound.
+    """
+    members = stored_table(crowds.join(_best_slacks(texts, similarity), "id"))
     with_hub = with_totals(
         members,
         "root",
@@ -52,12 +54,15 @@ def open_pairs(
     components: DataFrame,
     texts: DataFrame,
     similarity: Similarity,
+    tries: int,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """Return the pairs that share a root but no component, unless their parity maps rule them out.
+    """Return pairs that share a root but no component, and that their parity maps do not rule out.
 
     Every such pair has a *stray*, a member outside the hub's component. So a root's strays meet its
-    members in tiles of about ``tile_rows`` by ``tile_rows``, and a root without strays costs nothing.
+    members in tiles of about ``tile_rows`` squared, and a root without strays costs nothing. Each
+    stray gets its ``tries`` closest partners, numbered by ``place``. If none of them reaches that
+    number, the pairs are complete.
     """
     placed = members.join(components, "id", "left").select(
         "root",
@@ -76,7 +81,7 @@ def open_pairs(
         ).selectExpr("root", "id", "component", "component != main AS is_stray")
     )
     if mixed.isEmpty():
-        return mixed.select("id", F.col("id").alias("other"))
+        return mixed.select(*(F.col("id").alias(column) for column in [*_PAIR, "place"]))
 
     def blocks(rows: Column) -> Column:
         return F.ceil(rows / tile_rows)
@@ -85,7 +90,7 @@ def open_pairs(
         hashes = similarity.hashes(text)
         return len(hashes), parity_map(hashes)
 
-    profiles = texts.join(lookup_table(mixed.select("id").distinct()), "id", "semi").select(
+    profiles = thinned_for(texts, mixed.select("id")).select(
         "id", map_values("text", profile, "size long, parity binary").alias("profile")
     )
     sized = with_totals(
@@ -95,13 +100,18 @@ def open_pairs(
         blocks(F.count("*")).alias("columns"),
         spread_by="id",
     )
-    screen = partial(_screen_tile, similarity)
+    schema = ", ".join(f"{column} long" for column in [*_PAIR, "slack"])
+    closest_first = Window.partitionBy("id").orderBy(F.desc("slack"), "other")
     return (
         sized.join(profiles, "id")
         .select("root", F.inline(_tiles()), "id", "component", "is_stray", "profile.*")
         .groupBy("root", "row", "column")
-        .applyInArrow(lambda tile: screen(tile), "id long, other long")
-        .distinct()
+        .applyInArrow(lambda tile: _screen_tile(tile, similarity, tries), schema)
+        .repartition("id")
+        .groupBy(*_PAIR)
+        .agg(F.min("slack").alias("slack"))
+        .select(*_PAIR, F.row_number().over(closest_first).alias("place"))
+        .where(F.col("place") <= tries)
     )
 
 
@@ -109,11 +119,12 @@ def _best_slacks(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Return the ``slack`` that each ``id`` has left after the shingles that only it holds."""
     hashes = map_values("text", lambda text: similarity.hashes(text).view(np.int64), "array<long>")
     owner = ["id", "variant", "size"]
-    shingles = texts.select("id", F.xxhash64("text").alias("variant"), hashes.alias("hashes")).select(
+    hashed = texts.select("id", F.xxhash64("text").alias("variant"), hashes.alias("hashes"))
+    shingles = hashed.select(
         "id",
         "variant",
         F.size("hashes").cast("long").alias("size"),
-        # A made-up shingle of its own keeps a text without private ones among the results.
+        # An extra shingle of its own keeps a text without private ones among the results.
         F.explode(F.array_append("hashes", F.xxhash64("id", "variant"))).alias("shingle"),
     )
     private = (
@@ -142,12 +153,12 @@ def _tiles() -> Column:
     return F.when(F.col("is_stray"), F.concat(as_member, as_probe)).otherwise(as_member)
 
 
-def _screen_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
+def _screen_tile(tile: pa.Table, similarity: Similarity, tries: int) -> pa.Table:
     ids, components, sizes, is_stray, is_probe = (
         tile[name].to_numpy() for name in ("id", "component", "size", "is_stray", "is_probe")
     )
     maps, widths = tile["parity"].to_numpy(), pc.binary_length(tile["parity"]).to_numpy()
-    firsts, seconds = [], []
+    found = [np.empty((3, 0), np.int64)]
     for width in np.unique(widths[is_probe]):
         probes = np.flatnonzero(is_probe & (widths == width))
         large_enough = 100 * sizes >= similarity.percent * sizes[probes].min()
@@ -155,9 +166,13 @@ def _screen_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
         stacked = stack_parity_maps([*maps[probes], *maps[members]])
         for probe, parity in zip(probes, stacked):
             differing = np.bitwise_count(stacked[len(probes) :] ^ parity).sum(axis=1, dtype=int)
-            close = members[similarity.slack(sizes[probe] + sizes[members], differing) >= 0]
+            slacks = similarity.slack(sizes[probe] + sizes[members], differing)
             # Two strays meet twice; the meeting from the side of the later component counts.
-            partners = ids[close[~is_stray[close] | (components[close] < components[probe])]]
-            firsts += [ids[probe]] * len(partners)
-            seconds += partners.tolist()
-    return pa.table({"id": pa.array(firsts, pa.int64()), "other": pa.array(seconds, pa.int64())})
+            counts = ~is_stray[members] | (components[members] < components[probe])
+            close = np.flatnonzero(counts & (slacks >= 0))
+            close = close[np.unique(ids[members[close]], return_index=True)[1]]
+            best = close[np.argsort(-slacks[close])[:tries]]
+            found.append(np.array([np.full(len(best), probe), members[best], slacks[best]]))
+    one, other, slacks = np.hstack(found)
+    columns = [ids[one], ids[other], components[one], components[other], slacks]
+    return pa.table(columns, [*_PAIR, "slack"])

@@ -44,6 +44,13 @@ def lookup_table(frame: DataFrame, values_per_row: Column | int = 1) -> DataFram
     return F.broadcast(stored) if values <= MAX_BROADCAST_VALUES else stored
 
 
+def thinned_for(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a coming join the rows that match none of the stored ``keys``, if these are few."""
+    if keys.count() > MAX_BROADCAST_VALUES:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "semi")
+
+
 def with_totals(
     rows: DataFrame, key: str, *aggregates: Column, spread_by: str, having: Column | bool = True
 ) -> DataFrame:
@@ -57,12 +64,15 @@ def with_totals(
     return _join_by_salt(salted, totals.where(F.lit(having)), key)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, *, spread_by: str) -> DataFrame:
-    """Inner-join ``rows``, which may repeat a key without limit, to a table of few rows per key."""
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """Join ``rows``, which may repeat a key without limit, to a table of few rows per key."""
     salted = rows.withColumn("salt", salt(spread_by))
     wanted = salted.groupBy(key).agg(F.collect_set("salt").alias("salt"))
-    return _join_by_salt(salted, table.join(wanted, key), key)
+    return _join_by_salt(salted, table.join(wanted, key), key, how)
 
 
-def _join_by_salt(salted: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    return salted.join(table.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
+def _join_by_salt(salted: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    copies = table.withColumn("salt", F.explode("salt"))
+    return salted.join(copies, [key, "salt"], how).drop("salt")

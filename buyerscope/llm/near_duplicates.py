@@ -17,15 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerscope.llm import crowds
-from buyerscope.llm.components import connected_components
-from buyerscope.llm.joins import lookup_table, salted_join, with_totals
+from buyerscope.llm.components import connected_components, merge_components
+from buyerscope.llm.joins import lookup_table, salted_join, thinned_for, with_totals
 from buyerscope.llm.lsh_forest import Forest
 from buyerscope.llm.shingles import Similarity, signature
 from buyerscope.llm.workers import map_values
 from buyerscope.runtime import stored_table
 
-# How many of its nearest neighbours a document in a crowd tries before the crowd is swept.
+# How many partners a document in a crowd tries before the first sweep, and in it.
 _FIRST_TRIES = 2
+_SWEEP_TRIES = 32
 
 
 def find_near_duplicates(
@@ -94,18 +95,39 @@ def _components(
         F.min("id").alias("id"), F.first("signature").alias("signature")
     )
     neighbours, crowded = forest.search(distinct_sets)
-    involved = _ids_in(neighbours).union(crowded.select("id")).distinct()
-    suspects = stored_table(texts.join(lookup_table(involved), "id", "semi").distinct())
-    members = crowds.linkable_members(crowded, suspects, similarity)
+    involved = (
+        neighbours.select(F.explode(F.array("id", "other")).alias("id"), "crowded")
+        .union(crowded.select("id", F.lit(True)))
+        .groupBy("id")
+        .agg(F.some("crowded").alias("crowded"))
+    )
+    flagged = stored_table(texts.join(lookup_table(involved), "id").distinct())
+    suspects = flagged.drop("crowded")
+    members = crowds.linkable_members(crowded, flagged.where("crowded"), similarity)
 
     candidates = _nearest(neighbours, members).union(crowds.hub_pairs(members)).distinct()
     links = _confirm(stored_table(candidates), suspects, similarity)
     components = connected_components(_equal_sets(sketches).union(links))
+    return _sweep_crowds(components, members, suspects, similarity)
+
+
+def _sweep_crowds(
+    components: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Join the components within crowds, with more tries in each sweep until none is left out.
 
-    remaining = stored_table(crowds.open_pairs(members, components, suspects, similarity))
-    if remaining.isEmpty():
-        return components
-    return connected_components(components.union(_confirm(remaining, suspects, similarity)))
+    Most of the pairs that a sweep holds back lie within one component by the time of the next.
+    """
+    tries = _SWEEP_TRIES
+    while True:
+        pairs = stored_table(crowds.open_pairs(members, components, texts, similarity, tries))
+        most_tries = pairs.agg(F.max("place")).first()[0] or 0
+        if most_tries:
+            bridges = _confirm(pairs, texts, similarity).select("component", "other_component")
+            components = merge_components(components, bridges)
+        if most_tries < tries:
+            return components
+        tries *= _SWEEP_TRIES
 
 
 def _equal_sets(sketches: DataFrame) -> DataFrame:
@@ -122,7 +144,7 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _nearest(neighbours: DataFrame, members: DataFrame) -> DataFrame:
-    """Choose all neighbours from sparse roots, and the deepest of those that only crowds propose."""
+    """Choose all neighbours from sparse roots, and the deepest of those from crowded ones."""
     pairs = neighbours.groupBy(
         F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")
     ).agg(F.sum("depth").alias("depth"), F.every("crowded").alias("crowded"))
@@ -137,16 +159,11 @@ def _nearest(neighbours: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Keep the pairs whose full sets are linked. A hub, with its many partners, is the ``other``."""
-    ours = texts.join(lookup_table(pairs.select("id").distinct()), "id", "semi")
-    theirs = texts.toDF("other", "other_text").join(
-        lookup_table(pairs.select("other").distinct()), "other", "semi"
-    )
+    """Keep the stored pairs whose full sets are linked. An ``other`` may be a hub of many."""
+    ours = thinned_for(texts, pairs.select("id"))
+    theirs = thinned_for(texts.toDF("other", "other_text"), pairs.select("other"))
     both = salted_join(pairs.join(ours, "id"), theirs, "other", spread_by="id")
-    linked = map_values(F.array("text", "other_text"), lambda two: similarity.links(*two), "boolean")
-    verdicts = stored_table(both.select("id", "other", linked.alias("linked")))
+    two_texts = F.array("text", "other_text")
+    linked = map_values(two_texts, lambda two: similarity.links(*two), "boolean")
+    verdicts = stored_table(both.select(*pairs.columns, linked.alias("linked")))
     return verdicts.where("linked").drop("linked")
-
-
-def _ids_in(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("id", "other")).alias("id"))

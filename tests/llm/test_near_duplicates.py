@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from buyerscope.frames import small_table
-from buyerscope.llm import crowds
+from buyerscope.llm import crowds, joins, near_duplicates
 from buyerscope.llm.components import connected_components
 from buyerscope.llm.lsh_forest import Forest
 from buyerscope.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -73,6 +73,16 @@ def test_no_link_is_lost_in_crowds(spark, texts):
     assert 1 < len(set(expected.values())) < len(texts)
 
 
+def test_sweeps_with_few_tries_and_no_broadcast_give_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_FIRST_TRIES", 0)
+    monkeypatch.setattr(near_duplicates, "_SWEEP_TRIES", 2)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", 0)
+    texts = variants(400, False)
+    found = find_near_duplicates(docs_of(spark, enumerate(texts))).collect()
+    expected = smallest_reachable(range(len(texts)), all_links(texts))
+    assert {row.doc_id: row.component_id for row in found} == expected
+
+
 def test_the_threshold_is_exact_and_odd_rows_are_answered(spark):
     words = prose(4, 104).split()
     whole, linked, too_short = " ".join(words), " ".join(words[:84]), " ".join(words[21:])
@@ -116,9 +126,9 @@ def test_small_tiles_cover_every_pair_across_components(spark):
     )
     components = small_table(spark, [(n, n % 3) for n in range(3, 30)], "id long, component long")
     stored = small_table(spark, enumerate(map(str.encode, texts)), "id long, text binary")
-    found = crowds.open_pairs(members, components, stored, Similarity(), tile_rows=8).collect()
+    found = crowds.open_pairs(members, components, stored, Similarity(), 60, tile_rows=8).collect()
     wanted = {(i, j) for i, j in all_links(texts) if j >= 30 or i % 3 != j % 3}
-    assert wanted <= {tuple(sorted(row)) for row in found}
+    assert wanted <= {tuple(sorted(row[:2])) for row in found}
     assert len(found) < 2 * len(wanted)
 
 
