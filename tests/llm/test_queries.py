@@ -5,6 +5,7 @@ import pytest
 from buyerscope.llm import queries, sql
 from tests.llm.corpora import run_sql
 from tests.support import assert_same_rows
+from tests.test_recovery import losing_shuffles
 
 STATED = {
     queries.nearest_vectors: sql.NEAREST_VECTORS,
@@ -23,3 +24,11 @@ def test_query_matches_its_sql(spark, any_corpus, query):
     kinds = [spelling.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, kinds))
     assert_same_rows(result.collect(), expected.fetchall())
+
+
+# In these queries, the partition in which a row lies takes part in the computation.
+@pytest.mark.parametrize("query", [queries.near_duplicate_groups, queries.exact_duplicate_groups])
+def test_lost_shuffles_change_no_row(spark, odd_corpus, many_partitions, query):
+    with losing_shuffles(spark, every_seconds=0.7):
+        found = query(spark, odd_corpus).collect()
+    assert_same_rows(found, run_sql(odd_corpus, STATED[query]).fetchall())
