@@ -34,10 +34,13 @@ class Records(NamedTuple):
 
 
 class _Split(NamedTuple):
-    """A split's place, and the seams, if any, that its first and its last lines belong to."""
+    """A split's place, the header that it must begin with, and the seams of its outer lines.
+
+    A *seam* is a record that crosses splits, named by the number of the split in which it begins.
+    """
 
     number: int
-    has_header: bool
+    header: str | None
     seam_before: int | None
     seam_after: int | None
 
@@ -51,7 +54,9 @@ def read_records(spark: SparkSession, path: str) -> Records:
         "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
         """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS is_odd""",
     )
-    header, splits = _plan_splits(lines)
+    first_line = lines.where("start = 0").first()
+    header = first_line.value.removesuffix("\r") if first_line else ""
+    splits = _plan_splits(lines, header)
     expose_package(spark)
 
     def pieces(some_lines: DataFrame) -> DataFrame:
@@ -69,25 +74,20 @@ def read_records(spark: SparkSession, path: str) -> Records:
     return Records(header, records.selectExpr(f"{without_return} AS record").where("record != ''"))
 
 
-def _plan_splits(lines: DataFrame) -> tuple[str, dict[int, _Split]]:
+def _plan_splits(lines: DataFrame, header: str) -> dict[int, _Split]:
     """Carry the parity of quotes through each file. This collects one short row per split."""
-    first_line = F.first(F.when(F.col("start") == 0, F.col("value")))
-    counted = lines.groupBy("file", "start", "split").agg(F.sum("is_odd"), first_line).collect()
-    headers, splits = {}, {}
+    counted = lines.groupBy("file", "start", "split").sum("is_odd").collect()
+    splits = {}
     for file, own in groupby(sorted(counted), key=lambda row: row.file):
         seam = None
-        for _, start, key, odd_lines, header in own:
+        for _, start, key, odd_lines in own:
             number, seam_before = len(splits) + 1, seam
-            if start == 0:
-                headers[header.removesuffix("\r")] = file
             if odd_lines:
                 seam = number if (odd_lines + bool(seam)) % 2 else None
-            splits[key] = _Split(number, start == 0, seam_before, seam)
+            splits[key] = _Split(number, None if start else header, seam_before, seam)
         if seam:
             raise InputError(f"{file} ends inside a quoted value")
-    if len(headers) > 1:
-        raise InputError(f"the headers of these files differ: {', '.join(headers.values())}")
-    return next(iter(headers), ""), splits
+    return splits
 
 
 def _join_lines(
@@ -120,7 +120,10 @@ def _join_split(split: _Split, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         if is_first and len(closing):
             if split.seam_before:
                 yield pieces(texts, ends[:2], split.seam_before)
-            if split.seam_before or split.has_header:
+                ends = ends[1:]
+            elif split.header is not None:
+                if (found := texts[0].as_py().removesuffix("\r")) != split.header:
+                    raise InputError(f"the headers {split.header!r} and {found!r} differ")
                 ends = ends[1:]
             is_first = False
         yield _well_quoted(pieces(texts, ends, None))

@@ -38,20 +38,33 @@ def table_file(table: str) -> str:
     return f"{table}.parquet"
 
 
+def needed_columns(declared: Iterable[str]) -> list[str]:
+    """Return the columns that an input must have; only the review comments may lack."""
+    return [column for column in declared if column not in REVIEW_COMMENTS]
+
+
+def stored_columns(spark: SparkSession, path: str, **options: bool) -> list[str] | None:
+    """Return the columns of the Parquet files at ``path``, or None if there are no such files."""
+    if not files.exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path, **options).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
 def read_checked(
     spark: SparkSession, path: str, name: str, columns: Mapping[str, str]
 ) -> DataFrame:
-    """Open a Parquet table with its declared ``columns``; only the review comments may lack.
+    """Open a Parquet table with its declared ``columns``, once it is known to have them.
 
     A declared schema alone would read a missing column as nulls, and so give empty results.
     """
-    try:
-        found = spark.read.parquet(path).columns
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        raise InputError(f"the table {name} is missing: nothing found at {path}") from error
-    require_columns(name, found, (column for column in columns if column not in REVIEW_COMMENTS))
+    if (found := stored_columns(spark, path)) is None:
+        raise InputError(f"the table {name} is missing: nothing found at {path}")
+    require_columns(name, found, needed_columns(columns))
     return spark.read.schema(ddl(columns)).parquet(path)
 
 

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from buyerscope.session import temporary_settings
 from buyerscope.sources.outputs import JobOutput
 from buyerscope.sources.schemas import COLUMNS, ddl
-from buyerscope.sources.tables import table_file, without_nan
+from buyerscope.sources.tables import (
+    needed_columns,
+    require_columns,
+    stored_columns,
+    table_file,
+    without_nan,
+)
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -33,13 +39,16 @@ class Arrivals:
     state_partitions: int = 0
 
     def read(self, spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-        """Open a table as a stream with its declared schema."""
-        columns = COLUMNS[table]
+        """Open a table as a stream with its declared schema, and check it if it has begun."""
+        columns, folder = COLUMNS[table], self.landing_dir or input_dir
+        found = stored_columns(spark, f"{folder}/{table_file(table)}", recursiveFileLookup=True)
+        if found is not None:
+            require_columns(table, found, needed_columns(columns))
         reader = spark.readStream.schema(ddl(columns)).options(
             maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True
         )
         # As a glob, the name may be a single file, a folder, or not there yet.
-        pattern = f"{self.landing_dir or input_dir}/{{{table_file(table)}}}"
+        pattern = f"{folder}/{{{table_file(table)}}}"
         return without_nan(reader.parquet(pattern), columns)
 
     def run(

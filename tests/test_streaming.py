@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from buyerscope.models.classifiers import ChurnModel
 from buyerscope.plans import sql
 from buyerscope.sources.keyed_table import KeyedTable
+from buyerscope.sources.tables import InputError
 from buyerscope.streaming import customers, orders
 from buyerscope.streaming.arrivals import Arrivals
 from tests.shops import Shop, write_table
@@ -152,3 +153,22 @@ def test_a_flood_of_one_update_counts_once(spark, tmp_path):
         write_table(path, "order_updates", [update] * 500)
     states = orders.stream_order_state(spark, str(tmp_path), arrivals=Arrivals(files_per_batch=5))
     assert [row.update_count for row in states.collect()] == [1]
+
+
+def test_a_restart_goes_on_with_the_customers_of_the_first_start(spark, tmp_path):
+    shop, arrivals = Shop(), Arrivals(str(tmp_path / "landing"))
+    shop.order("u", "2018-01-10")
+    shop.order("u", "2018-02-10")
+    for number, order in enumerate(shop.rows["shop_orders"]):
+        path = Path(arrivals.landing_dir, "shop_orders.parquet", f"{number}.parquet")
+        write_table(path, "shop_orders", [order])
+        counts = customers.stream_cohort_counts(spark, shop.save(tmp_path), str(tmp_path), arrivals)
+        shop.rows["shop_customers"][1]["customer_unique_id"] = "someone else"
+    assert sorted(counts.collect()) == [(date(2018, 1, 1), 0, 1), (date(2018, 1, 1), 1, 1)]
+
+
+def test_arrivals_that_lack_a_column_are_refused(spark, tmp_path):
+    path = f"{Shop().save(tmp_path)}/order_updates.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("order_status"), path)
+    with pytest.raises(InputError, match="order_updates lacks .*order_status"):
+        orders.stream_order_state(spark, str(tmp_path))
