@@ -2,6 +2,7 @@
 
 import statistics
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
@@ -51,3 +52,12 @@ def test_an_infinite_measure_spoils_only_its_own_correlations(spark, extreme_sho
         "product_height_cm",
         "product_width_cm",
     }
+
+
+def test_a_cent_decides_the_class_even_among_enormous_payments(spark, tmp_path):
+    shop, base = shops.Shop(), Decimal("9999999999999990.00")
+    for person, step in (("X", Decimal("0.01")), ("Y", Decimal("0.02"))):
+        shop.order(person, payments=[base - step, base + step] * 20 + [base])
+    found = segments.customer_segments(spark, shop.save(tmp_path))
+    wanted = [("X", "X", 0.01), ("Y", "Y", 0.02)]
+    assert_same_rows(found.select("customer_unique_id", "x_category", "std_dev").collect(), wanted)
