@@ -27,7 +27,7 @@ from buyerscope.runtime import expose_package
 _MAX_SQUARED_NORM = 2.0**63 * (1 - 1e-9)
 _EXACT_IN_DOUBLES = 2.0**53
 _MIN_BLOCK_ROWS = 256
-_BOUNDS_PER_STEP = 1 << 19
+_BOUNDS_PER_STEP = 1 << 20
 _MATCHES = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.int64()})
 
 
@@ -109,10 +109,10 @@ class SortedLists:
         size = len(self._rows)
         winners, depths = np.empty((len(queries), k), int), np.empty(len(queries), int)
         undecided, contenders = np.arange(len(queries)), np.arange(size)
-        for depth, seen, unseen_limit in self._read():
+        for depth, seen, unseen, limits in self._read():
             weights = queries[undecided] * size
             known = weights @ seen[contenders].T - contenders
-            doubt = np.abs(weights) @ unseen_limit[contenders].T
+            doubt = (np.abs(weights) * limits) @ unseen[contenders].astype(seen.dtype).T
             lower, upper = known - doubt, known + doubt
             may_qualify = upper >= np.partition(lower, -k, axis=1)[:, -k, None]
             done = may_qualify.sum(axis=1) == k
@@ -123,10 +123,11 @@ class SortedLists:
             undecided, contenders = undecided[~done], contenders[may_qualify[~done].any(axis=0)]
         return winners, depths
 
-    def _read(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def _read(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Read on through all lists, half of the rest at a time.
 
-        Yields the depth, the values seen so far, and the largest magnitude of each unseen one.
+        Yields the depth, the values seen so far, where they are unseen, and each list's limit on
+        the magnitude of its unseen values.
         """
         size, width = self._rows.shape
         seen, unseen = np.zeros_like(self._values), np.ones((size, width), bool)
@@ -135,7 +136,7 @@ class SortedLists:
             start, depth = depth, (depth + size + 1) // 2
             np.put_along_axis(seen, self._rows[start:depth], self._values[start:depth], axis=0)
             np.put_along_axis(unseen, self._rows[start:depth], False, axis=0)
-            yield depth, seen, unseen * np.abs(self._values[min(depth, size - 1)])
+            yield depth, seen, unseen, np.abs(self._values[min(depth, size - 1)])
 
 
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
