@@ -20,21 +20,24 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of non-null integer ids. The smallest id of a component gets no row.
 
-    Each round points every edge at its target's smallest parent, and contracts the edges within
-    each task. Rounds are stored, and their number grows with the logarithm of the longest path. A
-    node leaves a task with at most one parent and its children are salted, so a giant component is
-    never gathered by its key.
+    Each round points every edge at its target's smallest parent. While some node has different
+    parents, the edges are then also contracted within each task. Rounds are stored, and their
+    number grows with the logarithm of the longest path. A node leaves a task with at most one
+    parent and its children are salted, so a giant component is never gathered by its key.
     """
     edges = _contract(links.toDF("id", "parent"))
-    while not (unsettled := _unsettled(edges)).isEmpty():
+    while True:
+        unsettled = _unsettled(edges)
+        [(has_forks,)] = unsettled.selectExpr("bool_or(low < high)").collect()
+        if has_forks is None:
+            return edges.groupBy("id").agg(F.min("parent").alias("component"))
         jumps = unsettled.selectExpr("id AS parent", "explode(salts) AS salt", "low")
         jumped = (
             edges.withColumn("salt", salt("id"))
             .join(jumps, ["parent", "salt"], "left")
             .select("id", F.coalesce("low", "parent").alias("parent"))
         )
-        edges = _contract(jumped.repartition("id"))
-    return edges.groupBy("id").agg(F.min("parent").alias("component"))
+        edges = _contract(jumped.repartition("id")) if has_forks else stored_table(jumped)
 
 
 def merge_components(components: DataFrame, bridges: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def merge_components(components: DataFrame, bridges: DataFrame) -> DataFrame:
     moved = salted_join(
         components, merged.toDF("component", "into"), "component", "left", spread_by="id"
     )
-    return stored_table(merged.union(moved.select("id", F.coalesce("into", "component"))))
+    return merged.union(moved.select("id", F.coalesce("into", "component")))
 
 
 def _unsettled(edges: DataFrame) -> DataFrame:

@@ -3,137 +3,124 @@
 Crowds are many variants of one text, or short texts around one passage. Comparing all their pairs
 is out of the question, and leaving any out could lose a link. Three exact arguments avoid both:
 
-* A shingle that no other crowded document has is unshared in every pair. That bounds a document's
-  slack, and one whose slack even the best in its root cannot make up has no link there.
-* The document with that best slack, the *hub*, is the likeliest partner of all the others.
-* Pairs within one component need no link. What remains is screened in tiles by parity maps.
+* A shingle that no other crowded document has is unshared in every pair. A document with too many
+  of these has no link in its root, even with the most favourable partner there.
+* The document that can afford the most unshared shingles, the *hub*, is the likeliest partner of
+  all the others. Roots of different trees that have the same hub form one *crowd*.
+* Pairs within one component need no link. Only *strays*, the members outside the hub's component,
+  are compared with their crowd, in tiles of bounded size.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from buyerscope.llm.joins import thinned_for, with_totals
-from buyerscope.llm.shingles import Similarity, parity_map, stack_parity_maps
+from buyerscope.llm.shingles import Similarity
 from buyerscope.llm.workers import map_values
 from buyerscope.runtime import stored_table
 
-TILE_ROWS = 512
+# A tile's side grows with the square root of its crowd: small crowds still spread over several
+# tasks, while the members of huge ones are copied as rarely as a task's memory allows.
+MAX_TILE_ROWS = 1024
+_MAX_TILE_SHINGLES = 1 << 20
+_MIN_TILE_ROWS = 48
+_CELLS_PER_STEP = 1 << 22
+_BRIDGES = pa.schema(dict.fromkeys(["id", "other", "component", "other_component"], pa.int64()))
 
-_PAIR = ["id", "other", "component", "other_component"]
 
+def linkable_members(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """From rows of ``root`` and ``id``, store ``hub``, ``id`` and ``size`` of all that may link.
 
-def linkable_members(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return ``root``, ``id`` and the root's ``hub`` for the members that may have a link there.
-
-    ``texts`` must hold those of all members; any others only weaken the bound.
+    ``texts`` must hold each member's text once; further texts only weaken the bounds.
     """
-    members = stored_table(crowds.join(_best_slacks(texts, similarity), "id"))
+    size, private = F.col("size"), F.col("private")
+    members = crowded.join(_private_counts(texts, similarity), "id")
     with_hub = with_totals(
-        members,
+        stored_table(members.withColumn("slack", similarity.slack(size, private))),
         "root",
         F.max(F.struct("slack", "id")).alias("hub"),
+        F.min("size").alias("smallest"),
         F.count("*").alias("members"),
         spread_by="id",
         having=F.col("members") > 1,
     )
-    return stored_table(with_hub.where("slack + hub.slack >= 0").select("root", "id", "hub"))
-
-
-def hub_pairs(members: DataFrame) -> DataFrame:
-    """Pair each member with the best hub of all its roots."""
-    return members.groupBy("id").agg(F.max("hub")["id"].alias("other")).where("id != other")
+    linkable = with_hub.where("slack + hub.slack >= 0").where(
+        similarity.is_reached(size - private, size + F.col("smallest"))
+    )
+    return stored_table(linkable.select("hub", "id", "size").distinct())
 
 
-def open_pairs(
+def find_bridges(
     members: DataFrame,
     components: DataFrame,
     texts: DataFrame,
     similarity: Similarity,
-    tries: int,
-    tile_rows: int = TILE_ROWS,
+    max_tile_rows: int = MAX_TILE_ROWS,
 ) -> DataFrame:
-    """Return pairs that share a root but no component, and that their parity maps do not rule out.
+    """Return enough pairs to join all components that have a link within a crowd.
 
-    Every such pair has a *stray*, a member outside the hub's component. So a root's strays meet its
-    members in tiles of about ``tile_rows`` squared, and a root without strays costs nothing. Each
-    stray gets its ``tries`` closest partners, numbered by ``place``. If none of them reaches that
-    number, the pairs are complete.
+    A tile counts the common shingle hashes of some strays and some members, and hands on only a
+    spanning forest of their links. A crowd without strays has no tiles.
     """
     placed = members.join(components, "id", "left").select(
-        "root",
-        "id",
-        F.coalesce("component", "id").alias("component"),
-        (F.col("id") == F.col("hub.id")).alias("is_hub"),
+        F.col("hub.id").alias("hub"), "id", "size", F.coalesce("component", "id").alias("component")
     )
     mixed = stored_table(
         with_totals(
             placed,
-            "root",
-            F.max_by("component", "is_hub").alias("main"),
+            "hub",
+            F.max_by("component", F.col("id") == F.col("hub")).alias("main"),
             (F.min("component") < F.max("component")).alias("is_mixed"),
             spread_by="id",
             having=F.col("is_mixed"),
-        ).selectExpr("root", "id", "component", "component != main AS is_stray")
+        ).selectExpr("hub", "id", "size", "component", "component != main AS is_stray")
     )
-    if mixed.isEmpty():
-        return mixed.select(*(F.col("id").alias(column) for column in [*_PAIR, "place"]))
+    side = F.least(_MIN_TILE_ROWS + F.sqrt(F.count("*")), F.lit(max_tile_rows))
 
-    def blocks(rows: Column) -> Column:
-        return F.ceil(rows / tile_rows)
+    def blocks(counts: Column) -> Column:
+        shingles = F.sum(F.when(counts, F.col("size")))
+        return F.ceil(F.greatest(F.count_if(counts) / side, shingles / _MAX_TILE_SHINGLES))
 
-    def profile(text: bytes) -> tuple[int, bytes]:
-        hashes = similarity.hashes(text)
-        return len(hashes), parity_map(hashes)
-
-    profiles = thinned_for(texts, mixed.select("id")).select(
-        "id", map_values("text", profile, "size long, parity binary").alias("profile")
-    )
-    sized = with_totals(
-        mixed,
-        "root",
-        blocks(F.count_if("is_stray")).alias("rows"),
-        blocks(F.count("*")).alias("columns"),
-        spread_by="id",
-    )
-    schema = ", ".join(f"{column} long" for column in [*_PAIR, "slack"])
-    closest_first = Window.partitionBy("id").orderBy(F.desc("slack"), "other")
+    grid = blocks(F.col("is_stray")).alias("rows"), blocks(F.lit(True)).alias("columns")
+    hashed = thinned_for(texts, mixed.select("id")).select("id", _hashes(similarity))
     return (
-        sized.join(profiles, "id")
-        .select("root", F.inline(_tiles()), "id", "component", "is_stray", "profile.*")
-        .groupBy("root", "row", "column")
-        .applyInArrow(lambda tile: _screen_tile(tile, similarity, tries), schema)
-        .repartition("id")
-        .groupBy(*_PAIR)
-        .agg(F.min("slack").alias("slack"))
-        .select(*_PAIR, F.row_number().over(closest_first).alias("place"))
-        .where(F.col("place") <= tries)
+        with_totals(mixed, "hub", *grid, spread_by="id")
+        .join(hashed, "id")
+        .select("hub", F.inline(_tiles()), "id", "component", "hashes")
+        .groupBy("hub", "row", "column")
+        .applyInArrow(lambda tile: _bridge_tile(tile, similarity), from_arrow_schema(_BRIDGES))
+        .dropDuplicates(["component", "other_component"])
     )
 
 
-def _best_slacks(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return the ``slack`` that each ``id`` has left after the shingles that only it holds."""
+def _hashes(similarity: Similarity) -> Column:
     hashes = map_values("text", lambda text: similarity.hashes(text).view(np.int64), "array<long>")
+    return hashes.alias("hashes")
+
+
+def _private_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return each text's ``id``, its ``size`` and how many of its shingles are ``private``."""
     owner = ["id", "variant", "size"]
-    hashed = texts.select("id", F.xxhash64("text").alias("variant"), hashes.alias("hashes"))
-    shingles = hashed.select(
+    shingles = texts.select("id", F.xxhash64("text").alias("variant"), _hashes(similarity)).select(
         "id",
         "variant",
         F.size("hashes").cast("long").alias("size"),
         # An extra shingle of its own keeps a text without private ones among the results.
         F.explode(F.array_append("hashes", F.xxhash64("id", "variant"))).alias("shingle"),
     )
-    private = (
+    return (
         shingles.groupBy("shingle")
         .agg(F.count("*").alias("holders"), *(F.min(column).alias(column) for column in owner))
         .where("holders = 1")
+        .groupBy(*owner)
+        .agg((F.count("*") - 1).alias("private"))
+        .drop("variant")
     )
-    slack = similarity.slack(F.col("size"), F.count("*") - 1)
-    return private.groupBy(*owner).agg(slack.alias("slack")).select("id", "slack")
 
 
 def _tiles() -> Column:
@@ -153,26 +140,37 @@ def _tiles() -> Column:
     return F.when(F.col("is_stray"), F.concat(as_member, as_probe)).otherwise(as_member)
 
 
-def _screen_tile(tile: pa.Table, similarity: Similarity, tries: int) -> pa.Table:
-    ids, components, sizes, is_stray, is_probe = (
-        tile[name].to_numpy() for name in ("id", "component", "size", "is_stray", "is_probe")
-    )
-    maps, widths = tile["parity"].to_numpy(), pc.binary_length(tile["parity"]).to_numpy()
-    found = [np.empty((3, 0), np.int64)]
-    for width in np.unique(widths[is_probe]):
-        probes = np.flatnonzero(is_probe & (widths == width))
-        large_enough = 100 * sizes >= similarity.percent * sizes[probes].min()
-        members = np.flatnonzero(~is_probe & large_enough)
-        stacked = stack_parity_maps([*maps[probes], *maps[members]])
-        for probe, parity in zip(probes, stacked):
-            differing = np.bitwise_count(stacked[len(probes) :] ^ parity).sum(axis=1, dtype=int)
-            slacks = similarity.slack(sizes[probe] + sizes[members], differing)
-            # Two strays meet twice; the meeting from the side of the later component counts.
-            counts = ~is_stray[members] | (components[members] < components[probe])
-            close = np.flatnonzero(counts & (slacks >= 0))
-            close = close[np.unique(ids[members[close]], return_index=True)[1]]
-            best = close[np.argsort(-slacks[close])[:tries]]
-            found.append(np.array([np.full(len(best), probe), members[best], slacks[best]]))
-    one, other, slacks = np.hstack(found)
-    columns = [ids[one], ids[other], components[one], components[other], slacks]
-    return pa.table(columns, [*_PAIR, "slack"])
+def _bridge_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    ids, components, is_probe = (tile[name].to_numpy() for name in ("id", "component", "is_probe"))
+    sets = tile["hashes"].combine_chunks()
+    sizes, members = sets.value_lengths().to_numpy().astype(np.int64), np.flatnonzero(~is_probe)
+    joined, bridges = components.copy(), []
+    for probe, common in zip(np.flatnonzero(is_probe), _common_counts(sets, ids, is_probe)):
+        is_linked = similarity.is_reached(common, sizes[probe] + sizes[members])
+        partners = members[is_linked & (joined[members] != joined[probe])]
+        for partner in partners[np.unique(joined[partners], return_index=True)[1]]:
+            joined[joined == joined[partner]] = joined[probe]
+            bridges.append((probe, partner))
+    ends = np.array(bridges, int).reshape(-1, 2).T
+    return pa.table([*ids[ends], *components[ends]], schema=_BRIDGES)
+
+
+def _common_counts(sets: pa.ListArray, ids: np.ndarray, is_probe: np.ndarray) -> np.ndarray:
+    """Count what each probe shares with each other member, as a product of incidence matrices."""
+    rows = sets.value_parent_indices().to_numpy()
+    shingles = sets.flatten().dictionary_encode().indices.to_numpy()
+    # Only shingles that a probe and some other document hold need a column.
+    a_holder = np.zeros(shingles.max() + 1, np.int64)
+    a_holder[shingles] = ids[rows]
+    is_shared = np.bincount(shingles, a_holder[shingles] != ids[rows]) > 0
+    matters = is_shared & (np.bincount(shingles, is_probe[rows]) > 0)
+    rows, columns = rows[matters[shingles]], (matters.cumsum() - 1)[shingles[matters[shingles]]]
+
+    common = np.zeros((is_probe.sum(), (~is_probe).sum()), np.int64)
+    total, width = matters.sum(), max(_CELLS_PER_STEP // len(sets), 1)
+    for start in range(0, total, width):
+        in_step = (start <= columns) & (columns < start + width)
+        holds = np.zeros((len(sets), min(width, total - start)), np.float32)
+        holds[rows[in_step], columns[in_step] - start] = 1
+        common += (holds[is_probe] @ holds[~is_probe].T).astype(np.int64)
+    return common

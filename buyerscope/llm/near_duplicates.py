@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buyerscope.frames import union_all
 from buyerscope.llm import crowds
 from buyerscope.llm.components import connected_components, merge_components
 from buyerscope.llm.joins import lookup_table, salted_join, thinned_for, with_totals
@@ -24,9 +25,8 @@ from buyerscope.llm.shingles import Similarity, signature
 from buyerscope.llm.workers import map_values
 from buyerscope.runtime import stored_table
 
-# How many partners a document in a crowd tries before the first sweep, and in it.
+# How many of its nearest neighbours a document in a crowd tries before the crowd is searched.
 _FIRST_TRIES = 2
-_SWEEP_TRIES = 32
 
 
 def find_near_duplicates(
@@ -105,29 +105,14 @@ def _components(
     suspects = flagged.drop("crowded")
     members = crowds.linkable_members(crowded, flagged.where("crowded"), similarity)
 
-    candidates = _nearest(neighbours, members).union(crowds.hub_pairs(members)).distinct()
-    links = _confirm(stored_table(candidates), suspects, similarity)
+    links = _confirm(stored_table(_first_pairs(neighbours, members)), suspects, similarity)
     components = connected_components(_equal_sets(sketches).union(links))
-    return _sweep_crowds(components, members, suspects, similarity)
 
-
-def _sweep_crowds(
-    components: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Join the components within crowds, with more tries in each sweep until none is left out.
-
-    Most of the pairs that a sweep holds back lie within one component by the time of the next.
-    """
-    tries = _SWEEP_TRIES
-    while True:
-        pairs = stored_table(crowds.open_pairs(members, components, texts, similarity, tries))
-        most_tries = pairs.agg(F.max("place")).first()[0] or 0
-        if most_tries:
-            bridges = _confirm(pairs, texts, similarity).select("component", "other_component")
-            components = merge_components(components, bridges)
-        if most_tries < tries:
-            return components
-        tries *= _SWEEP_TRIES
+    bridges = stored_table(crowds.find_bridges(members, components, suspects, similarity))
+    if bridges.isEmpty():
+        return components
+    confirmed = _confirm(bridges, suspects, similarity)
+    return merge_components(components, confirmed.select("component", "other_component"))
 
 
 def _equal_sets(sketches: DataFrame) -> DataFrame:
@@ -140,22 +125,29 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
         spread_by="id",
         having=F.col("other") < F.col("last"),
     )
-    return grouped.select("id", "other")
-
-
-def _nearest(neighbours: DataFrame, members: DataFrame) -> DataFrame:
-    """Choose all neighbours from sparse roots, and the deepest of those from crowded ones."""
-    pairs = neighbours.groupBy(
-        F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")
-    ).agg(F.sum("depth").alias("depth"), F.every("crowded").alias("crowded"))
-    deepest_first = Window.partitionBy("id").orderBy(F.desc("depth"), "other")
-    in_crowds = (
-        pairs.where("crowded")
-        .join(members, "id", "semi")
-        .withColumn("place", F.row_number().over(deepest_first))
-        .where(F.col("place") <= _FIRST_TRIES)
+    return stored_table(grouped.select("id", "other"))
+
+
+def _first_pairs(neighbours: DataFrame, members: DataFrame) -> DataFrame:
+    """Choose all neighbours from sparse roots, and in crowds the deepest ones and the best hub.
+
+    The forest gives a document only a few neighbours per tree, which bounds these lists.
+    """
+    oriented = neighbours.withColumns(
+        {"id": F.greatest("id", "other"), "other": F.least("id", "other")}
+    )
+    is_crowded, hub = F.col("crowded"), F.max("hub")["id"]
+    by_depth = F.sort_array(F.collect_list(F.when(is_crowded, F.struct("depth", "other"))), False)
+    deepest = F.slice(F.array_distinct(by_depth["other"]), 1, _FIRST_TRIES)
+    sparse = F.collect_set(F.when(~is_crowded, F.col("other")))
+    with_crowd = F.array_union(sparse, F.array_append(deepest, hub))
+    return (
+        union_all([oriented, members])
+        .groupBy("id")
+        .agg(F.when(hub.isNull(), sparse).otherwise(with_crowd).alias("others"))
+        .select("id", F.explode("others").alias("other"))
+        .where("id != other")
     )
-    return pairs.where("NOT crowded").select("id", "other").union(in_crowds.select("id", "other"))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

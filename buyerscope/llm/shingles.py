@@ -1,28 +1,24 @@
-"""Word shingles of a text, and two sketches of their set.
-
-A *signature* holds MinHash values: two sets agree in each with a chance equal to their Jaccard
-similarity. A *parity map* has a bit that every shingle flips at its hashed position. Two maps
-differ in at most as many bits as their sets differ in shingles, so they can rule a pair out for
-certain.
-"""
+"""Word shingles of a text, and the MinHash signature of their set."""
 
 from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
 from functools import cache
+from typing import TypeVar
 
 import numpy as np
+from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest
 
+Count = TypeVar("Count", int, np.ndarray, Column)
+
 VALUE_BYTES = 2
 
 # Odd multipliers, from the golden ratio, that carry a change in any bit into the high bits.
 _MIX_64 = np.uint64(0x9E3779B97F4A7C15)
 _MIX_32 = np.uint32(0x9E3779B1)
 _SHINGLES_PER_STEP = 1024
-_PARITY_BITS_PER_SHINGLE = 4
-_MIN_PARITY_BITS, _MAX_PARITY_BITS = 1 << 9, 1 << 19
 
 
 @dataclass(frozen=True)
@@ -49,7 +45,7 @@ class Similarity:
         """Decide on the full sets whether two texts are linked."""
         ours, theirs = self.shingles(text), self.shingles(other)
         common = len(ours & theirs)
-        return common > 0 and 100 * common >= self.percent * (len(ours) + len(theirs) - common)
+        return common > 0 and self.is_reached(common, len(ours) + len(theirs))
 
     def hashes(self, text: bytes | None) -> np.ndarray:
         """Return the distinct 64-bit hashes of a text's shingles, in rising order."""
@@ -63,17 +59,23 @@ class Similarity:
         hashes.sort()
         return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]
 
-    def slack(self, size, unshared):
-        """Weigh so many shingles, of which ``unshared`` are in one set only, against the threshold.
+    def is_reached(self, common: Count, sizes: Count) -> Count:
+        """Tell whether ``common`` shingles link two sets whose sizes add up to ``sizes``."""
+        return 100 * common >= self.percent * (sizes - common)
+
+    def slack(self, size: Count, unshared: Count) -> Count:
+        """Weigh a set, of which a partner lacks ``unshared`` shingles, against the threshold.
 
-        Two sets are linked exactly if their slacks add up to zero or more. The arguments may be
-        numbers, arrays or columns.
+        Two sets are linked exactly if their slacks add up to zero or more.
         """
         return (100 - self.percent) * size - (100 + self.percent) * unshared
 
 
 def signature(hashes: np.ndarray, length: int) -> bytes:
-    """Return the least of a non-empty set under ``length`` random permutations, in 16 bits each."""
+    """Return the least of a non-empty set under ``length`` random permutations, in 16 bits each.
+
+    Two sets agree in each of these values with a chance equal to their Jaccard similarity.
+    """
     members, multipliers = (hashes >> 32).astype(np.uint32), _multipliers(length)
     least = [
         (multipliers * members[start : start + _SHINGLES_PER_STEP]).min(axis=1)
@@ -82,20 +84,6 @@ def signature(hashes: np.ndarray, length: int) -> bytes:
     return (np.minimum.reduce(least) * _MIX_32 >> 16).astype(">u2").tobytes()
 
 
-def parity_map(hashes: np.ndarray) -> bytes:
-    """Return a map whose width is a power of two that grows with the set."""
-    wanted = 1 << (_PARITY_BITS_PER_SHINGLE * len(hashes)).bit_length()
-    bits = min(max(wanted, _MIN_PARITY_BITS), _MAX_PARITY_BITS)
-    return np.packbits(np.bincount((hashes % bits).astype(int), minlength=bits) % 2).tobytes()
-
-
-def stack_parity_maps(maps: list[bytes]) -> np.ndarray:
-    """Fold maps onto themselves until all are as narrow as the narrowest, and stack them."""
-    words = min(map(len, maps)) // 8
-    folded = (np.frombuffer(each, np.uint64).reshape(-1, words) for each in maps)
-    return np.array([np.bitwise_xor.reduce(each) for each in folded])
-
-
 def _words(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 

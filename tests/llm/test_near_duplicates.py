@@ -3,17 +3,14 @@
 import random
 from itertools import combinations
 
-import numpy as np
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
 from buyerscope.frames import small_table
 from buyerscope.llm import crowds, joins, near_duplicates
 from buyerscope.llm.components import connected_components
 from buyerscope.llm.lsh_forest import Forest
 from buyerscope.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from buyerscope.llm.shingles import Similarity, parity_map, signature, stack_parity_maps
+from buyerscope.llm.shingles import Similarity, signature
 from tests.llm.corpora import docs_of, edited, prose
 
 
@@ -73,9 +70,8 @@ def test_no_link_is_lost_in_crowds(spark, texts):
     assert 1 < len(set(expected.values())) < len(texts)
 
 
-def test_sweeps_with_few_tries_and_no_broadcast_give_the_same_groups(spark, monkeypatch):
+def test_tiles_without_neighbours_or_broadcasts_give_the_same_groups(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_FIRST_TRIES", 0)
-    monkeypatch.setattr(near_duplicates, "_SWEEP_TRIES", 2)
     monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", 0)
     texts = variants(400, False)
     found = find_near_duplicates(docs_of(spark, enumerate(texts))).collect()
@@ -117,25 +113,29 @@ def test_the_forest_is_sized_for_its_threshold(percent):
     assert (1 - (percent / 100) ** forest.root_depth) ** forest.trees <= 1e-5
 
 
-def test_small_tiles_cover_every_pair_across_components(spark):
+def test_small_tiles_find_a_bridge_wherever_components_are_linked(spark):
     texts = variants(60, False)
     members = small_table(
         spark,
-        [(0, n, {"slack": 0, "id": 0}) for n in range(60)],
-        "root long, id long, hub struct<slack: long, id: long>",
+        [({"id": 0}, n, 146) for n in range(60)],
+        "hub struct<id: long>, id long, size long",
     )
-    components = small_table(spark, [(n, n % 3) for n in range(3, 30)], "id long, component long")
+    known = [(n, n % 3) for n in range(3, 30)]
+    components = small_table(spark, known, "id long, component long")
     stored = small_table(spark, enumerate(map(str.encode, texts)), "id long, text binary")
-    found = crowds.open_pairs(members, components, stored, Similarity(), 60, tile_rows=8).collect()
-    wanted = {(i, j) for i, j in all_links(texts) if j >= 30 or i % 3 != j % 3}
-    assert wanted <= {tuple(sorted(row[:2])) for row in found}
-    assert len(found) < 2 * len(wanted)
+    found = crowds.find_bridges(members, components, stored, Similarity(), max_tile_rows=8)
+    bridges, links = [tuple(sorted(row[:2])) for row in found.collect()], all_links(texts)
+    assert set(bridges) < set(links)
+    ids = range(len(texts))
+    assert smallest_reachable(ids, known + bridges) == smallest_reachable(ids, known + links)
 
 
-@given(*[st.sets(st.integers(0, 3000), max_size=400)] * 2)
-def test_parity_maps_never_overstate_a_difference(one, other):
-    maps = stack_parity_maps([parity_map(np.array([*each], np.uint64)) for each in (one, other)])
-    assert np.bitwise_count(maps[0] ^ maps[1]).sum() <= len(one ^ other)
+@pytest.mark.parametrize("texts", [variants(90, True), around_one_passage(90)], ids=["edit", "add"])
+def test_private_shingles_rule_out_exactly_the_members_without_a_link(spark, texts):
+    crowded = small_table(spark, [(0, n) for n in range(len(texts))], "root long, id long")
+    stored = small_table(spark, enumerate(map(str.encode, texts)), "id long, text binary")
+    linkable = {row.id for row in crowds.linkable_members(crowded, stored, Similarity()).collect()}
+    assert linkable == {n for link in all_links(texts) for n in link} != set(range(len(texts)))
 
 
 def test_components_of_long_paths_and_stars_spread_over_tasks(spark, many_partitions):
