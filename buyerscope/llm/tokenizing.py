@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import string
 from itertools import batched
 from pathlib import Path
 
@@ -17,7 +19,8 @@ from buyerscope.llm.workers import map_slices
 ID_BYTES = 4
 
 _ID_TYPE = "<u4"
-_WORDS_PER_CALL = 512
+_IS_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
+_WORDS_PER_CALL = 256
 _MEMO = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _MEMO_BYTES = 48 << 20
 _MEMO_CHUNKS = 1024
@@ -28,8 +31,9 @@ _SLICE_BYTES = 8 << 20
 class TextEncoder:
     """A tokenizer file applied without truncation, padding or added special tokens.
 
-    ``by_word`` declares that the tokenizer drops white space and never looks across it. Each
-    distinct word is then encoded once and remembered, which is several times faster.
+    ``by_word`` is for tokenizers that lower-case, drop white space, part letters from punctuation
+    and mark the ends of words. Each distinct word is then encoded once and remembered, which gives
+    the same ids several times faster.
     """
 
     def __init__(self, path: str | Path, *, end_id: int, by_word: bool = False) -> None:
@@ -39,6 +43,14 @@ class TextEncoder:
         self._end = np.array([end_id], _ID_TYPE).tobytes()
         self._by_word = by_word
         self._memo = _MEMO.empty_table()
+        if by_word:
+            if not (suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None)):
+                raise ValueError(f"{path} does not mark the ends of words")
+            tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+            self._ends_word = np.array([token.endswith(suffix) for token in tokens])
+            added = self._tokenizer.get_added_tokens_decoder().values()
+            spellings = (re.escape(token.content.lower()) for token in added)
+            self._delicate = "|".join([r"\pM", *spellings])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Return each text's ids and then the end id, as little-endian 32-bit numbers."""
@@ -51,7 +63,7 @@ class TextEncoder:
         return pa.array([np.array(each.ids, _ID_TYPE).tobytes() for each in encoded], pa.binary())
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(self._simplified(texts))
         words = split.values.dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
@@ -61,8 +73,14 @@ class TextEncoder:
         places = pc.index_in(self._memo["word"], words)
         known, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
         is_new[known] = False
-        new = words.filter(is_new)
-        encoded = map(self._encode_words, batched(new.to_numpy(False), _WORDS_PER_CALL))
+        is_plain = pc.utf8_is_alpha(words).to_numpy(False)
+        plain, others = np.flatnonzero(is_new & is_plain), np.flatnonzero(is_new & ~is_plain)
+        new = words.take(np.concatenate([plain, others]))
+        spelt = new.to_numpy(False)
+        encoded = [
+            *map(self._encode_plain_words, batched(spelt[: len(plain)], _WORDS_PER_CALL)),
+            *map(self._encode_words, batched(spelt[len(plain) :], _WORDS_PER_CALL)),
+        ]
         new_ids = pa.chunked_array(encoded, pa.binary()).combine_chunks()
         ids = pa.concat_arrays([*self._memo["ids"].filter(places.is_valid()).chunks, new_ids])
 
@@ -71,13 +89,26 @@ class TextEncoder:
             # Common words are met first, so the older half is the one worth keeping.
             chunks = chunks[: len(chunks) // 2]
         self._memo = pa.Table.from_batches([*chunks, pa.record_batch([new, new_ids], _MEMO)])
-        return ids.take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
+        return ids.take(np.argsort(np.concatenate([known, plain, others])))
+
+    def _encode_plain_words(self, words: tuple[str, ...]) -> pa.Array:
+        """Encode runs of letters as one text, and cut its ids after the tokens that end a word."""
+        [encoding] = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, _ID_TYPE)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return _cut(ids, ends) if len(ends) == len(words) else self._encode_words(words)
 
     def _encode_words(self, words: tuple[str, ...]) -> pa.Array:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        first_tokens = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        buffers = (first_tokens * ID_BYTES).astype(np.int32), np.array(encoding.ids, _ID_TYPE)
-        return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, buffers)])
+        ends = np.searchsorted(encoding.word_ids, np.arange(len(words)), side="right")
+        return _cut(np.array(encoding.ids, _ID_TYPE), ends)
+
+    def _simplified(self, texts: pa.Array) -> pa.Array:
+        """Lower-case A-Z and set punctuation off, so that fewer words differ; no id changes."""
+        # Added tokens are matched, and accents composed, before lower-casing; such texts stay.
+        lowered = pc.ascii_lower(texts)
+        is_delicate = pc.match_substring_regex(lowered, self._delicate)
+        return pc.if_else(is_delicate, texts, _set_off_marks(lowered))
 
 
 def token_pieces(
@@ -117,3 +148,20 @@ def token_pieces(
             "ids",
         )
     )
+
+
+def _cut(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    offsets = (np.insert(ends, 0, 0) * ID_BYTES).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, *map(pa.py_buffer, (offsets, ids))])
+
+
+def _set_off_marks(texts: pa.Array) -> pa.Array:
+    """Put a space between each of a-z and a punctuation mark that follows it."""
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
+    data = np.frombuffer(data, np.uint8)[: offsets[-1]]
+    marks = np.flatnonzero(_IS_MARK[data[1:]]) + 1
+    gaps = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+    moved = offsets + np.searchsorted(gaps, offsets).astype(np.int32)
+    buffers = map(pa.py_buffer, (moved, np.insert(data, gaps, ord(" "))))
+    return pa.Array.from_buffers(pa.string(), len(texts), [None, *buffers])

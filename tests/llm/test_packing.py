@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -79,13 +80,22 @@ def encoders():
     return [TextEncoder(path, end_id=1, by_word=by_word) for by_word in (True, False)]
 
 
-@settings(deadline=None)
-@given(st.lists(st.text() | st.text(" \n'sΣé<|>1")))
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text() | st.text(" \n'sStTΣé<|>=1.,İ") | st.text("jJ<=. \u030c\u0338")))
 def test_encoding_by_word_changes_nothing(encoders, texts):
     by_word, whole = (encoder.encode(pa.array([*texts, *ODD_TEXTS])) for encoder in encoders)
     assert by_word == whole
 
 
+def test_encoding_by_word_agrees_on_every_letter_and_accent(encoders):
+    letters = [chr(point) for point in range(0xD800) if chr(point).isalpha()]
+    accented = [f"{base}{chr(mark)}." for base in ascii_letters for mark in range(0x300, 0x370)]
+    endings = [f"It{one}{other}S" for one in punctuation for other in ("", *punctuation)]
+    for texts in (letters, accented, endings):
+        by_word, whole = (encoder.encode(pa.array(texts)) for encoder in encoders)
+        assert by_word == whole
+
+
 def test_the_query_places_the_librarys_tokens_in_almost_the_fewest_sequences(spark, any_corpus):
     library, expected = Tokenizer.from_file(str(queries.tokenizer_file(FILE))), []
     for doc_id, text in texts_in(any_corpus).items():
