@@ -4,34 +4,35 @@ A token sequence is the BPE encoding of its text exactly if every two neighbours
 encoded on their own, their bytes give these two tokens again. So the encoder takes the longest
 token at each position, and falls back to shorter ones while the pair is incompatible. A position
 that led nowhere is never tried again, which makes the time linear even in a word of a million
-bytes.
+bytes. Each distinct word is encoded once and then remembered.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import re
 import struct
-import unicodedata
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
-from tokenizers.pre_tokenizers import ByteLevel
 
-from buyerscope.llm.workers import id_lists, map_slices, offsets_of
+from buyerscope.llm.words import ID_TYPE, WordMemo, byte_level_words, cut_ids
+from buyerscope.llm.workers import bounded_slices, id_lists, map_slices, offsets_of
 
-# How byte-level tokenizers cut a text into words; no token spans two of them.
-_WORD = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_BEYOND_LATIN = regex.compile(r"[^\x00-ͷЀ-ԯ]")
-_MEMO_ENTRIES = 400_000
-_MEMO_WORD_LENGTH = 64
+# UTF-8 never holds this byte, so it can stand between words that are encoded in one run.
+_BREAK = 0xFF
 _NO_TOKEN = -1
+_MAX_PAIRS = 400_000
+_RUN_BYTES = 1 << 17
+# Each slice costs a pass over the memo of words, so slices are larger here than elsewhere.
+_SLICE_BYTES = 8 << 20
 
 
 class BytePairCodec:
@@ -55,13 +56,24 @@ class BytePairCodec:
             rank_of[left + right] = len(self._tokens)
             self._halves.append((rank_of[left], rank_of[right]))
             self._tokens.append(self._tokens[rank_of[left]] + self._tokens[rank_of[right]])
-        self._merges = {pair: rank for rank, pair in enumerate(self._halves) if rank >= 256}
-        self._ids = [definition["model"]["vocab"][spelling] for spelling in rank_of]
+        self._merges = {
+            pair: rank
+            for rank, pair in enumerate(self._halves)
+            if rank >= 256 and chr(_BREAK) not in self._tokens[rank]
+        }
+        self._ids = np.array([definition["model"]["vocab"][each] for each in rank_of], ID_TYPE)
+        self._memo = WordMemo()
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return each text's ids. A null text has none; a special token's text gives its id."""
-        return id_lists([self._encode_text(text or "") for text in texts.to_pylist()])
+        split = [self._added_splitter.split(text or "") for text in texts.to_pylist()]
+        words = byte_level_words([part for parts in split for part in parts[::2]])
+        encoded = iter(self._memo.encode(words, self._encode_words).to_pylist())
+        for parts in split:
+            parts[::2] = [next(encoded) for _ in parts[::2]]
+            parts[1::2] = [struct.pack("<i", self._added[token]) for token in parts[1::2]]
+        return id_lists([b"".join(parts) for parts in split])
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
         """Return the text of each list of ids, with U+FFFD for bytes that are not valid UTF-8.
@@ -86,33 +98,42 @@ class BytePairCodec:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
-    def _encode_text(self, text: str) -> bytes:
-        parts = self._added_splitter.split(text)
-        parts[1::2] = [struct.pack("<i", self._added[token]) for token in parts[1::2]]
-        parts[::2] = [b"".join(map(self._word_ids.__getitem__, _words(p))) for p in parts[::2]]
-        return b"".join(parts)
-
-    def _encode_word(self, word: str) -> bytes:
-        # Matches that end somewhere in the reversed word start there in the word. The automaton
-        # reports the longest first, so after another reversal that one stays in the dict.
-        backwards = word.encode().decode("latin-1")[::-1]
-        longest = dict(reversed(list(self._automaton.iter(backwards))))
-        tokens, shorter, compatible = self._tokens, self._shorter, self._compatible
-        chosen, dead_ends, unread = [], set(), len(backwards)
-        token = longest[unread - 1]
-        while unread:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        runs = map(self._encode_run, bounded_slices(words.cast(pa.binary()), _RUN_BYTES))
+        return pa.chunked_array(list(runs), pa.binary()).combine_chunks()
+
+    def _encode_run(self, words: pa.Array) -> pa.Array:
+        run = bytes([_BREAK]).join([*words.to_numpy(False), b""])
+        ranks = np.array(self._backtrack(self._longest_tokens(run)))
+        ends = np.flatnonzero(ranks == _BREAK) - np.arange(len(words))
+        return cut_ids(self._ids[ranks[ranks != _BREAK]], ends)
+
+    def _longest_tokens(self, run: bytes) -> list[int]:
+        """Return the longest token that starts at each byte, and none for the end."""
+        # Matches that end somewhere in the reversed run start there in the run. Of those with one
+        # end, the automaton reports the longest first.
+        matches = chain.from_iterable(self._automaton.iter(run[::-1].decode("latin-1")))
+        ends, ranks = np.fromiter(matches, np.int32).reshape(-1, 2).T
+        return [*ranks[np.diff(ends, prepend=-1) > 0][::-1].tolist(), _NO_TOKEN]
+
+    def _backtrack(self, longest: list[int]) -> list[int]:
+        """Find the one sequence of tokens in which all neighbours are compatible."""
+        lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
+        chosen, dead_ends, count = [_BREAK], bytearray(len(longest)), len(lengths)
+        place, end, token = 0, len(longest) - 1, longest[0]
+        while place < end:
             if token == _NO_TOKEN:
-                dead_ends.add(unread)
-                unread += len(tokens[chosen[-1]])
+                dead_ends[place] = True
+                place -= lengths[chosen[-1]]
                 token = shorter[chosen.pop()]
                 continue
-            rest = unread - len(tokens[token])
-            if rest in dead_ends or (chosen and not compatible[chosen[-1], token]):
+            after = place + lengths[token]
+            if dead_ends[after] or not compatible[chosen[-1] * count + token]:
                 token = shorter[token]
             else:
                 chosen.append(token)
-                unread, token = rest, longest.get(rest - 1)
-        return struct.pack(f"<{len(chosen)}i", *map(self._ids.__getitem__, chosen))
+                place, token = after, longest[after]
+        return chosen[1:]
 
     def _stay_apart(self, pair: tuple[int, int], until: float = math.inf) -> bool:
         """Tell whether no merge ranked below ``until`` joins bytes of both tokens of a pair.
@@ -132,13 +153,13 @@ class BytePairCodec:
         return False
 
     @cached_property
-    def _word_ids(self) -> _Memo:
-        return _Memo(self._encode_word)
+    def _lengths(self) -> list[int]:
+        return [len(token) for token in self._tokens]
 
     @cached_property
-    def _compatible(self) -> _Memo:
+    def _compatible(self) -> _PairTable:
         """The pair-compatibility table, filled as pairs occur since all pairs would be billions."""
-        return _Memo(self._stay_apart)
+        return _PairTable(self._stay_apart, len(self._tokens))
 
     @cached_property
     def _reachable(self) -> dict[str, int]:
@@ -169,14 +190,14 @@ class BytePairCodec:
         return [longest_prefix(token) for token in self._tokens]
 
     @cached_property
-    def _added_splitter(self) -> regex.Pattern:
+    def _added_splitter(self) -> re.Pattern:
         longest_first = sorted(self._added, key=len, reverse=True)
-        return regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     @cached_property
     def _offset_table(self) -> tuple[bytes, np.ndarray]:
         """The bytes of all ids end to end, and where each starts; a last, empty one is added."""
-        spelt = {id_: token.encode("latin-1") for id_, token in zip(self._ids, self._tokens)}
+        spelt = dict(zip(self._ids.tolist(), (token.encode("latin-1") for token in self._tokens)))
         spelt |= {id_: token.encode() for token, id_ in self._added.items()}
         in_order = [spelt.get(id_, b"") for id_ in range(max(spelt) + 2)]
         return b"".join(in_order), offsets_of([len(token) for token in in_order])
@@ -210,31 +231,19 @@ def _apply(
 ) -> Column:
     # The size is that of the vocabulary. A worker keeps the value, and so its memos, between tasks.
     shared = frame.sparkSession.sparkContext.broadcast(codec)
-    return map_slices(column, lambda values: method(shared.value, values), kind)
+    return map_slices(column, lambda values: method(shared.value, values), kind, _SLICE_BYTES)
 
 
-class _Memo(dict):
-    """The results of a function by argument. It skips long arguments and starts anew when full."""
+class _PairTable(dict):
+    """Verdicts on pairs of ranks under the key ``left * count + right``; starts anew when full."""
 
-    def __init__(self, function: Callable) -> None:
-        self._function = function
+    def __init__(self, judge: Callable[[tuple[int, int]], bool], count: int) -> None:
+        self._judge, self._count = judge, count
 
-    def __missing__(self, key: str | tuple) -> object:
-        value = self._function(key)
-        if len(self) >= _MEMO_ENTRIES:
+    def __missing__(self, key: int) -> bool:
+        if len(self) >= _MAX_PAIRS:
             self.clear()
-        if len(key) <= _MEMO_WORD_LENGTH:
-            self[key] = value
-        return value
-
-
-def _words(text: str) -> Iterable[str]:
-    rare = () if text.isascii() else set(_BEYOND_LATIN.findall(text))
-    if any(unicodedata.category(character) == "Cn" for character in rare):
-        # Regex engines disagree on the newest characters, so the tokenizer's own one decides.
-        places = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
-        return (text[start:end] for _, (start, end) in places)
-    return _WORD.findall(text)
+        return self.setdefault(key, self._judge(divmod(key, self._count)))
 
 
 def _byte_spellings() -> list[str]:

@@ -14,16 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from buyerscope.llm.words import ID_BYTES, ID_TYPE, WordMemo, cut_ids
 from buyerscope.llm.workers import map_slices
 
-ID_BYTES = 4
-
-_ID_TYPE = "<u4"
 _IS_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
 _WORDS_PER_CALL = 256
-_MEMO = pa.schema({"word": pa.string(), "ids": pa.binary()})
-_MEMO_BYTES = 48 << 20
-_MEMO_CHUNKS = 1024
 # Each slice costs a pass over the memo, so slices are larger here than elsewhere.
 _SLICE_BYTES = 8 << 20
 
@@ -40,9 +35,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(str(path))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end = np.array([end_id], _ID_TYPE).tobytes()
+        self._end = np.array([end_id], ID_TYPE).tobytes()
         self._by_word = by_word
-        self._memo = _MEMO.empty_table()
+        self._memo = WordMemo()
         if by_word:
             if not (suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None)):
                 raise ValueError(f"{path} does not mark the ends of words")
@@ -60,48 +55,33 @@ class TextEncoder:
 
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
         encoded = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-        return pa.array([np.array(each.ids, _ID_TYPE).tobytes() for each in encoded], pa.binary())
+        return pa.array([np.array(each.ids, ID_TYPE).tobytes() for each in encoded], pa.binary())
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
-        split = pc.ascii_split_whitespace(self._simplified(texts))
-        words = split.values.dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """Return the ids of distinct words; those that are new become a chunk of the memo."""
-        places = pc.index_in(self._memo["word"], words)
-        known, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
-        is_new[known] = False
-        is_plain = pc.utf8_is_alpha(words).to_numpy(False)
-        plain, others = np.flatnonzero(is_new & is_plain), np.flatnonzero(is_new & ~is_plain)
-        new = words.take(np.concatenate([plain, others]))
-        spelt = new.to_numpy(False)
+        words = pc.ascii_split_whitespace(self._simplified(texts))
+        return self._memo.encode(words, self._encode_new)
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        spelt, is_plain = words.to_numpy(False), pc.utf8_is_alpha(words).to_numpy(False)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
         encoded = [
-            *map(self._encode_plain_words, batched(spelt[: len(plain)], _WORDS_PER_CALL)),
-            *map(self._encode_words, batched(spelt[len(plain) :], _WORDS_PER_CALL)),
+            *map(self._encode_plain_words, batched(spelt[plain], _WORDS_PER_CALL)),
+            *map(self._encode_words, batched(spelt[others], _WORDS_PER_CALL)),
         ]
-        new_ids = pa.chunked_array(encoded, pa.binary()).combine_chunks()
-        ids = pa.concat_arrays([*self._memo["ids"].filter(places.is_valid()).chunks, new_ids])
-
-        chunks = self._memo.to_batches()
-        if self._memo.nbytes > _MEMO_BYTES or len(chunks) > _MEMO_CHUNKS:
-            # Common words are met first, so the older half is the one worth keeping.
-            chunks = chunks[: len(chunks) // 2]
-        self._memo = pa.Table.from_batches([*chunks, pa.record_batch([new, new_ids], _MEMO)])
-        return ids.take(np.argsort(np.concatenate([known, plain, others])))
+        ids = pa.chunked_array(encoded, pa.binary()).combine_chunks()
+        return ids.take(np.argsort(np.concatenate([plain, others])))
 
     def _encode_plain_words(self, words: tuple[str, ...]) -> pa.Array:
         """Encode runs of letters as one text, and cut its ids after the tokens that end a word."""
         [encoding] = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
-        ids = np.array(encoding.ids, _ID_TYPE)
+        ids = np.array(encoding.ids, ID_TYPE)
         ends = np.flatnonzero(self._ends_word[ids]) + 1
-        return _cut(ids, ends) if len(ends) == len(words) else self._encode_words(words)
+        return cut_ids(ids, ends) if len(ends) == len(words) else self._encode_words(words)
 
     def _encode_words(self, words: tuple[str, ...]) -> pa.Array:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ends = np.searchsorted(encoding.word_ids, np.arange(len(words)), side="right")
-        return _cut(np.array(encoding.ids, _ID_TYPE), ends)
+        return cut_ids(np.array(encoding.ids, ID_TYPE), ends)
 
     def _simplified(self, texts: pa.Array) -> pa.Array:
         """Lower-case A-Z and set punctuation off, so that fewer words differ; no id changes."""
@@ -150,11 +130,6 @@ def token_pieces(
     )
 
 
-def _cut(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
-    offsets = (np.insert(ends, 0, 0) * ID_BYTES).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(ends), [None, *map(pa.py_buffer, (offsets, ids))])
-
-
 def _set_off_marks(texts: pa.Array) -> pa.Array:
     """Put a space between each of a-z and a punctuation mark that follows it."""
     _, offsets, data = texts.buffers()

@@ -42,6 +42,12 @@ def test_any_text(codec, library, text):
     assert_encodes_alike(codec, library, [text])
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.lists(st.sampled_from(["<|endoftext|>", " ", "\n", "'", "ll", "é"]))))
+def test_special_tokens_anywhere_in_a_batch(codec, library, parts):
+    assert_encodes_alike(codec, library, ["".join(each) for each in parts])
+
+
 def test_every_character_beside_letters_and_digits(codec, library):
     points = [*range(0xD800), *range(0xE000, 0x34000, 7)]
     texts = [f"{chr(point)}'s a{chr(point)}1 {chr(point)}" for point in points]
@@ -59,6 +65,8 @@ def test_tokens_glued_together_and_very_long_words(codec, library):
 def test_a_token_that_an_earlier_merge_forestalls_is_never_chosen(tmp_path):
     definition = json.loads(queries.tokenizer_file(FILE).read_text())
     merges = [["a", "b"], ["b", "c"], ["a", "bc"], ["a", "a"], ["a", "aa"], ["aa", "ab"]]
+    # The byte that parts words within the encoder must not be merged with them.
+    merges += [["c", "ÿ"], ["ÿ", "b"]]
     vocabulary = {token: id_ for token, id_ in definition["model"]["vocab"].items() if id_ < 256}
     vocabulary |= {"".join(merge): 300 - rank for rank, merge in enumerate(merges)}
     definition["model"] |= {"vocab": vocabulary, "merges": merges}
