@@ -15,6 +15,8 @@ Edge = Column | Decimal | float
 # The widest whole number that Spark has.
 WHOLE = "decimal(38,0)"
 
+_LARGEST_LONG = 2**63 - 1
+
 
 def edges_below(value: Column, edges: Iterable[Edge]) -> Column:
     """Count the edges strictly below ``value``: its 0-based bin, with bins closed on the right.
@@ -47,18 +49,44 @@ def exact_equal_width_bin(
 ) -> Column:
     """Return the bin of a quotient of whole numbers, also when it lies exactly on an edge.
 
-    The bin is worked out in 38-digit integers, and in floating point only where those overflow.
+    ``denominator`` is positive and fits a long. One division in 38 digits gives the bin; where
+    those overflow, the edges that the quotient reaches are counted, which is slower but as exact.
     """
-    if low == high:
+    if low == high or bins == 1:
         return F.lit(0)
     slope = bins / (high - low)
     offset = low * slope
     common = math.lcm(slope.denominator, offset.denominator)
+    above = F.try_subtract(_times(numerator, slope * common), _times(denominator, offset * common))
+    divided = F.call_function("div", above, _times(denominator, common))
+    counted = _edges_reached(numerator, denominator, [low + n / slope for n in range(1, bins)])
+    return F.least(F.coalesce(divided, counted), F.lit(bins - 1)).cast("int")
+
+
+def _times(column: Column, factor: Fraction | int) -> Column:
+    """Multiply whole numbers; null beyond 38 digits."""
+    return F.try_multiply(column.cast(WHOLE), F.lit(str(factor)).try_cast(WHOLE))
 
-    def times(column: Column, factor: Fraction | int) -> Column:
-        return F.try_multiply(column.cast(WHOLE), F.lit(str(factor)).try_cast(WHOLE))
 
-    above = F.try_subtract(times(numerator, slope * common), times(denominator, offset * common))
-    exact = F.call_function("div", above, times(denominator, common))
-    rough = equal_width_bin(numerator.cast("double") / denominator, float(low), float(high), bins)
-    return F.least(F.coalesce(exact, F.greatest(rough, F.lit(0))), F.lit(bins - 1)).cast("int")
+def _edges_reached(numerator: Column, denominator: Column, edges: Sequence[Fraction]) -> Column:
+    """Count the edges at or below a quotient, multiplying nothing larger than two longs.
+
+    An edge's fractional part is replaced by the nearest fraction whose denominator is a long. No
+    quotient lies between the two, so only a tie needs to know on which side the edge was.
+    """
+
+    def spelt(edge: Fraction) -> str:
+        whole = math.trunc(edge)
+        near = (edge - whole).limit_denominator(_LARGEST_LONG)
+        parts = {"whole": whole, "top": near.numerator, "bottom": near.denominator}
+        parts["margin"] = int(whole + near < edge)
+        return f"struct({', '.join(f'CAST({n} AS {WHOLE}) AS {k}' for k, n in parts.items())})"
+
+    def is_reached(edge: Column) -> Column:
+        unit = denominator.cast(WHOLE)
+        rest = F.try_subtract(numerator.cast(WHOLE), F.try_multiply(edge.whole, unit))
+        beyond_reach = F.when(edge.whole > 0, -unit).otherwise(unit + 1)
+        rest = F.greatest(F.least(F.coalesce(rest, beyond_reach), unit + 1), -unit - 1)
+        return rest * edge.bottom >= edge.top * unit + edge.margin
+
+    return F.size(F.filter(F.expr(f"array({', '.join(map(spelt, edges))})"), is_reached))

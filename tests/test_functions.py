@@ -49,12 +49,26 @@ def test_values_on_a_bin_edge_start_that_bin(spark):
     assert evaluate(spark, bins, "n bigint, d bigint", rows) == [*range(50), 49]
 
 
-def test_bins_survive_numbers_too_large_for_exact_arithmetic(spark):
+def test_bins_survive_products_beyond_38_digits(spark):
     low, high = Fraction(1, 10**18 + 1), Fraction(10**30 + 1, 10**18 + 3)
     bins = exact_equal_width_bin(F.col("n"), F.lit(1), low, high, 50)
     assert evaluate(spark, bins, "n bigint", [(1,), (51 * 10**10,)]) == [0, 25]
 
 
+def test_the_closest_quotients_around_each_edge_get_exact_bins_beyond_38_digits(spark):
+    low, high = Fraction(-(10**29), 10**18 + 1), Fraction(10**30 + 1, 10**18 + 3)
+    width = (high - low) / 50
+    rows = [
+        ((low + number * width) * bottom // 1 + step, bottom)
+        for number in range(1, 50)
+        for bottom in (1, 10**18 + 1, 2**63 - 1)
+        for step in (0, 1)
+    ]
+    bins = exact_equal_width_bin(F.col("n").cast("decimal(38,0)"), F.col("d"), low, high, 50)
+    found = evaluate(spark, bins, "n string, d bigint", [(str(top), d) for top, d in rows])
+    assert found == [(Fraction(*row) - low) // width for row in rows]
+
+
 def test_means_round_halves_to_the_even_digit(spark):
     rows = [(Decimal(cents) / 100, count) for cents in range(-12, 13) for count in (1, 2, 3, 4)]
     frame = small_table(spark, rows, f"price_sum {MONEY}, fact_rows bigint")
