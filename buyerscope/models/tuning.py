@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerscope.functions.bins import lookup
@@ -90,12 +90,17 @@ def run_trials(train: DataFrame, learners: Sequence[Learner]) -> list[Trial]:
 
     def trial(position: int) -> Trial:
         model = fit_classifier(learners[position], fitted_on)
-        return Trial(learners[position], score(model, fitted_on), score(model, held_out))
+        parts = predict(model, marked).groupBy("held_out").agg(*_score_figures()).collect()
+        scores = {is_held_out: Score(*figures) for is_held_out, *figures in parts}
+        return Trial(learners[position], scores[False], scores[True])
 
     return list(run_for_each(train.sparkSession, range(len(learners)), trial).values())
 
 
 def score(classifier: PipelineModel, rows: DataFrame) -> Score:
     """Measure a classifier on labelled, encoded rows."""
-    is_hit = (F.col(PREDICTED) == F.col(LABEL)).cast("int")
-    return Score(*predict(classifier, rows).agg(F.count("*"), F.avg(is_hit)).first())
+    return Score(*predict(classifier, rows).agg(*_score_figures()).first())
+
+
+def _score_figures() -> tuple[Column, Column]:
+    return F.count("*"), F.avg((F.col(PREDICTED) == F.col(LABEL)).cast("int"))
