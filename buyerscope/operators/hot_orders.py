@@ -9,7 +9,7 @@ into slices: its most numerous kind of line is dealt out among them, its other r
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,9 +56,20 @@ def find_hot_orders(tables: Tables, rows_per_slice: int) -> DataFrame:
 
 
 def join_orders(
-    frames: Frames, hot_orders: DataFrame, combine: Callable[[Frames, Join], DataFrame]
+    frames: Frames,
+    hot_orders: DataFrame,
+    combine: Callable[[Frames, Join], DataFrame],
+    distinct: Collection[str] = (),
 ) -> DataFrame:
-    """Return what ``combine`` makes of the frames, given a function that joins two by order."""
+    """Return what ``combine`` makes of the frames, given a function that joins two by order.
+
+    The frames named in ``distinct`` first lose their repeated rows. For all but the hot orders
+    that happens within the shuffle that the join needs anyway.
+    """
+
+    def combine_ordinary(parts: Frames) -> DataFrame:
+        once = {name: parts[name].repartition("order_id").distinct() for name in distinct}
+        return combine({**parts, **once}, by_order)
 
     def by_order(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         return left.join(right, "order_id", how)
@@ -70,10 +81,11 @@ def join_orders(
 
     [(hot_rows,)] = hot_orders.agg(F.sum("order_size")).collect()
     if not hot_rows:
-        return combine(frames, by_order)
+        return combine_ordinary(frames)
     ordinary = {name: _of(rows, hot_orders, "left_anti") for name, rows in frames.items()}
-    hot = combine(_slice(frames, hot_orders), by_slice).drop("order_slice")
-    return combine(ordinary, by_order).unionByName(hot)
+    different = {name: _of(frames[name], hot_orders, "left_semi").distinct() for name in distinct}
+    hot = combine(_slice({**frames, **different}, hot_orders), by_slice).drop("order_slice")
+    return combine_ordinary(ordinary).unionByName(hot)
 
 
 def _slice(frames: Frames, hot_orders: DataFrame) -> dict[str, DataFrame]:

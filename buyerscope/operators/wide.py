@@ -74,7 +74,7 @@ def all_fact_rows(tables: Tables, rows_per_slice: int = ROWS_PER_SLICE) -> DataF
 def located_fact_rows(tables: Tables, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Return the different fact rows of paid orders, with the seller's and customer's geography.
 
-    Repeats are removed from the narrow inputs, which spares a shuffle of the wide result.
+    Repeats are removed from the lines on their way to the join, so they cost no further shuffle.
     """
     places = (
         tables["geolocation"]
@@ -82,23 +82,20 @@ def located_fact_rows(tables: Tables, rows_per_slice: int = ROWS_PER_SLICE) -> D
         .agg(F.min("geolocation_city").alias("geolocation_city"))
     )
     catalogue = {
-        ITEMS: tables[ITEMS].distinct(),
+        ITEMS: tables[ITEMS],
         "products": tables["products"],
         "category_translations": tables["category_translations"],
         "sellers": _with_place(tables["sellers"], places, "seller"),
     }
     customers = _with_place(tables["shop_customers"], places, "customer")
     lines = order_lines(tables, described_items(catalogue, "left"))
-    frames = {
-        _ORDERS: tables["shop_orders"].join(customers, "customer_id"),
-        **{name: rows if name == ITEMS else rows.distinct() for name, rows in lines.items()},
-    }
+    frames = {_ORDERS: tables["shop_orders"].join(customers, "customer_id"), **lines}
 
     def combine(parts: Frames, join: Join) -> DataFrame:
         paid = join(parts[_ORDERS], parts[PAYMENTS])
         return join(join(paid, parts[REVIEWS], "left"), parts[ITEMS], "left")
 
-    rows = join_orders(frames, find_hot_orders(tables, rows_per_slice), combine)
+    rows = join_orders(frames, find_hot_orders(tables, rows_per_slice), combine, distinct=lines)
     return rows.selectExpr(*GEO_FACT_COLUMNS)
 
 

@@ -33,15 +33,16 @@ def clean_order_facts(
 
 
 def order_facts_geo(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, compression: str = "gzip"
 ) -> DataFrame:
     """Export the de-duplicated wide table with seller and customer geography as CSV.
 
     Only orders with a known customer and a payment appear. A zip prefix that is listed in several
     states gives one row for each, with the first of its cities by code point. Returns the rows as
-    they read back from the export.
+    they read back from the export. With the ``compression`` none, the files are plain text and
+    several times as large.
     """
     rows = wide.located_fact_rows(Marketplace(spark, input_dir).require(*SOURCE_TABLES))
     output = JobOutput(spark, output_dir, "order_facts_geo")
-    output.write_csv("facts", rows)
+    output.write_csv("facts", rows, compression)
     return read_csv(spark, output.path("facts"), wide.GEO_FACT_COLUMNS, empty_is_null=False)
