@@ -3,6 +3,7 @@
 Every group of peers ranks its products once. A person can lose only as many places of that ranking
 as they have ordered products, so they ask for that many places more than their list is long. The
 work is linear in the purchases: persons never meet each other, nor all products of their group.
+Most persons are served from the head of the ranking, which comes to them as one array.
 """
 
 from __future__ import annotations
@@ -13,47 +14,52 @@ from pyspark.sql import functions as F
 from buyerscope.frames import named
 from buyerscope.functions.aggregates import FACT_ROWS, fact_rows, most_frequent
 from buyerscope.functions.dates import order_month
-from buyerscope.operators.facts import clean_facts, purchases
+from buyerscope.operators.facts import marked_facts
 from buyerscope.operators.ranking import SortedRanges
-from buyerscope.runtime import run_together, stored_table
-from buyerscope.sources.schemas import CATEGORY, ITEMS, PERSON
+from buyerscope.runtime import stored_table
+from buyerscope.sources.schemas import CATEGORY, PERSON
 from buyerscope.sources.tables import Tables
 
 _GROUP = ["cohort_month", "favorite_category"]
+_OFFER = ["product_id", "peer_buyers", "all_buyers"]
 _PLACES_PER_ROW = 1_000
 
+# Up to this number, a person's products are gathered in an array. Longer histories are joined.
+_FEW_PRODUCTS = 32
+
 
 def recommend_products(tables: Tables, length: int) -> DataFrame:
     """Return each person's ``length`` best products that they have never ordered."""
-    bought = stored_table(
-        clean_facts(tables)
+    # Products that a person has only in incomplete orders have no fact rows and no month.
+    ordered = stored_table(
+        marked_facts(tables)
         .per_order(by=["product_id", CATEGORY])
+        .where("product_id IS NOT NULL")
         .groupBy(PERSON, "product_id", CATEGORY)
-        .agg(fact_rows(), F.min(order_month()).alias("cohort_month"))
-    )
-    ordered_rows = purchases(tables).join(tables[ITEMS], "order_id").select(PERSON, "product_id")
-    persons, ordered = run_together(
-        bought.sparkSession,
-        lambda: stored_table(_peer_groups(bought)),
-        lambda: stored_table(ordered_rows.distinct()),
-    )
-    ranking = _rank_products(bought, persons)
-    best_first = Window.partitionBy(PERSON).orderBy("place")
-    return (
-        _wanted_places(persons, ordered, ranking, length)
-        .join(ranking.drop(*_GROUP), "place")
-        .join(ordered, [PERSON, "product_id"], "left_anti")
-        .withColumn("list_rank", F.row_number().over(best_first))
-        .where(F.col("list_rank") <= length)
-        .select(PERSON, "list_rank", "product_id", "peer_buyers", "all_buyers")
+        .agg(fact_rows(), F.min(F.when(F.col(FACT_ROWS) > 0, order_month())).alias("cohort_month"))
     )
+    persons = stored_table(_peer_groups(ordered))
+    ranking = _rank_products(ordered.where(F.col(FACT_ROWS) > 0), persons)
+    ends = named({"best": "min(place)", "worst": "max(place)"})
+    extents = stored_table(ranking.groupBy(*_GROUP).agg(*ends))
+    has_few = F.col("products") <= _FEW_PRODUCTS
+    few = _offers_from_heads(persons.where(has_few), ordered, ranking, extents, length)
+    many = _offers_by_place(persons.where(~has_few), ordered, ranking, extents, length)
+    return few.unionByName(many)
 
 
-def _peer_groups(bought: DataFrame) -> DataFrame:
-    cohort = F.min("cohort_month").alias("cohort_month")
-    categories = bought.groupBy(PERSON, CATEGORY).agg(fact_rows(), cohort)
+def _peer_groups(ordered: DataFrame) -> DataFrame:
+    """Give each person with clean facts their group, and the number of ``products`` ordered."""
+    figures = fact_rows(), F.min("cohort_month").alias("cohort_month")
     favourite = most_frequent(CATEGORY, FACT_ROWS).alias("favorite_category")
-    return categories.groupBy(PERSON).agg(cohort, favourite)
+    return (
+        ordered.groupBy(PERSON, CATEGORY)
+        .agg(*figures, F.count("*").alias("products"))
+        .groupBy(PERSON)
+        .agg(*figures, F.sum("products").alias("products"), favourite)
+        .where(F.col(FACT_ROWS) > 0)
+        .drop(FACT_ROWS)
+    )
 
 
 def _rank_products(bought: DataFrame, persons: DataFrame) -> DataFrame:
@@ -74,16 +80,50 @@ def _rank_products(bought: DataFrame, persons: DataFrame) -> DataFrame:
     return stored_table(ranges.with_running_totals(ranges.rows, {"place": "place"}))
 
 
-def _wanted_places(
-    persons: DataFrame, ordered: DataFrame, ranking: DataFrame, length: int
+def _offers_from_heads(
+    persons: DataFrame, ordered: DataFrame, ranking: DataFrame, extents: DataFrame, length: int
+) -> DataFrame:
+    """Serve persons with few products, by striking these from the head of their group's ranking."""
+    last = F.least("worst", F.col("best") + _FEW_PRODUCTS + length - 1)
+    heads = (
+        ranking.join(extents.select(F.explode(F.sequence("best", last)).alias("place")), "place")
+        .groupBy(*_GROUP)
+        .agg(F.sort_array(F.collect_list(F.struct("place", *_OFFER))).alias("head"))
+    )
+    within_reach = F.slice("head", 1, F.size("own") + length)
+    new = F.filter(within_reach, lambda offer: ~F.array_contains("own", offer["product_id"]))
+    return (
+        persons.join(ordered.select(PERSON, "product_id"), PERSON)
+        .groupBy(PERSON, *_GROUP)
+        .agg(F.collect_list("product_id").alias("own"))
+        .join(stored_table(heads), _GROUP)
+        .select(PERSON, F.posexplode(F.slice(new, 1, length)).alias("position", "offer"))
+        .selectExpr(PERSON, "position + 1 AS list_rank", *(f"offer.{name}" for name in _OFFER))
+    )
+
+
+def _offers_by_place(
+    persons: DataFrame, ordered: DataFrame, ranking: DataFrame, extents: DataFrame, length: int
 ) -> DataFrame:
+    """Serve persons with any number of products, with a row for each place that they may need."""
+    own = ordered.join(persons, PERSON, "left_semi")
+    best_first = Window.partitionBy(PERSON).orderBy("place")
+    return (
+        _wanted_places(persons, extents, length)
+        .join(ranking.drop(*_GROUP), "place")
+        .join(own, [PERSON, "product_id"], "left_anti")
+        .withColumn("list_rank", F.row_number().over(best_first))
+        .where(F.col("list_rank") <= length)
+        .select(PERSON, "list_rank", *_OFFER)
+    )
+
+
+def _wanted_places(persons: DataFrame, extents: DataFrame, length: int) -> DataFrame:
     """List the places that can reach a person's list; many tasks share those of a large buyer."""
-    extents = ranking.groupBy(*_GROUP).agg(*named({"best": "min(place)", "worst": "max(place)"}))
-    last = F.least("worst", F.col("best") + F.col("count") + length - 1)
+    last = F.least("worst", F.col("best") + F.col("products") + length - 1)
     portion = F.sequence("start", F.least("last", F.col("start") + _PLACES_PER_ROW - 1))
     return (
-        persons.join(ordered.groupBy(PERSON).count(), PERSON)
-        .join(stored_table(extents), _GROUP)
+        persons.join(extents, _GROUP)
         .withColumn("last", last)
         .selectExpr(PERSON, "last", f"explode(sequence(best, last, {_PLACES_PER_ROW})) AS start")
         .repartition(PERSON, "start")
